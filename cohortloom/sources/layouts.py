@@ -1,0 +1,103 @@
+"""The eight kinds of extract: their file headers, and the table and columns each is loaded as."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import Column
+
+from cohortloom.errors import InputError
+from cohortloom.functions.times import parse_time
+
+SEPARATOR = "|"
+
+
+@dataclass(frozen=True, eq=False)
+class Layout:
+    """``name`` is the short code used in file names. Columns are the header fields in lower case."""
+
+    name: str
+    table: str
+    header: str
+    renames: Mapping[str, str] = field(default_factory=dict)
+    time_column: str | None = None
+    item_column: str | None = None
+
+    @property
+    def fields(self) -> list[str]:
+        return self.header.split(SEPARATOR)
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.column_for(name) for name in self.fields]
+
+    def column_for(self, header_field: str) -> str:
+        return self.renames.get(header_field, header_field.lower())
+
+    def time(self) -> Column:
+        """The parsed time of an event row; null if it is undated."""
+        return parse_time(self.time_column)
+
+    def with_header(self, header: str, renames: Mapping[str, str] | None = None) -> "Layout":
+        """The same extract as a site delivers it, with more, fewer or differently named fields."""
+        return replace(self, header=header, renames={**self.renames, **(renames or {})})
+
+
+CROSSWALK = Layout("Bib", "crosswalk", "EMPI|Subject_Id|Hospital_MRN")
+CONTACTS = Layout(
+    "Con",
+    "contacts",
+    "EMPI|Address1|Address2|City|State|Zip|Country|Insurance_1|Insurance_2|Insurance_3",
+    renames={"State": "state_code"},
+)
+DEMOGRAPHICS = Layout(
+    "Dem",
+    "demographics",
+    "EMPI|Gender|Date_of_Birth|Age|Language|Race|Marital_status|Religion|Is_a_veteran|Vital_status"
+    "|Date_Of_Death",
+    renames={"Language": "spoken_language"},
+)
+ENCOUNTERS = Layout("Enc", "encounters", "EMPI|Admit_Date|Clinic_Name|Encounter_number", time_column="admit_date")
+VITALS = Layout(
+    "Phy",
+    "vitals",
+    "EMPI|Date|Concept_Name|Code_Type|Result|Units|Clinic|Inpatient_Outpatient|Encounter_number",
+    renames={"Date": "chart_date", "Result": "result_value"},
+    time_column="chart_date",
+    item_column="concept_name",
+)
+LABS = Layout(
+    "Lab",
+    "labs",
+    "EMPI|Seq_Date_Time|Group_Id|Test_Id|Test_Description|Result|Result_Text|Abnormal_Flag|Reference_Units"
+    "|Reference_Range|Specimen_Type|Correction_Flag|Test_Status",
+    renames={"Result": "result_value"},
+    time_column="seq_date_time",
+    item_column="group_id",
+)
+MEDICATIONS = Layout(
+    "Med",
+    "medications",
+    "EMPI|Medication_Date|Medication|Clinic|Inpatient_Outpatient",
+    time_column="medication_date",
+    item_column="medication",
+)
+DIAGNOSES = Layout(
+    "Dia",
+    "diagnoses",
+    "EMPI|Date|Diagnosis_Name|Code_Type|Code",
+    renames={"Date": "diagnosis_date"},
+    time_column="diagnosis_date",
+    item_column="diagnosis_name",
+)
+
+ITEM_LAYOUTS = (VITALS, LABS, MEDICATIONS, DIAGNOSES)
+EVENT_LAYOUTS = (ENCOUNTERS, *ITEM_LAYOUTS)
+ALL_LAYOUTS = (CROSSWALK, CONTACTS, DEMOGRAPHICS, *EVENT_LAYOUTS)
+
+
+def layout_of(name: str) -> Layout:
+    """Look up an extract by its short code or its table name."""
+    for layout in ALL_LAYOUTS:
+        if name in (layout.name, layout.table):
+            return layout
+    raise InputError(f"unknown extract {name!r}; use one of {', '.join(each.table for each in ALL_LAYOUTS)}")

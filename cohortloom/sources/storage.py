@@ -1,0 +1,60 @@
+"""Small file operations on whatever file system Spark reads from: local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on a Hadoop file system. Meant for markers and folder listings, never for data."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute form with a scheme, as Spark reports the files it has read."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """What the folder holds, sorted; nothing if it does not exist."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def rename(self, name: str) -> None:
+        """Give the file or folder another name in the same parent."""
+        if not self._fs.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"cannot rename {self.qualified()} to {name}")
+
+    def remove(self) -> None:
+        """Remove a folder that this run made in scratch space."""
+        self._fs.delete(self._path, True)
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._fs.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would expand as a glob."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)

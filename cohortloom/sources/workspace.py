@@ -1,0 +1,62 @@
+"""Scratch space on shared storage, for intermediate tables that must survive the loss of an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortloom.errors import InputError
+from cohortloom.sources.storage import Location
+
+_RUN_FOLDER = f"cohortloom-{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise InputError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path inside this run's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into scratch space and read it from there.
+
+    Besides cutting the lineage this gives Spark the true size, so that it broadcasts the table if, and
+    only if, it is small.
+    """
+    return _store(df, scratch_path(df.sparkSession, label))
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove all that this run has put in scratch space. DataFrames that read from it stop working."""
+    Location(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}").remove()
+
+
+class Generations:
+    """The successive states of an iterative job, of which only the latest stays on disk."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, scratch_path(state.sparkSession, self._label)
+        stored = _store(state, self._latest)
+        if previous:
+            Location(state.sparkSession, previous).remove()
+        return stored
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
