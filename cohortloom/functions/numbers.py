@@ -24,3 +24,9 @@ def to_number(text: ColumnOrName) -> Column:
 def clean_number(text: ColumnOrName) -> Column:
     """A number that may carry a unit or flag, such as ``7.2%`` or ``6.5 H``."""
     return to_number(F.regexp_replace(text, "[%a-zA-Z]+", ""))
+
+
+def clamp(number: ColumnOrName, low: Column | float, high: Column | float) -> Column:
+    """The number, moved into the range. Null stays null, and a null bound does not apply."""
+    number = as_column(number)
+    return F.when(number < low, low).when(number > high, high).otherwise(number)

@@ -9,14 +9,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError, require_columns
 from cohortloom.functions.logic import all_of, any_of, holds
 from cohortloom.functions.terms import match_exact, match_pattern
 from cohortloom.functions.text import WHITE_SPACE
-from cohortloom.operators.frames import evaluate_once
+from cohortloom.operators.frames import evaluate_once, project
 
 TERM_COLUMNS = ("concept", "source_table", "tested_column", "match_method", "term")
 METHODS = ("exact", "pattern")
@@ -27,6 +27,14 @@ LOGICS = {"AND": all_of, "OR": any_of}
 MAX_TERM_LINES = 200_000
 
 
+def term_lines(terms: DataFrame) -> list[Row]:
+    """The rows of a term table, once it is known to be small."""
+    lines = project(terms, TERM_COLUMNS, "the term table").take(MAX_TERM_LINES + 1)
+    if len(lines) > MAX_TERM_LINES:
+        raise InputError(f"over {MAX_TERM_LINES} term lines; join lists this long with restrict_to")
+    return lines
+
+
 @dataclass
 class ColumnTest:
     """The terms that one column is tested against."""
@@ -61,11 +69,7 @@ class Concepts:
 
     @classmethod
     def from_table(cls, terms: DataFrame) -> "Concepts":
-        require_columns(terms, TERM_COLUMNS, "the term table")
-        lines = terms.select(*TERM_COLUMNS).take(MAX_TERM_LINES + 1)
-        if len(lines) > MAX_TERM_LINES:
-            raise InputError(f"over {MAX_TERM_LINES} term lines; join lists this long with restrict_to")
-        return cls(lines)
+        return cls(term_lines(terms))
 
     def names(self, table: str | None = None) -> list[str]:
         """All concepts, or those with lines for ``table``."""
@@ -96,6 +100,10 @@ class Concepts:
         tests = self._cheapest_first(concept, table)
         return LOGICS[logic](test.passes(column) for column, test in tests) if tests else F.lit(False)
 
+    def hits(self, concepts: Iterable[str], table: str) -> Column:
+        """An array with, for each concept, its name if the row matches it and else null."""
+        return F.array(*(F.when(self.matches(name, table), name) for name in concepts))
+
     def select(self, df: DataFrame, table: str, concept: str, logic: str = "AND") -> DataFrame:
         """The rows of one concept."""
         self.check_columns(df, table, [concept])
@@ -114,8 +122,7 @@ class Concepts:
             return df.limit(0).withColumn("concept", F.lit(None).cast("string"))
         if len(present) == 1:
             return self.select(df, table, present[0]).withColumn("concept", F.lit(present[0]))
-        hits = F.array(*(F.when(self.matches(name, table), name) for name in present))
-        labelled = self._candidates(df, table, present).withColumn("concept", F.explode(hits))
+        labelled = self._candidates(df, table, present).withColumn("concept", F.explode(self.hits(present, table)))
         return labelled.where(F.col("concept").isNotNull())
 
     def unmatched(self, df: DataFrame, table: str) -> DataFrame:

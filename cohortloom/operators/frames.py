@@ -3,12 +3,19 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import require_columns
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], **types: str) -> DataFrame:
+    """Settings or coefficients as a table whose size Spark knows. ``types`` names the columns in order."""
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(types)}
+    return spark.createDataFrame(pa.table(columns), ", ".join(f"{name} {kind}" for name, kind in types.items()))
+
+
 def project(df: DataFrame, columns: Sequence[str], name: str = "the input") -> DataFrame:
     """Select ``columns``, refusing with a plain message if ``name`` lacks one."""
     require_columns(df, columns, name)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import all_of
+from cohortloom.functions.numbers import clamp
 from cohortloom.sources.workspace import materialize
 
 MAX_VALUES_PER_GROUP = 100_000
@@ -53,8 +54,7 @@ def _with_ranges(df: DataFrame, ranges: DataFrame, keys: Sequence[str], how: str
 
 
 def _clamp(value: str) -> Column:
-    number, low, high = F.col(value), F.col("_low"), F.col("_high")
-    return F.when(number < low, low).when(number > high, high).otherwise(number)
+    return clamp(value, F.col("_low"), F.col("_high"))
 
 
 def _narrow(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -35,7 +35,9 @@ def diagnosis_free_time(vitals: DataFrame, diagnoses: DataFrame, concepts: Conce
     )
 
 
-def kaplan_meier(subjects: DataFrame, group: str, duration: str = "follow_up_days", event: str = "had_event") -> DataFrame:
+def kaplan_meier(
+    subjects: DataFrame, group: str, duration: str = "follow_up_days", event: str = "had_event"
+) -> DataFrame:
     """The product-limit ``survival`` of each group at every duration with an event.
 
     Subjects are counted per duration first, so a group's window has one row per distinct duration.

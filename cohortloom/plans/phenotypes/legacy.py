@@ -22,7 +22,7 @@ from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
 from cohortloom.operators.joins import cohort_left_join, restrict_to
 from cohortloom.operators.measurements import measurements, weights_in_pounds
-from cohortloom.plans.phenotypes.extremes import laboratory_features, obesity_features
+from cohortloom.plans.phenotypes.extremes import ObesityLimits, laboratory_features, obesity_features
 from cohortloom.plans.phenotypes.filtration import FILTRATION_CONCEPTS, with_egfr
 from cohortloom.plans.phenotypes.kidney import NORMAL_EGFR, RENAL_FAILURE, kidney_diagnoses, stage_features
 from cohortloom.plans.phenotypes.medication import CURRENT_SINCE, profile
@@ -36,7 +36,9 @@ def legacy_phenotypes(
     records: ClinicalRecords,
     members: DataFrame,
     concepts: Concepts,
+    *,
     since: dt.date = CURRENT_SINCE,
+    limits: ObesityLimits = ObesityLimits(),
 ) -> DataFrame:
     """``PHENOTYPE_COLUMNS`` with the legacy defects. ``records`` need ``StudyData.in_file_order``."""
     require_concepts(concepts)
@@ -55,7 +57,7 @@ def legacy_phenotypes(
 
     events = stack([results, kidney_diagnoses(records.diagnoses, concepts), listed.select("empi")])
     clinical = events.groupBy("empi").agg(
-        *obesity_features(),
+        *obesity_features(limits),
         *stage_features(_first_to_last_in_files),
         ever(F.col("concept").isin(*RENAL_FAILURE)).alias("renal"),
         *laboratory_features(),

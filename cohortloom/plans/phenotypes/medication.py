@@ -47,13 +47,16 @@ def exposure_features(since: dt.date = CURRENT_SINCE, legacy: bool = False) -> l
     recency = [F.col("time").isNull(), "time", "row_order"] if legacy else ["time"]
     features = []
     for concept, prefix in DRUG_CLASSES.items():
-        features += [ever(concept).alias(f"{prefix}_ever"), any_since(concept, "time", since).alias(f"{prefix}_now_max")]
+        features.append(ever(concept).alias(f"{prefix}_ever"))
+        features.append(any_since(concept, "time", since).alias(f"{prefix}_now_max"))
         if concept in LATEST_NAME_COLUMNS:
             latest = max_where(concept, F.struct(*recency, "medication"))
             features.append(latest["medication"].alias(LATEST_NAME_COLUMNS[concept]))
     return features
 
 
-def profile(medications: DataFrame, concepts: Concepts, since: dt.date = CURRENT_SINCE, legacy: bool = False) -> DataFrame:
+def profile(
+    medications: DataFrame, concepts: Concepts, since: dt.date = CURRENT_SINCE, legacy: bool = False
+) -> DataFrame:
     """``exposure_features`` of each subject with a prescription of any of the classes."""
     return prescriptions(medications, concepts).groupBy("empi").agg(*exposure_features(since, legacy))

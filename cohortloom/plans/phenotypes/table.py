@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.aggregates import sum_where
@@ -28,6 +28,7 @@ from cohortloom.plans.phenotypes.kidney import (
 from cohortloom.plans.phenotypes.medication import CURRENT_SINCE, DRUG_CLASSES, exposure_features, prescriptions
 from cohortloom.sources.sinks import write_csv
 from cohortloom.sources.study import ClinicalRecords
+from cohortloom.sources.workspace import materialize
 
 RESULT_CONCEPTS = (*OBESITY_CONCEPTS, *FILTRATION_CONCEPTS, *LABORATORY_CONCEPTS)
 
@@ -99,11 +100,11 @@ def deliver_phenotypes(
     **options,
 ) -> Outcome:
     """Write ``phenotypes`` as CSV, and report the members' matched rows and subjects per concept."""
-    table = phenotypes(demographics, records, members, concepts, match_counts=True, **options)
-    tallies = [
-        F.expr(f"struct(coalesce(sum({count}), 0) AS n_rows, count_if({count} > 0) AS n_subjects) AS {count}")
+    counted = phenotypes(demographics, records, members, concepts, match_counts=True, **options)
+    table = materialize(counted, "phenotypes")
+    tallies = (
+        f"struct(coalesce(sum({count}), 0) AS n_rows, count_if({count} > 0) AS n_subjects) AS {count[2:]}"
         for count in table.columns[len(PHENOTYPE_COLUMNS) :]
-    ]
-    matches = Observation()
-    written = write_csv(table.observe(matches, *tallies).select(*PHENOTYPE_COLUMNS), output, header)
-    return Outcome(written, {count.removeprefix("n_"): tally.asDict() for count, tally in matches.get.items()})
+    )
+    written = write_csv(table.select(*PHENOTYPE_COLUMNS), output, header)
+    return Outcome(written, table.selectExpr(*tallies).first().asDict(recursive=True))

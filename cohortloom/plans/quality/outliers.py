@@ -1,89 +1,89 @@
 """Plausible ranges by repeated trimming: a huge outlier inflates the deviation and hides lesser ones.
 
 The extracts are read once, into counts per distinct value, and every pass runs over those counts. The kept
-values always form an interval, so all that is held between passes is a few numbers per concept.
+values always form an interval, so all that is held between passes is two bounds per concept.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortloom.functions.aggregates import max_where, min_where, sum_where
+from cohortloom.errors import InputError
 from cohortloom.operators.filters import drop_missing
+from cohortloom.operators.frames import small_table
 from cohortloom.sources.workspace import materialize
 
+# Moments lose precision if the values fill only a small part of the interval they were measured in.
+_MIN_FILL = 1 / 16
 
-@dataclass
-class _Range:
-    low: float = -math.inf
-    high: float = math.inf
-    centre: float = 0.0
-    trims: int = 0
-
-    def settle(self, kept: Row, deviations: float) -> bool:
-        """Trim by the moments of the kept values about ``centre``. True once there is nothing to remove."""
-        if not kept.n or kept.least == kept.greatest:
-            return True
-        shift = kept.offsets / kept.n
-        spread = kept.squares - kept.n * shift * shift
-        mean, previous = self.centre + shift, self.centre
-        if not math.isfinite(spread):
-            return True
-        self.centre = mean
-        # Far from the mean, the subtraction above cancels most digits. Measure again from nearer by.
-        if spread < kept.squares * 1e-4 and abs(mean - previous) > 4 * math.ulp(mean):
-            return False
-        reach = deviations * math.sqrt(max(spread, 0.0) / (kept.n - 1))
-        if mean - reach <= kept.least and kept.greatest <= mean + reach:
-            return True
-        self.low, self.high = max(self.low, mean - reach), min(self.high, mean + reach)
-        self.trims += 1
-        return False
+
+class _Interval(NamedTuple):
+    low: float
+    high: float
+
+    @property
+    def centre(self) -> float:
+        return self.low / 2 + self.high / 2
+
+    @property
+    def radius(self) -> float:
+        return self.high / 2 - self.low / 2
 
 
 def plausible_ranges(results: DataFrame, deviations: float = 5.0) -> DataFrame:
     """Per concept of ``measurements``, what is left once no value is over ``deviations`` SDs from the mean."""
+    if deviations < 1:
+        raise InputError("a limit below one deviation could remove every value")
     counts = materialize(drop_missing(results, "value").groupBy("concept", "value").count(), "value-counts")
-    ranges = {row.concept: _Range() for row in counts.select("concept").distinct().collect()}
-    unsettled = dict(ranges)
+    start = counts.groupBy("concept").agg(F.sum("count").alias("n"), F.min("value"), F.max("value")).collect()
+    unsettled = {row.concept: _Interval(*row[2:]) for row in start}
+    trims, settled = Counter(), {}
+
     while unsettled:
         for kept in _moments(counts, unsettled).collect():
-            if unsettled[kept.concept].settle(kept, deviations):
-                del unsettled[kept.concept]
-
-    return _moments(counts, ranges).selectExpr(
-        "concept",
-        "n_values",
-        "n AS n_kept",
-        "int(trims) AS n_rounds",
-        "least AS kept_min",
-        "greatest AS kept_max",
-        "try_divide(total, n) AS kept_mean",
+            measured_in, occupied = unsettled.pop(kept.concept), _Interval(kept.least, kept.greatest)
+            if occupied.radius < measured_in.radius * _MIN_FILL:
+                unsettled[kept.concept] = occupied
+            elif occupied.radius == 0 or (allowed := _within_reach(kept, measured_in, deviations)) == occupied:
+                settled[kept.concept] = kept
+            else:
+                unsettled[kept.concept] = allowed
+                trims[kept.concept] += 1
+
+    sizes = {row.concept: row.n for row in start}
+    rows = [
+        (concept, sizes[concept], kept.n, trims[concept], kept.least, kept.greatest, kept.mean)
+        for concept, kept in settled.items()
+    ]
+    doubles = dict.fromkeys(["kept_min", "kept_max", "kept_mean"], "double")
+    return small_table(
+        results.sparkSession, rows, concept="string", n_values="long", n_kept="long", n_rounds="int", **doubles
     )
 
 
-def _moments(counts: DataFrame, ranges: Mapping[str, _Range]) -> DataFrame:
-    """One row per concept in ``ranges``, about the values inside its range."""
-    states = F.lit([[float(number) for number in astuple(each)] for each in ranges.values()])
-    lookup = F.map_from_arrays(F.lit(list(ranges)), states).cast("map<string, array<double>>")
-    low, high, centre, trims = (F.col("state")[index] for index in range(4))
-    value, weight = F.col("value"), F.col("count")
-    inside = value.between(low, high)
+def _moments(counts: DataFrame, intervals: Mapping[str, _Interval]) -> DataFrame:
+    """Describe the values in each concept's interval. They are scaled to -1..1, so squares cannot overflow."""
+    numbers = F.lit([[*each, each.centre, each.radius] for each in intervals.values()])
+    interval = F.map_from_arrays(F.lit(list(intervals)), numbers)[F.col("concept")]
     return (
-        counts.where(F.col("concept").isin(list(ranges)))
-        .withColumn("state", lookup[F.col("concept")])
+        counts.withColumn("bounds", interval)
+        .where("value BETWEEN bounds[0] AND bounds[1]")
+        .withColumn("shift", F.expr("try_divide(value - bounds[2], bounds[3])"))
         .groupBy("concept")
         .agg(
-            F.sum(weight).alias("n_values"),
-            F.max(trims).alias("trims"),
-            sum_where(inside, weight).alias("n"),
-            sum_where(inside, weight * value).alias("total"),
-            sum_where(inside, weight * (value - centre)).alias("offsets"),
-            sum_where(inside, weight * (value - centre) ** 2).alias("squares"),
-            min_where(inside, value).alias("least"),
-            max_where(inside, value).alias("greatest"),
+            F.expr("sum(count) AS n"),
+            F.expr("min(value) AS least"),
+            F.expr("max(value) AS greatest"),
+            F.expr("max(bounds[2]) + max(bounds[3]) * zeroifnull(sum(count * shift)) / sum(count) AS mean"),
+            F.expr("sum(count * shift * shift) - pow(sum(count * shift), 2) / sum(count) AS scatter"),
         )
     )
+
+
+def _within_reach(kept: Row, measured_in: _Interval, deviations: float) -> _Interval:
+    reach = deviations * measured_in.radius * math.sqrt(kept.scatter / (kept.n - 1))
+    return _Interval(max(kept.least, kept.mean - reach), min(kept.greatest, kept.mean + reach))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.logic import first_that_holds
 from cohortloom.functions.text import is_blank
 from cohortloom.functions.times import day_of, period_of
 from cohortloom.operators.filters import drop_missing
@@ -16,14 +17,16 @@ QUANTILE_ACCURACY = 2_000
 
 def readability(results: DataFrame) -> DataFrame:
     """Per concept and source, how many results are missing, numeric, censored (``>60``) or other text."""
-    kind = (
-        F.when(is_blank("result_value"), "missing")
-        .when(F.col("value").isNotNull(), "numeric")
-        .when(F.col("result_value").rlike(r"\A\s*[<>]"), "censored")
-        .otherwise("other")
-    )
-    counts = (F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("missing", "numeric", "censored", "other"))
-    return results.withColumn("kind", kind).groupBy("concept", "data_source").agg(F.count("*").alias("n_rows"), *counts)
+    text = F.col("result_value")
+    tests = {
+        "n_missing": is_blank(text),
+        "n_numeric": F.col("value").isNotNull(),
+        "n_censored": text.rlike(r"\A\s*[<>]"),
+        "n_other": F.lit(True),
+    }
+    sorted_out = results.withColumn("kind", first_that_holds((test, name) for name, test in tests.items()))
+    counts = (F.count_if(F.col("kind") == name).alias(name) for name in tests)
+    return sorted_out.groupBy("concept", "data_source").agg(F.count("*").alias("n_rows"), *counts)
 
 
 def reported_by_both(results: DataFrame) -> DataFrame:

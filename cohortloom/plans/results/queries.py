@@ -61,4 +61,5 @@ def bmi_period_stats_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bmi_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI statistics of all periods side by side, one row per subject, as delivered."""
-    return trajectories.deliver_trajectory(StudyData(spark, data_dir)["vitals"], scratch_path(spark, "trajectory")).table
+    vitals = StudyData(spark, data_dir)["vitals"]
+    return trajectories.deliver_trajectory(vitals, scratch_path(spark, "trajectory")).table

@@ -1,10 +1,11 @@
 """Expanding a clinic directory into exact terms. Encounters name a clinic by its name, its code or both."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import strip
 from cohortloom.outcome import Outcome
+from cohortloom.sources.lines import scan_text
 from cohortloom.sources.sinks import write_list
 
 
@@ -13,6 +14,11 @@ def directory_lines(terms: DataFrame, concept: str = "clinic_directory") -> Data
     return terms.where(F.col("concept") == concept).select(F.col("term").alias("line"))
 
 
+def read_directory(spark: SparkSession, path: str) -> DataFrame:
+    """The directory where it is kept as a text file, as column ``line``."""
+    return scan_text(spark, [path]).select(F.col("line_text").alias("line"))
+
+
 def expand_directory(directory: DataFrame) -> DataFrame:
     """Rows of ``kind`` and ``term``: each stripped line, and for ``Name (code)`` also the name and code."""
     code = F.regexp_extract("line", r"\A[^(]*(\([^)]*\))", 1)

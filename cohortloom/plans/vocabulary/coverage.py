@@ -19,7 +19,9 @@ from cohortloom.sources.lines import list_entries
 def match_counts(extracts: Mapping[str, DataFrame], terms: DataFrame) -> DataFrame:
     """The rows and subjects that each concept of the term table matches in each of its tables, 0 included."""
     concepts, keys = Concepts.from_table(terms), ["concept", "source_table"]
-    matches = stack_tables({table: concepts.label(df, table).select("concept", "empi") for table, df in extracts.items()})
+    matches = stack_tables(
+        {table: concepts.label(df, table).select("concept", "empi") for table, df in extracts.items()}
+    )
     return terms.select(*keys).distinct().join(rows_and_subjects(matches, *keys), keys, "left").fillna(0)
 
 
@@ -32,7 +34,9 @@ def term_hits(extracts: Mapping[str, DataFrame], terms: DataFrame) -> DataFrame:
     columns: dict[str, list[str]] = defaultdict(list)
     for table, column in tests:
         columns[table].append(column)
-    fields = stack_tables({table: extracts[table].unpivot([], names, "tested_column", "value") for table, names in columns.items()})
+    fields = stack_tables(
+        {table: extracts[table].unpivot([], names, "tested_column", "value") for table, names in columns.items()}
+    )
     values = fields.dropna().groupBy("source_table", "tested_column", "value").count()
 
     hits = F.coalesce(

@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from cohortloom.errors import InputError
 from cohortloom.functions.aggregates import min_where, sum_where
 from cohortloom.functions.logic import any_of, first_that_holds
-from cohortloom.functions.text import WHITE_SPACE, strip
-from cohortloom.operators.frames import evaluate_once
+from cohortloom.functions.text import strip
+from cohortloom.operators.frames import evaluate_once, small_table
 from cohortloom.operators.joins import attach
 from cohortloom.sources.layouts import SEPARATOR, Layout
-from cohortloom.sources.lines import read_lines, scan_text, with_position
+from cohortloom.sources.lines import first_line, read_lines, scan_text, with_position
 from cohortloom.sources.manifests import read_manifests
 from cohortloom.sources.storage import Location
 from cohortloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+LINE_COUNTS = ("n_blank", "n_headers", "n_rejected", "n_short", "n_long", "n_good")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -80,8 +82,7 @@ def classify_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 def audit_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per file: the ``extract_name`` whose header is its first line, if any, and its line counts.
 
-    ``n_blank``, ``n_headers``, ``n_rejected`` (data in a file without a known header), ``n_short``,
-    ``n_long`` and ``n_good`` add up to the file's lines.
+    The ``LINE_COUNTS`` add up to the file's lines; rejected ones are data in a file without a known header.
     """
     at_start, data, width = F.col("block") == 0, F.col("kind") == "data", F.col("n_fields")
     first_position = min_where(at_start, "position")
@@ -109,24 +110,31 @@ def audit_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-def load_lines(lines: DataFrame, layout: Layout, listing: DataFrame | None = None) -> Load:
-    """Load an extract from a lines table.
+def screen_files(lines: DataFrame, layout: Layout, listing: DataFrame | None = None) -> DataFrame:
+    """One row for each time that a file is to be read, with its ``status`` and line counts.
 
-    ``listing`` has a ``file_path`` and its place ``listed_at`` for each time that a file is to be read.
-    Without it every file is read once. A listed file without any line counts as missing.
+    ``listing`` has a ``file_path`` and its place ``listed_at`` for each of those times. Without it every
+    file is read once. A listed file without any line counts as missing.
     """
     audit = audit_files(lines, [layout])
-    listed = audit.withColumn("listed_at", F.lit(0)) if listing is None else listing.join(audit, "file_path", "left")
+    listed = audit.withColumn("listed_at", F.lit(0)) if listing is None else attach(listing, audit, ["file_path"])
     status = (
         F.when(F.col("extract_name").isNotNull(), "loaded")
         .when(F.col("n_good").isNotNull(), "rejected")
         .otherwise("missing")
     )
-    listed = materialize(listed.withColumn("status", status), "listed-files")
-    counts = [column for column in audit.columns if column.startswith("n_")]
-    files = listed.groupBy("file_path", "status", *counts).agg(F.count("*").alias("times_listed"))
+    return listed.select("file_path", "listed_at", status.alias("status"), *LINE_COUNTS)
 
-    loaded = listed.where(F.col("status") == "loaded")
+
+def load_lines(lines: DataFrame, layout: Layout, listing: DataFrame | None = None) -> Load:
+    """Load an extract from a lines table; ``listing`` is as for ``screen_files``."""
+    return load_screened(lines, layout, materialize(screen_files(lines, layout, listing), "screened-files"))
+
+
+def load_screened(lines: DataFrame, layout: Layout, screened: DataFrame) -> Load:
+    """Split the lines of the files that a stored result of ``screen_files`` accepts."""
+    files = screened.groupBy("file_path", "status", *LINE_COUNTS).agg(F.count("*").alias("times_listed"))
+    loaded = screened.where(F.col("status") == "loaded")
     data = classify_lines(lines, [layout]).where(F.col("kind") == "data")
     fields, width = F.col("fields"), len(layout.fields)
     split = attach(data, loaded.select("file_path", "listed_at"), ["file_path"], "inner")
@@ -143,9 +151,7 @@ def load_lines(lines: DataFrame, layout: Layout, listing: DataFrame | None = Non
 def load_manifests(spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None) -> Load:
     """Load the files that the manifests name. A file that is named twice is read twice."""
     listed = read_manifests(spark, manifests, root)
-    listing = spark.createDataFrame(
-        [(entry.path, place) for place, entry in enumerate(listed)], "file_path string, listed_at long"
-    )
+    listing = small_table(spark, list(enumerate(entry.path for entry in listed)), listed_at="long", file_path="string")
     return load_lines(read_lines(spark, sorted({entry.path for entry in listed if entry.exists})), layout, listing)
 
 
@@ -174,9 +180,8 @@ def adopt_header(
 ) -> Layout:
     """``layout`` with the header of the first listed file, for sites whose extracts have other fields."""
     for entry in read_manifests(spark, manifests, root):
-        first = entry.exists and scan_text(spark, [entry.path]).where(F.col("block") == 0).first()
-        if first:
-            return layout.with_header(first.line_text.strip(WHITE_SPACE), renames)
+        if entry.exists and (header := first_line(spark, entry.path)):
+            return layout.with_header(header, renames)
     raise InputError(f"the manifests of {layout.name} list no file with a header")
 
 

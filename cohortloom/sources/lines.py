@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.text import strip
+from cohortloom.functions.text import WHITE_SPACE, strip
 from cohortloom.sources.storage import literal_path
 
 # Only a line feed ends a line. A carriage return before it is white space that readers strip.
@@ -44,6 +44,12 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_position(scan_text(spark, paths))
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The stripped first line of a file, or of one file of a folder; empty if there is none."""
+    row = scan_text(spark, [path]).where(F.col("block") == 0).first()
+    return row.line_text.strip(WHITE_SPACE) if row else ""
+
+
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The lines table of an archive with ``file_path``, ``line_no`` (from 1) and ``line_text``."""
     place = F.col("line_no") - 1

@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 from cohortloom.errors import InputError
 from cohortloom.sources.lines import list_entries, read_lines
-from cohortloom.sources.storage import Location
+from cohortloom.sources.storage import Location, under
 
 # Spark's readers take their paths as a list, so the names of the files (not their contents) are gathered.
 MAX_LISTED_FILES = 2_000_000
@@ -37,8 +36,7 @@ def read_manifests(spark: SparkSession, manifests: Sequence[str], root: str | No
             raise InputError(f"over {MAX_LISTED_FILES} files are listed; load the manifests one at a time")
 
     def look_up(entry: str) -> ListedFile:
-        relative = root and not entry.startswith("/") and not urlparse(entry).scheme
-        location = Location(spark, f"{root}/{entry}" if relative else entry)
+        location = Location(spark, under(root, entry))
         return ListedFile(location.qualified(), location.exists())
 
     with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:

@@ -7,19 +7,22 @@ in the file header or as in the table, and a relative path is taken from the spe
 import json
 import posixpath
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
-from urllib.parse import urlparse
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
 from cohortloom.functions.text import strip
-from cohortloom.operators.concepts import METHODS, TERM_COLUMNS
+from cohortloom.operators.concepts import METHODS, TERM_COLUMNS, term_lines
+from cohortloom.operators.frames import small_table
+from cohortloom.outcome import Outcome
 from cohortloom.sources.layouts import Layout, layout_of
 from cohortloom.sources.lines import scan_text
-from cohortloom.sources.storage import Location
+from cohortloom.sources.sinks import write_parquet
+from cohortloom.sources.storage import Location, under
 
 
 class Spec(NamedTuple):
@@ -50,8 +53,10 @@ def load_specs(
     test instead of going untested. ``layouts`` replaces the standard layouts, by table name. Refuses an
     unknown table, column or method, a missing term file and an invalid pattern.
     """
+    if not specs:
+        raise InputError("no match spec was given")
     entries = [entry for spec in specs for entry in _entries(spark, spec, layouts or {})]
-    lists = spark.createDataFrame(entries, ", ".join(f"{name} string" for name in (*TERM_COLUMNS[:-1], "file_path")))
+    lists = small_table(spark, entries, **dict.fromkeys([*TERM_COLUMNS[:-1], "file_path"], "string"))
     lines = scan_text(spark, sorted({path for *_, path in entries}))
     terms = lines.join(lists, "file_path").withColumn("term", strip("line_text"))
     terms = terms.select(*TERM_COLUMNS).union(lists.withColumn("term", F.lit("")).select(*TERM_COLUMNS)).distinct()
@@ -59,24 +64,34 @@ def load_specs(
     return terms
 
 
+def deliver_term_table(
+    spark: SparkSession, specs: Sequence[Spec], output: str, layouts: Mapping[str, Layout] | None = None
+) -> Outcome:
+    """Write ``load_specs`` as Parquet, to serve as a study's ``concept_terms``, and return its real terms."""
+    written = write_parquet(load_specs(spark, specs, layouts), output)
+    return Outcome(written.where(F.col("term") != ""), {"concepts": sorted({spec.concept for spec in specs})})
+
+
+def _column_tests(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
+    source = Location(spark, path)
+    if not source.exists():
+        raise InputError(f"match spec {path} does not exist")
+    with suppress(ValueError, KeyError, TypeError, AttributeError):
+        if spec := json.loads(source.read_text()):
+            return [(column, test["Method"], str(test["Path"])) for column, test in spec.items()]
+    raise InputError(f'{path} is not of the form {{column: {{"Method": ..., "Path": ...}}}}')
+
+
 def _entries(spark: SparkSession, spec: Spec, layouts: Mapping[str, Layout]) -> list[tuple[str, ...]]:
     standard = layout_of(spec.table)
     layout = layouts.get(standard.table, standard)
-    source = Location(spark, spec.path)
-    if not source.exists():
-        raise InputError(f"match spec {spec.path} does not exist")
-    try:
-        tests = [(name, test["Method"], str(test["Path"])) for name, test in json.loads(source.read_text()).items()]
-    except (ValueError, KeyError, TypeError, AttributeError) as error:
-        raise InputError(f'{spec.path} is not of the form {{column: {{"Method": ..., "Path": ...}}}}') from error
-
     entries = []
-    for name, method, path in tests:
+    for name, method, path in _column_tests(spark, spec.path):
         if layout.column_for(name) not in layout.columns:
             raise InputError(f"{spec.path} tests unknown column {name!r} of {layout.table}")
         if method not in METHODS:
             raise InputError(f"{spec.path} has unknown method {method!r}; use exact or pattern")
-        term_file = Location(spark, path if urlparse(path).scheme else posixpath.join(posixpath.dirname(spec.path), path))
+        term_file = Location(spark, under(posixpath.dirname(spec.path), path))
         if not term_file.exists():
             raise InputError(f"{spec.path} names missing term file {path}")
         parts = [""] if term_file.is_file() else [f"/{part}" for part in term_file.names() if part[0] not in "._"]
@@ -86,9 +101,10 @@ def _entries(spark: SparkSession, spec: Spec, layouts: Mapping[str, Layout]) ->
 
 
 def _check_patterns(terms: DataFrame) -> None:
-    """Have Spark compile each pattern, since its dialect is the one that will run."""
-    patterns = terms.where(F.col("match_method") == "pattern")
-    try:
-        patterns.agg(F.count_if(F.regexp_like(F.lit(""), "term"))).first()
-    except SparkRuntimeException as error:
-        raise InputError(f"invalid pattern {error.getMessageParameters().get('value')}") from error
+    """Compile each pattern in Java's dialect, which is the one that Spark will run."""
+    java_pattern = getattr(terms.sparkSession._jvm, "java.util.regex.Pattern")
+    for line in term_lines(terms.where(F.col("match_method") == "pattern")):
+        try:
+            java_pattern.compile(line.term)
+        except IllegalArgumentException as error:
+            raise InputError(f"concept {line.concept} has invalid pattern {line.term!r}") from error

@@ -1,5 +1,8 @@
 """Small file operations on whatever file system Spark reads from: local, HDFS or an object store."""
 
+import uuid
+from urllib.parse import urlparse
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +10,7 @@ class Location:
     """A path on a Hadoop file system. Meant for markers and folder listings, never for data."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -25,6 +28,9 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def modified(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def size(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
@@ -36,10 +42,6 @@ class Location:
         if not self._fs.rename(self._path, self._path.getParent().suffix(f"/{name}")):
             raise OSError(f"cannot rename {self.qualified()} to {name}")
 
-    def remove(self) -> None:
-        """Remove a folder that this run made in scratch space."""
-        self._fs.delete(self._path, True)
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -55,6 +57,22 @@ class Location:
             stream.close()
 
 
+class OwnFolder(Location):
+    """A uniquely named folder that this run fills, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+def under(root: str | None, path: str) -> str:
+    """``path`` taken from ``root``, unless it is absolute or has a scheme."""
+    return f"{root}/{path}" if root and not path.startswith("/") and not urlparse(path).scheme else path
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would expand as a glob."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)

@@ -9,7 +9,6 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
@@ -68,12 +67,20 @@ class _Versioned:
 class AppendTable(_Versioned):
     """Rows appended by a stream, each micro-batch exactly once."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it was committed before the stream stopped and is now being replayed."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch, unless it is a replay of the last one, and return the batch as stored."""
         marker = self._marker()
-        if batch_id > marker.get("batch_id", -1):
+        last_batch = marker.get("batch_id", -1)
+        if batch_id < last_batch:
+            raise InputError(f"{self.path} already holds batch {last_batch}; it belongs to another checkpoint")
+        if batch_id == last_batch:
+            # A stream saves its state only when its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+        else:
             versions = [*marker.get("versions", []), self._write(rows)]
-            self._commit({"schema": rows.schema.jsonValue(), "versions": versions, "batch_id": batch_id})
+            marker = {"schema": rows.schema.jsonValue(), "versions": versions, "batch_id": batch_id}
+            self._commit(marker)
+        return self._scan(marker, marker["versions"][-1:]).drop(_VERSION)
 
     def read(self) -> DataFrame:
         marker = self._required_marker()

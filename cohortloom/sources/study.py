@@ -1,17 +1,18 @@
 """The tables of a study, from a folder of Parquet tables or handed in as DataFrames."""
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
 from cohortloom.operators.concepts import Concepts
 from cohortloom.sources.layouts import Layout
 from cohortloom.sources.lines import list_entries
-from cohortloom.sources.storage import literal_path
+from cohortloom.sources.storage import Location, literal_path
 
 
 class ClinicalRecords(NamedTuple):
@@ -64,5 +65,18 @@ class StudyData:
         if table not in self._tables:
             if self._folder is None:
                 raise InputError(f"table {table} is needed, but neither it nor a data folder was given")
-            self._tables[table] = self.spark.read.parquet(literal_path(f"{self._folder}/{table}.parquet"))
+            self._tables[table] = _read_table(self.spark, f"{self._folder}/{table}.parquet")
         return self._tables[table]
+
+
+def _read_table(spark: SparkSession, path: str) -> DataFrame:
+    location = Location(spark, path)
+    if not location.exists():
+        raise InputError(f"table {path} does not exist")
+    return spark.read.schema(_schema_of(spark, path, location.modified())).parquet(literal_path(path))
+
+
+@lru_cache(maxsize=256)
+def _schema_of(spark: SparkSession, path: str, modified: int) -> StructType:
+    """Finding a Parquet schema takes a Spark job, so it is remembered until the table is modified."""
+    return spark.read.parquet(literal_path(path)).schema

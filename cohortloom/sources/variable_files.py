@@ -1,5 +1,6 @@
 """Variable files: comma-separated analysis inputs, one variable per file, named ``<label>_<anything>``."""
 
+import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from cohortloom.errors import InputError
 from cohortloom.functions.numbers import to_number
 from cohortloom.functions.text import strip
 from cohortloom.operators.frames import stack
-from cohortloom.sources.lines import source_file
+from cohortloom.sources.lines import first_line, source_file
 from cohortloom.sources.manifests import read_manifests
 from cohortloom.sources.storage import Location, literal_path
 
@@ -28,7 +29,7 @@ def read_variable_files(spark: SparkSession, paths: Sequence[str], root: str | N
     """
     by_header: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for path in dict.fromkeys(paths):
-        header = spark.read.csv(literal_path(path), header=True, escape='"').columns
+        header = next(csv.reader([first_line(spark, path)]))
         names = tuple(name.strip().lower() for name in header)
         if header and "empi" not in names:
             raise InputError(f"variable file {path} has no EMPI column")

@@ -1,31 +1,32 @@
 """Scratch space on shared storage, for intermediate tables that must survive the loss of an executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError
-from cohortloom.sources.storage import Location
+from cohortloom.sources.storage import OwnFolder
 
-_RUN_FOLDER = f"cohortloom-{uuid.uuid4().hex}"
+_made: list[OwnFolder] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single-process session may go without one."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise InputError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortloom-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path inside this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path in the shared folder."""
+    return _new_folder(spark, label).path
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -37,9 +38,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return _store(df, scratch_path(df.sparkSession, label))
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove all that this run has put in scratch space. DataFrames that read from it stop working."""
-    Location(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}").remove()
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside the block. DataFrames that read them stop working."""
+    made_before = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > made_before:
+            _made.pop().remove()
 
 
 class Generations:
@@ -47,16 +54,22 @@ class Generations:
 
     def __init__(self, label: str):
         self._label = label
-        self._latest: str | None = None
+        self._latest: OwnFolder | None = None
 
     def advance(self, state: DataFrame) -> DataFrame:
-        previous, self._latest = self._latest, scratch_path(state.sparkSession, self._label)
-        stored = _store(state, self._latest)
+        previous, self._latest = self._latest, _new_folder(state.sparkSession, self._label)
+        stored = _store(state, self._latest.path)
         if previous:
-            Location(state.sparkSession, previous).remove()
+            previous.remove()
         return stored
 
 
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), f"cohortloom-{label}")
+    _made.append(folder)
+    return folder
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
