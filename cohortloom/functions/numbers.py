@@ -21,9 +21,13 @@ def to_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
-def clean_number(text: ColumnOrName) -> Column:
-    """A number that may carry a unit or flag, such as ``7.2%`` or ``6.5 H``."""
-    return to_number(F.regexp_replace(text, "[%a-zA-Z]+", ""))
+def clean_number(text: ColumnOrName, only_if: Column | None = None) -> Column:
+    """A number that may carry a unit or flag, such as ``7.2%`` or ``6.5 H``.
+
+    Rows that fail ``only_if`` are read by ``to_number`` as they stand.
+    """
+    cleaned = F.regexp_replace(text, "[%a-zA-Z]+", "")
+    return to_number(cleaned if only_if is None else F.when(only_if, cleaned).otherwise(as_column(text)))
 
 
 def clamp(number: ColumnOrName, low: Column | float, high: Column | float) -> Column:

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.logic import all_of, any_of
-from cohortloom.operators.frames import stack
+from cohortloom.functions.logic import any_of
+from cohortloom.operators.frames import evaluate_once, stack
 
 ROWS_PER_TASK = 100_000
 MAX_SALTED_SUBJECTS = 2_000
@@ -28,13 +28,12 @@ def restrict_to(df: DataFrame, listed: DataFrame | None, column: str = "empi") -
 def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str] = ("empi",), how: str = "left") -> DataFrame:
     """Add the columns of ``details`` to event rows. Several details for one key multiply its rows.
 
-    The key columns are rebuilt from both sides. Otherwise a later step on the same key would reuse the
-    join's partitioning, and to protect that Spark would leave an oversized partition unsplit.
+    Spark splits an oversized partition only if both sides come straight from a shuffle and no later step
+    counts on the join's partitioning. Passing the keys through ``evaluate_once`` sees to both, because
+    Spark assumes nothing about how generated columns are partitioned.
     """
-    twins = {key: f"_attached_{key}" for key in keys}
-    condition = all_of(F.col(key) == F.col(twin) for key, twin in twins.items())
-    joined = rows.join(details.withColumnsRenamed(twins), condition, how)
-    return joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()}).drop(*twins.values())
+    joined = evaluate_once(rows, *keys).join(evaluate_once(details, *keys), list(keys), how)
+    return evaluate_once(joined, *keys).select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def cohort_left_join(cohort: DataFrame, events: DataFrame, keys: Sequence[str] = ("empi",)) -> DataFrame:
@@ -42,8 +41,8 @@ def cohort_left_join(cohort: DataFrame, events: DataFrame, keys: Sequence[str] =
 
     A plain left join would put the events on the side that cannot be split.
     """
-    without_events = cohort.join(events.select(*keys).distinct(), list(keys), "left_anti")
-    return stack([cohort.join(events, list(keys)), without_events])
+    without_events = attach(cohort, events.select(*keys).distinct(), keys, "left_anti")
+    return stack([attach(cohort, events, keys, "inner"), without_events])
 
 
 def merge_periods(panels: Sequence[DataFrame]) -> DataFrame:

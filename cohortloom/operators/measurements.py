@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.clinical import to_pounds
-from cohortloom.functions.numbers import clean_number, to_number
+from cohortloom.functions.numbers import clean_number
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
 from cohortloom.sources.layouts import LABS, VITALS, Layout
@@ -35,12 +35,11 @@ def measurements_in(
     Adds ``concept``, ``data_source``, the time ``measured_at`` and the number ``value``. The last two
     are null where the text is unreadable.
     """
-    annotated = F.col("concept").isin(*ANNOTATED_CONCEPTS)
     return concepts.label(df, layout.table, names).withColumns(
         {
             "data_source": F.lit(layout.name),
             "measured_at": layout.time(),
-            "value": F.when(annotated, clean_number("result_value")).otherwise(to_number("result_value")),
+            "value": clean_number("result_value", only_if=F.col("concept").isin(*ANNOTATED_CONCEPTS)),
         }
     )
 

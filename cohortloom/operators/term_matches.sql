@@ -11,7 +11,7 @@ WITH fields AS (
     WHERE CASE match_method
         WHEN 'exact' THEN field = term
         ELSE regexp_matches(
-            regexp_replace(field, '[^\x00-\x7f\pZ\pP\pS\pC\p{No}]', '_', 'g'), '\b' || term || '\b', 'i')
+            regexp_replace(field, '[^a-zA-Z\PL]|[^0-9\P{Nd}]|\pM', '_', 'g'), '\b' || term || '\b', 'i')
     END
 )
 SELECT row_id, passing.* FROM fields JOIN passing USING (source_table, tested_column, field)

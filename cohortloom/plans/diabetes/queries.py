@@ -43,6 +43,11 @@ def diabetes_status_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.status_wide(diabetes_period_status(spark, data_dir))
 
 
+def diabetes_carried_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carried status of all subjects with evidence in each of the ten periods, to join other panels to."""
+    return status.carried_panel(diabetes_status_wide(spark, data_dir))
+
+
 def diabetes_legacy_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where legacy deliveries gave a period another status than it gets now."""
     study = StudyData(spark, data_dir)

@@ -10,7 +10,7 @@ from cohortloom.functions.aggregates import min_where
 from cohortloom.functions.logic import first_that_holds
 from cohortloom.functions.times import STUDY_PERIODS
 from cohortloom.operators.concepts import Concepts
-from cohortloom.operators.panels import PANEL_KEYS, pivot_periods
+from cohortloom.operators.panels import PANEL_KEYS, pivot_periods, unpivot_periods
 from cohortloom.plans.diabetes.evidence import as_legacy, period_evidence
 from cohortloom.sources.study import ClinicalRecords
 
@@ -128,6 +128,11 @@ def status_wide(status: DataFrame, n_periods: int = STUDY_PERIODS) -> DataFrame:
     return pivot_periods(status, {"t2dcase": "period_{}"}, periods).withColumns(carried)
 
 
+def carried_panel(wide: DataFrame) -> DataFrame:
+    """From ``status_wide``, a balanced panel of ``rt2dcase``: the same periods for every subject."""
+    return unpivot_periods(wide, [name for name in wide.columns if name.startswith("r_period_")], "rt2dcase")
+
+
 def status_by_subject(status: DataFrame) -> DataFrame:
     """Per subject: ``top_status``, ``first_period``, ``first_case_period`` and ``ever_suspicious``."""
     code = F.col("t2dcase")

@@ -7,7 +7,6 @@ on their order, or on a batch being merged twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import project
 from cohortloom.sources.layouts import DEMOGRAPHICS, LABS
 from cohortloom.sources.stored import KeyedTable
@@ -39,26 +38,28 @@ class CurrentLabResults:
 
     KEYS = ("empi", "test_id", "measured_at")
     VALUES = ("group_id", "result_value", "test_status", "delivered_at")
-    RAW_COLUMNS = (*LABS.columns, "delivered_at")
 
     def __init__(self, spark: SparkSession, path: str):
         precedence = ["delivered_at", "corrected", "cancelled", "result_value", "group_id", "test_status"]
-        self.table = KeyedTable(spark, f"{path}/results", self.KEYS, precedence)
-        self._quarantine = KeyedTable(spark, f"{path}/quarantine", self.RAW_COLUMNS, precedence=["problem"])
+        self.table = KeyedTable(spark, path, [*self.KEYS, "quarantined_row"], precedence)
 
     def merge(self, labs: DataFrame) -> None:
-        labs = project(labs, self.RAW_COLUMNS, "labs")
-        problem = F.when(F.col("test_id").isNull(), "no test id").when(LABS.time().isNull(), "undated")
-        self._quarantine.merge(drop_missing(labs.withColumn("problem", problem), "problem"))
-
-        results = drop_missing(labs.withColumn("measured_at", LABS.time()), "test_id", "measured_at")
-        corrected = F.col("correction_flag").eqNullSafe(CORRECTED).alias("corrected")
-        cancelled = F.col("test_status").eqNullSafe(CANCELLED).alias("cancelled")
-        self.table.merge(results.select(*self.KEYS, *self.VALUES, corrected, cancelled))
+        """Rows that identify no result are stored whole under their own key, in the same pass and commit."""
+        raw = project(labs, [*LABS.columns, "delivered_at"], "labs")
+        unidentified = F.col("test_id").isNull() | F.col("measured_at").isNull()
+        rows = raw.withColumn("measured_at", LABS.time()).select(
+            *self.KEYS,
+            *self.VALUES,
+            F.col("correction_flag").eqNullSafe(CORRECTED).alias("corrected"),
+            F.col("test_status").eqNullSafe(CANCELLED).alias("cancelled"),
+            F.when(unidentified, F.to_json(F.struct(*raw.columns))).alias("quarantined_row"),
+        )
+        self.table.merge(rows)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("cancelled")).select(*self.KEYS, *self.VALUES)
+        return self.table.read().where("quarantined_row IS NULL AND NOT cancelled").select(*self.KEYS, *self.VALUES)
 
     def quarantined(self) -> DataFrame:
-        """The distinct rows that identify no result, each with its ``problem``."""
-        return self._quarantine.read()
+        """The distinct rows without a time or a test id, as they were delivered."""
+        rows = self.table.read().where("quarantined_row IS NOT NULL")
+        return rows.select(F.from_json("quarantined_row", LABS.delivery_schema).alias("row")).select("row.*")

@@ -62,7 +62,7 @@ def requested_rows(
     results = materialize(restrict_to(results, members), "requested-results")
 
     registered = restrict_to(project(crosswalk, ["empi", "subject_id"], "crosswalk"), members)
-    wanted = registered.withColumn("measure", F.explode(F.lit(list(measures))))
+    wanted = registered.select(F.explode(F.lit(list(measures))).alias("measure"), "empi", "subject_id")
     return cohort_left_join(wanted, results, ["measure", "empi"])
 
 

@@ -1,11 +1,3 @@
--- Raw BMI, HbA1c and glucose rows of 2018 for the requested subjects.
--- uses: measurements, cohort_members
-WITH wanted AS (
-    SELECT unnest(['bmi', 'hba1c', 'glucose']) AS concept, empi, subject_id FROM crosswalk
-    WHERE empi IN (SELECT empi FROM cohort_members WHERE cohort = 'data_request')
-)
-SELECT concept AS measure, empi, subject_id, event_time AS measured_at, concept_name, code_type, group_id, test_id,
-    test_description, test_status, abnormal_flag, specimen_type, correction_flag, clinic, result_value,
-    coalesce(units, reference_units) AS units, result_text, reference_range, encounter_number, inpatient_outpatient,
-    data_source
-FROM wanted LEFT JOIN (SELECT * FROM measurements WHERE year(event_time) = 2018) USING (concept, empi)
+-- The requested rows.
+-- uses: requested_rows
+SELECT * EXCLUDE (legacy) FROM requested_rows WHERE NOT legacy

@@ -1,5 +1,7 @@
 """The row-level and trajectory jobs, run on a folder of study tables."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.plans.results import data_request, selection, trajectories, typed
@@ -41,6 +43,13 @@ def measurement_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_request.deliver_request(*extracts, study.members(COHORT), study.concepts, outputs).table
 
 
+def measurement_legacy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested rows as legacy deliveries had them: the range ended as its last day began."""
+    study, midnight = StudyData(spark, data_dir), dt.datetime.combine(data_request.REQUEST_END, dt.time.min)
+    extracts = study["crosswalk"], study["vitals"], study["labs"]
+    return data_request.requested_rows(*extracts, study.members(COHORT), study.concepts, end=midnight)
+
+
 def typed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """All charted and laboratory measurements as one stored, typed table."""
     study = StudyData(spark, data_dir)

@@ -20,6 +20,11 @@ def baseline_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_csv(summaries.baseline_years(rows), scratch_path(spark, "baseline-years"))
 
 
+def baseline_legacy_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline years as legacy deliveries had them, where a record without a result could set one."""
+    return summaries.baseline_years(summaries.study_rows(StudyData(spark, data_dir)["variable_rows"]), legacy=True)
+
+
 def variable_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored summary of every clinical variable per subject and period."""
     rows = summaries.study_rows(StudyData(spark, data_dir)["variable_rows"])

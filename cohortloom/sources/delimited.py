@@ -196,3 +196,8 @@ def scan_folder(spark: SparkSession, root: str, layouts: Sequence[Layout]) -> Da
     """The lines table of the files, at any depth below ``root``, that are named for one of the extracts."""
     qualified = Location(spark, root).qualified()
     return with_position(scan_text(spark, [root]).where(any_of(named_for(each, qualified) for each in layouts)))
+
+
+def load_folder(spark: SparkSession, layout: Layout, root: str) -> Load:
+    """Load every file below ``root`` that is named for the extract, without a manifest."""
+    return load_lines(scan_folder(spark, root, [layout]), layout)

@@ -30,6 +30,11 @@ class Layout:
     def columns(self) -> list[str]:
         return [self.column_for(name) for name in self.fields]
 
+    @property
+    def delivery_schema(self) -> str:
+        """The extract as a table: all text, and the time of each row's arrival."""
+        return ", ".join([*(f"`{column}` string" for column in self.columns), "delivered_at timestamp_ntz"])
+
     def column_for(self, header_field: str) -> str:
         return self.renames.get(header_field, header_field.lower())
 

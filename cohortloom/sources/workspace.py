@@ -2,14 +2,19 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError
 from cohortloom.sources.storage import OwnFolder
 
-_made: list[OwnFolder] = []
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise InputError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortloom-"))
     return context.getCheckpointDir()
@@ -41,12 +46,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
     """On leaving, remove the scratch folders made inside the block. DataFrames that read them stop working."""
-    made_before = len(_made)
-    try:
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
-    finally:
-        while len(_made) > made_before:
-            _made.pop().remove()
 
 
 class Generations:
@@ -66,7 +68,8 @@ class Generations:
 
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(spark, shared_folder(spark), f"cohortloom-{label}")
-    _made.append(folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     return folder
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.operators.deliveries import delivery_batches
-from cohortloom.sources.layouts import Layout
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.sources.workspace import is_single_process, scratch_path
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,11 +18,6 @@ _STATE_ON_DISK = {
 }
 
 
-def delivery_schema(layout: Layout) -> str:
-    """An extract as it is delivered: all text, and the time of its arrival."""
-    return ", ".join([*(f"{column} string" for column in layout.columns), "delivered_at timestamp_ntz"])
-
-
 class StreamJob(ABC):
     """A job that watches a landing folder. Its checkpoint and its tables live together in ``folder``.
 
@@ -57,7 +51,7 @@ class StreamJob(ABC):
         """Check for deliveries at an interval such as ``"10 minutes"``; without one, stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(self.source(landing)).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _unless_configured(self.spark, _STATE_ON_DISK):
+        with _unless_configured(self.spark, _stream_defaults(self.spark)):
             return writer.foreachBatch(self.store).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, landing: str) -> None:
@@ -76,6 +70,12 @@ class StreamJob(ABC):
         return self.read()
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Streams never coalesce partitions, and Spark's default of 200 state stores would swamp one machine."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | one_per_core if is_single_process(spark) else _STATE_ON_DISK
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open. A stream copies the session's settings as it starts."""

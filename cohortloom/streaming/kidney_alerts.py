@@ -11,7 +11,8 @@ from cohortloom.operators.measurements import measurements_in
 from cohortloom.plans.phenotypes.filtration import PERSISTENT_DAYS, below_limits
 from cohortloom.sources.layouts import LABS
 from cohortloom.sources.stored import AppendTable, KeyedTable
-from cohortloom.streaming.job import StreamJob, delivery_schema
+from cohortloom.sources.workspace import materialize, temporary_scratch
+from cohortloom.streaming.job import StreamJob
 
 _KEYS = ["empi", "egfr_limit"]
 
@@ -23,7 +24,7 @@ class KidneyAlerts(StreamJob):
     to one row per subject, limit and delivery, and continued from a stored ``watch`` list.
     """
 
-    schema = delivery_schema(LABS)
+    schema = LABS.delivery_schema
 
     def __init__(self, spark: SparkSession, folder: str, concepts: Concepts):
         super().__init__(spark, folder)
@@ -36,24 +37,22 @@ class KidneyAlerts(StreamJob):
         return below_limits(results, "value").select(*_KEYS, "delivered_at", "measured_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        states = self._advance(batch).persist()
-        try:
+        steps = batch.groupBy(*_KEYS, "delivered_at").agg(
+            F.min("measured_at").alias("first_low"),
+            F.max("measured_at").alias("last_low"),
+            F.lit(None).cast("timestamp_ntz").alias("alerted_at"),
+        )
+        with temporary_scratch():
+            states = self._advance(materialize(steps, "low-results"))
             # Alerts go first. If the job stops in between, the replay skips them and updates the watch list.
             self.alerts.append(states.where(F.col("alerted_at").isNotNull()), batch_id)
             self.watch.merge(states)
-        finally:
-            states.unpersist()
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _advance(self, lows: DataFrame) -> DataFrame:
+    def _advance(self, steps: DataFrame) -> DataFrame:
         """The new state of each touched subject and limit that has not been alerted before."""
-        steps = lows.groupBy(*_KEYS, "delivered_at").agg(
-            F.min("measured_at").alias("first_low"),
-            F.max("measured_at").alias("last_low"),
-            F.lit(None).cast("timestamp_ntz").alias("alerted_at"),
-        )
         if self.watch.exists():
             steps = stack([steps, self.watch.read().join(steps, _KEYS, "left_semi")])
 

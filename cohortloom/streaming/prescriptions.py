@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.sources.layouts import MEDICATIONS
 from cohortloom.sources.stored import AppendTable
-from cohortloom.streaming.job import StreamJob, delivery_schema
+from cohortloom.streaming.job import StreamJob
 
 
 class NewPrescriptions(StreamJob):
@@ -15,7 +15,7 @@ class NewPrescriptions(StreamJob):
     aggregate keeps the earliest, and a prescription is new while only one micro-batch has seen it.
     """
 
-    schema = delivery_schema(MEDICATIONS)
+    schema = MEDICATIONS.delivery_schema
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):

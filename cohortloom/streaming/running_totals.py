@@ -14,7 +14,7 @@ from cohortloom.operators.summaries import period_stats
 from cohortloom.plans.cohorts.visits import REGULAR_VISITS, clinic_visits
 from cohortloom.sources.layouts import ENCOUNTERS, LABS
 from cohortloom.sources.stored import KeyedTable
-from cohortloom.streaming.job import StreamJob, delivery_schema
+from cohortloom.streaming.job import StreamJob
 
 
 class _RunningTotals(StreamJob):
@@ -36,7 +36,7 @@ class _RunningTotals(StreamJob):
 class VisitCohorts(_RunningTotals):
     """Each subject's visits to the listed clinics, whether there are two, and the latest."""
 
-    schema = delivery_schema(ENCOUNTERS)
+    schema = ENCOUNTERS.delivery_schema
     keys = ("empi",)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ class VisitCohorts(_RunningTotals):
 class PeriodStatistics(_RunningTotals):
     """Statistics of laboratory results per measurement, subject and period, from the first study year on."""
 
-    schema = delivery_schema(LABS)
+    schema = LABS.delivery_schema
     keys = ("concept", "empi", "period")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def manifests(site, *extracts: str) -> str:
 @pytest.fixture(scope="module")
 def site(spark, tmp_path_factory):
     """Raw extracts with manifests and specs, and the data folder that ingesting them gives."""
-    chart = Chart(spark).person("01", "Female").person("2").add("contacts", "01", address1='1 "Old" Road, A', zip="02110")
+    chart = Chart(spark).person("01", "Female").person("2")
+    chart.add("contacts", "01", address1='1 "Old" Road, A', zip="02110")
     chart.add("crosswalk", "01", subject_id="S1").add("crosswalk", "2", subject_id="S2")
     chart.visit("01", "1/1/2005").visit("01", "2/1/2005").visit("01", "1/1/2009", "Cardiology").visit("2", "1/1/2006")
     chart.vital("01", "1/11/2005", "BMI", "31").vital("01", "1/1/2018", "BMI", "33").vital("3", "1/1/2018", "BMI", "20")
@@ -133,7 +134,11 @@ def test_jobs_that_keep_a_table(run, site, tmp_path):
 
 @pytest.mark.parametrize(
     ("line", "message"),
-    [("roster", "crosswalk is needed"), ("query nothing", "name of a query"), ("ingest --manifest X=y", "unknown extract")],
+    [
+        ("roster", "crosswalk is needed"),
+        ("query nothing", "name of a query"),
+        ("ingest --manifest X=y", "unknown extract"),
+    ],
 )
 def test_refusals_are_one_plain_line(spark, out, capsys, line, message):
     assert main([*line.split(), "--output", str(out)]) == 2

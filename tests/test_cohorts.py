@@ -17,7 +17,8 @@ from tests.compare import assert_rows, lines_of, rows_of
 
 
 def test_visit_lists_count_rows_rather_than_days(chart, tmp_path):
-    chart.visit("01", None).visit("01", None).visit("1", "1/1/2010").visit("1", None, "Cardiology").visit("2", None, None)
+    chart.visit("01", None).visit("01", None).visit("1", "1/1/2010")
+    chart.visit("1", None, "Cardiology").visit("2", None, None)
     outcome = deliver_visit_cohorts(chart["encounters"], CONCEPTS, str(tmp_path / "one"), str(tmp_path / "two"))
     assert (sorted(lines_of(tmp_path / "one")), lines_of(tmp_path / "two")) == (["01", "1"], ["01"])
     assert outcome.report == {"matched_rows": 3, "matched_subjects": 2, "subjects_with_two_visits": 1}
@@ -71,7 +72,8 @@ def test_controls_run_out_and_type_1_subjects_are_neither(chart):
     chart.diagnosis("case 1", None, "E11").diagnosis("case 2", None, "E11").diagnosis("case 2", None, "E10")
     chart.diagnosis("type 1", None, "E10").diagnosis("alone", None, "E11").diagnosis("no details", None, "E11")
     pairs = sampling.match_controls(sampling.cases_and_controls(chart["demographics"], chart["diagnoses"], CONCEPTS))
-    assert rows_of(pairs.drop("case_empi")) == [("Female", 5, 1, None), ("Female", 5, 1, "control"), ("female", 5, 0, None)]
+    expected = [("Female", 5, 1, None), ("Female", 5, 1, "control"), ("female", 5, 0, None)]
+    assert rows_of(pairs.drop("case_empi")) == expected
 
 
 def test_matched_controls_are_valid_complete_and_repeatable(spark, sample_dir, sample_db):
@@ -105,7 +107,8 @@ def test_an_episode_bridges_exactly_90_days(chart):
 
 def test_response_windows_include_their_last_day(chart):
     chart.drug("1", "1/1/2010", "Metformin").drug("1", "1/1/2010", "Metformin").drug("undated", None, "Metformin")
-    for date, result in {"12/31/2008": "1", "1/1/2009": "8", "1/1/2010 9:00": "9", "1/1/2011": "6", "1/2/2011": "1"}.items():
+    results = {"12/31/2008": "1", "1/1/2009": "8", "1/1/2010 9:00": "9", "1/1/2011": "6", "1/2/2011": "1"}
+    for date, result in results.items():
         chart.lab("1", date, "HBA1C", result)
     found = treatment.drug_response(chart["medications"], chart["vitals"], chart["labs"], CONCEPTS)
     assert rows_of(found) == [("1", dt.date(2010, 1, 1), 2, 8.5, 1, 6.0)]

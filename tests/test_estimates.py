@@ -25,8 +25,9 @@ def grouped(db, definition: str, keys: str, value: str, where: str = "true") ->
 
 
 def test_feasibility_counts(spark, sample_dir, sample_db):
-    exact = defaultdict(list, grouped(sample_db, "event_rows", "source_table, item, period", "empi", "item IS NOT NULL"))
-    for (source, item, _), subjects in list(exact.items()):
+    by_period = grouped(sample_db, "event_rows", "source_table, item, period", "empi", "item IS NOT NULL")
+    exact = defaultdict(list, by_period)
+    for (source, item, _), subjects in by_period.items():
         exact[source, item, None] += subjects
 
     found = {row[:3]: row[3:] for row in approx_feasibility_counts(spark, sample_dir).collect()}

@@ -22,7 +22,7 @@ from cohortloom.sources.specs import Spec, find_specs, load_specs
 from cohortloom.sources.study import StudyData
 from cohortloom.sources.variable_files import read_listed_variables, read_variable_files
 from tests.builders import CONCEPTS, table, write_files
-from tests.compare import assert_rows, lines_of, rows_of
+from tests.compare import lines_of, rows_of
 
 MED = MEDICATIONS.header
 
@@ -32,7 +32,7 @@ def test_ingest_sets_bad_files_and_lines_aside(spark, tmp_path):
         tmp_path,
         {
             "in/a [1] 50%+.txt": f'{MED}\r\n007|1/2/2003|"Half tablet||Out\r\n\r\n{MED}\n2||EMPIRIC cover| x |\n',
-            "in/twice.txt": f"﻿{MED}\n3|||| \nshort|line\n4|a|long|line|with|more",
+            "in/twice.txt": f"\ufeff{MED}\n3|||| \nshort|line\n4|a|long|line|with|more",
             "in/swapped.txt": f"EMPI|Medication|Medication_Date|Clinic|Inpatient_Outpatient\n{MED}\n5|a|b|c|d\n",
             "in/unlisted.txt": f"{MED}\n6||||\n",
             "first": "in/a [1] 50%+.txt \n\nin/twice.txt\nin/gone.txt\n",
@@ -101,6 +101,7 @@ def test_folder_search_finds_nested_files_by_their_path_below_the_root(spark, tm
     manifest = tmp_path / "out/manifests/extract_name=Med"
     assert lines_of(manifest) == [f"file:{root}/{name}" for name in list(files)[:3]]
     assert delimited.load_manifests(spark, MEDICATIONS, [str(manifest)]).rows.count() == 4
+    assert delimited.load_folder(spark, MEDICATIONS, str(root)).rows.count() == 4
 
 
 def test_specs_load_into_concepts(spark, tmp_path, chart):

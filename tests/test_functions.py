@@ -87,7 +87,8 @@ def test_periods(spark):
 
 
 def test_only_spelled_out_kilograms_are_converted(spark):
-    pounds = apply(spark, lambda x: clinical.to_pounds(F.lit(120.0), x), ["Kilograms", "KILOGRAM", "kg", "kilogram ", None])
+    units = ["Kilograms", "KILOGRAM", "kg", "kilogram ", None]
+    pounds = apply(spark, lambda x: clinical.to_pounds(F.lit(120.0), x), units)
     assert pounds == pytest.approx([264.552, 264.552, 120, 120, 120])
 
 
@@ -120,9 +121,10 @@ def test_flags_treat_a_missing_value_as_failing(spark):
 
 
 def test_text_helpers(spark):
-    check(spark, text.strip, {" \t a b\r\n\f\v": "a b", " a": " a", None: None})
+    check(spark, text.strip, {" \t a b\r\n\f\v": "a b", "\xa0a": "\xa0a", None: None})
     check(spark, text.is_blank, {" \t": True, None: True, " a": False})
-    check(spark, lambda x: text.equals_ignoring_case(x, ["a.b"]), {"A.B": True, "axb": False, "a.b\n": False, None: False})
+    is_a_dot_b = {"A.B": True, "axb": False, "a.b\n": False, None: False}
+    check(spark, lambda x: text.equals_ignoring_case(x, ["a.b"]), is_a_dot_b)
     check(spark, text.file_label, {"a_b/Gluc_x_y.csv": "Gluc", "a_b/Pulse.csv": "Pulse.csv"})
 
 

@@ -57,7 +57,7 @@ def test_corrections_and_cancellations_in_any_order(spark, chart, tmp_path):
         current.merge(delivery(chart["labs"], arrival))
         current.table.compact()
     assert rows_of(current.read(), "test_id", "result_value") == [("corrected", "1"), ("revived", "4")]
-    assert rows_of(current.quarantined(), "result_value", "problem") == [("5", "no test id"), ("6", "undated")]
+    assert rows_of(current.quarantined(), "seq_date_time", "delivered_at") == [("1/2/2003", FIRST), ("unknown", SECOND)]
 
 
 def test_a_stopped_merge_leaves_the_last_version_readable(spark, tmp_path, monkeypatch):

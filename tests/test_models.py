@@ -32,7 +32,8 @@ def periods(spark, sample_dir):
 
 
 def test_only_plausible_dated_values_enter_the_panel(chart):
-    for date, result in [("1/1/2000", "10"), ("1/1/2002", "100"), ("1/1/2001", "250"), ("1/1/1999", "30"), (None, "30")]:
+    results = {"1/1/2000": "10", "1/1/2002": "100", "1/1/2001": "250", "1/1/1999": "30", None: "30"}
+    for date, result in results.items():
         chart.vital("1", date, "BMI", result)
     assert rows_of(bmi_periods(chart["vitals"], CONCEPTS)) == [("1", 1, 55.0, 2)]
 
@@ -52,7 +53,9 @@ def test_courses_are_a_repeatable_k_means_solution(periods):
     assert_rows(cluster_courses(periods.repartition(5)), found.itertuples(index=False))
 
 
-@pytest.mark.parametrize(("first_bmis", "n_groups"), [([], 0), ([20.1, 20.1, 30.7], 2), ([20.0, 20.01, 20.02, 20.03], 4)])
+@pytest.mark.parametrize(
+    ("first_bmis", "n_groups"), [([], 0), ([20.1, 20.1, 30.7], 2), ([20.0, 20.01, 20.02, 20.03], 4)]
+)
 def test_few_or_close_points_still_fill_the_groups(spark, first_bmis, n_groups):
     rows = [(str(n), period, bmi, 1) for n, first in enumerate(first_bmis) for period, bmi in ((1, first), (4, 25.0))]
     numbers = {number for number, in rows_of(cluster_courses(table(spark, PANEL, rows)), "cluster_no")}
@@ -122,8 +125,9 @@ def test_periods_at_risk_end_with_onset_death_or_the_last_record(spark, chart):
         chart.visit(empi, "1/1/2020")
     chart.visit("lost", "1/1/2008").person("died", date_of_death="5/1/2006").person("lost", date_of_death="unknown")
 
+    schema = "file_path string, empi string, dt_yr int, dt_diff double, resultval double"
     at_risk = hazard.periods_at_risk(
-        study_rows(table(spark, "file_path string, empi string, dt_yr int, dt_diff double, resultval double", variables)),
+        study_rows(table(spark, schema, variables)),
         period_status(chart.records, CONCEPTS),
         record_times({"encounters": chart["encounters"]}),
         chart["demographics"],

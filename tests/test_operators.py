@@ -129,7 +129,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, rng):
 
 
 def test_only_real_record_numbers_link_subjects(chart):
-    numbers = [("9", "1, 2"), ("10", "\t2 ,3"), ("8", "4"), ("8", "3"), ("7", "01,"), ("6", "UNKNOWN"), ("5", "UNKNOWN")]
+    numbers = [("9", "1, 2"), ("10", "\t2 ,3"), ("8", "4"), ("8", "3")]
+    numbers += [("7", "01,"), ("6", "UNKNOWN"), ("5", "UNKNOWN")]
     for empi, mrn in [*numbers, *numbers, ("4", None)]:
         chart.add("crosswalk", empi, hospital_mrn=mrn)
     expected = [(empi, "10", 3) for empi in ("8", "9", "10")] + [(empi, empi, 1) for empi in "4567"]

@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-import pytest
-
 from cohortloom.plans.phenotypes import filtration, kidney, medication
 from cohortloom.plans.phenotypes.extremes import ObesityLimits, obesity
 from cohortloom.plans.phenotypes.legacy import legacy_phenotypes
@@ -87,7 +85,8 @@ def test_an_undated_visit_blanks_the_last_visit_only_in_legacy_deliveries(chart)
 
 
 def test_the_delivered_table_has_null_for_no_record(spark, chart, tmp_path):
-    chart.person("1").vital("2", None, "BMI", "22").vital("2", None, "BMI", "23").drug("3", None, "Fenofibrate, 1 a day")
+    chart.person("1").vital("2", None, "BMI", "22").vital("2", None, "BMI", "23")
+    chart.drug("3", None, "Fenofibrate, 1 a day")
     chart.person("outsider").vital("outsider", None, "BMI", "40")
     sources = chart["demographics"], chart.records, ids(spark, "1", "2", "3", "3", "no record"), CONCEPTS
     outcome = deliver_phenotypes(*sources, str(tmp_path / "out"), header=False)
@@ -124,6 +123,7 @@ def test_legacy_defects(spark, chart):
 def test_legacy_kidney_columns_on_random_histories(spark, chart):
     rng, expected = random.Random(3), []
     members = [str(number) for number in range(45)]
+    sources = [(chart.vital, "eGFR"), (chart.lab, "EGFR"), (chart.vital, "Creatinine"), (chart.lab, "CREAT")]
     for empi in map(str, range(60)):
         people = [(rng.choice(["Female", "Male", None]), rng.choice([40, 80, None])) for _ in range(rng.randrange(3))]
         for gender, age in people:
@@ -134,7 +134,7 @@ def test_legacy_kidney_columns_on_random_histories(spark, chart):
             chart.diagnosis(empi, None, "N19")
 
         readings = []
-        for record, item in [(chart.vital, "eGFR"), (chart.lab, "EGFR"), (chart.vital, "Creatinine"), (chart.lab, "CREAT")]:
+        for record, item in sources:
             reported = item.lower() == "egfr"
             for _ in range(rng.randrange(3)):
                 day = rng.choice([None, *[dt.date(2010, 1, 1) + dt.timedelta(rng.randrange(90))] * 5])

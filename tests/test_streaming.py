@@ -86,7 +86,8 @@ def test_landed_files_are_taken_once_and_bad_ones_reported(spark, tmp_path, land
 
     assert rows_of(job.read()) == [("01", dt.datetime(2003, 1, 2), "HBA1C", "7.2%", 7.2)] * 3
     assert rows_of(job.quarantine.read(), "line_text") == [("3|ragged|HBA1C",)]
-    assert [status for _, status in rows_of(job.files.read(), "file_path", "status")] == ["loaded", "loaded", "rejected"]
+    statuses = [status for _, status in rows_of(job.files.read(), "file_path", "status")]
+    assert statuses == ["loaded", "loaded", "rejected"]
 
 
 def test_the_replayed_archive_gives_what_its_lines_would_as_laboratory_rows(spark, sample_dir):
