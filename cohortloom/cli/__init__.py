@@ -5,6 +5,8 @@ import json
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from cohortloom.catalog import all_queries
 from cohortloom.cli.commands import COMMANDS
 from cohortloom.cli.inputs import Inputs, add_input_options
@@ -33,10 +35,12 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28} {query.__doc__}")
         return 0
     try:
+        inputs = Inputs(build_session(f"cohortloom {args.job}"), args)
+        inputs.protect_from(args.output)
         with temporary_scratch():
-            outcome = COMMANDS[args.job].run(Inputs(build_session(f"cohortloom {args.job}"), args), args)
-    except InputError as error:
-        print(f"cohortloom: {error}", file=sys.stderr)
+            report = COMMANDS[args.job].run(inputs, args)
+    except (InputError, AnalysisException) as error:
+        print(f"cohortloom: {str(error).splitlines()[0]}", file=sys.stderr)
         return 2
-    print(json.dumps(outcome.report, indent=2))
+    print(json.dumps(report, indent=2))
     return 0

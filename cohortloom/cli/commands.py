@@ -1,15 +1,16 @@
-"""The jobs of the command line. Each only passes its options on to a library function."""
+"""The jobs of the command line. Each only passes its options on to a library function and returns a report."""
 
 import datetime as dt
 from argparse import Namespace
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from cohortloom.catalog import all_queries
 from cohortloom.cli.inputs import Inputs
 from cohortloom.errors import InputError
 from cohortloom.functions.times import STUDY_PERIODS
-from cohortloom.outcome import Outcome
 from cohortloom.plans.cohorts.clinic_study import run_clinic_study
 from cohortloom.plans.cohorts.visits import CLINIC_CONCEPT, deliver_visit_cohorts
 from cohortloom.plans.diabetes.cohort import deliver_cohort
@@ -36,7 +37,7 @@ from cohortloom.streaming.lab_files import LabFileIngest
 from cohortloom.streaming.prescriptions import NewPrescriptions
 from cohortloom.streaming.running_totals import PeriodStatistics, VisitCohorts
 
-Run = Callable[[Inputs, Namespace], Outcome]
+Run = Callable[[Inputs, Namespace], dict]
 Option = tuple[str, dict]
 
 
@@ -74,6 +75,10 @@ def day_or_moment(text: str) -> dt.date:
     return dt.datetime.fromisoformat(text) if ":" in text else dt.date.fromisoformat(text)
 
 
+def _rows_written(written: DataFrame) -> dict:
+    return {"n_rows": written.count()}
+
+
 LEGACY = option("--legacy", "reproduce legacy deliveries, defects included", action="store_true")
 EXTRACT = option("extract", "table name or short code, such as labs or Lab", type=layout_of)
 DIRECTORY = option("directory", "file with one 'Name (code)' clinic a line")
@@ -84,18 +89,17 @@ DIRECTORY = option("directory", "file with one 'Name (code)' clinic a line")
     option("name", "a name from the list job"),
     option("--format", "output format", choices=["parquet", "csv"], default="parquet"),
 )
-def query(inputs: Inputs, args: Namespace) -> Outcome:
+def query(inputs: Inputs, args: Namespace) -> dict:
     """Run a ready-made query on the tables in --data."""
     queries = all_queries()
     if args.name not in queries or not args.data:
         raise InputError("give --data, and the name of a query that the list job shows")
     write = write_csv if args.format == "csv" else write_parquet
-    written = write(queries[args.name](inputs.spark, args.data), args.output)
-    return Outcome(written, {"n_rows": written.count()})
+    return _rows_written(write(queries[args.name](inputs.spark, args.data), args.output))
 
 
 @command("ingest", option("--delivered-at", "arrival time to stamp on the rows", type=day_or_moment))
-def ingest(inputs: Inputs, args: Namespace) -> Outcome:
+def ingest(inputs: Inputs, args: Namespace) -> dict:
     """Load every extract given by --manifest into a data folder, setting bad files and lines aside."""
     if not inputs.manifests:
         raise InputError("give at least one --manifest")
@@ -104,34 +108,34 @@ def ingest(inputs: Inputs, args: Namespace) -> Outcome:
         manifests = inputs.manifests[table]
         loaded = ingest_extract(inputs.spark, layout, manifests, args.output, args.root, args.delivered_at)
         reports[table] = loaded.report
-    return Outcome(loaded.table, reports)
+    return reports
 
 
 @command("terms")
-def terms(inputs: Inputs, args: Namespace) -> Outcome:
+def terms(inputs: Inputs, args: Namespace) -> dict:
     """Check the match specs, and write them as the concept_terms table of a data folder."""
-    return deliver_term_table(inputs.spark, inputs.specs, f"{args.output}/concept_terms.parquet", inputs.layouts)
+    return deliver_term_table(inputs.spark, inputs.specs, f"{args.output}/concept_terms.parquet", inputs.layouts).report
 
 
 @command("items", EXTRACT, option("--column", "column to list, if not the item name"))
-def items(inputs: Inputs, args: Namespace) -> Outcome:
+def items(inputs: Inputs, args: Namespace) -> dict:
     """List the distinct values of an extract's column."""
     column = args.column or args.extract.item_column
     if not column:
         raise InputError(f"{args.extract.table} has no item column: give --column")
-    return deliver_item_list(inputs.study[args.extract.table], column, args.output)
+    return deliver_item_list(inputs.study[args.extract.table], column, args.output).report
 
 
 @command("folder-items", option("folder", "folder to search"), option("extracts", "such as Phy Lab", nargs="+"))
-def folder_items(inputs: Inputs, args: Namespace) -> Outcome:
+def folder_items(inputs: Inputs, args: Namespace) -> dict:
     """Find the extracts' files under a folder, and write their manifests and item lists."""
-    return deliver_folder_items(inputs.spark, args.folder, args.extracts, args.output)
+    return deliver_folder_items(inputs.spark, args.folder, args.extracts, args.output).report
 
 
 @command("clinic-terms", DIRECTORY)
-def clinic_terms(inputs: Inputs, args: Namespace) -> Outcome:
+def clinic_terms(inputs: Inputs, args: Namespace) -> dict:
     """Expand a clinic directory into an exact term list."""
-    return deliver_clinic_terms(read_directory(inputs.spark, args.directory), args.output)
+    return deliver_clinic_terms(read_directory(inputs.spark, args.directory), args.output).report
 
 
 @command(
@@ -145,43 +149,43 @@ def clinic_terms(inputs: Inputs, args: Namespace) -> Outcome:
     option("--excluding", "pattern of look-alike items to leave out"),
     option("--columns", "columns to keep", nargs="+"),
 )
-def select(inputs: Inputs, args: Namespace) -> Outcome:
+def select(inputs: Inputs, args: Namespace) -> dict:
     """Store an extract's rows of one concept as a named table."""
     study = inputs.study
     options = {name: getattr(args, name) for name in ("logic", "start", "end", "excluding", "columns")}
-    rows = study[args.extract.table]
-    return store_matched_scan(rows, args.extract, study.concepts, args.concept, args.table, args.output, **options)
+    selection = study[args.extract.table], args.extract, study.concepts, args.concept
+    return store_matched_scan(*selection, args.table, args.output, **options).report
 
 
 @command("visit-cohorts", option("--clinics", "concept of the clinics", default=CLINIC_CONCEPT))
-def visit_cohorts(inputs: Inputs, args: Namespace) -> Outcome:
+def visit_cohorts(inputs: Inputs, args: Namespace) -> dict:
     """Write the id lists one_visit and two_visits."""
     outputs = f"{args.output}/one_visit", f"{args.output}/two_visits"
-    return deliver_visit_cohorts(inputs.study["encounters"], inputs.study.concepts, *outputs, args.clinics)
+    return deliver_visit_cohorts(inputs.study["encounters"], inputs.study.concepts, *outputs, args.clinics).report
 
 
 @command("clinic-study", DIRECTORY)
-def clinic_study(inputs: Inputs, args: Namespace) -> Outcome:
+def clinic_study(inputs: Inputs, args: Namespace) -> dict:
     """Go from a clinic directory to its regular patients' diabetes status, resuming after a stop."""
     study, directory = inputs.study, read_directory(inputs.spark, args.directory)
-    return run_clinic_study(directory, study["encounters"], study.records, study.concepts, args.output)
+    return run_clinic_study(directory, study["encounters"], study.records, study.concepts, args.output).report
 
 
 @command("roster")
-def roster(inputs: Inputs, args: Namespace) -> Outcome:
+def roster(inputs: Inputs, args: Namespace) -> dict:
     """Write study ids, insurers and demographics as CSV."""
     study = inputs.study
-    return deliver_roster(study["crosswalk"], study["contacts"], study["demographics"], args.output)
+    return deliver_roster(study["crosswalk"], study["contacts"], study["demographics"], args.output).report
 
 
 @command("contacts", option("--clinics", "count only visits that match this concept"), LEGACY)
-def contacts(inputs: Inputs, args: Namespace) -> Outcome:
+def contacts(inputs: Inputs, args: Namespace) -> dict:
     """Write addresses with the latest visit as CSV."""
     study = inputs.study
     extracts = study["crosswalk"], study["contacts"], study["encounters"]
     if args.clinics:
-        return deliver_clinic_contacts(*extracts, study.concepts, args.output, args.clinics, args.legacy)
-    return deliver_contacts(*extracts, args.output, args.legacy)
+        return deliver_clinic_contacts(*extracts, study.concepts, args.output, args.clinics, args.legacy).report
+    return deliver_contacts(*extracts, args.output, args.legacy).report
 
 
 @command(
@@ -190,18 +194,19 @@ def contacts(inputs: Inputs, args: Namespace) -> Outcome:
     option("--start", "earliest time", type=day_or_moment, default=REQUEST_START),
     option("--end", "latest time", type=day_or_moment, default=REQUEST_END),
 )
-def data_request(inputs: Inputs, args: Namespace) -> Outcome:
+def data_request(inputs: Inputs, args: Namespace) -> dict:
     """Write the listed subjects' raw results, one CSV per measure."""
     study, outputs = inputs.study, {measure: f"{args.output}/{measure}" for measure in args.measures}
     extracts = study["crosswalk"], study["vitals"], study["labs"]
-    return deliver_request(*extracts, inputs.members, study.concepts, outputs, args.start, args.end)
+    return deliver_request(*extracts, inputs.members, study.concepts, outputs, args.start, args.end).report
 
 
 @command("diabetes", option("--periods", "periods to carry status over", type=int, default=STUDY_PERIODS), LEGACY)
-def diabetes(inputs: Inputs, args: Namespace) -> Outcome:
+def diabetes(inputs: Inputs, args: Namespace) -> dict:
     """Write the listed subjects' longitudinal diabetes table as CSV."""
     study, options = inputs.study, {"n_periods": args.periods, "legacy": args.legacy}
-    return deliver_cohort(study["crosswalk"], study.records, inputs.members, study.concepts, args.output, **options)
+    sources = study["crosswalk"], study.records, inputs.members, study.concepts
+    return deliver_cohort(*sources, args.output, **options).report
 
 
 @command(
@@ -211,14 +216,14 @@ def diabetes(inputs: Inputs, args: Namespace) -> Outcome:
     option("--no-header", "leave out the header line", action="store_false", dest="header"),
     LEGACY,
 )
-def phenotypes(inputs: Inputs, args: Namespace) -> Outcome:
+def phenotypes(inputs: Inputs, args: Namespace) -> dict:
     """Write the listed subjects' cardiometabolic table as CSV."""
     study, options = inputs.study, {"since": args.since, "limits": ObesityLimits(morbid_bmi=args.morbid_bmi)}
     records = study.ordered_records if args.legacy else study.records
     sources = study["demographics"], records, inputs.members, study.concepts
     if args.legacy:
-        return Outcome(write_csv(legacy_phenotypes(*sources, **options), args.output, args.header))
-    return deliver_phenotypes(*sources, args.output, args.header, **options)
+        return _rows_written(write_csv(legacy_phenotypes(*sources, **options), args.output, args.header))
+    return deliver_phenotypes(*sources, args.output, args.header, **options).report
 
 
 @command(
@@ -226,43 +231,44 @@ def phenotypes(inputs: Inputs, args: Namespace) -> Outcome:
     option("--item", "exact name of the charted item", default="BMI"),
     option("--periods", "periods to give columns", type=int, nargs="+", default=list(TRAJECTORY_PERIODS)),
 )
-def trajectory(inputs: Inputs, args: Namespace) -> Outcome:
+def trajectory(inputs: Inputs, args: Namespace) -> dict:
     """Write an item's statistics for all periods side by side, as a dated CSV."""
-    return deliver_trajectory(inputs.study["vitals"], args.output, args.item, args.periods)
+    return deliver_trajectory(inputs.study["vitals"], args.output, args.item, args.periods).report
 
 
 @command("variable-files")
-def variable_files(inputs: Inputs, args: Namespace) -> Outcome:
+def variable_files(inputs: Inputs, args: Namespace) -> dict:
     """Write one dated variable file per measurement."""
     study = inputs.study
-    return deliver_variable_files(study["encounters"], study["vitals"], study["labs"], study.concepts, args.output)
+    extracts = study["encounters"], study["vitals"], study["labs"]
+    return deliver_variable_files(*extracts, study.concepts, args.output).report
 
 
 @command("baseline", option("--label", "label of the variable", default=BASELINE_LABEL), LEGACY)
-def baseline(inputs: Inputs, args: Namespace) -> Outcome:
+def baseline(inputs: Inputs, args: Namespace) -> dict:
     """Write each subject's baseline year as CSV."""
-    return Outcome(write_csv(baseline_years(inputs.variables, args.label, args.legacy), args.output))
+    return _rows_written(write_csv(baseline_years(inputs.variables, args.label, args.legacy), args.output))
 
 
 @command("variable-summary")
-def variable_summary(inputs: Inputs, args: Namespace) -> Outcome:
+def variable_summary(inputs: Inputs, args: Namespace) -> dict:
     """Write statistics of every variable per subject and period as CSV."""
-    return Outcome(write_csv(period_summary(inputs.variables), args.output))
+    return _rows_written(write_csv(period_summary(inputs.variables), args.output))
 
 
 @command("merge", option("extract", "extract to merge", choices=["demographics", "labs"]))
-def merge(inputs: Inputs, args: Namespace) -> Outcome:
+def merge(inputs: Inputs, args: Namespace) -> dict:
     """Merge deliveries into the stored table of current records."""
     current = (CurrentLabResults if args.extract == "labs" else CurrentDemographics)(inputs.spark, args.output)
     current.merge(inputs.study[args.extract])
-    return Outcome(current.read(), {"superseded_folders": current.table.superseded()})
+    return {"superseded_folders": current.table.superseded()}
 
 
 @command("refresh-status", option("--table", "folder of the stored status table", required=True))
-def refresh_status(inputs: Inputs, args: Namespace) -> Outcome:
+def refresh_status(inputs: Inputs, args: Namespace) -> dict:
     """Apply new deliveries to the stored diabetes status table, and write the changes as CSV."""
     changes = StatusTable(inputs.spark, args.table).refresh(inputs.study.records, inputs.study.concepts)
-    return Outcome(write_csv(changes, args.output), {"changed_periods": changes.count()})
+    return {"changed_periods": write_csv(changes, args.output).count()}
 
 
 @command(
@@ -271,11 +277,10 @@ def refresh_status(inputs: Inputs, args: Namespace) -> Outcome:
     option("landing", "folder to watch"),
     option("--every", "keep running and check at this interval, such as '10 minutes'"),
 )
-def stream(inputs: Inputs, args: Namespace) -> Outcome:
+def stream(inputs: Inputs, args: Namespace) -> dict:
     """Process what has landed since the last run."""
     job_type = STREAMS[args.stream]
     needs = () if job_type is NewPrescriptions else (inputs.study.concepts,)
-    job = job_type(inputs.spark, args.output, *needs)
-    running = job.start(args.landing, args.every)
+    running = job_type(inputs.spark, args.output, *needs).start(args.landing, args.every)
     running.awaitTermination()
-    return Outcome(job.read(), {"batches": sum(progress.numInputRows > 0 for progress in running.recentProgress)})
+    return {"batches": sum(progress.numInputRows > 0 for progress in running.recentProgress)}

@@ -12,7 +12,8 @@ from cohortloom.sources.delimited import adopt_header, read_extract
 from cohortloom.sources.layouts import Layout, layout_of
 from cohortloom.sources.lines import read_list
 from cohortloom.sources.specs import Spec, find_specs, load_specs
-from cohortloom.sources.study import StudyData
+from cohortloom.sources.storage import Location
+from cohortloom.sources.study import STUDY_TABLES, StudyData
 from cohortloom.sources.variable_files import read_listed_variables, read_variable_files
 
 
@@ -46,6 +47,15 @@ class Inputs:
         for extract, path in args.manifest:
             self.manifests[layout_of(extract).table].append(path)
 
+    def protect_from(self, output: str) -> None:
+        """Refuse an output path that is one of the inputs, which writing would replace."""
+        args = self._args
+        tables = [f"{args.data}/{table}.parquet" for table in STUDY_TABLES] if args.data else []
+        named = [args.ids, *(path for _, path in args.manifest), *args.variable_file, *args.variable_manifest]
+        target = Location(self.spark, output).qualified()
+        if any(path and Location(self.spark, path).qualified() == target for path in [*tables, *named]):
+            raise InputError(f"{output} is an input; choose another --output")
+
     @cached_property
     def layouts(self) -> dict[str, Layout]:
         """The layout of each extract that comes from manifests."""
@@ -73,11 +83,13 @@ class Inputs:
 
     @property
     def members(self) -> DataFrame:
-        if self._args.ids:
-            return read_list(self.spark, self._args.ids, "empi")
-        if self._args.cohort:
-            return self.study.members(self._args.cohort)
-        raise InputError("this job needs an id list: give --ids or --cohort")
+        args = self._args
+        if not (args.ids or args.cohort):
+            raise InputError("this job needs an id list: give --ids or --cohort")
+        members = read_list(self.spark, args.ids, "empi") if args.ids else self.study.members(args.cohort)
+        if members.isEmpty():
+            raise InputError(f"the id list {args.ids or args.cohort} names no subject")
+        return members
 
     @property
     def variables(self) -> DataFrame:

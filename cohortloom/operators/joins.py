@@ -2,22 +2,25 @@
 
 Adaptive execution can split an oversized partition on either side of an inner join, and on the left of
 a left, semi or anti join. The joins here keep event rows in such a position. It cannot split a full
-outer join, so ``merge_subjects`` salts large subjects itself. Nothing is broadcast by hint; Spark does
-so when it has measured a side to be small.
+outer join, so ``merge_subjects`` salts large subjects itself. Only their bounded list is
+broadcast by hint; other sides are broadcast when Spark has measured them to be small.
 """
 
 import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import any_of
-from cohortloom.operators.frames import evaluate_once, stack
+from cohortloom.operators.frames import evaluate_once, small_table, stack
 
-ROWS_PER_TASK = 100_000
-MAX_SALTED_SUBJECTS = 2_000
+ROWS_PER_TASK = 50_000
+MAX_SALTED_SUBJECTS = 10_000
+
+# Slices are hashed to tasks, so several small ones even out better than one large one.
+_SLICES_PER_TASK = 8
 
 
 def restrict_to(df: DataFrame, listed: DataFrame | None, column: str = "empi") -> DataFrame:
@@ -53,48 +56,45 @@ def merge_periods(panels: Sequence[DataFrame]) -> DataFrame:
 def merge_subjects(frames: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Full outer join on ``empi``. Repeated ids multiply, and a frame that lacks an id gives nulls.
 
-    A subject that would yield more than ``rows_per_task`` rows is spread over all shuffle partitions:
-    its rows in the frame where it has most are dealt into slices, and its other rows go to every slice.
+    A subject that would yield more than ``rows_per_task`` rows is spread over several tasks: its rows in
+    the frame where it has most are dealt into slices, and its other rows are copied to every slice.
     """
-    dealt_from = _largest_subjects(frames, rows_per_task)
-    if not dealt_from:
+    largest = _largest_subjects(frames, rows_per_task)
+    if not largest:
         return _full_join(frames, ["empi"])
 
-    slices = 4 * int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = F.col("empi").isin(list(dealt_from))
-    markers = [f"_dealt_{index}" for index in range(len(frames))]
+    salting = F.broadcast(small_table(frames[0].sparkSession, largest, empi="string", _dealt="long", _slices="long"))
     sliced = []
     for index, frame in enumerate(frames):
-        dealt = F.col("empi").isin([empi for empi, source in dealt_from.items() if source == index])
+        original = F.coalesce("_dealt", F.lit(index)) == index
         # The partition id separates identical rows and, unlike a random salt, is the same on a retry.
-        own_slice = F.pmod(F.hash(*frame.columns, F.spark_partition_id()), F.lit(slices))
-        targets = (
-            F.when(dealt, F.array(own_slice))
-            .when(large, F.sequence(F.lit(0), F.lit(slices - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
-        marked = frame.withColumns({markers[index]: dealt, "_slice": targets})
-        sliced.append(marked.withColumn("_slice", F.explode("_slice")))
+        own_slice = F.zeroifnull(F.pmod(F.xxhash64(*frame.columns, F.spark_partition_id()), "_slices"))
+        targets = F.when(original, F.array(own_slice)).otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
+        salted = frame.join(salting, "empi", "left").withColumn("_targets", targets)
+        marker = original.alias(f"_original_{index}")
+        sliced.append(salted.select(*frame.columns, marker, F.explode("_targets").alias("_slice")))
 
     # A slice that was dealt no row holds only copies, which must not pass for unmatched rows.
-    genuine = ~large | any_of(F.col(marker) for marker in markers)
-    return _full_join(sliced, ["empi", "_slice"]).where(genuine).drop("_slice", *markers)
+    markers = [f"_original_{index}" for index in range(len(frames))]
+    return _full_join(sliced, ["empi", "_slice"]).where(any_of(map(F.col, markers))).drop("_slice", *markers)
 
 
 def _full_join(frames: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     return reduce(lambda merged, frame: merged.join(frame, keys, "full"), frames)
 
 
-def _largest_subjects(frames: Sequence[DataFrame], rows_per_task: int) -> dict[str, int]:
-    """The subjects worth salting, each with the index of the frame where it has most rows.
+def _largest_subjects(frames: Sequence[DataFrame], rows_per_task: int) -> list[Row]:
+    """The subjects worth salting, each with the index of the frame to deal and its number of slices.
 
     Any beyond the largest ``MAX_SALTED_SUBJECTS`` are a tiny share of the output and are joined unsalted.
     """
     ids = stack(frame.select("empi", F.lit(index).alias("frame")) for index, frame in enumerate(frames))
     counts = [F.count_if(F.col("frame") == index) for index in range(len(frames))]
     sizes = ids.groupBy("empi").agg(
-        math.prod(F.greatest(count, F.lit(1.0)) for count in counts).alias("merged_rows"),
+        (math.prod(F.greatest(count, F.lit(1.0)) for count in counts) / rows_per_task).alias("tasks"),
         (F.array_position(F.array(*counts), F.array_max(F.array(*counts))) - 1).alias("frame"),
     )
-    largest = sizes.where(F.col("merged_rows") > rows_per_task).orderBy(F.desc("merged_rows"), "empi")
-    return {row.empi: row.frame for row in largest.take(MAX_SALTED_SUBJECTS)}
+    partitions = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.ceil(_SLICES_PER_TASK * F.least("tasks", F.lit(partitions)))
+    largest = sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks"), "empi")
+    return largest.select("empi", "frame", slices).take(MAX_SALTED_SUBJECTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import filter_time
-from cohortloom.operators.frames import project
+from cohortloom.operators.frames import project, stack, tag
 from cohortloom.operators.joins import cohort_left_join, restrict_to
 from cohortloom.operators.measurements import measurements
 from cohortloom.outcome import Outcome
@@ -81,7 +81,10 @@ def deliver_request(
     A measure that is only charted, such as BMI, is written without the laboratory's columns.
     """
     rows = requested_rows(crosswalk, vitals, labs, members, concepts, list(outputs), start, end)
+    written = []
     for measure, path in outputs.items():
         columns = RESULT_COLUMNS if concepts.tests(measure, LABS.table) else CHART_ONLY_COLUMNS
-        write_csv(rows.where(F.col("measure") == measure).select("empi", "subject_id", *columns), path)
-    return Outcome(rows)
+        file_rows = rows.where(F.col("measure") == measure).select("empi", "subject_id", *columns)
+        written.append(tag(write_csv(file_rows, path), measure=measure))
+    delivered = stack(written)
+    return Outcome(delivered.select(*sorted(delivered.columns, key=rows.columns.index)))

@@ -5,6 +5,7 @@ returns its output read back, so that later steps and reports need not compute t
 """
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,6 +27,10 @@ CSV_FORMAT = {
 # With its default null text of "", the CSV reader would turn quoted empty text into null as well.
 _NEVER_WRITTEN = "\0null\0"
 
+# The names found in an output folder: part files by format, and Spark's markers and checksums.
+_CSV_PARTS, _PARQUET_PARTS, _TEXT_PARTS = (rf"part-.*\.{ending}" for ending in ("csv", "parquet", "txt"))
+_BOOKKEEPING = r"_.*|\..*\.crc|\.spark-staging.*"
+
 
 def dated_name(stem: str, run_date: dt.date | None = None) -> str:
     """``stem_2021-03-04``, with today's date by default."""
@@ -33,7 +38,7 @@ def dated_name(stem: str, run_date: dt.date | None = None) -> str:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
-    _replacing(df, path).options(header=header, **CSV_FORMAT).csv(path)
+    _replacing(df, path, _CSV_PARTS).options(header=header, **CSV_FORMAT).csv(path)
     return read_csv(df.sparkSession, [path], df.schema, header)
 
 
@@ -42,7 +47,8 @@ def write_csv_per_label(
 ) -> DataFrame:
     """One CSV per label, named ``folder/<label>_<run date>``, from a single pass over ``df``."""
     spark = df.sparkSession
-    _replacing(df, folder).partitionBy(column).options(header=True, **CSV_FORMAT).csv(folder)
+    writer = _replacing(df, folder, f"{column}=.*|.*_{run_date.isoformat()}")
+    writer.partitionBy(column).options(header=True, **CSV_FORMAT).csv(folder)
     for label, part in zip(labels, _partition_folders(spark, folder, column, labels)):
         part.rename(dated_name(label, run_date))
     paths = [f"{folder}/{dated_name(label, run_date)}" for label in labels]
@@ -57,13 +63,13 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, head
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    _replacing(df, path).parquet(path)
+    _replacing(df, path, _PARQUET_PARTS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Create or replace a catalog table, stored at ``path`` or else in the warehouse."""
-    writer = _replacing(df, path).option("path", path) if path else df.write.mode("overwrite")
+    writer = _replacing(df, path, _PARQUET_PARTS).option("path", path) if path else df.write.mode("overwrite")
     writer.format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
@@ -73,12 +79,12 @@ def write_list(df: DataFrame, column: str, path: str) -> None:
 
     That format cannot express a null or a value with a line feed, so those are left out.
     """
-    _replacing(_listable(df, column).select(column), path).text(path)
+    _replacing(_listable(df, column).select(column), path, _TEXT_PARTS).text(path)
 
 
 def write_lists(df: DataFrame, column: str, by: str, groups: Iterable[str], folder: str) -> None:
     """``write_list`` for each group in one pass, to ``folder/<by>=<group>``. Empty groups get a folder too."""
-    _replacing(_listable(df, column).select(by, column), folder).partitionBy(by).text(folder)
+    _replacing(_listable(df, column).select(by, column), folder, f"{by}=.*").partitionBy(by).text(folder)
     _partition_folders(df.sparkSession, folder, by, groups)
 
 
@@ -93,10 +99,9 @@ def _partition_folders(spark: SparkSession, folder: str, column: str, values: It
     return folders
 
 
-def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output, but refuses a path that holds anything else."""
-    names = Location(df.sparkSession, path).names()
-    foreign = [name for name in names if not name.startswith(("part-", "_", ".")) and "=" not in name]
-    if foreign and "_SUCCESS" not in names:
-        raise InputError(f"{path} holds {foreign[0]}, which is not an earlier output; choose another path")
+def _replacing(df: DataFrame, path: str, own_names: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output of its own kind, but refuses a path that holds anything else."""
+    for name in Location(df.sparkSession, path).names():
+        if not re.fullmatch(f"{own_names}|{_BOOKKEEPING}", name):
+            raise InputError(f"{path} holds {name}, which is not an earlier output of this kind; choose another path")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")

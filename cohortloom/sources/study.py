@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
 from cohortloom.operators.concepts import Concepts
-from cohortloom.sources.layouts import Layout
+from cohortloom.sources.layouts import ALL_LAYOUTS, Layout
 from cohortloom.sources.lines import list_entries
 from cohortloom.sources.storage import Location, literal_path
 
+SIDE_TABLES = ("concept_terms", "cohort_lists", "variable_rows", "extract_lines")
+STUDY_TABLES = (*(layout.table for layout in ALL_LAYOUTS), *SIDE_TABLES)
+
 
 class ClinicalRecords(NamedTuple):
     """The four extracts from which diseases and exposures are derived."""

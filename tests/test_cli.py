@@ -145,6 +145,23 @@ def test_refusals_are_one_plain_line(spark, out, capsys, line, message):
     assert message in capsys.readouterr().err and not out.exists()
 
 
+def test_mistyped_paths_are_refused_and_inputs_are_never_replaced(site, out, capsys):
+    (site / "no ids").write_text(" \n")
+    mistakes = {
+        "is an input": ["query", "extract_profile", "--output", f"{site}/data/../data/labs.parquet/"],
+        "names no subject": ["diabetes", "--ids", f"{site}/no ids", "--output", str(out)],
+        "does not exist": ["diabetes", "--ids", f"{site}/gone", "--output", str(out)],
+    }
+    for message, arguments in mistakes.items():
+        assert main([*arguments, "--data", f"{site}/data"]) == 2
+        assert message in capsys.readouterr().err
+
+
+def test_a_stream_may_find_nothing_yet(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert run(f"stream new-prescriptions {tmp_path}/landing") == {"batches": 0}
+
+
 def test_every_query_is_listed_with_a_one_line_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -188,7 +188,7 @@ def test_an_output_is_replaced_but_other_files_are_not(spark, tmp_path):
     assert rows_of(read_list(spark, str(tmp_path / "ids"), "empi")) == [("03",)]
 
     write_files(tmp_path, {"mine/notes.txt": "keep"})
-    for taken in ("mine", "mine/notes.txt"):
+    for taken in ("mine", "mine/notes.txt", "ids"):
         with pytest.raises(InputError, match="not an earlier output"):
             sinks.write_csv(spark.range(1), str(tmp_path / taken))
     assert (tmp_path / "mine/notes.txt").read_text() == "keep"

@@ -41,6 +41,12 @@ def test_merge_subjects_multiplies_and_pads_whether_or_not_it_salts(spark, rng,
     assert_rows(joins.merge_subjects(frames, rows_per_task), expected)
 
 
+def test_rows_without_an_id_survive_salting_and_match_nothing(spark):
+    left = table(spark, "empi string, a int", [(empi, n) for n in range(9) for empi in (None, "big")] + [("1", 0)])
+    right = table(spark, "empi string, b int", [(None, 1), ("big", 2), ("1", 3)])
+    assert_rows(joins.merge_subjects([left, right], rows_per_task=3), left.join(right, "empi", "full"))
+
+
 def test_event_joins(spark):
     events = table(spark, "empi string, n int", [("1", 1), ("1", 1), ("01", 2), ("3", 3)])
     cohort = table(spark, "empi string, name string", [("1", "a"), ("1", "b"), ("2", "c")])
