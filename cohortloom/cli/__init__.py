@@ -12,7 +12,7 @@ from cohortloom.cli.commands import COMMANDS
 from cohortloom.cli.inputs import Inputs, add_input_options
 from cohortloom.errors import InputError
 from cohortloom.session import build_session
-from cohortloom.sources.workspace import temporary_scratch
+from cohortloom.workspace import temporary_scratch
 
 
 def build_parser() -> argparse.ArgumentParser:

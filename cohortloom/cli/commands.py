@@ -11,6 +11,7 @@ from cohortloom.catalog import all_queries
 from cohortloom.cli.inputs import Inputs
 from cohortloom.errors import InputError
 from cohortloom.functions.times import STUDY_PERIODS
+from cohortloom.layouts import layout_of
 from cohortloom.plans.cohorts.clinic_study import run_clinic_study
 from cohortloom.plans.cohorts.visits import CLINIC_CONCEPT, deliver_visit_cohorts
 from cohortloom.plans.diabetes.cohort import deliver_cohort
@@ -29,7 +30,6 @@ from cohortloom.plans.variables.export import deliver_variable_files
 from cohortloom.plans.variables.summaries import BASELINE_LABEL, baseline_years, period_summary
 from cohortloom.plans.vocabulary.clinics import deliver_clinic_terms, read_directory
 from cohortloom.plans.vocabulary.items import deliver_folder_items, deliver_item_list
-from cohortloom.sources.layouts import layout_of
 from cohortloom.sources.sinks import write_csv, write_parquet
 from cohortloom.sources.specs import deliver_term_table
 from cohortloom.streaming.kidney_alerts import KidneyAlerts

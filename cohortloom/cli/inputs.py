@@ -7,14 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError
+from cohortloom.layouts import Layout, layout_of
 from cohortloom.plans.variables.summaries import study_rows
 from cohortloom.sources.delimited import adopt_header, read_extract
-from cohortloom.sources.layouts import Layout, layout_of
 from cohortloom.sources.lines import read_list
 from cohortloom.sources.specs import Spec, find_specs, load_specs
-from cohortloom.sources.storage import Location
 from cohortloom.sources.study import STUDY_TABLES, StudyData
 from cohortloom.sources.variable_files import read_listed_variables, read_variable_files
+from cohortloom.storage import Location
 
 
 def add_input_options(parser: argparse.ArgumentParser) -> None:

@@ -10,9 +10,9 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def sql_definition(name: str, *more_folders: Path) -> str:
+def sql_definition(name: str) -> str:
     """One runnable statement: ``<name>.sql`` with all that it uses as common table expressions."""
-    files = {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+    files = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 Point = tuple[float, float]
 

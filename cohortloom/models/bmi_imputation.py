@@ -11,7 +11,7 @@ from cohortloom.functions.numbers import clamp
 from cohortloom.models.bmi_periods import PLAUSIBLE_BMI
 from cohortloom.operators.panels import over_all_periods, timeline
 from cohortloom.outcome import Outcome
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from cohortloom.operators.frames import small_table
 from cohortloom.operators.joins import merge_periods
 from cohortloom.operators.panels import timeline
 from cohortloom.plans.variables.panel import case_groups, period_means
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 
 class Covariate(NamedTuple):

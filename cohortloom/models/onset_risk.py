@@ -12,13 +12,13 @@ from cohortloom.functions.aggregates import mean_where
 from cohortloom.functions.logic import holds
 from cohortloom.functions.numbers import clamp
 from cohortloom.functions.times import moment
+from cohortloom.layouts import DIAGNOSES
 from cohortloom.models.bmi_periods import PLAUSIBLE_BMI
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.measurements import measurements
 from cohortloom.outcome import Outcome
-from cohortloom.sources.layouts import DIAGNOSES
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 HISTORY_END = dt.date(2013, 1, 1)
 HELD_OUT_ENDINGS = ("0", "1", "2")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.layouts import EVENT_LAYOUTS, ITEM_LAYOUTS
 from cohortloom.models import hazard, onset_risk
 from cohortloom.models.bmi_courses import cluster_courses
 from cohortloom.models.bmi_imputation import impute_gaps
@@ -10,9 +11,8 @@ from cohortloom.models.term_suggestions import suggest_terms
 from cohortloom.plans.diabetes.status import period_status
 from cohortloom.plans.subjects.follow_up import record_times
 from cohortloom.plans.variables.summaries import study_rows
-from cohortloom.sources.layouts import EVENT_LAYOUTS, ITEM_LAYOUTS
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 
 def bmi_trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

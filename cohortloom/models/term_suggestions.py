@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import any_of, holds
+from cohortloom.layouts import layout_of
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack_tables
 from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import greatest_per_key, top_per_group
-from cohortloom.sources.layouts import layout_of
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 # The column that says what an item is, apart from its name. Medications have none.
 CONTEXT_COLUMNS = {"vitals": "units", "labs": "test_description", "diagnoses": "code"}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import attach
-from cohortloom.sources.workspace import Generations
+from cohortloom.workspace import Generations
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.clinical import to_pounds
 from cohortloom.functions.numbers import clean_number
+from cohortloom.layouts import LABS, VITALS, Layout
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
-from cohortloom.sources.layouts import LABS, VITALS, Layout
 
 MEASUREMENT_CONCEPTS = (
     "weight",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import all_of
 from cohortloom.functions.numbers import clamp
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 MAX_VALUES_PER_GROUP = 100_000
 HISTOGRAM_CELLS = 4096

@@ -45,10 +45,9 @@ def densify_periods(panel: DataFrame, n_periods: int = STUDY_PERIODS) -> DataFra
     after = span(period + 1, F.when(F.lead(period).over(timeline()).isNull(), n_periods))
     spread = panel.withColumn("_period", F.concat(before, F.array(period), after))
     spread = spread.withColumn("_period", F.explode("_period"))
-    kept = {"empi": "empi", "period": "_period"}
-    return spread.selectExpr(
-        *(f"{kept.get(name, f'IF(_period = period, `{name}`, NULL)')} AS `{name}`" for name in panel.columns)
-    )
+    own_row = F.col("_period") == period
+    blanked = {name: F.when(own_row, F.col(name)) for name in panel.columns if name not in PANEL_KEYS}
+    return spread.withColumns({**blanked, "period": F.col("_period")}).drop("_period")
 
 
 def pivot_periods(panel: DataFrame, templates: Mapping[str, str], periods: Sequence[int]) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import first_that_holds
+from cohortloom.layouts import DIAGNOSES
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import filter_min_year
 from cohortloom.operators.frames import stack, tag
 from cohortloom.operators.measurements import measurements
 from cohortloom.outcome import Outcome
 from cohortloom.plans.cohorts.visits import REGULAR_VISITS, clinic_visits
-from cohortloom.sources.layouts import DIAGNOSES
 from cohortloom.sources.sinks import write_list
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 # The steps in order, as conditions on a subject's number of rows of each kind.
 CRITERIA = (

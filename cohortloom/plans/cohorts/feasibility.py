@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import any_of
 from cohortloom.functions.times import period_of
+from cohortloom.layouts import layout_of
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack, stack_tables
-from cohortloom.sources.layouts import layout_of
 
 # 2**14 slots give a standard error below 1%, in at most 16 kB (HyperLogLog) or 256 kB (theta) a sketch.
 SKETCH_BITS = 14

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.layouts import EVENT_LAYOUTS, ITEM_LAYOUTS
 from cohortloom.plans.cohorts import attrition, feasibility, sampling
 from cohortloom.plans.cohorts.clinic_study import run_clinic_study
 from cohortloom.plans.cohorts.visits import deliver_visit_cohorts
 from cohortloom.plans.diabetes.status import period_status, status_by_subject
 from cohortloom.plans.vocabulary.clinics import directory_lines
-from cohortloom.sources.layouts import EVENT_LAYOUTS, ITEM_LAYOUTS
 from cohortloom.sources.sinks import write_parquet
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 
 def visit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numbers import to_number
+from cohortloom.layouts import DIAGNOSES
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import greatest_per_key, number_within, top_per_group
 from cohortloom.plans.diabetes.evidence import DIAGNOSIS_CONCEPTS
-from cohortloom.sources.layouts import DIAGNOSES
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 OLDEST_PLAUSIBLE_AGE = 120
 STRATUM = ("gender", "age_decade")

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.layouts import ENCOUNTERS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.summaries import frequent_subjects
 from cohortloom.outcome import Outcome
-from cohortloom.sources.layouts import ENCOUNTERS
 from cohortloom.sources.sinks import write_list
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 CLINIC_CONCEPT = "listed_clinic"
 

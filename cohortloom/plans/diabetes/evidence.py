@@ -14,12 +14,12 @@ from cohortloom.functions.clinical import hba1c_band
 from cohortloom.functions.logic import holds
 from cohortloom.functions.text import contains_pattern, equals_ignoring_case
 from cohortloom.functions.times import period_of, precedes
+from cohortloom.layouts import DIAGNOSES, MEDICATIONS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
 from cohortloom.operators.joins import restrict_to
 from cohortloom.operators.measurements import measurements
 from cohortloom.operators.panels import PANEL_KEYS, over_all_periods
-from cohortloom.sources.layouts import DIAGNOSES, MEDICATIONS
 from cohortloom.sources.study import ClinicalRecords
 
 DRUG_CONCEPTS = ("t1_drug", "t2_drug")

@@ -9,7 +9,7 @@ from cohortloom.functions.times import moment
 from cohortloom.plans.diabetes import cohort, evidence, status
 from cohortloom.plans.diabetes.refresh import StatusTable
 from cohortloom.sources.study import ClinicalRecords, StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 COHORT = "diabetes_study"
 
@@ -48,6 +48,12 @@ def diabetes_carried_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.carried_panel(diabetes_status_wide(spark, data_dir))
 
 
+def diabetes_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the classification rests on each rule, to know which ones matter most to validate."""
+    study = StudyData(spark, data_dir)
+    return status.rule_counts(evidence.period_evidence(study.records, study.concepts))
+
+
 def diabetes_legacy_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where legacy deliveries gave a period another status than it gets now."""
     study = StudyData(spark, data_dir)

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack, stack_tables
-from cohortloom.operators.joins import restrict_to
 from cohortloom.operators.panels import PANEL_KEYS
 from cohortloom.plans.diabetes.evidence import interpret, period_totals, require_concepts
 from cohortloom.plans.diabetes.status import STATUS_COLUMNS, classify
 from cohortloom.sources.stored import KeyedTable
 from cohortloom.sources.study import ClinicalRecords
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 # How a stored total and a new one combine.
 _COMBINE = {
@@ -74,7 +73,7 @@ class StatusTable:
         return changes.where("NOT (old_t2dcase <=> new_t2dcase AND old_reason <=> new_reason)")
 
     def _add_stored(self, totals: DataFrame) -> DataFrame:
-        stored = restrict_to(self._table.read(), totals)
+        stored = self._table.look_up(totals.select("empi"))
         stored = stored.withColumnsRenamed({"t2dcase": "old_t2dcase", "suspicious_unknown": "old_reason"})
         combine = {**_COMBINE, "old_t2dcase": F.max, "old_reason": F.max}
         both = stack([totals, stored]).groupBy(*PANEL_KEYS)

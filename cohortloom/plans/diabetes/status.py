@@ -1,9 +1,10 @@
 """The rules that turn a period's evidence into a diabetes status."""
 
 from collections.abc import Sequence
+from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.aggregates import min_where
@@ -51,6 +52,12 @@ class Rule(NamedTuple):
     present: Sequence[str]
     absent: Sequence[str] = ()
 
+    def fits(self) -> Column:
+        """No rule fits a subject who was diagnosed with type 1 before type 2."""
+        tests = [f"({FINDINGS[name]})" for name in self.present]
+        tests += [f"NOT ({FINDINGS[name]})" for name in (*self.absent, "t1_diagnosis_first")]
+        return F.expr(" AND ".join(tests))
+
 
 # The case definition. A type 2 diagnosis with type 2 drugs alone is not covered and comes out suspicious;
 # a study that wants it counted passes these rules with one more.
@@ -76,15 +83,8 @@ NO_REASON = 8
 
 
 def apply_rules(evidence: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Set ``t2dcase`` by the first rule that fits. None does if type 1 was diagnosed before type 2."""
-
-    def condition(rule: Rule) -> str:
-        tests = [f"({FINDINGS[name]})" for name in rule.present]
-        tests += [f"NOT ({FINDINGS[name]})" for name in (*rule.absent, "t1_diagnosis_first")]
-        return " AND ".join(tests)
-
-    status = first_that_holds(((F.expr(condition(rule)), rule.status) for rule in rules), UNKNOWN)
-    return evidence.withColumn("t2dcase", status)
+    """Set ``t2dcase`` by the first rule that fits."""
+    return evidence.withColumn("t2dcase", first_that_holds(((rule.fits(), rule.status) for rule in rules), UNKNOWN))
 
 
 def explain_unknown(classified: DataFrame) -> DataFrame:
@@ -108,6 +108,26 @@ def period_status(
     return classify(period_evidence(records, concepts, members), rules).select(*STATUS_COLUMNS)
 
 
+def rule_counts(evidence: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Per rule, the periods and subjects it classifies, and the subjects who owe their status to it alone."""
+    number = first_that_holds((rule.fits(), index) for index, rule in enumerate(rules))
+    counts = (F.count_if(F.col("rule") == index).alias(f"rule_{index}") for index in range(len(rules)))
+    subjects = evidence.withColumn("rule", number).groupBy("empi").agg(*counts)
+
+    def summary(index: int, rule: Rule) -> Column:
+        own = F.col(f"rule_{index}")
+        alike = sum(F.col(f"rule_{other}") for other, each in enumerate(rules) if each.status == rule.status)
+        return F.struct(
+            F.lit(index + 1).alias("rule_no"),
+            F.lit(rule.status).alias("t2dcase"),
+            F.zeroifnull(F.sum(own)).alias("n_periods"),
+            F.count_if(own > 0).alias("n_subjects"),
+            F.count_if((own > 0) & (own == alike)).alias("n_by_this_rule_only"),
+        )
+
+    return subjects.agg(F.array(*starmap(summary, enumerate(rules))).alias("rules")).select(F.inline("rules"))
+
+
 def compare_with_legacy(evidence: DataFrame) -> DataFrame:
     """Each period's status beside the status and reason that legacy deliveries gave it."""
     both = classify(as_legacy(classify(evidence).withColumnRenamed("t2dcase", "corrected")))
@@ -134,11 +154,12 @@ def carried_panel(wide: DataFrame) -> DataFrame:
 
 
 def status_by_subject(status: DataFrame) -> DataFrame:
-    """Per subject: ``top_status``, ``first_period``, ``first_case_period`` and ``ever_suspicious``."""
+    """Per subject: ``top_status``, ``first_period``, ``last_period``, ``first_case_period`` and ``ever_suspicious``."""
     code = F.col("t2dcase")
     return status.groupBy("empi").agg(
         F.max(code).alias("top_status"),
         F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
         min_where(code == TYPE_2, "period").alias("first_case_period"),
         F.bool_or(code == SUSPICIOUS).alias("ever_suspicious"),
     )

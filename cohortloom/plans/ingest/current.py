@@ -7,8 +7,8 @@ on their order, or on a batch being merged twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.layouts import DEMOGRAPHICS, LABS
 from cohortloom.operators.frames import project
-from cohortloom.sources.layouts import DEMOGRAPHICS, LABS
 from cohortloom.sources.stored import KeyedTable
 
 CORRECTED, CANCELLED = "C", "Cancelled"

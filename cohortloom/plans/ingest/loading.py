@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.times import moment
+from cohortloom.layouts import ITEM_LAYOUTS, Layout
 from cohortloom.operators.summaries import profile_extract
 from cohortloom.outcome import Outcome
 from cohortloom.sources.delimited import Load, audit_files, load_manifests
-from cohortloom.sources.layouts import ITEM_LAYOUTS, Layout
 from cohortloom.sources.lines import list_entries
 from cohortloom.sources.sinks import write_csv, write_parquet
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.layouts import layout_of
 from cohortloom.operators.deliveries import delivery_batches
 from cohortloom.plans.ingest import loading
 from cohortloom.plans.ingest.current import CurrentDemographics, CurrentLabResults
 from cohortloom.sources.delimited import load_lines
-from cohortloom.sources.layouts import layout_of
 from cohortloom.sources.lines import archived_lines
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 
 def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

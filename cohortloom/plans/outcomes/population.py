@@ -10,7 +10,7 @@ from cohortloom.operators.panels import timeline
 from cohortloom.operators.ranking import greatest_per_key
 from cohortloom.operators.summaries import rows_and_subjects
 from cohortloom.plans.diabetes.status import status_by_subject
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 
 def prevalence(status: DataFrame, demographics: DataFrame, n_periods: int = STUDY_PERIODS) -> DataFrame:
@@ -29,6 +29,22 @@ def prevalence(status: DataFrame, demographics: DataFrame, n_periods: int = STUD
     return counts.select("period", "is_total", "gender", "n_subjects", "n_cases", share)
 
 
+def incidence(status: DataFrame) -> DataFrame:
+    """Per period, the share of the subjects at risk who become cases in it.
+
+    A subject is at risk from the period after its first evidence, until it is a case or its evidence ends.
+    Those who are cases when first seen are never at risk, since their onset is unknown.
+    """
+    histories = status_by_subject(status).groupBy("first_period", "last_period", "first_case_period").count()
+    first, last = F.col("first_period") + 1, F.least("first_case_period", "last_period")
+    at_risk = histories.where(first <= last).withColumn("period", F.explode(F.sequence(first, last)))
+    counts = at_risk.groupBy("period").agg(
+        F.sum("count").alias("n_at_risk"),
+        sum_where(F.col("period") == F.col("first_case_period"), "count").alias("n_new_cases"),
+    )
+    return counts.withColumn("incidence", F.col("n_new_cases") / F.col("n_at_risk"))
+
+
 def transitions(status: DataFrame) -> DataFrame:
     """How often one status follows another in a subject's next period with evidence, and its ``share``."""
     steps = status.select(

@@ -15,6 +15,12 @@ def diabetes_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.prevalence(period_status(study.records, study.concepts), study["demographics"])
 
 
+def diabetes_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new cases of type 2 diabetes in each period, among the subjects followed without it until then."""
+    study = StudyData(spark, data_dir)
+    return population.incidence(period_status(study.records, study.concepts))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How subjects move from one diabetes status to another."""
     study = StudyData(spark, data_dir)

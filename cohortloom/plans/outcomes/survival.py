@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.aggregates import min_where
 from cohortloom.functions.times import day_of
+from cohortloom.layouts import DIAGNOSES
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.measurements import measurements
 from cohortloom.plans.phenotypes.extremes import ObesityLimits
-from cohortloom.sources.layouts import DIAGNOSES
 
 
 def diagnosis_free_time(vitals: DataFrame, diagnoses: DataFrame, concepts: Concepts) -> DataFrame:

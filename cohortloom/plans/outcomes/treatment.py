@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cohortloom.functions.aggregates import sum_where
 from cohortloom.functions.logic import holds
 from cohortloom.functions.times import day_of
+from cohortloom.layouts import MEDICATIONS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.measurements import measurements
-from cohortloom.sources.layouts import MEDICATIONS
 
 DRUG_CONCEPTS = ("t1_drug", "t2_drug", "insulin", "noninsulin_drug", "diabetes_drug", "statin", "lipid_drug")
 

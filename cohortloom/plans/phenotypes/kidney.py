@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.aggregates import any_among, ever, max_where, min_where
 from cohortloom.functions.times import whole_days
+from cohortloom.layouts import DIAGNOSES
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
 from cohortloom.operators.measurements import measurements
@@ -16,7 +17,6 @@ from cohortloom.plans.phenotypes.filtration import (
     result_ranges,
     with_lowest_egfr,
 )
-from cohortloom.sources.layouts import DIAGNOSES
 
 RENAL_FAILURE = ("renal_name", "renal_code")
 END_STAGE = ("esrd_name", "esrd_code")

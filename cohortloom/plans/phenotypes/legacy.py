@@ -22,13 +22,14 @@ from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
 from cohortloom.operators.joins import cohort_left_join, restrict_to
 from cohortloom.operators.measurements import measurements, weights_in_pounds
+from cohortloom.operators.ranking import greatest_per_key
 from cohortloom.plans.phenotypes.extremes import ObesityLimits, laboratory_features, obesity_features
 from cohortloom.plans.phenotypes.filtration import FILTRATION_CONCEPTS, with_egfr
 from cohortloom.plans.phenotypes.kidney import NORMAL_EGFR, RENAL_FAILURE, kidney_diagnoses, stage_features
 from cohortloom.plans.phenotypes.medication import CURRENT_SINCE, profile
 from cohortloom.plans.phenotypes.table import PHENOTYPE_COLUMNS, RESULT_CONCEPTS, require_concepts
 from cohortloom.sources.study import ClinicalRecords
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 
 def legacy_phenotypes(
@@ -70,6 +71,23 @@ def legacy_phenotypes(
     return repeated.withColumn("ckd_control", F.coalesce("renal", "low")).select(*PHENOTYPE_COLUMNS)
 
 
+def changed_cells(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """One row per member and ``feature`` whose legacy value differs from the current one, both as text.
+
+    A subject's repeated legacy rows count as one, with the greatest ``ckd_control``.
+    """
+    features = PHENOTYPE_COLUMNS[1:]
+    both = current.alias("current").join(greatest_per_key(legacy, ["empi"], ["ckd_control"]).alias("legacy"), "empi")
+    cells = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            *(F.col(f"{side}.{name}").cast("string").alias(f"{side}_value") for side in ("legacy", "current")),
+        )
+        for name in features
+    )
+    return both.select("empi", F.inline(F.array(*cells))).where("NOT legacy_value <=> current_value")
+
+
 def _first_to_last_in_files(low: Column) -> Column:
     place = F.when(low & F.col("measured_at").isNotNull(), F.col("place"))
     return F.abs(whole_days(F.min_by("measured_at", place), F.max_by("measured_at", place)))

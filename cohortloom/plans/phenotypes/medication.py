@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cohortloom.functions.aggregates import any_since, ever, max_where
 from cohortloom.functions.logic import any_of
 from cohortloom.functions.text import equals_ignoring_case
+from cohortloom.layouts import MEDICATIONS
 from cohortloom.operators.concepts import Concepts
-from cohortloom.sources.layouts import MEDICATIONS
 
 # The column prefix of each drug class, and the name column of the two whose latest drug is reported.
 DRUG_CLASSES = {

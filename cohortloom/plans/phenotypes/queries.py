@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.plans.phenotypes import extremes, filtration, kidney, medication
-from cohortloom.plans.phenotypes.legacy import legacy_phenotypes
-from cohortloom.plans.phenotypes.table import deliver_phenotypes
+from cohortloom.plans.phenotypes.legacy import changed_cells, legacy_phenotypes
+from cohortloom.plans.phenotypes.table import deliver_phenotypes, phenotypes
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 COHORT = "cardio_study"
 
@@ -70,3 +70,10 @@ def phenotype_legacy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cardiometabolic study's table as legacy deliveries had it, defects included."""
     study = StudyData(spark, data_dir)
     return legacy_phenotypes(study["demographics"], study.ordered_records, study.members(COHORT), study.concepts)
+
+
+def phenotype_legacy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the cardiometabolic table that legacy deliveries got wrong, to notify their recipients."""
+    study = StudyData(spark, data_dir)
+    current = phenotypes(study["demographics"], study.records, study.members(COHORT), study.concepts)
+    return changed_cells(current, phenotype_legacy_table(spark, data_dir))

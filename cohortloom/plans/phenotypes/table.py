@@ -28,7 +28,7 @@ from cohortloom.plans.phenotypes.kidney import (
 from cohortloom.plans.phenotypes.medication import CURRENT_SINCE, DRUG_CLASSES, exposure_features, prescriptions
 from cohortloom.sources.sinks import write_csv
 from cohortloom.sources.study import ClinicalRecords
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 RESULT_CONCEPTS = (*OBESITY_CONCEPTS, *FILTRATION_CONCEPTS, *LABORATORY_CONCEPTS)
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.times import whole_days
+from cohortloom.layouts import CROSSWALK, layout_of
 from cohortloom.operators.frames import stack_tables
 from cohortloom.operators.summaries import profile_extract
-from cohortloom.sources.layouts import CROSSWALK, layout_of
 
 LATE_AFTER_DAYS = 365
 

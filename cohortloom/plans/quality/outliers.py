@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import InputError
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import small_table
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 # Moments lose precision if the values fill only a small part of the interval they were measured in.
 _MIN_FILL = 1 / 16

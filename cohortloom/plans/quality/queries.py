@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.layouts import ALL_LAYOUTS, EVENT_LAYOUTS
 from cohortloom.operators.measurements import MEASUREMENT_CONCEPTS, measurements
 from cohortloom.plans.quality import extracts, values
 from cohortloom.plans.quality.outliers import plausible_ranges
-from cohortloom.sources.layouts import ALL_LAYOUTS, EVENT_LAYOUTS
 from cohortloom.sources.study import StudyData
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cohortloom.functions.logic import first_that_holds
 from cohortloom.functions.text import is_blank
 from cohortloom.functions.times import day_of, period_of
+from cohortloom.layouts import LABS, VITALS
 from cohortloom.operators.filters import drop_missing
-from cohortloom.sources.layouts import LABS, VITALS
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 

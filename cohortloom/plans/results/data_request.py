@@ -6,15 +6,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.layouts import LABS, VITALS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import filter_time
 from cohortloom.operators.frames import project, stack, tag
 from cohortloom.operators.joins import cohort_left_join, restrict_to
 from cohortloom.operators.measurements import measurements
 from cohortloom.outcome import Outcome
-from cohortloom.sources.layouts import LABS, VITALS
 from cohortloom.sources.sinks import write_csv
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 MEASURES = ("bmi", "hba1c", "glucose")
 REQUEST_START, REQUEST_END = dt.date(2018, 1, 1), dt.date(2018, 12, 31)

@@ -4,11 +4,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.layouts import DIAGNOSES, LABS
 from cohortloom.plans.results import data_request, selection, trajectories, typed
-from cohortloom.sources.layouts import DIAGNOSES, LABS
 from cohortloom.sources.sinks import write_parquet
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 COHORT = "data_request"
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from cohortloom.errors import InputError
 from cohortloom.functions.logic import holds
+from cohortloom.layouts import Layout
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import exclude_pattern, filter_time
 from cohortloom.operators.frames import project, tag
 from cohortloom.operators.summaries import rows_and_subjects
 from cohortloom.outcome import Outcome
-from cohortloom.sources.layouts import Layout
 from cohortloom.sources.sinks import write_table
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numbers import to_number
+from cohortloom.layouts import VITALS
 from cohortloom.operators.filters import filter_min_year, filter_value
 from cohortloom.operators.panels import pivot_periods, stack_stats
 from cohortloom.operators.summaries import period_stats
 from cohortloom.outcome import Outcome
-from cohortloom.sources.layouts import VITALS
 from cohortloom.sources.sinks import dated_name, write_csv
 
 TRAJECTORY_PERIODS = range(1, 12)

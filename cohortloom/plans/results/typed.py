@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.times import date_text, period_of, whole_days
+from cohortloom.layouts import ENCOUNTERS, LABS
 from cohortloom.operators.asof import latest_at_or_before
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.measurements import measurements, measurements_in, weights_in_pounds
-from cohortloom.sources.layouts import ENCOUNTERS, LABS
 
 
 def typed_results(vitals: DataFrame, labs: DataFrame, concepts: Concepts) -> DataFrame:

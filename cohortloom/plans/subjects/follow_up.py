@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cohortloom.functions.aggregates import max_where
 from cohortloom.functions.logic import first_that_holds
 from cohortloom.functions.times import day_of, whole_days
+from cohortloom.layouts import layout_of
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import stack_tables
-from cohortloom.sources.layouts import layout_of
 
 
 def record_times(extracts: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.layouts import EVENT_LAYOUTS
 from cohortloom.plans.subjects import rosters
 from cohortloom.plans.subjects.follow_up import follow_up
 from cohortloom.plans.subjects.linkage import link_subjects
-from cohortloom.sources.layouts import EVENT_LAYOUTS
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 
 def demographic_roster(spark: SparkSession, data_dir: str) -> DataFrame:

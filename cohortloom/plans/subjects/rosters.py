@@ -7,12 +7,12 @@ for each, so that disagreeing versions stay visible to whoever works through the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.layouts import ENCOUNTERS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import project
 from cohortloom.operators.joins import merge_subjects
 from cohortloom.outcome import Outcome
 from cohortloom.plans.cohorts.visits import CLINIC_CONCEPT, clinic_visits
-from cohortloom.sources.layouts import ENCOUNTERS
 from cohortloom.sources.sinks import write_csv
 
 ID_COLUMNS = ("subject_id", "empi", "hospital_mrn")

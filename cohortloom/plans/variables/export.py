@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.times import day_of
+from cohortloom.layouts import ENCOUNTERS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.joins import attach
 from cohortloom.operators.measurements import MEASUREMENT_CONCEPTS, measurements
 from cohortloom.outcome import Outcome
 from cohortloom.plans.cohorts.visits import clinic_visits
-from cohortloom.sources.layouts import ENCOUNTERS
 from cohortloom.sources.sinks import dated_name, write_csv_per_label
 
 

@@ -11,7 +11,7 @@ from cohortloom.outcome import Outcome
 from cohortloom.plans.diabetes.status import status_by_subject
 from cohortloom.plans.variables.summaries import baseline_years
 from cohortloom.sources.sinks import write_lists
-from cohortloom.sources.workspace import materialize
+from cohortloom.workspace import materialize
 
 # The labels of the analysed variables, and the column that holds each one's mean.
 PANEL_MEANS = {"Gluc": "gluc_mean", "HbA1c": "hba1c_mean", "BMI": "bmi_mean", "HDL": "hdl_mean", "Trig": "trig_mean"}

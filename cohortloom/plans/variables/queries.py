@@ -6,7 +6,7 @@ from cohortloom.plans.diabetes.status import period_status
 from cohortloom.plans.variables import export, panel, summaries
 from cohortloom.sources.sinks import write_csv, write_parquet
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 
 def variable_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.terms import match_exact, match_pattern
+from cohortloom.layouts import layout_of
 from cohortloom.operators.concepts import TERM_COLUMNS, ColumnTest, Concepts
 from cohortloom.operators.frames import stack, stack_tables
 from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import top_per_group
 from cohortloom.operators.summaries import rows_and_subjects
-from cohortloom.sources.layouts import layout_of
 from cohortloom.sources.lines import list_entries
 
 

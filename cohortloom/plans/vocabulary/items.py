@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.aggregates import sum_where
 from cohortloom.functions.logic import first_that_holds
+from cohortloom.layouts import ITEM_LAYOUTS, Layout, layout_of
 from cohortloom.operators.frames import evaluate_once, stack_tables
 from cohortloom.operators.joins import attach
 from cohortloom.operators.summaries import distinct_items
 from cohortloom.outcome import Outcome
 from cohortloom.sources.delimited import audit_files, classify_lines, field_at, fields_of, named_for, scan_folder
-from cohortloom.sources.layouts import ITEM_LAYOUTS, Layout, layout_of
 from cohortloom.sources.sinks import write_csv, write_list, write_lists
-from cohortloom.sources.storage import Location
-from cohortloom.sources.workspace import materialize
+from cohortloom.storage import Location
+from cohortloom.workspace import materialize
 
 
 def deliver_item_list(df: DataFrame, column: str, output: str) -> Outcome:

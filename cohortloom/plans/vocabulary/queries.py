@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.layouts import EVENT_LAYOUTS, ITEM_LAYOUTS
 from cohortloom.plans.vocabulary import clinics, coverage, items
-from cohortloom.sources.layouts import EVENT_LAYOUTS, ITEM_LAYOUTS
 from cohortloom.sources.lines import archived_lines
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
+from cohortloom.workspace import scratch_path
 
 
 def item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

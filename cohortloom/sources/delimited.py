@@ -8,7 +8,7 @@ the findings are small enough for Spark to broadcast.
 
 import logging
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +18,13 @@ from cohortloom.errors import InputError
 from cohortloom.functions.aggregates import min_where, sum_where
 from cohortloom.functions.logic import any_of, first_that_holds
 from cohortloom.functions.text import strip
+from cohortloom.layouts import SEPARATOR, Layout
 from cohortloom.operators.frames import evaluate_once, small_table
 from cohortloom.operators.joins import attach
-from cohortloom.sources.layouts import SEPARATOR, Layout
 from cohortloom.sources.lines import first_line, read_lines, scan_text, with_position
 from cohortloom.sources.manifests import read_manifests
-from cohortloom.sources.storage import Location
-from cohortloom.sources.workspace import materialize
+from cohortloom.storage import Location
+from cohortloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,7 @@ def audit_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         for layout in layouts
     }
 
-    def data_lines(compare) -> Column:
+    def data_lines(compare: Callable[[Column, int], Column]) -> Column:
         counts = (F.count_if(data & compare(width, len(layout.fields))) for layout in starts_with)
         return first_that_holds(zip(starts_with.values(), counts), 0)
 
@@ -155,9 +155,7 @@ def load_manifests(spark: SparkSession, layout: Layout, manifests: Sequence[str]
     return load_lines(read_lines(spark, sorted({entry.path for entry in listed if entry.exists})), layout, listing)
 
 
-def read_extract(
-    spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None
-) -> DataFrame:
+def read_extract(spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None) -> DataFrame:
     """An extract straight from its files, with ``row_order``, for jobs that run without ingesting first.
 
     Warns of whatever was set aside, and refuses if no file could be used.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import WHITE_SPACE, strip
-from cohortloom.sources.storage import literal_path
+from cohortloom.storage import literal_path
 
 # Only a line feed ends a line. A carriage return before it is white space that readers strip.
 TEXT_FORMAT = {"lineSep": "\n", "recursiveFileLookup": True}

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from cohortloom.errors import InputError
 from cohortloom.sources.lines import list_entries, read_lines
-from cohortloom.sources.storage import Location, under
+from cohortloom.storage import Location, under
 
 # Spark's readers take their paths as a list, so the names of the files (not their contents) are gathered.
 MAX_LISTED_FILES = 2_000_000

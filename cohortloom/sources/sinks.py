@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
-from cohortloom.sources.storage import Location, literal_path
+from cohortloom.storage import Location, literal_path
 
 # RFC 4180 quoting, with padding kept. A null is an empty field and empty text is a pair of quotes.
 CSV_FORMAT = {

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
 from cohortloom.functions.text import strip
+from cohortloom.layouts import Layout, layout_of
 from cohortloom.operators.concepts import METHODS, TERM_COLUMNS, term_lines
 from cohortloom.operators.frames import small_table
 from cohortloom.outcome import Outcome
-from cohortloom.sources.layouts import Layout, layout_of
 from cohortloom.sources.lines import scan_text
 from cohortloom.sources.sinks import write_parquet
-from cohortloom.sources.storage import Location, under
+from cohortloom.storage import Location, under
 
 
 class Spec(NamedTuple):

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from cohortloom.sources.storage import Location
+from cohortloom.storage import Location
 
 
 class Stages:

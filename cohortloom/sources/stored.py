@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
-from cohortloom.functions.logic import ColumnOrName
+from cohortloom.functions.logic import ColumnOrName, all_of
 from cohortloom.operators.ranking import greatest_per_key
-from cohortloom.sources.storage import Location, literal_path
+from cohortloom.storage import Location, literal_path
 
 _VERSION = "table_version"
 _MARKER = "_COMMITTED"
 
+# Changes count as small while they take less than this share of the space of the oldest folder.
+_SMALL_CHANGE = 0.25
+
 
 class _Versioned:
     def __init__(self, spark: SparkSession, path: str):
@@ -120,13 +123,17 @@ class KeyedTable(_Versioned):
         versions = [*marker.get("versions", []), version]
         self._commit({**marker, "schema": rows.schema.jsonValue(), "versions": versions})
         if len(versions) > self._max_folders:
-            oldest, *later = (Location(self._spark, self._folder(each)).size() for each in versions)
-            self.compact(keep_oldest=sum(later) < oldest)
+            self.compact(keep_oldest=self._oldest_dominates(versions))
 
     def read(self) -> DataFrame:
         marker = self._required_marker()
         return self._resolve(marker, marker["versions"])
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns are some or all of the keys."""
+        marker = self._required_marker()
+        return self._winners(self._scan(marker, marker["versions"]).join(wanted, wanted.columns, "left_semi"))
+
     def ledger(self) -> DataFrame | None:
         name = self._marker().get("ledger")
         return self._spark.read.parquet(literal_path(f"{self.path}/{name}")) if name else None
@@ -143,8 +150,20 @@ class KeyedTable(_Versioned):
         live = self._required_marker()["versions"]
         return [self._folder(each) for each in self._all_versions() if each < live[-1] and each not in live]
 
+    def _oldest_dominates(self, versions: Sequence[int]) -> bool:
+        oldest, *later = (Location(self._spark, self._folder(each)).size() for each in versions)
+        return sum(later) < oldest * _SMALL_CHANGE
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self._keys, [*self._precedence, _VERSION]).drop(_VERSION)
+
     def _resolve(self, marker: dict, versions: Sequence[int]) -> DataFrame:
-        rows = self._scan(marker, versions)
-        if len(versions) > 1:
-            rows = greatest_per_key(rows, self._keys, [*self._precedence, _VERSION])
-        return rows.drop(_VERSION)
+        """After small changes to a large table, only the keys that they touch compete."""
+        if len(versions) == 1:
+            return self._scan(marker, versions).drop(_VERSION)
+        if not self._oldest_dominates(versions):
+            return self._winners(self._scan(marker, versions))
+        bulk, changes = self._scan(marker, versions[:1]), self._scan(marker, versions[1:])
+        touched = all_of(bulk[key].eqNullSafe(changes[key]) for key in self._keys)
+        contested = self._winners(bulk.join(changes, touched, "left_semi").union(changes))
+        return bulk.join(changes, touched, "left_anti").drop(_VERSION).union(contested)

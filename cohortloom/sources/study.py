@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
+from cohortloom.layouts import ALL_LAYOUTS, Layout
 from cohortloom.operators.concepts import Concepts
-from cohortloom.sources.layouts import ALL_LAYOUTS, Layout
 from cohortloom.sources.lines import list_entries
-from cohortloom.sources.storage import Location, literal_path
+from cohortloom.storage import Location, literal_path
 
 SIDE_TABLES = ("concept_terms", "cohort_lists", "variable_rows", "extract_lines")
 STUDY_TABLES = (*(layout.table for layout in ALL_LAYOUTS), *SIDE_TABLES)

@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
@@ -14,7 +14,7 @@ from cohortloom.functions.text import strip
 from cohortloom.operators.frames import stack
 from cohortloom.sources.lines import first_line, source_file
 from cohortloom.sources.manifests import read_manifests
-from cohortloom.sources.storage import Location, literal_path
+from cohortloom.storage import Location, literal_path
 
 # The numeric columns that follow the subject id. Headers may spell them in any case, with padding.
 NUMERIC_COLUMNS = {"dt_yr": "int", "dt_diff": "double", "resultval": "double"}
@@ -40,14 +40,7 @@ def read_variable_files(spark: SparkSession, paths: Sequence[str], root: str | N
 
     prefix = re.escape(Location(spark, root).qualified() + "/") if root else ""
     file_path = F.regexp_replace(source_file(), rf"^{prefix}|/part-\d[^/]*$", "").alias("file_path")
-    scans = []
-    for names, group in by_header.items():
-        schema = ", ".join(f"_{index} string" for index in range(len(names)))
-        text = defaultdict(lambda: F.lit(None).cast("string"), {name: F.col(f"_{names.index(name)}") for name in names})
-        numbers = (to_number(text[name]).try_cast(kind).alias(name) for name, kind in NUMERIC_COLUMNS.items())
-        scan = spark.read.csv(group, schema, header=True, escape='"')
-        scans.append(scan.select(file_path, strip(text["empi"]).alias("empi"), *numbers))
-    return stack(scans)
+    return stack(_scan(spark, group, names, file_path) for names, group in by_header.items())
 
 
 def read_listed_variables(
@@ -60,3 +53,13 @@ def read_listed_variables(
     if missing:
         raise InputError(f"{len(missing)} listed variable files do not exist, such as {missing[0]}")
     return read_variable_files(spark, [entry.path for entry in wanted], root)
+
+
+def _scan(spark: SparkSession, paths: list[str], header: Sequence[str], file_path: Column) -> DataFrame:
+    def text(name: str) -> Column:
+        return F.col(f"field_{header.index(name)}") if name in header else F.lit(None).cast("string")
+
+    schema = ", ".join(f"field_{index} string" for index in range(len(header)))
+    numbers = (to_number(text(name)).try_cast(kind).alias(name) for name, kind in NUMERIC_COLUMNS.items())
+    rows = spark.read.csv(paths, schema, header=True, escape='"')
+    return rows.select(file_path, strip(text("empi")).alias("empi"), *numbers)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.operators.deliveries import delivery_batches
-from cohortloom.sources.workspace import is_single_process, scratch_path
+from cohortloom.workspace import is_single_process, scratch_path
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,6 +18,11 @@ _STATE_ON_DISK = {
 }
 
 
+def parquet_arrivals(spark: SparkSession, landing: str, schema: str) -> DataFrame:
+    """The rows of the Parquet files that appear at any depth below ``landing``, as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
+
+
 class StreamJob(ABC):
     """A job that watches a landing folder. Its checkpoint and its tables live together in ``folder``.
 
@@ -33,7 +38,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def source(self, landing: str) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(landing)
+        return parquet_arrivals(self.spark, landing, self.schema)
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.times import whole_days
+from cohortloom.layouts import LABS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import stack
 from cohortloom.operators.measurements import measurements_in
 from cohortloom.plans.phenotypes.filtration import PERSISTENT_DAYS, below_limits
-from cohortloom.sources.layouts import LABS
 from cohortloom.sources.stored import AppendTable, KeyedTable
-from cohortloom.sources.workspace import materialize, temporary_scratch
 from cohortloom.streaming.job import StreamJob
+from cohortloom.workspace import materialize, temporary_scratch
 
 _KEYS = ["empi", "egfr_limit"]
 
@@ -54,7 +54,7 @@ class KidneyAlerts(StreamJob):
     def _advance(self, steps: DataFrame) -> DataFrame:
         """The new state of each touched subject and limit that has not been alerted before."""
         if self.watch.exists():
-            steps = stack([steps, self.watch.read().join(steps, _KEYS, "left_semi")])
+            steps = stack([steps, self.watch.look_up(steps.select(*_KEYS))])
 
         # The stored state has no delivery time, so it sorts first.
         so_far = Window.partitionBy(*_KEYS).orderBy("delivered_at")

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.layouts import LABS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.joins import attach
 from cohortloom.operators.measurements import measurements_in
 from cohortloom.sources.delimited import screen_files, load_screened, named_for
-from cohortloom.sources.layouts import LABS
 from cohortloom.sources.lines import TEXT_FORMAT, archived_lines, with_position, with_source
-from cohortloom.sources.storage import Location
 from cohortloom.sources.stored import AppendTable
-from cohortloom.sources.workspace import materialize
-from cohortloom.streaming.job import StreamJob
+from cohortloom.storage import Location
+from cohortloom.streaming.job import StreamJob, parquet_arrivals
+from cohortloom.workspace import materialize
 
 
 class LabFileIngest(StreamJob):
@@ -38,8 +38,12 @@ class LabFileIngest(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals
 
+    def lines_of(self, batch: DataFrame) -> DataFrame:
+        """The micro-batch as a lines table."""
+        return with_position(batch)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch if "position" in batch.columns else with_position(batch)
+        lines = self.lines_of(batch)
         screened = self.files.append(screen_files(lines, LABS), batch_id)
         load = load_screened(lines, LABS, screened)
         results = measurements_in(load.rows, LABS, self.concepts, [self.concept])
@@ -57,7 +61,10 @@ class ArchivedLabFileIngest(LabFileIngest):
     schema = "file_path string, line_no long, line_text string, delivered_at timestamp_ntz"
 
     def source(self, landing: str) -> DataFrame:
-        return archived_lines(StreamJob.source(self, landing)).where(named_for(LABS, "landing"))
+        return parquet_arrivals(self.spark, landing, self.schema).where(named_for(LABS, "landing"))
+
+    def lines_of(self, batch: DataFrame) -> DataFrame:
+        return archived_lines(batch)
 
     def replay(self, history: DataFrame, n_batches: int = 3, landing: str | None = None) -> DataFrame:
         """A file is replayed whole, at the arrival of its last line."""

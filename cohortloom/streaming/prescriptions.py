@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.sources.layouts import MEDICATIONS
+from cohortloom.layouts import MEDICATIONS
 from cohortloom.sources.stored import AppendTable
 from cohortloom.streaming.job import StreamJob
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources.study import StudyData
-from cohortloom.sources.workspace import scratch_path
 from cohortloom.streaming.kidney_alerts import KidneyAlerts
 from cohortloom.streaming.lab_files import ArchivedLabFileIngest
 from cohortloom.streaming.prescriptions import NewPrescriptions
 from cohortloom.streaming.running_totals import PeriodStatistics, VisitCohorts
+from cohortloom.workspace import scratch_path
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ replayed batch harmless.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.layouts import ENCOUNTERS, LABS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import filter_min_year
 from cohortloom.operators.measurements import measurements_in
 from cohortloom.operators.summaries import period_stats
 from cohortloom.plans.cohorts.visits import REGULAR_VISITS, clinic_visits
-from cohortloom.sources.layouts import ENCOUNTERS, LABS
 from cohortloom.sources.stored import KeyedTable
 from cohortloom.streaming.job import StreamJob
 

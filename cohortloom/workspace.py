@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError
-from cohortloom.sources.storage import OwnFolder
+from cohortloom.storage import OwnFolder
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 

@@ -5,9 +5,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.layouts import ALL_LAYOUTS, Layout, layout_of
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import small_table
-from cohortloom.sources.layouts import ALL_LAYOUTS, Layout, layout_of
 from cohortloom.sources.study import ClinicalRecords
 
 DELIVERED = dt.datetime(2022, 1, 15)

@@ -8,7 +8,7 @@ import pytest
 
 from cohortloom.catalog import all_queries
 from cohortloom.cli import main
-from cohortloom.sources.layouts import ALL_LAYOUTS
+from cohortloom.layouts import ALL_LAYOUTS
 from tests.builders import TERMS, Chart, write_files
 from tests.compare import lines_of, rows_of
 

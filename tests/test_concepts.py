@@ -3,13 +3,13 @@ import datetime as dt
 import pytest
 
 from cohortloom.errors import InputError
+from cohortloom.layouts import CROSSWALK, LABS, MEDICATIONS
 from cohortloom.operators import concepts as concepts_module
 from cohortloom.operators.concepts import TERM_COLUMNS, Concepts
 from cohortloom.operators.filters import exclude_pattern, filter_value
 from cohortloom.plans.results.selection import match_any_column, matched_scan, store_matched_scan
 from cohortloom.plans.vocabulary import coverage
 from cohortloom.plans.vocabulary.clinics import expand_directory
-from cohortloom.sources.layouts import CROSSWALK, LABS, MEDICATIONS
 from tests.builders import CONCEPTS, TERMS, table
 from tests.compare import assert_rows, rows_of
 

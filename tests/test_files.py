@@ -9,14 +9,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from cohortloom import workspace
 from cohortloom.errors import InputError
+from cohortloom.layouts import DIAGNOSES, MEDICATIONS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.plans.ingest.loading import ingest_extract
 from cohortloom.plans.variables.export import deliver_variable_files
 from cohortloom.plans.variables.summaries import baseline_years, study_rows
 from cohortloom.plans.vocabulary.items import deliver_folder_items, deliver_item_list
-from cohortloom.sources import delimited, sinks, workspace
-from cohortloom.sources.layouts import DIAGNOSES, MEDICATIONS
+from cohortloom.sources import delimited, sinks
 from cohortloom.sources.lines import read_list
 from cohortloom.sources.specs import Spec, find_specs, load_specs
 from cohortloom.sources.study import StudyData

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import strip
+from cohortloom.layouts import ITEM_LAYOUTS
 from cohortloom.models import hazard, onset_risk, queries
 from cohortloom.models.bmi_courses import cluster_courses
 from cohortloom.models.bmi_imputation import impute_gaps
@@ -17,7 +18,6 @@ from cohortloom.operators.concepts import Concepts
 from cohortloom.plans.diabetes.status import period_status
 from cohortloom.plans.subjects.follow_up import record_times
 from cohortloom.plans.variables.summaries import study_rows
-from cohortloom.sources.layouts import ITEM_LAYOUTS
 from cohortloom.sources.study import StudyData
 from tests.builders import CONCEPTS, table
 from tests.compare import assert_rows, rows_of

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from cohortloom.plans.phenotypes import filtration, kidney, medication
+from cohortloom.plans.phenotypes import filtration, kidney, medication, queries
 from cohortloom.plans.phenotypes.extremes import ObesityLimits, obesity
 from cohortloom.plans.phenotypes.legacy import legacy_phenotypes
 from cohortloom.plans.phenotypes.table import PHENOTYPE_COLUMNS, deliver_phenotypes, phenotypes
@@ -120,6 +120,20 @@ def test_legacy_defects(spark, chart):
     ]
 
 
+def test_changed_cells_are_those_found_by_comparing_the_two_tables(spark, sample_dir):
+    current = {row.empi: row for row in queries.phenotype_table(spark, sample_dir).collect()}
+    legacy = queries.phenotype_legacy_table(spark, sample_dir).orderBy("ckd_control").collect()
+    expected = [
+        (empi, feature, *(None if value is None else str(value) for value in (old[feature], current[empi][feature])))
+        for empi, old in {row.empi: row for row in legacy if row.empi in current}.items()
+        for feature in PHENOTYPE_COLUMNS
+        if old[feature] != current[empi][feature]
+    ]
+    assert {feature for _, feature, *_ in expected} <= {*KIDNEY_COLUMNS, "lipidmed_name", "oad_names"}
+    assert expected
+    assert_rows(queries.phenotype_legacy_changes(spark, sample_dir), expected)
+
+
 def test_legacy_kidney_columns_on_random_histories(spark, chart):
     rng, expected = random.Random(3), []
     members = [str(number) for number in range(45)]

@@ -10,6 +10,7 @@ from cohortloom.catalog import all_queries
 from cohortloom.operators import joins
 from cohortloom.plans.diabetes.cohort import cohort_table
 from cohortloom.plans.phenotypes.table import phenotypes
+from cohortloom.sources.stored import KeyedTable
 from cohortloom.sources.study import ClinicalRecords, StudyData
 
 QUERIES = all_queries()
@@ -76,6 +77,14 @@ def test_top_items_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit .*Partial", plan_of(QUERIES["unmatched_items"](spark, sample_dir)))
 
 
+def test_a_small_change_does_not_make_readers_shuffle_the_stored_table(spark, tmp_path, plan_of):
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    for size in (50_000, 1):
+        stored.merge(spark.range(size).withColumn("size", F.lit(size)))
+    untouched_rows = plan_of(stored.read()).partition("Union")[2].splitlines()[1]
+    assert re.search("BroadcastHashJoin .* LeftAnti", untouched_rows)
+
+
 @pytest.fixture
 def skewed(spark, configure):
     """Events of which one subject has a third, and an aggregate with one row per subject."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortloom.definitions import sql_definition
-from cohortloom.sources.layouts import LABS
+from cohortloom.layouts import LABS
 from cohortloom.streaming.kidney_alerts import KidneyAlerts
 from cohortloom.streaming.lab_files import LabFileIngest
 from cohortloom.streaming.prescriptions import NewPrescriptions
