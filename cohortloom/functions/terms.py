@@ -10,7 +10,7 @@ from cohortloom.functions.logic import ColumnOrName, any_of, as_column
 
 # A term made only of ordinary characters, escapes and simple (a|b) groups means the same inside a
 # larger alternation. A bare |, a flag or a backreference would not.
-_SELF_CONTAINED = re.compile(r"(?:[^|(\\]|\\[^0-9Qk]|\([\w |-]*\))*")
+_SELF_CONTAINED = re.compile(r"(?:[^|(\\]|\\[^0-9Qk]|\((?:\?:|(?!\?))[^()\\\[]*\))*")
 
 
 def match_exact(text: ColumnOrName, terms: Collection[str]) -> Column:

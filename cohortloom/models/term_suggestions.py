@@ -38,8 +38,7 @@ def suggest_terms(extracts: Mapping[str, DataFrame], concepts: Concepts, size: i
     ``spelling``, ``context`` and their blend ``score`` run from 0 to 1. ``resembles`` is the closest key word,
     and ``n_rows`` what accepting the name would gain.
     """
-    usage = stack_tables({table: _usage(df, table, concepts) for table, df in extracts.items()})
-    usage = materialize(usage.groupBy(*_ITEM, "clue", "concepts").agg(F.count("*").alias("n_rows")), "item-usage")
+    usage = materialize(stack_tables({table: _usage(df, table, concepts) for table, df in extracts.items()}), "usage")
     unmatched = usage.where(F.size(F.array_compact("concepts")) == 0)
     names = unmatched.groupBy(*_ITEM).agg(F.sum("n_rows").alias("n_rows"))
 
@@ -60,12 +59,14 @@ def suggest_terms(extracts: Mapping[str, DataFrame], concepts: Concepts, size: i
 
 
 def _usage(df: DataFrame, table: str, concepts: Concepts) -> DataFrame:
-    names = concepts.names(table)
+    """Rows counted by ``item``, context ``clue`` and matched ``concepts``. Counting first spares most matching."""
+    names, item = concepts.names(table), layout_of(table).item_column
     concepts.check_columns(df, table, names)
+    tested = [column for source, column in concepts.terms_by_column() if source == table]
     clue = F.col(CONTEXT_COLUMNS[table]) if table in CONTEXT_COLUMNS else F.lit(None).cast("string")
+    counts = df.dropna(subset=[item]).groupBy(*sorted({item, *tested}), clue.alias("clue")).count()
     hits = concepts.hits(names, table).cast("array<string>")
-    rows = df.select(F.col(layout_of(table).item_column).alias("item"), clue.alias("clue"), hits.alias("concepts"))
-    return rows.where(F.col("item").isNotNull())
+    return counts.select(F.col(item).alias("item"), "clue", hits.alias("concepts"), F.col("count").alias("n_rows"))
 
 
 def _matched_rows(usage: DataFrame, *features: str) -> DataFrame:

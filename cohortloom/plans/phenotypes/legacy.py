@@ -22,10 +22,15 @@ from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
 from cohortloom.operators.joins import cohort_left_join, restrict_to
 from cohortloom.operators.measurements import measurements, weights_in_pounds
-from cohortloom.operators.ranking import greatest_per_key
 from cohortloom.plans.phenotypes.extremes import ObesityLimits, laboratory_features, obesity_features
 from cohortloom.plans.phenotypes.filtration import FILTRATION_CONCEPTS, with_egfr
-from cohortloom.plans.phenotypes.kidney import NORMAL_EGFR, RENAL_FAILURE, kidney_diagnoses, stage_features
+from cohortloom.plans.phenotypes.kidney import (
+    NORMAL_EGFR,
+    RENAL_FAILURE,
+    any_evidence_feature,
+    kidney_diagnoses,
+    stage_features,
+)
 from cohortloom.plans.phenotypes.medication import CURRENT_SINCE, profile
 from cohortloom.plans.phenotypes.table import PHENOTYPE_COLUMNS, RESULT_CONCEPTS, require_concepts
 from cohortloom.sources.study import ClinicalRecords
@@ -40,54 +45,60 @@ def legacy_phenotypes(
     *,
     since: dt.date = CURRENT_SINCE,
     limits: ObesityLimits = ObesityLimits(),
+    repeated: bool = True,
 ) -> DataFrame:
-    """``PHENOTYPE_COLUMNS`` with the legacy defects. ``records`` need ``StudyData.in_file_order``."""
+    """``PHENOTYPE_COLUMNS`` with the legacy defects. ``records`` need ``StudyData.in_file_order``.
+
+    Unless ``repeated``, a subject's rows are folded into one with the greatest ``ckd_control``.
+    """
     require_concepts(concepts)
     listed = restrict_to(demographics, members)
-    results = weights_in_pounds(measurements(records.vitals, records.labs, concepts, RESULT_CONCEPTS))
-    filtration = F.col("concept").isin(*FILTRATION_CONCEPTS)
-    # Reported values came before computed ones, and within each the chart before the laboratory.
-    place = F.struct(
-        (F.col("origin") == "computed").alias("computed"), (F.col("data_source") == "Lab").alias("lab"), "row_order"
-    )
-    only_filtration = {"egfr": F.col("egfr"), "measured_at": F.col("measured_at"), "place": place}
-    results = with_egfr(results, listed, legacy=True).select(
-        "empi", "concept", "value", *(F.when(filtration, value).alias(name) for name, value in only_filtration.items())
-    )
-    results = materialize(results, "legacy-results")
-
+    results = materialize(_placed_results(records, listed, concepts), "legacy-results")
     events = stack([results, kidney_diagnoses(records.diagnoses, concepts), listed.select("empi")])
     clinical = events.groupBy("empi").agg(
         *obesity_features(limits),
         *stage_features(_first_to_last_in_files),
+        any_evidence_feature(),
         ever(F.col("concept").isin(*RENAL_FAILURE)).alias("renal"),
         *laboratory_features(),
     )
     subjects = clinical.join(profile(records.medications, concepts, since, legacy=True), "empi", "full")
-    subjects = materialize(subjects, "legacy-subjects")
+    if not repeated:
+        return subjects.select(*PHENOTYPE_COLUMNS)
 
-    each_egfr = results.where(filtration).select("empi", flag(F.col("egfr") < NORMAL_EGFR).alias("low"))
-    repeated = cohort_left_join(cohort_left_join(subjects, listed.select("empi")), each_egfr)
-    return repeated.withColumn("ckd_control", F.coalesce("renal", "low")).select(*PHENOTYPE_COLUMNS)
+    each_version = cohort_left_join(materialize(subjects, "legacy-subjects"), listed.select("empi"))
+    each_egfr = results.dropna(subset=["place"]).select("empi", flag(F.col("egfr") < NORMAL_EGFR).alias("low"))
+    rows = cohort_left_join(each_version, each_egfr)
+    return rows.withColumn("ckd_control", F.coalesce("renal", "low")).select(*PHENOTYPE_COLUMNS)
 
 
 def changed_cells(current: DataFrame, legacy: DataFrame) -> DataFrame:
-    """One row per member and ``feature`` whose legacy value differs from the current one, both as text.
-
-    A subject's repeated legacy rows count as one, with the greatest ``ckd_control``.
-    """
-    features = PHENOTYPE_COLUMNS[1:]
-    both = current.alias("current").join(greatest_per_key(legacy, ["empi"], ["ckd_control"]).alias("legacy"), "empi")
+    """From two tables with one row per subject, each ``feature`` whose values differ, with both as text."""
     cells = (
         F.struct(
             F.lit(name).alias("feature"),
             *(F.col(f"{side}.{name}").cast("string").alias(f"{side}_value") for side in ("legacy", "current")),
         )
-        for name in features
+        for name in PHENOTYPE_COLUMNS[1:]
     )
+    both = current.alias("current").join(legacy.alias("legacy"), "empi")
     return both.select("empi", F.inline(F.array(*cells))).where("NOT legacy_value <=> current_value")
 
 
+def _placed_results(records: ClinicalRecords, demographics: DataFrame, concepts: Concepts) -> DataFrame:
+    """All measurements; those of filtration with their ``egfr``, time and ``place`` in the legacy order.
+
+    Reported values came before computed ones, and within each the chart before the laboratory.
+    """
+    results = weights_in_pounds(measurements(records.vitals, records.labs, concepts, RESULT_CONCEPTS))
+    place = F.expr("struct(origin = 'computed' AS computed, data_source = 'Lab' AS laboratory, row_order)")
+    filtration = F.col("concept").isin(*FILTRATION_CONCEPTS)
+    details = {"egfr": F.col("egfr"), "measured_at": F.col("measured_at"), "place": place}
+    return with_egfr(results, demographics, legacy=True).select(
+        "empi", "concept", "value", *(F.when(filtration, value).alias(name) for name, value in details.items())
+    )
+
+
 def _first_to_last_in_files(low: Column) -> Column:
     place = F.when(low & F.col("measured_at").isNotNull(), F.col("place"))
     return F.abs(whole_days(F.min_by("measured_at", place), F.max_by("measured_at", place)))

@@ -139,6 +139,7 @@ def test_exact_terms_match_the_whole_field(spark):
         ["insulin", "aspart"],
         [r"\w+gliptin", "(sim|pra)vastatin", "métformine"],
         ["pro|lin", "aspartame"],
+        ["(?:sita|lina)gliptin", "pravastatin (2.)", "[(]x|nsulin[)]?"],
         [r"(a)\1", r"(b)\1", "(?-i:ASPART)"],
         [],
     ],
