@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import ColumnOrName, as_column, holds
 
+# The study calendar: two-year periods counted from 2000, of which ten carry a status forward.
 FIRST_STUDY_YEAR = 2000
 PERIOD_YEARS = 2
 STUDY_PERIODS = 10

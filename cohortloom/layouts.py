@@ -47,6 +47,7 @@ class Layout:
         return replace(self, header=header, renames={**self.renames, **(renames or {})})
 
 
+# The header line that each kind of file starts with.
 CROSSWALK = Layout("Bib", "crosswalk", "EMPI|Subject_Id|Hospital_MRN")
 CONTACTS = Layout(
     "Con",

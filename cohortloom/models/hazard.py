@@ -5,6 +5,8 @@ Gloeckler, Biometrics 34:57): a complementary log-log regression on one row per
 Unlike Cox's partial likelihood it needs no risk sets, so it is fitted by plain distributed sums.
 """
 
+import logging
+from collections.abc import Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -22,6 +24,8 @@ from cohortloom.operators.panels import timeline
 from cohortloom.plans.variables.panel import case_groups, period_means
 from cohortloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Covariate(NamedTuple):
     """Hazard ratios are per ``step``. Means outside ``plausible`` are passed over; ``typical`` centres the rest."""
@@ -76,7 +80,7 @@ def hazard_ratios(at_risk: DataFrame, confidence: float = 0.95) -> DataFrame:
     """From ``periods_at_risk``, one row per ``term`` with its hazard ratio, Wald interval and p-value.
 
     A covariate that has not been measured yet gets an indicator term, so no period is discarded. The estimates
-    are null for a term that does not vary, and for all terms without both outcomes to learn from.
+    are null for a term that does not vary, and for all terms if there are too few events to fit them.
     """
     terms = _terms()
     rows = materialize(at_risk.select("event", *(value.alias(name) for name, (value, _) in terms.items())), "at-risk")
@@ -89,11 +93,7 @@ def hazard_ratios(at_risk: DataFrame, confidence: float = 0.95) -> DataFrame:
 
     estimates = dict.fromkeys(terms, (None, None, None))
     if varying and 0 < sizes.n_events < sizes.n_periods:
-        # The slight penalty only keeps the fit solvable when terms coincide or separate the outcomes.
-        regression = GeneralizedLinearRegression(family="binomial", link="cloglog", labelCol="event", regParam=1e-6)
-        model = regression.fit(rows.withColumn("features", array_to_vector(F.array(*varying))))
-        fit = zip(model.coefficients.toArray().tolist(), model.summary.coefficientStandardErrors, model.summary.pValues)
-        estimates.update(zip(varying, fit))
+        estimates.update(_fit(rows, varying))
 
     table = small_table(
         at_risk.sparkSession,
@@ -112,6 +112,18 @@ def hazard_ratios(at_risk: DataFrame, confidence: float = 0.95) -> DataFrame:
     return table.select("term", "per", *ratios, *table.columns[2:])
 
 
+def _fit(rows: DataFrame, terms: Sequence[str]) -> dict[str, tuple[float, float, float]]:
+    """Each term's coefficient, standard error and p-value; nothing if the fit does not converge."""
+    # The slight penalty only keeps the equations solvable when terms coincide.
+    regression = GeneralizedLinearRegression(family="binomial", link="cloglog", labelCol="event", regParam=1e-6)
+    model = regression.fit(rows.withColumn("features", array_to_vector(F.array(*terms))))
+    fit = model.summary
+    if fit.numIterations >= regression.getMaxIter():
+        log.warning("the hazard model did not converge; there are too few events for %d terms", len(terms))
+        return {}
+    return dict(zip(terms, zip(model.coefficients.toArray().tolist(), fit.coefficientStandardErrors, fit.pValues)))
+
+
 def _terms() -> dict[str, tuple[Column, str]]:
     """Each regression term, with the change that its hazard ratio refers to."""
     terms = {"time_since_baseline": (F.log2("periods_since_baseline"), "doubling")}

@@ -29,6 +29,10 @@ MIN_EVIDENCE = 0.55
 KEY_WORD_PRECISION = 0.8
 KEY_WORD_COVERAGE = 0.01
 
+# Accented letters and the plain ones they are compared as.
+_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüý"
+_UNACCENTED = "aaaaaaceeeeiiiinooooouuuuy"
+
 _ITEM = ["source_table", "item"]
 
 
@@ -118,7 +122,7 @@ def _by_spelling(usage: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _with_words(df: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower("item"), F.lit(r"\p{L}{3,}"), 0)
+    words = F.regexp_extract_all(F.translate(F.lower("item"), _ACCENTED, _UNACCENTED), F.lit(r"\p{L}{3,}"), 0)
     return df.withColumn("word", F.explode(F.array_distinct(words)))
 
 

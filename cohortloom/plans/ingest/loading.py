@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.times import moment
 from cohortloom.layouts import ITEM_LAYOUTS, Layout
+from cohortloom.operators.joins import attach
 from cohortloom.operators.summaries import profile_extract
 from cohortloom.outcome import Outcome
-from cohortloom.sources.delimited import Load, audit_files, load_manifests
+from cohortloom.sources.delimited import Load, audit_files, load_lines, load_manifests, tally_lines
 from cohortloom.sources.lines import list_entries
 from cohortloom.sources.sinks import write_csv, write_parquet
+from cohortloom.workspace import materialize
 
 
 def manifest_listing(manifest_lines: DataFrame) -> DataFrame:
@@ -24,7 +26,15 @@ def manifest_listing(manifest_lines: DataFrame) -> DataFrame:
 def file_audit(landed: DataFrame, listing: DataFrame, layouts: Sequence[Layout] = ITEM_LAYOUTS) -> DataFrame:
     """``audit_files`` of the landed lines, with how often manifests list each file."""
     times_listed = listing.groupBy("file_path").agg(F.count("*").alias("times_listed"))
-    return audit_files(landed, layouts).join(times_listed, "file_path", "left").fillna({"times_listed": 0})
+    audit = audit_files(tally_lines(landed, layouts), layouts)
+    return audit.join(times_listed, "file_path", "left").fillna({"times_listed": 0})
+
+
+def load_archived(lines: DataFrame, layout: Layout) -> Load:
+    """Load an extract from an archive of many files, which holds its manifests as ``filelist_<code>``."""
+    manifests = lines.where(F.col("file_path").endswith(f"/filelist_{layout.name}"))
+    listing = materialize(manifest_listing(manifests), "manifest-listing")
+    return load_lines(attach(lines, listing, ["file_path"], "left_semi"), layout, listing)
 
 
 def store_load(load: Load, layout: Layout, folder: str, delivered_at: dt.date | None = None) -> Outcome:

@@ -7,7 +7,6 @@ from cohortloom.layouts import layout_of
 from cohortloom.operators.deliveries import delivery_batches
 from cohortloom.plans.ingest import loading
 from cohortloom.plans.ingest.current import CurrentDemographics, CurrentLabResults
-from cohortloom.sources.delimited import load_lines
 from cohortloom.sources.lines import archived_lines
 from cohortloom.sources.study import StudyData
 from cohortloom.workspace import scratch_path
@@ -23,8 +22,7 @@ def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_ingest(spark: SparkSession, data_dir: str, extract: str = "Med") -> DataFrame:
     """An extract, by default medications, as loaded from the files that its manifests name."""
     lines, layout = archived_lines(StudyData(spark, data_dir)["extract_lines"]), layout_of(extract)
-    listing = loading.manifest_listing(lines.where(F.col("file_path").endswith(f"/filelist_{layout.name}")))
-    return loading.store_load(load_lines(lines, layout, listing), layout, scratch_path(spark, "ingest")).table
+    return loading.store_load(loading.load_archived(lines, layout), layout, scratch_path(spark, "ingest")).table
 
 
 def demographics_upsert(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:

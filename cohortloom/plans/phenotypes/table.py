@@ -32,6 +32,7 @@ from cohortloom.workspace import materialize
 
 RESULT_CONCEPTS = (*OBESITY_CONCEPTS, *FILTRATION_CONCEPTS, *LABORATORY_CONCEPTS)
 
+# The delivered columns, in their order.
 PHENOTYPE_COLUMNS = (
     *("empi", "obese", "morbid_obese"),
     *("ckd_60", "ckd_45", "ckd_30", "esrd", "ckd_control"),

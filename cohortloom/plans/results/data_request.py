@@ -16,9 +16,11 @@ from cohortloom.outcome import Outcome
 from cohortloom.sources.sinks import write_csv
 from cohortloom.workspace import materialize
 
+# What is requested by default.
 MEASURES = ("bmi", "hba1c", "glucose")
 REQUEST_START, REQUEST_END = dt.date(2018, 1, 1), dt.date(2018, 12, 31)
 
+# The delivered columns after the two ids, in their order.
 RESULT_COLUMNS = (
     "measured_at",
     "concept_name",

@@ -15,6 +15,7 @@ from cohortloom.outcome import Outcome
 from cohortloom.plans.cohorts.visits import CLINIC_CONCEPT, clinic_visits
 from cohortloom.sources.sinks import write_csv
 
+# The delivered columns of each source, in their order.
 ID_COLUMNS = ("subject_id", "empi", "hospital_mrn")
 INSURANCE_COLUMNS = ("insurance_1", "insurance_2", "insurance_3")
 ADDRESS_COLUMNS = ("address1", "address2", "city", "state_code", "zip", "country")

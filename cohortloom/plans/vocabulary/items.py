@@ -12,7 +12,15 @@ from cohortloom.operators.frames import evaluate_once, stack_tables
 from cohortloom.operators.joins import attach
 from cohortloom.operators.summaries import distinct_items
 from cohortloom.outcome import Outcome
-from cohortloom.sources.delimited import audit_files, classify_lines, field_at, fields_of, named_for, scan_folder
+from cohortloom.sources.delimited import (
+    audit_files,
+    classify_lines,
+    field_at,
+    fields_of,
+    named_for,
+    scan_folder,
+    tally_lines,
+)
 from cohortloom.sources.sinks import write_csv, write_list, write_lists
 from cohortloom.storage import Location
 from cohortloom.workspace import materialize
@@ -36,7 +44,7 @@ def deliver_item_lists(extracts: Mapping[str, DataFrame], folder: str) -> Outcom
 def files_found(lines: DataFrame, root: str, layouts: Sequence[Layout]) -> DataFrame:
     """One row per extract and file below ``root`` that is named for it; ``accepted`` if its header agrees."""
     names = F.array(*(F.when(named_for(layout, root), layout.name) for layout in layouts))
-    audit = audit_files(lines, layouts).withColumnRenamed("extract_name", "header_of")
+    audit = audit_files(tally_lines(lines, layouts), layouts).withColumnRenamed("extract_name", "header_of")
     found = audit.withColumn("extract_name", F.explode(names)).dropna(subset=["extract_name"])
     accepted = F.col("extract_name").eqNullSafe(F.col("header_of"))
     ragged = F.col("n_short") + F.col("n_long")

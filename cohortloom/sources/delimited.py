@@ -1,9 +1,9 @@
 """Loading pipe-delimited, unquoted extracts into all-text tables.
 
 Spark's CSV reader can only fail a whole job over one wrong header, and it overlooks short lines once
-columns are pruned. So files are read as lines: a first pass reduces each file to one row of findings,
-and a second splits the lines of the files that were accepted. Lines themselves are not shuffled while
-the findings are small enough for Spark to broadcast.
+columns are pruned. So files are read as lines: a first pass finds each file's header and ragged lines,
+and a second splits the lines of the files that were accepted. Well-formed lines are not shuffled while
+the list of files is small enough for Spark to broadcast.
 """
 
 import logging
@@ -19,8 +19,8 @@ from cohortloom.functions.aggregates import min_where, sum_where
 from cohortloom.functions.logic import any_of, first_that_holds
 from cohortloom.functions.text import strip
 from cohortloom.layouts import SEPARATOR, Layout
-from cohortloom.operators.frames import evaluate_once, small_table
-from cohortloom.operators.joins import attach
+from cohortloom.operators.frames import evaluate_once, small_table, tag
+from cohortloom.operators.joins import attach, restrict_to
 from cohortloom.sources.lines import first_line, read_lines, scan_text, with_position
 from cohortloom.sources.manifests import read_manifests
 from cohortloom.storage import Location
@@ -38,7 +38,7 @@ class Load:
     ordered_rows: DataFrame
     """The well-formed lines as text columns, with ``row_order``: their place in the listed files."""
     quarantine: DataFrame
-    """``file_path``, ``n_fields`` and ``line_text`` of lines with too few or too many fields."""
+    """Each file's distinct lines with too few or too many fields, and ``n_lines``: how often they occur."""
     files: DataFrame
     """One row per file: ``status`` (loaded, rejected or missing), ``times_listed`` and line counts."""
 
@@ -79,73 +79,66 @@ def classify_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-def audit_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per file: the ``extract_name`` whose header is its first line, if any, and its line counts.
+def tally_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The first pass: each file's ``n_lines`` by kind and width, with the ``position`` of its first.
+
+    Only headers and lines of a width that no layout has keep their ``line_text``, so the result is small.
+    """
+    widths = sorted({len(layout.fields) for layout in layouts})
+    telling = (F.col("kind") == "header") | ~F.col("n_fields").isin(widths)
+    return (
+        classify_lines(lines, layouts)
+        .groupBy("file_path", "kind", "n_fields", F.when(telling, F.col("line_text")).alias("line_text"))
+        .agg(F.count("*").alias("n_lines"), min_where(F.col("block") == 0, "position").alias("position"))
+    )
+
+
+def audit_files(tally: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """From ``tally_lines``, per file: the ``extract_name`` whose header is its first line, and its line counts.
 
     The ``LINE_COUNTS`` add up to the file's lines; rejected ones are data in a file without a known header.
     """
-    at_start, data, width = F.col("block") == 0, F.col("kind") == "data", F.col("n_fields")
-    first_position = min_where(at_start, "position")
-    starts_with = {
-        layout: min_where(at_start & (F.col("line_text") == layout.header), "position") == first_position
-        for layout in layouts
-    }
+    kind = F.col("kind")
+    opens_with = [min_where(F.col("line_text") == each.header, "position") == F.min("position") for each in layouts]
 
     def data_lines(compare: Callable[[Column, int], Column]) -> Column:
-        counts = (F.count_if(data & compare(width, len(layout.fields))) for layout in starts_with)
-        return first_that_holds(zip(starts_with.values(), counts), 0)
-
-    return (
-        classify_lines(lines, layouts)
-        .groupBy("file_path")
-        .agg(
-            first_that_holds((test, layout.name) for layout, test in starts_with.items()).alias("extract_name"),
-            F.count_if(F.col("kind") == "blank").alias("n_blank"),
-            F.count_if(F.col("kind") == "header").alias("n_headers"),
-            F.when(any_of(starts_with.values()), 0).otherwise(F.count_if(data)).alias("n_rejected"),
-            data_lines(operator.lt).alias("n_short"),
-            data_lines(operator.gt).alias("n_long"),
-            data_lines(operator.eq).alias("n_good"),
-        )
+        fitting = ((kind == "data") & compare(F.col("n_fields"), len(each.fields)) for each in layouts)
+        return first_that_holds(zip(opens_with, (sum_where(rows, "n_lines") for rows in fitting)), 0)
+
+    return tally.groupBy("file_path").agg(
+        first_that_holds(zip(opens_with, (each.name for each in layouts))).alias("extract_name"),
+        sum_where(kind == "blank", "n_lines").alias("n_blank"),
+        sum_where(kind == "header", "n_lines").alias("n_headers"),
+        F.when(any_of(opens_with), 0).otherwise(sum_where(kind == "data", "n_lines")).alias("n_rejected"),
+        data_lines(operator.lt).alias("n_short"),
+        data_lines(operator.gt).alias("n_long"),
+        data_lines(operator.eq).alias("n_good"),
     )
 
 
-def screen_files(lines: DataFrame, layout: Layout, listing: DataFrame | None = None) -> DataFrame:
-    """One row for each time that a file is to be read, with its ``status`` and line counts.
+def load_lines(lines: DataFrame, layout: Layout, listing: DataFrame | None = None) -> Load:
+    """Load an extract from a lines table.
 
-    ``listing`` has a ``file_path`` and its place ``listed_at`` for each of those times. Without it every
-    file is read once. A listed file without any line counts as missing.
+    ``listing`` has a ``file_path`` and its place ``listed_at`` for each time that a file is to be read.
+    Without it every file is read once. A listed file without any line counts as missing.
     """
-    audit = audit_files(lines, [layout])
-    listed = audit.withColumn("listed_at", F.lit(0)) if listing is None else attach(listing, audit, ["file_path"])
+    tally = materialize(tally_lines(lines, [layout]), "line-tally")
+    audit = audit_files(tally, [layout])
+    listed = tag(audit, listed_at=0) if listing is None else attach(listing, audit, ["file_path"])
     status = (
         F.when(F.col("extract_name").isNotNull(), "loaded")
         .when(F.col("n_good").isNotNull(), "rejected")
         .otherwise("missing")
     )
-    return listed.select("file_path", "listed_at", status.alias("status"), *LINE_COUNTS)
-
-
-def load_lines(lines: DataFrame, layout: Layout, listing: DataFrame | None = None) -> Load:
-    """Load an extract from a lines table; ``listing`` is as for ``screen_files``."""
-    return load_screened(lines, layout, materialize(screen_files(lines, layout, listing), "screened-files"))
-
-
-def load_screened(lines: DataFrame, layout: Layout, screened: DataFrame) -> Load:
-    """Split the lines of the files that a stored result of ``screen_files`` accepts."""
-    files = screened.groupBy("file_path", "status", *LINE_COUNTS).agg(F.count("*").alias("times_listed"))
-    loaded = screened.where(F.col("status") == "loaded")
-    data = classify_lines(lines, [layout]).where(F.col("kind") == "data")
-    fields, width = F.col("fields"), len(layout.fields)
-    split = attach(data, loaded.select("file_path", "listed_at"), ["file_path"], "inner")
-    split = evaluate_once(split.withColumn("fields", fields_of()), "fields")
-    rows = split.where(F.size(fields) == width).select(
-        *(field_at(fields, index).alias(column) for index, column in enumerate(layout.columns)),
-        F.struct("listed_at", "block", "position").alias("row_order"),
+    listed = materialize(listed.withColumn("status", status), "listed-files")
+
+    loaded = listed.where(F.col("status") == "loaded").select("file_path", "listed_at")
+    ragged = tally.where((F.col("kind") == "data") & (F.col("n_fields") != len(layout.fields)))
+    return Load(
+        _split_lines(lines, layout, loaded),
+        restrict_to(ragged, loaded, "file_path").select("file_path", "n_fields", "line_text", "n_lines"),
+        listed.groupBy("file_path", "status", *LINE_COUNTS).agg(F.count("*").alias("times_listed")),
     )
-    with_ragged = loaded.where(F.col("n_short") + F.col("n_long") > 0)
-    quarantine = data.where(F.col("n_fields") != width).join(with_ragged, "file_path", "left_semi")
-    return Load(rows, quarantine.select("file_path", "n_fields", "line_text"), files)
 
 
 def load_manifests(spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None) -> Load:
@@ -199,3 +192,14 @@ def scan_folder(spark: SparkSession, root: str, layouts: Sequence[Layout]) -> Da
 def load_folder(spark: SparkSession, layout: Layout, root: str) -> Load:
     """Load every file below ``root`` that is named for the extract, without a manifest."""
     return load_lines(scan_folder(spark, root, [layout]), layout)
+
+
+def _split_lines(lines: DataFrame, layout: Layout, loaded: DataFrame) -> DataFrame:
+    data = classify_lines(lines, [layout]).where(F.col("kind") == "data")
+    fields, width = F.col("fields"), len(layout.fields)
+    split = attach(data, loaded, ["file_path"], "inner")
+    split = evaluate_once(split.withColumn("fields", fields_of()), "fields")
+    return split.where(F.size(fields) == width).select(
+        *(field_at(fields, index).alias(column) for index, column in enumerate(layout.columns)),
+        F.struct("listed_at", "block", "position").alias("row_order"),
+    )

@@ -70,8 +70,8 @@ class _Versioned:
 class AppendTable(_Versioned):
     """Rows appended by a stream, each micro-batch exactly once."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch, unless it is a replay of the last one, and return the batch as stored."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, unless it is a replay of the last one."""
         marker = self._marker()
         last_batch = marker.get("batch_id", -1)
         if batch_id < last_batch:
@@ -81,9 +81,7 @@ class AppendTable(_Versioned):
             rows.write.format("noop").mode("append").save()
         else:
             versions = [*marker.get("versions", []), self._write(rows)]
-            marker = {"schema": rows.schema.jsonValue(), "versions": versions, "batch_id": batch_id}
-            self._commit(marker)
-        return self._scan(marker, marker["versions"][-1:]).drop(_VERSION)
+            self._commit({"schema": rows.schema.jsonValue(), "versions": versions, "batch_id": batch_id})
 
     def read(self) -> DataFrame:
         marker = self._required_marker()

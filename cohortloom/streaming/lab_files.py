@@ -7,12 +7,12 @@ from cohortloom.layouts import LABS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.joins import attach
 from cohortloom.operators.measurements import measurements_in
-from cohortloom.sources.delimited import screen_files, load_screened, named_for
+from cohortloom.sources.delimited import load_lines, named_for
 from cohortloom.sources.lines import TEXT_FORMAT, archived_lines, with_position, with_source
 from cohortloom.sources.stored import AppendTable
 from cohortloom.storage import Location
 from cohortloom.streaming.job import StreamJob, parquet_arrivals
-from cohortloom.workspace import materialize
+from cohortloom.workspace import materialize, temporary_scratch
 
 
 class LabFileIngest(StreamJob):
@@ -43,13 +43,13 @@ class LabFileIngest(StreamJob):
         return with_position(batch)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.lines_of(batch)
-        screened = self.files.append(screen_files(lines, LABS), batch_id)
-        load = load_screened(lines, LABS, screened)
-        results = measurements_in(load.rows, LABS, self.concepts, [self.concept])
-        number = F.col("value").alias("result_number")
-        self.quarantine.append(load.quarantine, batch_id)
-        self.results.append(results.select("empi", "measured_at", "group_id", "result_value", number), batch_id)
+        with temporary_scratch():
+            load = load_lines(self.lines_of(batch), LABS)
+            results = measurements_in(load.rows, LABS, self.concepts, [self.concept])
+            number = F.col("value").alias("result_number")
+            self.files.append(load.files, batch_id)
+            self.quarantine.append(load.quarantine, batch_id)
+            self.results.append(results.select("empi", "measured_at", "group_id", "result_value", number), batch_id)
 
     def read(self) -> DataFrame:
         return self.results.read()

@@ -1,4 +1,4 @@
-"""Hand-worked histories for every rule and reason."""
+"""Made-up, hand-worked histories for every rule and reason."""
 
 import csv
 import datetime as dt

@@ -33,7 +33,7 @@ def test_ingest_sets_bad_files_and_lines_aside(spark, tmp_path):
         tmp_path,
         {
             "in/a [1] 50%+.txt": f'{MED}\r\n007|1/2/2003|"Half tablet||Out\r\n\r\n{MED}\n2||EMPIRIC cover| x |\n',
-            "in/twice.txt": f"\ufeff{MED}\n3|||| \nshort|line\n4|a|long|line|with|more",
+            "in/twice.txt": f"\ufeff{MED}\n3|||| \nshort|line\nshort|line\n4|a|long|line|with|more",
             "in/swapped.txt": f"EMPI|Medication|Medication_Date|Clinic|Inpatient_Outpatient\n{MED}\n5|a|b|c|d\n",
             "in/unlisted.txt": f"{MED}\n6||||\n",
             "first": "in/a [1] 50%+.txt \n\nin/twice.txt\nin/gone.txt\n",
@@ -49,11 +49,11 @@ def test_ingest_sets_bad_files_and_lines_aside(spark, tmp_path):
         ("2", None, "EMPIRIC cover", " x ", None),
         *[("3", None, None, None, None)] * 2,
     ]
-    files = {"loaded_files": 2, "rejected_files": 1, "missing_files": 1, "ragged_lines": 2}
+    files = {"loaded_files": 2, "rejected_files": 1, "missing_files": 1, "ragged_lines": 3}
     assert outcome.report == {**files, "n_rows": 4, "n_subjects": 3, "multiple_per_subject": True}
     quarantine = spark.read.csv(str(out / "medications_quarantine"), header=True)
     twice = f"file:{tmp_path}/in/twice.txt"
-    assert rows_of(quarantine) == [(twice, "2", "short|line"), (twice, "6", "4|a|long|line|with|more")]
+    assert rows_of(quarantine) == [(twice, "2", "short|line", "2"), (twice, "6", "4|a|long|line|with|more", "1")]
 
 
 def test_a_file_split_among_tasks_keeps_its_first_line_and_its_order(spark, tmp_path, configure):

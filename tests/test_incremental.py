@@ -91,7 +91,7 @@ def test_small_merges_are_folded_without_rewriting_the_large_table(spark, tmp_pa
 def test_a_replayed_batch_is_appended_once_and_a_foreign_one_refused(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path))
     for batch_id in (0, 1, 1):
-        assert rows_of(log.append(spark.range(batch_id, batch_id + 1), batch_id)) == [(batch_id,)]
+        log.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert rows_of(log.read()) == [(0,), (1,)]
     with pytest.raises(InputError, match="another checkpoint"):
         log.append(spark.range(1), 0)

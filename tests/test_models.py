@@ -170,5 +170,5 @@ def test_withheld_terms_and_misspellings_are_suggested_before_look_alikes(spark,
 
     assert rank["bmi", "Body mass index"] < rank["bmi", "BMI percentile"]
     assert rank["weight", "Body weight"] == rank["hba1c", "Glycated Hb"] == rank["statin", "Atorvastatin20mg"] == 1
-    assert rank["t2_drug", "Metformn 500 mg"] <= 2
+    assert {rank["t2_drug", "Metformn 500 mg"], rank["t2_drug", "Métformine 850 mg"]} == {1, 2}
     assert not {"GLU", "Aspirin 10 mg", "Pulse"} & {row.item for row in found}

@@ -1,4 +1,4 @@
-"""Hand-worked subjects for every phenotype, and the legacy table against a row-by-row version."""
+"""Made-up, hand-worked subjects for every phenotype, and the legacy table against a row-by-row version."""
 
 import datetime as dt
 import random
