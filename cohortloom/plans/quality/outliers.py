@@ -9,10 +9,11 @@ from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
+from cohortloom.functions.logic import first_that_holds
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import small_table
 from cohortloom.workspace import materialize
@@ -67,19 +68,23 @@ def plausible_ranges(results: DataFrame, deviations: float = 5.0) -> DataFrame:
 
 def _moments(counts: DataFrame, intervals: Mapping[str, _Interval]) -> DataFrame:
     """Describe the values in each concept's interval. They are scaled to -1..1, so squares cannot overflow."""
-    numbers = F.lit([[*each, each.centre, each.radius] for each in intervals.values()])
-    interval = F.map_from_arrays(F.lit(list(intervals)), numbers)[F.col("concept")]
+
+    def bounds(interval: _Interval) -> Column:
+        return F.struct(*(F.lit(getattr(interval, name)).alias(name) for name in ("low", "high", "centre", "radius")))
+
+    own_bounds = first_that_holds((F.col("concept") == name, bounds(each)) for name, each in intervals.items())
     return (
-        counts.withColumn("bounds", interval)
-        .where("value BETWEEN bounds[0] AND bounds[1]")
-        .withColumn("shift", F.expr("try_divide(value - bounds[2], bounds[3])"))
-        .groupBy("concept")
+        counts.withColumn("bounds", own_bounds)
+        .select("concept", "value", "count", "bounds.*")
+        .where("value BETWEEN low AND high")
+        .withColumn("scaled", F.expr("zeroifnull(try_divide(value - centre, radius))"))
+        .groupBy("concept", "centre", "radius")
         .agg(
             F.expr("sum(count) AS n"),
             F.expr("min(value) AS least"),
             F.expr("max(value) AS greatest"),
-            F.expr("max(bounds[2]) + max(bounds[3]) * zeroifnull(sum(count * shift)) / sum(count) AS mean"),
-            F.expr("sum(count * shift * shift) - pow(sum(count * shift), 2) / sum(count) AS scatter"),
+            F.expr("centre + radius * (sum(count * scaled) / sum(count)) AS mean"),
+            F.expr("sum(count * scaled * scaled) - pow(sum(count * scaled), 2) / sum(count) AS scatter"),
         )
     )
 

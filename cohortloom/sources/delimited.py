@@ -145,7 +145,7 @@ def load_manifests(spark: SparkSession, layout: Layout, manifests: Sequence[str]
     """Load the files that the manifests name. A file that is named twice is read twice."""
     listed = read_manifests(spark, manifests, root)
     listing = small_table(spark, list(enumerate(entry.path for entry in listed)), listed_at="long", file_path="string")
-    return load_lines(read_lines(spark, sorted({entry.path for entry in listed if entry.exists})), layout, listing)
+    return load_lines(read_lines(spark, sorted({entry.path for entry in listed if entry.is_file})), layout, listing)
 
 
 def read_extract(spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None) -> DataFrame:
@@ -171,7 +171,7 @@ def adopt_header(
 ) -> Layout:
     """``layout`` with the header of the first listed file, for sites whose extracts have other fields."""
     for entry in read_manifests(spark, manifests, root):
-        if entry.exists and (header := first_line(spark, entry.path)):
+        if entry.is_file and (header := first_line(spark, entry.path)):
             return layout.with_header(header, renames)
     raise InputError(f"the manifests of {layout.name} list no file with a header")
 

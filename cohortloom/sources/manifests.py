@@ -18,6 +18,7 @@ _PARALLEL_LOOKUPS = 32
 class ListedFile(NamedTuple):
     path: str
     exists: bool
+    is_file: bool
 
 
 def read_manifests(spark: SparkSession, manifests: Sequence[str], root: str | None = None) -> list[ListedFile]:
@@ -37,7 +38,8 @@ def read_manifests(spark: SparkSession, manifests: Sequence[str], root: str | No
 
     def look_up(entry: str) -> ListedFile:
         location = Location(spark, under(root, entry))
-        return ListedFile(location.qualified(), location.exists())
+        is_file = location.is_file()
+        return ListedFile(location.qualified(), is_file or location.exists(), is_file)
 
     with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
         return list(pool.map(look_up, entries))

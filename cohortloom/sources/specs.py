@@ -44,9 +44,7 @@ def find_specs(spark: SparkSession, folder: str) -> list[Spec]:
     return specs
 
 
-def load_specs(
-    spark: SparkSession, specs: Sequence[Spec], layouts: Mapping[str, Layout] | None = None
-) -> DataFrame:
+def load_specs(spark: SparkSession, specs: Sequence[Spec], layouts: Mapping[str, Layout] | None = None) -> DataFrame:
     """The distinct stripped lines of all term files, as a term table for ``Concepts``.
 
     Every tested column also gets one blank term, so that a column with an empty list still fails its

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cohortloom.operators.deliveries import delivery_batches
 from cohortloom.workspace import is_single_process, scratch_path
@@ -18,9 +18,12 @@ _STATE_ON_DISK = {
 }
 
 
-def parquet_arrivals(spark: SparkSession, landing: str, schema: str) -> DataFrame:
-    """The rows of the Parquet files that appear at any depth below ``landing``, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
+def arrivals_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of the files that appear at any depth below a folder.
+
+    By default Spark ignores a file written over a week before the newest one, as a moved-in file may be.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 class StreamJob(ABC):
@@ -38,7 +41,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def source(self, landing: str) -> DataFrame:
-        return parquet_arrivals(self.spark, landing, self.schema)
+        return arrivals_reader(self.spark, self.schema).parquet(landing)
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:

@@ -84,6 +84,12 @@ def test_a_manifest_without_any_file_loads_nothing(spark, tmp_path, listed):
         delimited.load_manifests(spark, MEDICATIONS, [str(tmp_path / "no list")])
 
 
+def test_a_listed_folder_does_not_repeat_the_files_in_it(spark, tmp_path):
+    write_files(tmp_path, {"Med/a.txt": f"{MED}\n1||||\n", "list": "Med\nMed/a.txt\n"})
+    load = delimited.load_manifests(spark, MEDICATIONS, [str(tmp_path / "list")], str(tmp_path))
+    assert load.rows.count() == 1 and load.summary()["missing_files"] == 1
+
+
 def test_folder_search_finds_nested_files_by_their_path_below_the_root(spark, tmp_path):
     root = tmp_path / "Medical"
     files = {

@@ -1,6 +1,7 @@
 """Streams over late, repeated and damaged deliveries (all made up), with stops at awkward moments."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,6 +82,8 @@ def test_landed_files_are_taken_once_and_bad_ones_reported(spark, tmp_path, land
     write_files(tmp_path / "landing", {"a/Lab_1.txt": f"{good}3|ragged|HBA1C\n{good}", "a/Phy_1.txt": good})
     stop_after(job.quarantine, "append", job, landing, monkeypatch)
     write_files(tmp_path / "landing", {"b/Lab/rest.txt": good, "b/Lab_2.txt": f"\n{good}"})
+    # A file that is moved in keeps the time at which it was written.
+    os.utime(tmp_path / "landing/b/Lab/rest.txt", (Q1.timestamp(), Q1.timestamp()))
     job.catch_up(landing)
     job.catch_up(landing)
 
