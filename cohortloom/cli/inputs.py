@@ -10,8 +10,7 @@ from cohortloom.errors import InputError
 from cohortloom.layouts import Layout, layout_of
 from cohortloom.plans.variables.summaries import study_rows
 from cohortloom.sources.delimited import adopt_header, read_extract
-from cohortloom.sources.lines import read_list
-from cohortloom.sources.specs import Spec, find_specs, load_specs
+from cohortloom.sources.specs import Spec, find_specs, load_specs, read_members
 from cohortloom.sources.study import STUDY_TABLES, StudyData
 from cohortloom.sources.variable_files import read_listed_variables, read_variable_files
 from cohortloom.storage import Location
@@ -31,7 +30,7 @@ def add_input_options(parser: argparse.ArgumentParser) -> None:
     )
     group.add_argument("--specs", metavar="FOLDER", help="match specs as <table>/<concept>.json")
     group.add_argument("--spec", metavar="TABLE.CONCEPT=PATH", type=_spec, help="one match spec", **repeated)
-    group.add_argument("--ids", metavar="PATH", help="id list, one subject a line")
+    group.add_argument("--ids", metavar="PATH", help="id list, one subject a line, or a match spec that names one")
     group.add_argument("--cohort", metavar="NAME", help="id list in the cohort_lists table")
     group.add_argument("--variable-file", metavar="PATH", help="comma-separated variable file", **repeated)
     group.add_argument("--variable-manifest", metavar="PATH", help="list of variable files", **repeated)
@@ -86,7 +85,7 @@ class Inputs:
         args = self._args
         if not (args.ids or args.cohort):
             raise InputError("this job needs an id list: give --ids or --cohort")
-        members = read_list(self.spark, args.ids, "empi") if args.ids else self.study.members(args.cohort)
+        members = read_members(self.spark, args.ids) if args.ids else self.study.members(args.cohort)
         if members.isEmpty():
             raise InputError(f"the id list {args.ids or args.cohort} names no subject")
         return members

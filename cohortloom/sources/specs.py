@@ -20,7 +20,7 @@ from cohortloom.layouts import Layout, layout_of
 from cohortloom.operators.concepts import METHODS, TERM_COLUMNS, term_lines
 from cohortloom.operators.frames import small_table
 from cohortloom.outcome import Outcome
-from cohortloom.sources.lines import scan_text
+from cohortloom.sources.lines import read_list, scan_text
 from cohortloom.sources.sinks import write_parquet
 from cohortloom.storage import Location, under
 
@@ -70,6 +70,19 @@ def deliver_term_table(
     return Outcome(written.where(F.col("term") != ""), {"concepts": sorted({spec.concept for spec in specs})})
 
 
+def read_members(spark: SparkSession, path: str) -> DataFrame:
+    """The ``empi`` values of an id list, or of the list that a ``.json`` match spec on the subject id names.
+
+    Unlike other terms they are joined rather than gathered, so there may be any number of them.
+    """
+    if path.endswith(".json"):
+        tests = _column_tests(spark, path)
+        if [(column.lower(), method) for column, method, _ in tests] != [("empi", "exact")]:
+            raise InputError(f"{path} must test EMPI alone, by the exact method, to serve as an id list")
+        path = under(posixpath.dirname(path), tests[0][2])
+    return read_list(spark, path, "empi")
+
+
 def _column_tests(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
     source = Location(spark, path)
     if not source.exists():

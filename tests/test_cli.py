@@ -29,6 +29,7 @@ def site(spark, tmp_path_factory):
     chart.diagnosis("2", "1/1/2010", "N19")
 
     files = {"ids": "01\n 2 \n\n", "directory": "Internal Medicine (101)\n"}
+    files["ids.json"] = json.dumps({"EMPI": {"Method": "exact", "Path": "ids"}})
     for layout in ALL_LAYOUTS:
         files |= {f"raw/{layout.name}_1.txt": chart.as_text(layout), f"lists/{layout.name}": f"raw/{layout.name}_1.txt"}
     specs, terms = defaultdict(dict), defaultdict(str)
@@ -90,7 +91,7 @@ def test_rosters(run, out):
 
 
 def test_data_request(run, site, out):
-    run(f"data-request --ids {site}/ids")
+    run(f"data-request --ids {site}/ids.json")
     assert cells(out / "hba1c", "empi", "result_value", "test_id") == [("01", "7.5%", "T1"), ("2", "", "")]
     assert "test_id" not in lines_of(out / "bmi")[0] and cells(out / "glucose", "empi") == [("01",), ("2",)]
 
@@ -150,6 +151,7 @@ def test_mistyped_paths_are_refused_and_inputs_are_never_replaced(site, out, cap
     mistakes = {
         "is an input": ["query", "extract_profile", "--output", f"{site}/data/../data/labs.parquet/"],
         "names no subject": ["diabetes", "--ids", f"{site}/no ids", "--output", str(out)],
+        "must test EMPI alone": ["diabetes", "--ids", f"{site}/specs/labs/hdl.json", "--output", str(out)],
         "does not exist": ["diabetes", "--ids", f"{site}/gone", "--output", str(out)],
     }
     for message, arguments in mistakes.items():
