@@ -1,9 +1,9 @@
 """Joins on the subject id that hold up when one subject has a large share of all rows.
 
-Adaptive execution can split an oversized partition on either side of an inner join, and on the left of
-a left, semi or anti join. The joins here keep event rows in such a position. It cannot split a full
-outer join, so ``merge_subjects`` salts large subjects itself. Only their bounded list is
-broadcast by hint; other sides are broadcast when Spark has measured them to be small.
+Adaptive execution can split an oversized partition on either side of an inner join, and on the left of a
+left, semi or anti join. The joins here keep event rows in such a position, and can salt known heavy subjects
+besides. A full outer join cannot be split, so ``merge_subjects`` always salts large subjects. Only their
+bounded list is broadcast by hint; other sides are broadcast when Spark has measured them to be small.
 """
 
 import math
@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cohortloom.errors import InputError
 from cohortloom.functions.logic import any_of
 from cohortloom.operators.frames import evaluate_once, small_table, stack
 
 ROWS_PER_TASK = 50_000
 MAX_SALTED_SUBJECTS = 10_000
+_HEAVY_SHARE = 0.01
 
 # Slices are hashed to tasks, so several small ones even out better than one large one.
 _SLICES_PER_TASK = 8
@@ -28,24 +30,48 @@ def restrict_to(df: DataFrame, listed: DataFrame | None, column: str = "empi") -
     return df if listed is None else df.join(listed.select(column), column, "left_semi")
 
 
-def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str] = ("empi",), how: str = "left") -> DataFrame:
+def heavy_subjects(*extracts: DataFrame) -> list[str]:
+    """At most 100 ids, among them any that holds over 1% of the rows, for ``attach`` to salt.
+
+    They are estimated from a hundredth of the ids. The list affects only how a join is spread, not its rows.
+    """
+    ids = stack(df.select("empi") for df in extracts).sample(_HEAVY_SHARE, seed=0).dropna()
+    return ids.freqItems(["empi"], _HEAVY_SHARE).first()[0]
+
+
+def attach(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str] = ("empi",), how: str = "left", heavy: Sequence[str] = ()
+) -> DataFrame:
     """Add the columns of ``details`` to event rows. Several details for one key multiply its rows.
 
     Spark splits an oversized partition only if both sides come straight from a shuffle and no later step
     counts on the join's partitioning. Passing the keys through ``evaluate_once`` sees to both, because
     Spark assumes nothing about how generated columns are partitioned.
+
+    Oversized means hundreds of compressed megabytes, which can be minutes of work. ``heavy`` subjects are
+    spread at any size: each task's rows get a slice of their own, and their details go to every slice.
     """
+    columns = list(dict.fromkeys([*rows.columns, *(() if how in ("left_semi", "left_anti") else details.columns)]))
+    if heavy:
+        if how not in ("left", "inner"):
+            raise InputError(f"a {how} join cannot be salted")
+        slices, is_heavy = _shuffle_partitions(rows), F.col("empi").isin(list(heavy))
+        every_slice = F.when(is_heavy, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(F.lit(0)))
+        rows = rows.withColumn("_slice", F.when(is_heavy, F.spark_partition_id() % slices).otherwise(0))
+        details, keys = details.withColumn("_slice", F.explode(every_slice)), [*keys, "_slice"]
     joined = evaluate_once(rows, *keys).join(evaluate_once(details, *keys), list(keys), how)
-    return evaluate_once(joined, *keys).select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return evaluate_once(joined, *keys).select(*columns)
 
 
-def cohort_left_join(cohort: DataFrame, events: DataFrame, keys: Sequence[str] = ("empi",)) -> DataFrame:
+def cohort_left_join(
+    cohort: DataFrame, events: DataFrame, keys: Sequence[str] = ("empi",), heavy: Sequence[str] = ()
+) -> DataFrame:
     """Every cohort row with each of its events, or once with nulls if it has none.
 
     A plain left join would put the events on the side that cannot be split.
     """
     without_events = attach(cohort, events.select(*keys).distinct(), keys, "left_anti")
-    return stack([attach(cohort, events, keys, "inner"), without_events])
+    return stack([without_events, attach(events, cohort, keys, "inner", heavy)])
 
 
 def merge_periods(panels: Sequence[DataFrame]) -> DataFrame:
@@ -79,6 +105,10 @@ def merge_subjects(frames: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TA
     return _full_join(sliced, ["empi", "_slice"]).where(any_of(map(F.col, markers))).drop("_slice", *markers)
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _full_join(frames: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     return reduce(lambda merged, frame: merged.join(frame, keys, "full"), frames)
 
@@ -94,7 +124,6 @@ def _largest_subjects(frames: Sequence[DataFrame], rows_per_task: int) -> list[R
         (math.prod(F.greatest(count, F.lit(1.0)) for count in counts) / rows_per_task).alias("tasks"),
         (F.array_position(F.array(*counts), F.array_max(F.array(*counts))) - 1).alias("frame"),
     )
-    partitions = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.ceil(_SLICES_PER_TASK * F.least("tasks", F.lit(partitions)))
+    slices = F.ceil(_SLICES_PER_TASK * F.least("tasks", F.lit(_shuffle_partitions(ids))))
     largest = sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks"), "empi")
     return largest.select("empi", "frame", slices).take(MAX_SALTED_SUBJECTS)

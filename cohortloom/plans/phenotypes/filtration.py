@@ -25,7 +25,7 @@ from cohortloom.functions.times import day_of, whole_days
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import project, tag
-from cohortloom.operators.joins import attach
+from cohortloom.operators.joins import attach, heavy_subjects
 from cohortloom.operators.measurements import measurements
 
 FILTRATION_CONCEPTS = ("egfr", "creatinine")
@@ -48,12 +48,15 @@ def person_terms(demographics: DataFrame, legacy: bool = False) -> DataFrame:
     return people.select("empi", female.alias("female"), person_term(to_number("age"), race_factor).alias("person"))
 
 
-def with_egfr(results: DataFrame, demographics: DataFrame, legacy: bool = False) -> DataFrame:
+def with_egfr(
+    results: DataFrame, demographics: DataFrame, heavy: Sequence[str] = (), legacy: bool = False
+) -> DataFrame:
     """Add ``origin`` and ``egfr`` to eGFR and creatinine measurements, the latter once per demographics row.
 
     Without an age, legacy deliveries took the creatinine itself for the eGFR.
     """
-    joined = attach(results, tag(person_terms(demographics, legacy), concept="creatinine"), ["empi", "concept"])
+    people = tag(person_terms(demographics, legacy), concept="creatinine")
+    joined = attach(results, people, ["empi", "concept"], heavy=heavy)
     reported = F.col("concept") == "egfr"
     as_it_is = reported | F.col("person").isNull() if legacy else reported
     return joined.withColumns(
@@ -66,8 +69,9 @@ def with_egfr(results: DataFrame, demographics: DataFrame, legacy: bool = False)
 
 def series(demographics: DataFrame, vitals: DataFrame, labs: DataFrame, concepts: Concepts) -> DataFrame:
     """Every reported and computed eGFR, undated and unreadable ones included."""
-    results = with_egfr(measurements(vitals, labs, concepts, FILTRATION_CONCEPTS), demographics)
-    return results.select("empi", "measured_at", "origin", "egfr")
+    results = measurements(vitals, labs, concepts, FILTRATION_CONCEPTS)
+    estimated = with_egfr(results, demographics, heavy_subjects(vitals, labs))
+    return estimated.select("empi", "measured_at", "origin", "egfr")
 
 
 def result_ranges(results: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ It differs from the current table in six ways:
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from cohortloom.functions.logic import flag
 from cohortloom.functions.times import whole_days
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
-from cohortloom.operators.joins import cohort_left_join, restrict_to
+from cohortloom.operators.joins import cohort_left_join, heavy_subjects, restrict_to
 from cohortloom.operators.measurements import measurements, weights_in_pounds
 from cohortloom.plans.phenotypes.extremes import ObesityLimits, laboratory_features, obesity_features
 from cohortloom.plans.phenotypes.filtration import FILTRATION_CONCEPTS, with_egfr
@@ -52,8 +53,8 @@ def legacy_phenotypes(
     Unless ``repeated``, a subject's rows are folded into one with the greatest ``ckd_control``.
     """
     require_concepts(concepts)
-    listed = restrict_to(demographics, members)
-    results = materialize(_placed_results(records, listed, concepts), "legacy-results")
+    listed, heavy = restrict_to(demographics, members), heavy_subjects(records.vitals, records.labs)
+    results = materialize(_placed_results(records, listed, concepts, heavy), "legacy-results")
     events = stack([results, kidney_diagnoses(records.diagnoses, concepts), listed.select("empi")])
     clinical = events.groupBy("empi").agg(
         *obesity_features(limits),
@@ -68,7 +69,7 @@ def legacy_phenotypes(
 
     each_version = cohort_left_join(materialize(subjects, "legacy-subjects"), listed.select("empi"))
     each_egfr = results.dropna(subset=["place"]).select("empi", flag(F.col("egfr") < NORMAL_EGFR).alias("low"))
-    rows = cohort_left_join(each_version, each_egfr)
+    rows = cohort_left_join(each_version, each_egfr, heavy=heavy)
     return rows.withColumn("ckd_control", F.coalesce("renal", "low")).select(*PHENOTYPE_COLUMNS)
 
 
@@ -85,7 +86,9 @@ def changed_cells(current: DataFrame, legacy: DataFrame) -> DataFrame:
     return both.select("empi", F.inline(F.array(*cells))).where("NOT legacy_value <=> current_value")
 
 
-def _placed_results(records: ClinicalRecords, demographics: DataFrame, concepts: Concepts) -> DataFrame:
+def _placed_results(
+    records: ClinicalRecords, demographics: DataFrame, concepts: Concepts, heavy: Sequence[str]
+) -> DataFrame:
     """All measurements; those of filtration with their ``egfr``, time and ``place`` in the legacy order.
 
     Reported values came before computed ones, and within each the chart before the laboratory.
@@ -94,7 +97,7 @@ def _placed_results(records: ClinicalRecords, demographics: DataFrame, concepts:
     place = F.expr("struct(origin = 'computed' AS computed, data_source = 'Lab' AS laboratory, row_order)")
     filtration = F.col("concept").isin(*FILTRATION_CONCEPTS)
     details = {"egfr": F.col("egfr"), "measured_at": F.col("measured_at"), "place": place}
-    return with_egfr(results, demographics, legacy=True).select(
+    return with_egfr(results, demographics, heavy, legacy=True).select(
         "empi", "concept", "value", *(F.when(filtration, value).alias(name) for name, value in details.items())
     )
 

@@ -52,9 +52,11 @@ def test_event_joins(spark):
     cohort = table(spark, "empi string, name string", [("1", "a"), ("1", "b"), ("2", "c")])
     assert rows_of(joins.restrict_to(events, cohort)) == [("1", 1), ("1", 1)]
     assert joins.restrict_to(events, ids(spark)).isEmpty()
-    assert_rows(joins.cohort_left_join(cohort, events), cohort.join(events, "empi", "left"))
-    for how in ("left", "inner", "full"):
-        assert_rows(joins.attach(events, cohort, how=how), events.join(cohort, "empi", how))
+    assert_rows(joins.attach(events, cohort, how="full"), events.join(cohort, "empi", "full"))
+    for heavy in ([], ["1", "2", "3"]):
+        assert_rows(joins.cohort_left_join(cohort, events, heavy=heavy), cohort.join(events, "empi", "left"))
+        for how in ("left", "inner"):
+            assert_rows(joins.attach(events, cohort, how=how, heavy=heavy), events.join(cohort, "empi", how))
 
 
 def test_greatest_per_key_prefers_dated_rows_then_the_greatest_name(spark):

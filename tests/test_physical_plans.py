@@ -110,6 +110,17 @@ def test_the_library_joins_spread_it(skewed):
     assert largest_share(joins.merge_subjects([subjects, events], rows_per_task=1000)) < 0.1
 
 
+def test_a_heavy_subject_is_found_and_spread_without_adaptive_execution(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    heavy = joins.heavy_subjects(skewed[0])
+    assert "0" in heavy and len(heavy) <= 100
+    assert largest_share(joins.attach(*skewed, heavy=heavy)) < 0.1
+
+
+def test_salting_leaves_unused_columns_unread(spark, sample_dir, plan_of):
+    assert "result_text" not in plan_of(QUERIES["egfr_series"](spark, sample_dir))
+
+
 def test_it_stays_spread_when_an_aggregate_by_subject_follows(skewed, plan_of):
     totals = joins.attach(*skewed).groupBy("empi").agg(F.sum(F.col("id") - F.col("first_id")))
     totals.collect()
