@@ -19,7 +19,10 @@ from cohortloom.operators.frames import evaluate_once, small_table, stack
 
 ROWS_PER_TASK = 50_000
 MAX_SALTED_SUBJECTS = 10_000
+
+# The share of the rows from which a subject is heavy, and the share of the ids inspected to find those.
 _HEAVY_SHARE = 0.01
+_INSPECTED_SHARE = 0.01
 
 # Slices are hashed to tasks, so several small ones even out better than one large one.
 _SLICES_PER_TASK = 8
@@ -35,7 +38,7 @@ def heavy_subjects(*extracts: DataFrame) -> list[str]:
 
     They are estimated from a hundredth of the ids. The list affects only how a join is spread, not its rows.
     """
-    ids = stack(df.select("empi") for df in extracts).sample(_HEAVY_SHARE, seed=0).dropna()
+    ids = stack(df.select("empi") for df in extracts).sample(_INSPECTED_SHARE, seed=0).dropna()
     return ids.freqItems(["empi"], _HEAVY_SHARE).first()[0]
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from cohortloom.catalog import all_queries
 from cohortloom.cli import main
+from cohortloom.cli.commands import COMMANDS
 from cohortloom.layouts import ALL_LAYOUTS
 from tests.builders import TERMS, Chart, write_files
 from tests.compare import lines_of, rows_of
@@ -164,6 +165,13 @@ def test_a_stream_may_find_nothing_yet(run, tmp_path):
     assert run(f"stream new-prescriptions {tmp_path}/landing") == {"batches": 0}
 
 
+@pytest.mark.parametrize("job", COMMANDS)
+def test_every_job_explains_its_options(capsys, job):
+    with pytest.raises(SystemExit, match="0"):
+        main([job, "--help"])
+    assert "--output" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_with_a_one_line_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -116,6 +116,16 @@ def test_risk_is_calibrated_ranks_held_out_subjects_and_can_be_reloaded(spark, d
     assert_rows(onset_risk.score(at_risk, str(tmp_path / "model")), outcome.table)
 
 
+def test_held_out_outcomes_do_not_affect_any_risk(spark, sample_dir, tmp_path):
+    study = StudyData(spark, sample_dir)
+    at_risk = onset_risk.subjects_at_risk(study["vitals"], study["labs"], study["diagnoses"], study.concepts)
+    flipped = at_risk.withColumn("onset", F.expr("IF(held_out, 1 - onset, onset)"))
+    assert_rows(
+        onset_risk.train_and_score(flipped, str(tmp_path / "flipped")).table.select("empi", "risk"),
+        onset_risk.train_and_score(at_risk, str(tmp_path / "true")).table.select("empi", "risk"),
+    )
+
+
 def test_periods_at_risk_end_with_onset_death_or_the_last_record(spark, chart):
     variables = [("clinical/Gluc_a", empi, 2003, 0.0, 100.0) for empi in ("onset", "died", "lost", "prevalent")]
     variables += [("clinical/Gluc_a", "onset", year, 9.0, value) for year, value in ((2005, 140.0), (2007, 300.0))]
