@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.times import day_of
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import stack
-from cohortloom.operators.joins import attach
+from cohortloom.operators.joins import attach, heavy_keys
 
 
 def latest_at_or_before(rows: DataFrame, time: str, events: DataFrame, event_time: str) -> DataFrame:
@@ -44,4 +44,5 @@ def latest_at_or_before(rows: DataFrame, time: str, events: DataFrame, event_tim
         .join(carried_in, ["empi", "_day"])
         .select("empi", time, F.coalesce("_event", "_earlier").alias("_event"))
     )
-    return attach(rows, answers, ["empi", time]).select(*rows.columns, "_event.*")
+    keys = ["empi", time]
+    return attach(rows, answers, keys, heavy=heavy_keys(rows, keys=keys)).select(*rows.columns, "_event.*")

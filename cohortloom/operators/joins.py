@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
@@ -33,17 +33,18 @@ def restrict_to(df: DataFrame, listed: DataFrame | None, column: str = "empi") -
     return df if listed is None else df.join(listed.select(column), column, "left_semi")
 
 
-def heavy_subjects(*extracts: DataFrame) -> list[str]:
-    """At most 100 ids, among them any that holds over 1% of the rows, for ``attach`` to salt.
+def heavy_keys(*frames: DataFrame, keys: Sequence[str] = ("empi",)) -> Column:
+    """A condition for ``attach`` that holds for at most 100 keys, among them any with over 1% of the rows.
 
-    They are estimated from a hundredth of the ids. The list affects only how a join is spread, not its rows.
+    They are estimated from a hundredth of the keys, which affects only how a join is spread, not its rows.
     """
-    ids = stack(df.select("empi") for df in extracts).sample(_INSPECTED_SHARE, seed=0).dropna()
-    return ids.freqItems(["empi"], _HEAVY_SHARE).first()[0]
+    inspected = stack(df.select(*keys) for df in frames).sample(_INSPECTED_SHARE, seed=0)
+    frequent = inspected.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], _HEAVY_SHARE).first()[0]
+    return F.xxhash64(*keys).isin(frequent or [])
 
 
 def attach(
-    rows: DataFrame, details: DataFrame, keys: Sequence[str] = ("empi",), how: str = "left", heavy: Sequence[str] = ()
+    rows: DataFrame, details: DataFrame, keys: Sequence[str] = ("empi",), how: str = "left", heavy: Column | None = None
 ) -> DataFrame:
     """Add the columns of ``details`` to event rows. Several details for one key multiply its rows.
 
@@ -51,23 +52,23 @@ def attach(
     counts on the join's partitioning. Passing the keys through ``evaluate_once`` sees to both, because
     Spark assumes nothing about how generated columns are partitioned.
 
-    Oversized means hundreds of compressed megabytes, which can be minutes of work. ``heavy`` subjects are
-    spread at any size: each task's rows get a slice of their own, and their details go to every slice.
+    Oversized means hundreds of compressed megabytes, which identical rows are slow to reach. ``heavy`` keys
+    are spread at any size: each task's rows get a slice of their own, and their details go to every slice.
     """
     columns = list(dict.fromkeys([*rows.columns, *(() if how in ("left_semi", "left_anti") else details.columns)]))
-    if heavy:
-        if how not in ("left", "inner"):
+    if heavy is not None:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
             raise InputError(f"a {how} join cannot be salted")
-        slices, is_heavy = _shuffle_partitions(rows), F.col("empi").isin(list(heavy))
-        every_slice = F.when(is_heavy, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(F.lit(0)))
-        rows = rows.withColumn("_slice", F.when(is_heavy, F.spark_partition_id() % slices).otherwise(0))
+        slices = _shuffle_partitions(rows)
+        every_slice = F.when(heavy, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(F.lit(0)))
+        rows = rows.withColumn("_slice", F.when(heavy, F.spark_partition_id() % slices).otherwise(0))
         details, keys = details.withColumn("_slice", F.explode(every_slice)), [*keys, "_slice"]
     joined = evaluate_once(rows, *keys).join(evaluate_once(details, *keys), list(keys), how)
     return evaluate_once(joined, *keys).select(*columns)
 
 
 def cohort_left_join(
-    cohort: DataFrame, events: DataFrame, keys: Sequence[str] = ("empi",), heavy: Sequence[str] = ()
+    cohort: DataFrame, events: DataFrame, keys: Sequence[str] = ("empi",), heavy: Column | None = None
 ) -> DataFrame:
     """Every cohort row with each of its events, or once with nulls if it has none.
 

@@ -7,7 +7,7 @@ demographics to one row per subject and the results to few rows before they join
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.aggregates import min_where, sum_where
@@ -25,7 +25,7 @@ from cohortloom.functions.times import day_of, whole_days
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import project, tag
-from cohortloom.operators.joins import attach, heavy_subjects
+from cohortloom.operators.joins import attach, heavy_keys
 from cohortloom.operators.measurements import measurements
 
 FILTRATION_CONCEPTS = ("egfr", "creatinine")
@@ -49,7 +49,7 @@ def person_terms(demographics: DataFrame, legacy: bool = False) -> DataFrame:
 
 
 def with_egfr(
-    results: DataFrame, demographics: DataFrame, heavy: Sequence[str] = (), legacy: bool = False
+    results: DataFrame, demographics: DataFrame, heavy: Column | None = None, legacy: bool = False
 ) -> DataFrame:
     """Add ``origin`` and ``egfr`` to eGFR and creatinine measurements, the latter once per demographics row.
 
@@ -70,7 +70,7 @@ def with_egfr(
 def series(demographics: DataFrame, vitals: DataFrame, labs: DataFrame, concepts: Concepts) -> DataFrame:
     """Every reported and computed eGFR, undated and unreadable ones included."""
     results = measurements(vitals, labs, concepts, FILTRATION_CONCEPTS)
-    estimated = with_egfr(results, demographics, heavy_subjects(vitals, labs))
+    estimated = with_egfr(results, demographics, heavy_keys(vitals, labs))
     return estimated.select("empi", "measured_at", "origin", "egfr")
 
 

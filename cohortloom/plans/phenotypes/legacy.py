@@ -11,7 +11,6 @@ It differs from the current table in six ways:
 """
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from cohortloom.functions.logic import flag
 from cohortloom.functions.times import whole_days
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack
-from cohortloom.operators.joins import cohort_left_join, heavy_subjects, restrict_to
+from cohortloom.operators.joins import cohort_left_join, heavy_keys, restrict_to
 from cohortloom.operators.measurements import measurements, weights_in_pounds
 from cohortloom.plans.phenotypes.extremes import ObesityLimits, laboratory_features, obesity_features
 from cohortloom.plans.phenotypes.filtration import FILTRATION_CONCEPTS, with_egfr
@@ -53,7 +52,7 @@ def legacy_phenotypes(
     Unless ``repeated``, a subject's rows are folded into one with the greatest ``ckd_control``.
     """
     require_concepts(concepts)
-    listed, heavy = restrict_to(demographics, members), heavy_subjects(records.vitals, records.labs)
+    listed, heavy = restrict_to(demographics, members), heavy_keys(records.vitals, records.labs)
     results = materialize(_placed_results(records, listed, concepts, heavy), "legacy-results")
     events = stack([results, kidney_diagnoses(records.diagnoses, concepts), listed.select("empi")])
     clinical = events.groupBy("empi").agg(
@@ -86,9 +85,7 @@ def changed_cells(current: DataFrame, legacy: DataFrame) -> DataFrame:
     return both.select("empi", F.inline(F.array(*cells))).where("NOT legacy_value <=> current_value")
 
 
-def _placed_results(
-    records: ClinicalRecords, demographics: DataFrame, concepts: Concepts, heavy: Sequence[str]
-) -> DataFrame:
+def _placed_results(records: ClinicalRecords, demographics: DataFrame, concepts: Concepts, heavy: Column) -> DataFrame:
     """All measurements; those of filtration with their ``egfr``, time and ``place`` in the legacy order.
 
     Reported values came before computed ones, and within each the chart before the laboratory.

@@ -10,7 +10,7 @@ from cohortloom.layouts import LABS, VITALS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import filter_time
 from cohortloom.operators.frames import project, stack, tag
-from cohortloom.operators.joins import cohort_left_join, restrict_to
+from cohortloom.operators.joins import attach, cohort_left_join, heavy_keys, restrict_to
 from cohortloom.operators.measurements import measurements
 from cohortloom.outcome import Outcome
 from cohortloom.sources.sinks import write_csv
@@ -61,11 +61,12 @@ def requested_rows(
     concepts.require(measures, VITALS.table, LABS.table)
     results = filter_time(measurements(vitals, labs, concepts, measures), "measured_at", start, end)
     results = results.select(F.col("concept").alias("measure"), "empi", *RESULT_COLUMNS)
-    results = materialize(restrict_to(results, members), "requested-results")
+    heavy = heavy_keys(vitals, labs)
+    results = materialize(attach(results, members, how="left_semi", heavy=heavy), "requested-results")
 
     registered = restrict_to(project(crosswalk, ["empi", "subject_id"], "crosswalk"), members)
     wanted = registered.select(F.explode(F.lit(list(measures))).alias("measure"), "empi", "subject_id")
-    return cohort_left_join(wanted, results, ["measure", "empi"])
+    return cohort_left_join(wanted, results, ["measure", "empi"], heavy)
 
 
 def deliver_request(

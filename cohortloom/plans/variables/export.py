@@ -9,7 +9,7 @@ from cohortloom.functions.times import day_of
 from cohortloom.layouts import ENCOUNTERS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
-from cohortloom.operators.joins import attach, heavy_subjects
+from cohortloom.operators.joins import attach, heavy_keys
 from cohortloom.operators.measurements import MEASUREMENT_CONCEPTS, measurements
 from cohortloom.outcome import Outcome
 from cohortloom.plans.cohorts.visits import clinic_visits
@@ -21,7 +21,7 @@ def variables_from_extracts(encounters: DataFrame, vitals: DataFrame, labs: Data
     first_visit = F.min(day_of(ENCOUNTERS.time())).alias("anchor")
     anchors = clinic_visits(encounters, concepts).groupBy("empi").agg(first_visit)
     dated = drop_missing(measurements(vitals, labs, concepts), "measured_at")
-    return attach(dated, anchors, heavy=heavy_subjects(vitals, labs)).select(
+    return attach(dated, anchors, heavy=heavy_keys(vitals, labs)).select(
         F.col("concept").alias("label"),
         "empi",
         F.year("measured_at").alias("dt_yr"),

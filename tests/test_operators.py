@@ -53,9 +53,9 @@ def test_event_joins(spark):
     assert rows_of(joins.restrict_to(events, cohort)) == [("1", 1), ("1", 1)]
     assert joins.restrict_to(events, ids(spark)).isEmpty()
     assert_rows(joins.attach(events, cohort, how="full"), events.join(cohort, "empi", "full"))
-    for heavy in ([], ["1", "2", "3"]):
+    for heavy in (None, F.col("empi").isin("1", "2", "3")):
         assert_rows(joins.cohort_left_join(cohort, events, heavy=heavy), cohort.join(events, "empi", "left"))
-        for how in ("left", "inner"):
+        for how in ("left", "inner", "left_semi", "left_anti"):
             assert_rows(joins.attach(events, cohort, how=how, heavy=heavy), events.join(cohort, "empi", how))
 
 

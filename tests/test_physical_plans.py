@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.catalog import all_queries
 from cohortloom.operators import joins
+from cohortloom.operators.asof import latest_at_or_before
 from cohortloom.plans.diabetes.cohort import cohort_table
 from cohortloom.plans.phenotypes.table import phenotypes
 from cohortloom.sources.stored import KeyedTable
@@ -112,11 +113,18 @@ def test_the_library_joins_spread_it(skewed):
 
 def test_a_heavy_subject_is_found_and_spread_without_adaptive_execution(skewed, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    heavy = joins.heavy_subjects(skewed[0])
-    assert "0" in heavy and len(heavy) <= 100
+    heavy = joins.heavy_keys(skewed[0])
+    found = [row.empi for row in skewed[1].where(heavy).collect()]
+    assert "0" in found and len(found) <= 100
     assert largest_share(joins.attach(*skewed, heavy=heavy)) < 0.1
 
 
+def test_the_as_of_join_spreads_identical_rows(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows, visits = (df.select("empi", F.expr("timestamp_ntz'2018-01-01'").alias("at")) for df in skewed)
+    assert largest_share(latest_at_or_before(rows, "at", visits.toDF("empi", "visit_at"), "visit_at")) < 0.15
+
+
 def test_salting_leaves_unused_columns_unread(spark, sample_dir, plan_of):
     assert "result_text" not in plan_of(QUERIES["egfr_series"](spark, sample_dir))
 
