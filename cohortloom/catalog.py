@@ -1,4 +1,4 @@
-"""All ready-made queries by name."""
+"""All ready-made study queries by name."""
 
 import importlib
 import inspect
@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import cohortloom
+from cohortloom import models, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,8 +15,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 def all_queries() -> dict[str, Query]:
     """The functions of every ``queries`` module. Each takes a session and a folder of study tables."""
     found = {}
-    for info in pkgutil.walk_packages(cohortloom.__path__, "cohortloom."):
-        if info.name.endswith(".queries"):
-            functions = inspect.getmembers(importlib.import_module(info.name), inspect.isfunction)
-            found |= {name: function for name, function in functions if function.__module__ == info.name}
+    for package in (models, plans, streaming):
+        for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if info.name.endswith(".queries"):
+                functions = inspect.getmembers(importlib.import_module(info.name), inspect.isfunction)
+                found |= {name: function for name, function in functions if function.__module__ == info.name}
     return found
