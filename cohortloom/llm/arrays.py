@@ -1,6 +1,6 @@
 """Vectorised building blocks for the Arrow batches that tasks receive."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 1 << 20
+MEMO_BYTES = 40 << 20
+WHITE_SPACE = b" \t\n\v\f\r"
+
+_COMPUTED_AT_ONCE = 8 << 10
 
 # The two multipliers of the SplitMix64 finaliser.
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -111,7 +115,7 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, separators: bytes = b" \t\n\v\f\r") -> "Words":
+    def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> "Words":
         """Words are the longest runs of bytes other than the ASCII ``separators``."""
         data, offsets = flat_bytes(texts)
         inside = ~byte_class(separators).take(data)
@@ -132,3 +136,27 @@ class Words:
     def totals(self, per_distinct: np.ndarray) -> np.ndarray:
         """For a number given to each distinct word, its sum over each text."""
         return run_sums(per_distinct.take(self.codes), self.offsets)
+
+
+class Memo:
+    """Values computed from strings, kept in Arrow arrays. When full, it forgets the later and so rarer half."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType, capacity: int = MEMO_BYTES):
+        self._compute, self._capacity = compute, capacity
+        self._keys, self._values = pa.array([], pa.string()), pa.array([], kind)
+
+    def lookup(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._keys, value_set=distinct)
+        slots = np.full(len(distinct), -1)
+        slots[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        missing = np.flatnonzero(slots < 0)
+        slots[missing] = len(self._keys) + np.arange(len(missing))
+
+        new = distinct.take(missing)
+        computed = (self._compute(new[rows]) for rows in row_slices(flat_bytes(new)[1], _COMPUTED_AT_ONCE))
+        self._keys, self._values = pa.concat_arrays([self._keys, new]), pa.concat_arrays([self._values, *computed])
+        found = self._values.take(slots)
+        while len(self._keys) and self._keys.nbytes + self._values.nbytes > self._capacity:
+            half = len(self._keys) // 2
+            self._keys, self._values = self._keys[:half], self._values[:half]
+        return found

@@ -3,7 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.llm import licenses, packing, token_counts, token_files, web_archive
+from cohortloom.llm import (
+    contamination,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    token_counts,
+    token_files,
+    toxicity,
+    web_archive,
+)
+from cohortloom.llm.labels import is_held_out
+from cohortloom.llm.subwords import SubwordClassifier
+from cohortloom.llm.tasks import stored
+from cohortloom.llm.text_statistics import STATISTICS
 from cohortloom.llm.tokenizing import tokenizer_file
 from cohortloom.workspace import scratch_path
 
@@ -21,6 +36,32 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a similarity of 0.9 or more on three-word shingles."""
+    grouped = near_duplicates.with_near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the calibrated forest keep it."""
+    measured = quality.with_rule_statistics(read_table(spark, data_dir, "documents"))
+    statistics = stored(measured.select("doc_id", *STATISTICS, "base_failed"), "statistics")
+    judged = quality.QualityModel.fit(statistics, read_table(spark, data_dir, "labels")).judge(statistics)
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, restore the records, and report what each says and holds."""
     path = scratch_path(spark, "web-archive")
@@ -35,6 +76,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document contains, and the fewest word edits by which one of them differs."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination.with_benchmark_matches(documents, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.array_distinct("matches.item_id").alias("item_ids"),
+        F.array_min("matches.distance").alias("min_distance"),
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences and notices in each document."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
@@ -48,6 +100,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """A classifier learnt from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was kept from the classifier."""
+    scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report where each lies in them and what it reads back as."""
     path = scratch_path(spark, "token-files")

@@ -1,0 +1,31 @@
+"""Keeping the rows whose 64-bit key occurs more than once, in one shuffle that no frequent key can skew."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+class Witnesses:
+    """The side of a task. Once it has sent two rows of a key, any further ones are ``settled`` as shared."""
+
+    def __init__(self) -> None:
+        self._sent_twice = np.empty(0, np.int64)
+
+    def settled(self, keys: np.ndarray) -> np.ndarray:
+        order = np.argsort(keys)
+        keys, sent = keys[order], self._sent_twice
+        known = sent.take(np.searchsorted(sent, keys), mode="clip") == keys if len(sent) else np.zeros(len(keys), bool)
+        new = np.unique(keys[1:][(keys[1:] == keys[:-1]) & ~known[1:]])
+        self._sent_twice = np.insert(sent, np.searchsorted(sent, new), new)
+        known[2:] |= keys[2:] == keys[:-2]
+        settled = np.empty(len(keys), bool)
+        settled[order] = known
+        return settled
+
+
+def with_shared_key(rows: DataFrame, also: Column | bool = False) -> DataFrame:
+    """The rows whose ``key`` another row has, and ``also`` these. ``settled`` rows stay, and scatter over all tasks."""
+    scatter = F.when(F.col("settled"), F.xxhash64(*rows.columns)).otherwise(0)
+    meeting = F.count("*").over(Window.partitionBy("key", scatter))
+    shared = F.col("settled") | (F.col("meeting") > 1)
+    return rows.withColumn("meeting", meeting).where(shared | also).drop("settled", "meeting")

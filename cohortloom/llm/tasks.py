@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
@@ -31,6 +31,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def text_digest() -> Column:
+    """The SHA-256 of the text, by which results that depend on nothing else find their rows again."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def id_order() -> Column:
     """``doc_id`` for ordering and joining, with null as the last id."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
@@ -41,6 +46,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if that has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {column.lower() for column in df.columns}
@@ -63,27 +73,35 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> I
         yield from (batch[rows] for rows in row_slices(flat_bytes(batch["text"])[1], size))
 
 
-def with_text_columns(
-    docs: DataFrame, function: Callable[..., tuple], schema: str, *others: Column, size: int = SLICE_BYTES
-) -> DataFrame:
-    """Add the columns of ``schema``, which ``function`` computes from slices of the texts and of ``others``.
+def with_computed(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, *inputs: Column) -> DataFrame:
+    """Add the columns of ``schema``. ``function`` gets a batch of ``inputs`` and gives them in consecutive parts.
 
-    The remaining columns of ``docs`` stay in the JVM.
+    The remaining columns of ``df`` stay in the JVM.
     """
-    require_columns(docs, ["text"], "the corpus")
-    supply_package(docs.sparkSession)
+    supply_package(df.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def compute(*columns: pa.Array) -> pa.Array:
-        slices = row_slices(flat_bytes(columns[0])[1], size)
-        parts = [_as_batch(function(*(column[rows] for column in columns)), arrow_schema) for rows in slices]
-        return pa.concat_batches(parts).to_struct_array()
+        return pa.concat_batches([_as_batch(part, arrow_schema) for part in function(*columns)]).to_struct_array()
 
     # Catalyst would copy a deterministic function into every filter on its result, and so run it again.
-    computed = F.arrow_udf(compute, fields).asNondeterministic()(whole_text(), *others)
-    name = spare_name(docs, "computed")
-    return docs.withColumn(name, computed).withColumns({each: F.col(name)[each] for each in fields.names}).drop(name)
+    computed = F.arrow_udf(compute, fields).asNondeterministic()(*inputs)
+    name = spare_name(df, "computed")
+    return df.withColumn(name, computed).withColumns({each: F.col(name)[each] for each in fields.names}).drop(name)
+
+
+def with_text_columns(
+    docs: DataFrame, function: Callable[..., tuple], schema: str, *others: Column, size: int = SLICE_BYTES
+) -> DataFrame:
+    """``with_computed`` for a function of the texts and ``others``, which gets about ``size`` bytes at a time."""
+    require_columns(docs, ["text"], "the corpus")
+
+    def in_slices(*columns: pa.Array) -> Iterator[tuple]:
+        for rows in row_slices(flat_bytes(columns[0])[1], size):
+            yield function(*(column[rows] for column in columns))
+
+    return with_computed(docs, in_slices, schema, whole_text(), *others)
 
 
 @contextmanager

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortloom.llm.arrays import Memo
 from cohortloom.llm.tasks import with_text_columns
-from cohortloom.llm.tokenizing import TOKENIZER_SLICE_BYTES, Encoder, Memo, read_definition
+from cohortloom.llm.tokenizing import TOKENIZER_SLICE_BYTES, Encoder, read_definition
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:

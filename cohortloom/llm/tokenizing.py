@@ -7,7 +7,6 @@ pieces then encode independently, and a worker asks the library only for those t
 import json
 import os
 import string
-from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,12 +16,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cohortloom.errors import InputError
-from cohortloom.llm.arrays import Words, byte_class, cut_bytes, flat_bytes, offsets_of, row_slices
+from cohortloom.llm.arrays import Memo, Words, byte_class, cut_bytes, flat_bytes, offsets_of
 
 TOKENIZER_SLICE_BYTES = 4 << 20
-MEMO_BYTES = 40 << 20
 
-_LIBRARY_CALL_BYTES = 8 << 10
 _SPACE = byte_class(b" \t\n\r")
 _ALPHANUMERIC = byte_class((string.ascii_letters + string.digits).encode())
 _VISIBLE = byte_class(bytes(range(0x21, 0x7F)))
@@ -52,30 +49,6 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-class Memo:
-    """Values computed from strings, kept in Arrow arrays. When full, it forgets the later and so rarer half."""
-
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType, capacity: int = MEMO_BYTES):
-        self._compute, self._capacity = compute, capacity
-        self._keys, self._values = pa.array([], pa.string()), pa.array([], kind)
-
-    def lookup(self, distinct: pa.Array) -> pa.Array:
-        places = pc.index_in(self._keys, value_set=distinct)
-        slots = np.full(len(distinct), -1)
-        slots[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._keys) + np.arange(len(missing))
-
-        new = distinct.take(missing)
-        computed = (self._compute(new[rows]) for rows in row_slices(flat_bytes(new)[1], _LIBRARY_CALL_BYTES))
-        self._keys, self._values = pa.concat_arrays([self._keys, new]), pa.concat_arrays([self._values, *computed])
-        found = self._values.take(slots)
-        while len(self._keys) and self._keys.nbytes + self._values.nbytes > self._capacity:
-            half = len(self._keys) // 2
-            self._keys, self._values = self._keys[:half], self._values[:half]
-        return found
-
-
 class Encoder:
     """A tokenizer that adds no special tokens, and neither truncates nor pads."""
 

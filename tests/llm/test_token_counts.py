@@ -13,8 +13,9 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from cohortloom.errors import InputError
 from cohortloom.llm import queries
+from cohortloom.llm.arrays import Memo
 from cohortloom.llm.token_counts import TokenCounter, prove_whole_tokens, with_token_counts
-from cohortloom.llm.tokenizing import Encoder, Memo, read_definition, tokenizer_file
+from cohortloom.llm.tokenizing import Encoder, read_definition, tokenizer_file
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
