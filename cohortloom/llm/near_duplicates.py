@@ -1,38 +1,38 @@
 """Groups of near copies by an exact Jaccard join on word shingles.
 
-Equal texts become one node. Shingles are ranked by their frequency in all texts, each text is indexed under the
-signatures of its prefix (see ``prefixes``), and texts that share a signature are verified on their whole sets.
-
-Only the groups are wanted, so a pair that is already connected need not be verified. Each text is first compared
-with the most typical texts under its first signatures, which joins a large group in linear work. Then all pairs
-that share a signature, pass the size and position filters and are still in different groups are compared. No link
-that would change a group is missed, and no bucket is capped.
+Equal texts become one node. Shingles are ranked by the number of texts that have them (see ``shingle_counts``),
+each text is indexed under the signatures of its prefix (see ``prefixes``), and texts that share a signature are
+verified on their whole sets.
+
+Only the groups are wanted, so a pair that is already connected need not be verified. Texts are first compared with
+the most typical texts under their signatures, which joins a large group in linear work; this is repeated while it
+pays. Then all pairs that share a signature, pass the size and position filters and are still in different groups
+are compared. No link that would change a group is missed, and no bucket is capped.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
-from cohortloom.llm.arrays import SLICE_BYTES, cut_bytes, flat_bytes
-from cohortloom.llm.prefixes import COMBINED_BY_RANK, cell_of, rare_counts, shingle_sets, signatures
-from cohortloom.llm.shared_keys import Witnesses, with_shared_key
-from cohortloom.llm.tasks import ids_and_texts, map_batches, named, spare_name, stored, text_digest, text_slices
+from cohortloom.llm.arrays import offsets_of, run_sums
+from cohortloom.llm.prefixes import is_unique, signatures
+from cohortloom.llm.shingle_counts import map_ranked_sets
+from cohortloom.llm.tasks import ids_and_texts, named, spare_name, stored, text_digest
 from cohortloom.operators.components import connected_components
-from cohortloom.operators.ranking import top_per_group
-
-MIN_COUNTERS, MAX_COUNTERS = 1 << 16, 1 << 26
+from cohortloom.operators.frames import evaluate_once
+from cohortloom.operators.joins import attach
 
-_BYTES_PER_COUNTER = 64
-_COUNTERS_PER_ROW = 1 << 13
-_PROBED_SIGNATURES = 3
+_PAIRS_PER_POSTING = 2
+_ALL, _STRAYS = -1, -2
+_CELL = ("key", "size", "spent")
+_INDEX_SCHEMA = "node long, size int, shared array<long>, signatures array<struct<key: long, spent: int>>"
 
 
 def with_near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -76,124 +76,104 @@ def _attach_groups(docs: DataFrame, name: str, width: int, percent: int) -> Data
     facts = {"node": F.monotonically_increasing_id(), "digest": text_digest(), "n_bytes": F.octet_length("text")}
     texts = stored(distinct.withColumns(facts), "texts")
 
-    ranks = docs.sparkSession.sparkContext.broadcast(_frequency_ranks(texts, width))
-    schema = "key long, node long, size int, spent int, rare int, settled boolean"
-    indexed = map_batches(texts.select("node", "text"), partial(_index, width, percent, ranks), schema)
-    index = stored(with_shared_key(indexed), "signatures")
-    postings = index.where(F.col("key").isNotNull())
-
-    def join_up(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = _verify(stored(pairs, "candidates"), texts, width, percent)
-        roots = connected_components(links).withColumnRenamed("node", "component")
-        merged = nodes.join(roots, "component", "left").withColumn("component", F.coalesce("root", "component"))
-        return stored(merged.drop("root"), "nodes")
-
-    nodes = index.where(F.col("key").isNull()).select("node", "size", F.col("node").alias("component"))
-    nodes = join_up(nodes, _pairs_with_leaders(postings, percent))
-    nodes = join_up(nodes, _pairs_across_groups(postings, nodes, percent))
-
-    nodes = nodes.join(texts.select("node", "digest", "least_id"), "node")
-    nodes = nodes.join(nodes.groupBy("component").agg(F.min("least_id").alias("component_id")), "component")
-    groups = stored(nodes.select(F.struct("digest", "size", "component", "component_id").alias(name)), "groups")
-    return docs.join(groups, text_digest() == F.col(name)["digest"], "left")
-
-
-def _frequency_ranks(texts: DataFrame, width: int) -> np.ndarray:
-    """Count the shingles of all texts in a hashed table, and rank each counter by how far it exceeds the usual one.
-
-    The table grows with the corpus up to ``MAX_COUNTERS``, which bounds the broadcast. Ranks only decide how much
-    is verified, never what is found.
-    """
-    n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
-    cells = min(max(1 << (n_bytes // _BYTES_PER_COUNTER).bit_length() >> 1, MIN_COUNTERS), MAX_COUNTERS)
-    rows = cells // _COUNTERS_PER_ROW
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros(cells, np.uint16)
-        for batch in text_slices(batches):
-            hit, times = np.unique(cell_of(shingle_sets(batch["text"], width)[0], cells).astype(np.int32), return_counts=True)
-            counts[hit] = np.minimum(counts[hit] + times, np.iinfo(counts.dtype).max)
-        if counts.any():
-            yield np.arange(rows), cut_bytes(counts, np.arange(rows + 1) * (counts.nbytes // rows))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            parts = flat_bytes(batch["counts"])[0].view(np.uint16).reshape(len(batch), -1)
-            for row, part in zip(batch["row"].to_pylist(), parts):
-                totals[row] = totals.get(row, np.float32(0)) + part
-        yield from (([row], [_rank_counters(total).tobytes()]) for row, total in totals.items())
-
-    counted = map_batches(texts.select("text"), count, "row int, counts binary").repartition("row")
-    table = np.zeros((rows, _COUNTERS_PER_ROW), np.uint8)
-    for row, ranks in map_batches(counted, add_up, "row int, ranks binary").collect():
-        table[row] = np.frombuffer(ranks, np.uint8)
-    return table.ravel()
-
-
-def _rank_counters(totals: np.ndarray) -> np.ndarray:
-    """0 within the noise of the shingles that share a counter, and 1 more for each doubling of the excess."""
-    usual = np.median(totals)
-    excess = np.maximum(totals - usual, 0) // (3 * math.sqrt(usual) + 3)
-    return np.minimum(np.frexp(excess)[1], len(COMBINED_BY_RANK) - 1).astype(np.uint8)
-
-
-def _index(width: int, percent: int, ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """A row for every signature, and one without a key that gives each text's size whatever it shares."""
-    witnesses = Witnesses()
-    for batch in text_slices(batches):
-        tokens, offsets = shingle_sets(batch["text"], width, ranks.value)
-        rows, keys, spent = signatures(tokens, offsets, percent)
-        sizes, rare, nulls = np.diff(offsets), rare_counts(tokens, offsets), pa.nulls(len(batch))
-        yield keys, batch["node"].take(rows), sizes[rows], spent, rare[rows], witnesses.settled(keys)
-        yield nulls, batch["node"], sizes, nulls, rare, np.ones(len(batch), bool)
+    index = stored(map_ranked_sets(texts, width, partial(_index, percent), _INDEX_SCHEMA), "signatures")
+    nodes = _link_up(index, percent)
+
+    least_ids = nodes.join(texts, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
+    groups = texts.join(index, "node").join(attach(nodes, least_ids, ["component"]), "node", "left")
+    component, least_id = F.coalesce("component", "node"), F.coalesce("component_id", "least_id")
+    group = F.struct("digest", "size", component.alias("component"), least_id.alias("component_id"))
+    groups, digest = stored(groups.select(group.alias(name)), "groups"), spare_name(docs, "digest")
+    return docs.withColumn(digest, text_digest()).join(groups, F.col(digest) == F.col(name)["digest"], "left").drop(digest)
+
+
+def _index(percent: int, nodes: pa.Array, tokens: np.ndarray, offsets: np.ndarray) -> tuple:
+    """Each text's size and signatures, and if it has any, those of its tokens that other texts have too."""
+    rows, keys, spent = signatures(tokens, offsets, percent)
+    sizes, counts, order = np.diff(offsets), np.bincount(rows, minlength=len(nodes)), np.argsort(rows, kind="stable")
+    listed = pa.StructArray.from_arrays([keys[order], spent[order]], ["key", "spent"])
+    shared = np.repeat(counts > 0, sizes) & ~is_unique(tokens)
+    lists = (run_sums(shared, offsets), tokens[shared].view(np.int64)), (counts, listed)
+    return nodes, sizes, *(pa.LargeListArray.from_arrays(offsets_of(lengths), values) for lengths, values in lists)
+
+
+def _link_up(index: DataFrame, percent: int) -> DataFrame:
+    """The ``component`` of each ``node`` that has signatures."""
+    sets = index.where(F.size("shared") > 0).select("node", "size", "shared")
+    postings = index.select("node", "size", F.size("shared").alias("n_shared"), F.inline("signatures"))
+    postings = stored(attach(postings, postings.groupBy("key").count().where("count > 1"), ["key"], "left_semi"), "postings")
+
+    def merged(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+        roots = connected_components(_verify(pairs, sets, percent)).withColumnRenamed("node", "component")
+        moved = attach(nodes, roots, ["component"])
+        return stored(moved.select("node", F.coalesce("root", "component").alias("component")), "nodes")
+
+    alone = {"component": F.col("node"), "stray": F.lit(True)}
+    nodes, mixed = sets.withColumns(alone), postings.withColumns(alone)
+    affordable, before = _PAIRS_PER_POSTING * postings.count(), math.inf
+    for attempt in itertools.count():
+        nodes = merged(nodes, _pairs_with_leaders(mixed, percent, attempt))
+        mixed = _mixed_buckets(postings, nodes)
+        cells = stored(_compatible_cells(mixed, percent), "cells")
+        n_pairs = cells.agg(F.sum(F.col("count").cast("double") * F.col("other_count"))).first()[0] or 0
+        if n_pairs <= affordable or n_pairs > before / 2:
+            return merged(nodes, _all_pairs(mixed, cells)) if n_pairs else nodes
+        before = n_pairs
 
 
 def _may_link(percent: int) -> Column:
     """Whether two sets can be similar enough if this signature is the first that they share."""
-    size, other_size = F.col("size").cast("long"), F.col("other_size").cast("long")
-    overlap = F.least(size - F.col("spent"), other_size - F.col("other_spent"))
-    return overlap * (100 + percent) >= (size + other_size) * percent
+    return _is_enough(F.expr("least(size - spent, other_size - other_spent)"), percent)
+
 
+def _is_enough(overlap: Column, percent: int) -> Column:
+    union = F.col("size").cast("long") + F.col("other_size") - overlap
+    return 100 * overlap.cast("long") >= percent * union
 
-def _as_other(df: DataFrame) -> DataFrame:
-    return df.toDF(*(name if name == "key" else f"other_{name}" for name in df.columns))
 
+def _as_other(df: DataFrame, keys: Sequence[str] = ("key",)) -> DataFrame:
+    return df.toDF(*(name if name in keys else f"other_{name}" for name in df.columns))
 
-def _pairs_with_leaders(postings: DataFrame, percent: int) -> DataFrame:
-    """Pair each text with the leaders of its first signatures: those with the most common and fewest rare tokens.
 
-    A signature has one leader overall and one in each of many overlapping ranges of size.
+def _pairs_with_leaders(mixed: DataFrame, percent: int, attempt: int) -> DataFrame:
+    """Under each signature, pair the most typical text of each group with a few leaders.
+
+    A typical text has many shared and few unique tokens. The most typical leads overall, and so does that of each
+    of many overlapping ranges of size. After the first attempt, a stray that is drawn by lot leads the strays.
     """
     scale = F.log("size") / math.log(101 / percent) * 2
-    ranges = F.array(F.lit(-1), F.floor(scale) * 2, F.floor(scale + 0.5) * 2 + 1)
-    probes = top_per_group(postings, ["node"], ["spent", "key"], _PROBED_SIGNATURES, "place")
-    probes = stored(probes, "probes").withColumn("range", F.explode(ranges))
-    other = (F.col(name).alias(f"other_{name}") for name in ("node", "size", "spent"))
-    leader = F.min(F.struct((2 * F.col("rare") - F.col("size")).alias("oddity"), *other)).alias("leader")
-    leaders = probes.groupBy("key", "range").agg(leader).select("key", "range", "leader.*")
-    pairs = probes.join(leaders, ["key", "range"]).where(_may_link(percent))
-    return _distinct_pairs(pairs.withColumns({"component": F.col("node"), "other_component": F.col("other_node")}))
+    among_strays = F.when(F.col("stray") & F.lit(attempt > 0), _STRAYS)
+    contests = F.array_compact(F.array(F.lit(_ALL), among_strays, F.floor(scale) * 2, F.floor(scale + 0.5) * 2 + 1))
+    oddity = F.when(F.col("contest") == _STRAYS, F.hash("node", F.lit(attempt))).otherwise(F.expr("size - 2 * n_shared"))
+    entry, contest = F.struct(oddity.alias("oddity"), "node", "component", "size", "spent"), ["key", "contest"]
+    entries = mixed.withColumn("contest", F.explode(contests)).select(*contest, entry.alias("entry"))
+    if attempt:
+        entries = entries.groupBy(*contest, "entry.component").agg(F.min("entry").alias("entry"))
+    leaders = _as_other(entries.groupBy(*contest).agg(F.min("entry").alias("entry")).select(*contest, "entry.*"), contest)
+    return _distinct_pairs(attach(entries.select(*contest, "entry.*"), leaders, contest).where(_may_link(percent)))
+
+
+def _mixed_buckets(postings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The postings of signatures that several groups share. A ``stray`` is outside its signature's largest group."""
+    members = attach(nodes, nodes.groupBy("component").count(), ["component"])
+    postings, standing = stored(postings.join(members, "node"), "postings"), F.struct("count", "component")
+    buckets = postings.groupBy("key").agg(F.min(standing).alias("smallest"), F.max(standing).alias("largest"))
+    mixed = attach(postings, buckets.where("smallest != largest"), ["key"], "inner")
+    return stored(mixed.select(*_CELL, "n_shared", "node", "component", (standing != F.col("largest")).alias("stray")), "mixed")
 
 
-def _pairs_across_groups(postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a signature, may link, and are in different groups.
+def _compatible_cells(mixed: DataFrame, percent: int) -> DataFrame:
+    """The sizes and positions at which a stray and any text may link, each with its ``count`` of texts.
 
-    Such a pair has a text outside the signature's largest group, so only those texts look for partners. The filter
-    is applied to distinct sizes and positions, whose number does not grow with a bucket, before texts are paired.
+    Every pair across groups has a stray. The number of cells does not grow with the texts of a bucket.
     """
-    members = nodes.join(nodes.groupBy("component").count(), "component").select("node", "component", "count")
-    postings = stored(postings.drop("rare").join(members, "node"), "postings")
-    standing = F.struct("count", "component")
-    buckets = postings.groupBy("key").agg(F.min(standing).alias("smallest"), F.max(standing).alias("largest"))
-    mixed = postings.join(buckets.where("smallest != largest").select("key", "largest"), "key")
-    cell = ["key", "size", "spent"]
-    mixed = stored(mixed.select(*cell, "node", "component", (standing != F.col("largest")).alias("stray")), "mixed")
+    strays, everyone = (each.groupBy(*_CELL).count() for each in (mixed.where("stray"), mixed))
+    return strays.join(_as_other(everyone), "key").where(_may_link(percent))
+
 
-    strays, everyone = mixed.where("stray"), _as_other(mixed)
-    other_cell = everyone.columns[: len(cell)]
-    cells = strays.select(cell).distinct().join(everyone.select(other_cell).distinct(), "key").where(_may_link(percent))
-    return _distinct_pairs(cells.join(strays, cell).join(everyone, other_cell))
+def _all_pairs(mixed: DataFrame, cells: DataFrame) -> DataFrame:
+    seeking = attach(mixed.where("stray"), cells, _CELL, "inner")
+    return _distinct_pairs(attach(_as_other(mixed), seeking, ["key", "other_size", "other_spent"], "inner"))
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -203,20 +183,8 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return ends.select("a.*", "b.*").toDF("node", "component", "other_node", "other_component").distinct()
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The two components of each pair whose whole sets are similar enough."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in text_slices(batches, SLICE_BYTES // 2):
-            coded = pc.dictionary_encode(pa.concat_arrays([batch["text"], batch["other_text"]]))
-            tokens, offsets = shingle_sets(coded.dictionary, width)
-            sets, linked = np.split(tokens, offsets[1:-1]), []
-            for one, other in coded.indices.to_numpy().reshape(2, -1).T.tolist():
-                both = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
-                shared = np.count_nonzero(both[1:] == both[:-1])
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            yield tuple(batch.select(["component", "other_component"]).filter(linked))
-
-    texts = texts.select("node", "text")
-    with_texts = pairs.join(texts, "node").join(_as_other(texts), "other_node")
-    return stored(map_batches(with_texts, verify, "component long, other_component long"), "links")
+    with_sets = attach(attach(pairs, sets, ["node"]), _as_other(sets), ["other_node"])
+    measured = evaluate_once(with_sets.withColumn("overlap", F.size(F.array_intersect("shared", "other_shared"))), "overlap")
+    return stored(measured.where(_is_enough(F.col("overlap"), percent)).select("component", "other_component"), "links")

@@ -7,7 +7,7 @@ order, rare classes first. A set that may lack ``s`` of its tokens in a partner
 longer, and two sets that share no signature differ in too many tokens.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,28 +26,32 @@ from cohortloom.llm.arrays import (
     window_hashes,
 )
 
-# A token is the 60-bit hash of a shingle under a 4-bit rank of its frequency. This is the ``k`` of each rank.
-COMBINED_BY_RANK = np.array([1] + [2] * 7 + [3] * 8)
+# A token is the 60-bit hash of a shingle under the rank of its frequency. This is the ``k`` of each rank: single
+# tokens up to 8 texts, pairs up to 1,024 and triples beyond.
+COMBINED_BY_RANK = np.array([1] * 4 + [2] * 7 + [3] * 5)
+RANK_BITS = 4
 
-_HASH_BITS = np.uint64(60)
+_HASH_BITS = 64 - RANK_BITS
 _IDLE_PER_GROUP = sum(size - 1 for size in set(COMBINED_BY_RANK.tolist()))
 
 Signatures = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def shingle_sets(texts: pa.Array, width: int, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(
+    texts: pa.Array, width: int, ranks_of: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct tokens in ascending order, and the offsets of the texts in them.
 
-    ``ranks`` has the frequency rank of every cell of ``cell_of``; without it all ranks are 0.
+    ``ranks_of`` gives the ``frequency_ranks`` of hashes; without it the tokens are the bare hashes.
     """
     words = Words.of(pc.ascii_lower(texts))
     # Zeros after each text keep shingles from reaching into the next, and complete the one of a short text.
     padded = np.insert(words.distinct_hashes().take(words.codes), np.repeat(words.offsets[1:], width - 1), 0)
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     starts = offsets_of(words.counts + width - 1)[:-1]
-    tokens = window_hashes(padded, width).take(ranges(starts, counts)) >> (np.uint64(64) - _HASH_BITS)
-    if ranks is not None:
-        tokens |= ranks.take(cell_of(tokens, len(ranks))).astype(np.uint64) << _HASH_BITS
+    tokens = window_hashes(padded, width).take(ranges(starts, counts)) >> RANK_BITS
+    if ranks_of:
+        tokens |= ranks_of(tokens).astype(np.uint64) << _HASH_BITS
 
     offsets = offsets_of(counts)
     for start, stop in pairwise(offsets.tolist()):
@@ -57,29 +61,31 @@ def shingle_sets(texts: pa.Array, width: int, ranks: np.ndarray | None = None) -
     return tokens[distinct], offsets_of(run_sums(distinct, offsets))
 
 
-def cell_of(tokens: np.ndarray, cells: int) -> np.ndarray:
-    """The counter of each token in a table whose size is a power of two."""
-    return tokens.view(np.int64) & (cells - 1)
+def frequency_ranks(n_texts: np.ndarray) -> np.ndarray:
+    """0 for a shingle that one text has, and 1 more for each doubling."""
+    return np.minimum(np.frexp(n_texts - 1)[1], len(COMBINED_BY_RANK) - 1).astype(np.uint8)
 
 
-def rare_counts(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return run_sums(tokens >> _HASH_BITS == 0, offsets)
+def is_unique(tokens: np.ndarray) -> np.ndarray:
+    return tokens >> _HASH_BITS == 0
 
 
 def signatures(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Signatures:
     """For Jaccard similarity ``percent``: the set, the key and the ``spent`` of every signature.
 
     ``spent`` is what the prefix covers before the signature's last token. If this is the first signature that two
-    sets share, each has at least its ``spent`` tokens that the other lacks.
+    sets share, each has at least its ``spent`` tokens that the other lacks. A unique token covers 1 and gives no
+    signature, so a text with enough of its own gives none at all.
     """
-    sizes, rare = np.diff(offsets), rare_counts(tokens, offsets)
+    sizes, rare = np.diff(offsets), run_sums(tokens >> _HASH_BITS < np.count_nonzero(COMBINED_BY_RANK == 1), offsets)
     needed = np.minimum(sizes - _least_overlap(sizes, percent) + 1, sizes)
-    singles = np.minimum(rare, needed)
-    found = [(owners(singles), tokens[ranges(offsets[:-1], singles)], ranges(0, singles))]
+    unique = np.minimum(run_sums(is_unique(tokens), offsets), needed)
+    singles = np.minimum(rare, needed) - unique
+    found = [(owners(singles), tokens[ranges(offsets[:-1] + unique, singles)], ranges(unique, singles))]
 
     # A pair meets under the grouping of its smaller set, so a set is indexed under that of every possible partner.
     groups, own_groups = _groups(_least_overlap(sizes, percent), percent), _groups(sizes, percent)
-    sets = np.flatnonzero(singles < needed)
+    sets = np.flatnonzero(rare < needed)
     while len(sets):
         lengths = np.minimum(sizes, needed + _IDLE_PER_GROUP * groups)[sets] - rare[sets]
         frequent = tokens[ranges(offsets[sets] + rare[sets], lengths)]

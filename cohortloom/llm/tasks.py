@@ -4,9 +4,11 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 
 import cohortloom
 from cohortloom.errors import require_columns
-from cohortloom.llm.arrays import SLICE_BYTES, flat_bytes, row_slices
+from cohortloom.llm.arrays import SLICE_BYTES, flat_bytes, row_slices, run_starts
 from cohortloom.storage import Location, OwnFolder
 from cohortloom.workspace import materialize, shared_folder
 
@@ -67,12 +69,22 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(lambda batches: (_as_batch(columns, arrow_schema) for columns in function(batches)), fields)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``, which bounds the arrays derived from them."""
     for batch in batches:
         yield from (batch[rows] for rows in row_slices(flat_bytes(batch["text"])[1], size))
 
 
+def batches_by(
+    batches: Iterable[pa.RecordBatch], key: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The same rows, cut wherever their ``key`` changes, each part with its key."""
+    for batch in batches:
+        keys = key(batch)
+        cuts = np.flatnonzero(np.append(run_starts(keys), True)).tolist()
+        yield from ((keys[start].item(), batch[start:stop]) for start, stop in pairwise(cuts))
+
+
 def with_computed(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of ``schema``. ``function`` gets a batch of ``inputs`` and gives them in consecutive parts.
 

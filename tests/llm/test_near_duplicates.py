@@ -51,10 +51,11 @@ def groups_of(docs, width: int, percent: int):
 @given(seed=st.integers(0, 9999), size=st.integers(1, 150), percent=st.sampled_from([20, 50, 80, 90, 100]))
 def test_similar_sets_share_a_signature_that_passes_the_position_filter(seed, size, percent):
     dice = random.Random(seed)
-    ranks = dice.sample(range(16), dice.randint(1, 4)) + [0] * dice.randint(0, 1)
+    ranks = dice.sample(range(1, 16), dice.randint(1, 4))
     universe = [dice.choice(ranks) << 60 | dice.getrandbits(60) for _ in range(size)]
     universe.sort(key=lambda token: dice.random() * (seed % 2) or token)
-    sets = [{each for each in universe[dice.randint(0, size * (100 - percent) // 90) :] if dice.random() < 0.97} for _ in range(8)]
+    tails = [universe[dice.randint(0, size * (100 - percent) // 90) :] for _ in range(8)]
+    sets = [{token if dice.random() < 0.97 else dice.getrandbits(60) for token in tail} for tail in tails]
     tokens = np.array([token for each in sets for token in sorted(each)], np.uint64)
     spent = defaultdict(dict)
     for number, key, before in zip(*signatures(tokens, offsets_of(list(map(len, sets))), percent)):
@@ -74,7 +75,7 @@ def test_signatures_of_a_long_frequent_text_stay_in_proportion():
 
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     base = [f"w{number}" for number in range(30)]
-    texts = [base[:11], base[:12], base[:13], base[:10], ["A", "b"], ["a\t\vB\r\n"], ["É", "b"], ["é", "b"], ["a b"]]
+    texts = [base[:11], base[:12], base[:13], base[:10], ["A", "b"], ["a\t\vB\r\n"], ["É", "b"], ["é", "b"], ["a\xa0b"]]
     found = groups_of(documents(spark, enumerate(" ".join(text) for text in texts)), 3, 90)
     expected = [(9, 0), (10, 0), (11, 0), (8, 3), (1, 4), (1, 4), (1, 6), (1, 7), (1, 8)]
     assert_rows(found, [(number, *rest) for number, rest in enumerate(expected)])
