@@ -1,11 +1,15 @@
 """Zone-less times, spans between them and the two-year study periods."""
 
 import datetime as dt
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortloom.errors import InputError
 from cohortloom.functions.logic import ColumnOrName, as_column, holds
+from cohortloom.functions.text import strip
 
 # The study calendar: two-year periods counted from 2000, of which ten carry a status forward.
 FIRST_STUDY_YEAR = 2000
@@ -17,16 +21,42 @@ _YEAR_FIRST = r"((?!0000)\d{4})-(\d\d)-(\d\d)([ T]\d\d:\d\d:\d\d)?"
 _EITHER_FORM = rf"(?s)\A(?:\s*(?:{_MONTH_FIRST}|{_YEAR_FIRST})\s*\z|.*)"
 _YEAR_MONTH_DAY_CLOCK = "$3$5-$1$6-$2$7$4$8"
 
+# The fields of a date format, in Spark's letters, and the text that each stands for.
+FORMAT_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MMM": "[A-Za-z]{3}",
+    **dict.fromkeys(["MM", "dd", "HH", "hh", "mm", "ss"], r"\d\d"),
+    **dict.fromkeys(["M", "d", "H", "h"], r"\d\d?"),
+    **{"S" * digits: r"\d" * digits for digits in range(1, 10)},
+    "a": "[AP]M",
+}
 
-def parse_time(text: ColumnOrName) -> Column:
+
+def parse_time(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     """Read ``M/d/yyyy[ H:mm[:ss]]`` or ``yyyy-MM-dd[( |T)HH:mm:ss]``; anything else is null.
 
     One substitution brings both forms into year-month-day order and empties all other text. Casting
     that is cheaper than trying formats in turn, and never passes through a time zone.
+
+    With ``formats``, such as ``d.M.yyyy h:mm a``, the first of those that fits all of the stripped text is used
+    instead. They are made of the ``FORMAT_FIELDS``, and any other character stands for itself.
     """
+    if formats:
+        return F.coalesce(*(_parse_as(strip(text), each) for each in formats))
     return F.regexp_replace(text, _EITHER_FORM, _YEAR_MONTH_DAY_CLOCK).try_cast("timestamp_ntz")
 
 
+def standard_time_text(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """Text in one of ``formats`` rewritten, to the second, as ``parse_time`` reads it by default; other text as it is."""
+    return F.coalesce(F.left(parse_time(text, formats).cast("string"), F.lit(len("yyyy-MM-dd HH:mm:ss"))), text)
+
+
+def format_time(time: ColumnOrName, form: str) -> Column:
+    """A zone-less time as text. Spark's ``date_format`` would move one that the session's zone skips."""
+    written = F.to_json(F.struct(as_column(time).alias("time")), {"timestampNTZFormat": _translate(form)[1]})
+    return F.get_json_object(written, "$.time")
+
+
 def moment(when: dt.date) -> Column:
     """A date or datetime as a zone-less literal; a date means midnight."""
     return F.lit(when.isoformat()).cast("timestamp_ntz")
@@ -68,3 +98,25 @@ def period_label(period: ColumnOrName) -> Column:
 def period_number(label: ColumnOrName) -> Column:
     """The first run of digits in a label, so ``r_period_3`` gives 3; null without one."""
     return F.regexp_extract(label, r"(\d+)", 1).try_cast("int")
+
+
+def _parse_as(text: Column, form: str) -> Column:
+    """Spark is lenient about digits and slow to fail, so the shape is tested first. Reading as UTC skips no hour."""
+    shape, pattern = _translate(form)
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(dt.date(1970, 1, 1)))
+    return F.when(text.rlike(rf"\A{shape}\z"), time)
+
+
+def _translate(form: str) -> tuple[str, str]:
+    """A format as a regular expression for the shape of its texts, and as a pattern for Spark."""
+    shape = pattern = ""
+    for field, _, literal in re.findall(r"(([yMdHhmsSa])\2*)|([^yMdHhmsSa]+)", form):
+        if field and field not in FORMAT_FIELDS:
+            raise InputError(f"date format {form!r} has unknown field {field}; use {', '.join(FORMAT_FIELDS)}")
+        literal = literal.replace("'", "")
+        shape += FORMAT_FIELDS[field] if field else re.escape(literal)
+        pattern += f"'{literal}'" if literal else field
+    if "yyyy" not in form:
+        raise InputError(f"date format {form!r} has no year yyyy")
+    return shape, pattern

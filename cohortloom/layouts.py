@@ -1,19 +1,24 @@
 """The eight kinds of extract: their file headers, and the table and columns each is loaded as."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from cohortloom.errors import InputError
-from cohortloom.functions.times import parse_time
+from cohortloom.functions.times import parse_time, standard_time_text
 
 SEPARATOR = "|"
+SUBJECT_FIELD = "EMPI"
 
 
 @dataclass(frozen=True, eq=False)
 class Layout:
-    """``name`` is the short code used in file names. Columns are the header fields in lower case."""
+    """``name`` is the short code used in file names. Columns are the header fields in lower case.
+
+    ``date_formats`` are those of the time column, where a site does not use the ones that are read by default.
+    """
 
     name: str
     table: str
@@ -21,6 +26,8 @@ class Layout:
     renames: Mapping[str, str] = field(default_factory=dict)
     time_column: str | None = None
     item_column: str | None = None
+    other_date_columns: tuple[str, ...] = ()
+    date_formats: tuple[str, ...] = ()
 
     @property
     def fields(self) -> list[str]:
@@ -30,21 +37,33 @@ class Layout:
     def columns(self) -> list[str]:
         return [self.column_for(name) for name in self.fields]
 
+    @property
+    def date_columns(self) -> list[str]:
+        return [column for column in (self.time_column, *self.other_date_columns) if column]
+
     @property
     def delivery_schema(self) -> str:
         """The extract as a table: all text, and the time of each row's arrival."""
         return ", ".join([*(f"`{column}` string" for column in self.columns), "delivered_at timestamp_ntz"])
 
     def column_for(self, header_field: str) -> str:
-        return self.renames.get(header_field, header_field.lower())
+        return self.renames.get(header_field, re.sub("[.`]", "_", header_field.lower()))
 
     def time(self) -> Column:
         """The parsed time of an event row; null if it is undated."""
-        return parse_time(self.time_column)
+        return parse_time(self.time_column, self.date_formats)
 
     def with_header(self, header: str, renames: Mapping[str, str] | None = None) -> "Layout":
         """The same extract as a site delivers it, with more, fewer or differently named fields."""
-        return replace(self, header=header, renames={**self.renames, **(renames or {})})
+        layout = replace(self, header=header, renames={**self.renames, **(renames or {})})
+        if "empi" not in layout.columns or len(set(layout.columns)) < len(layout.columns):
+            raise InputError(f"the header {header} of {self.name} lacks {SUBJECT_FIELD} or repeats a name")
+        return layout
+
+    def with_standard_dates(self, df: DataFrame, formats: Sequence[str]) -> DataFrame:
+        """Rewrite the dates that have one of ``formats``, so that every job can read them."""
+        columns = [column for column in self.date_columns if formats and column in df.columns]
+        return df.withColumns({column: standard_time_text(column, formats) for column in columns}) if columns else df
 
 
 # The header line that each kind of file starts with.
@@ -101,9 +120,14 @@ EVENT_LAYOUTS = (ENCOUNTERS, *ITEM_LAYOUTS)
 ALL_LAYOUTS = (CROSSWALK, CONTACTS, DEMOGRAPHICS, *EVENT_LAYOUTS)
 
 
-def layout_of(name: str) -> Layout:
-    """Look up an extract by its short code or its table name."""
+def layout_of(name: str, or_new: bool = False) -> Layout:
+    """Look up an extract by its short code or its table name.
+
+    With ``or_new``, any other name gives a layout of that name, whose header is still to be taken from its files.
+    """
     for layout in ALL_LAYOUTS:
         if name in (layout.name, layout.table):
             return layout
+    if or_new:
+        return Layout(name, name, SUBJECT_FIELD)
     raise InputError(f"unknown extract {name!r}; use one of {', '.join(each.table for each in ALL_LAYOUTS)}")

@@ -1,44 +1,48 @@
 """Estimating BMI in the periods where a subject was not measured."""
 
-import logging
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numbers import clamp
-from cohortloom.models.bmi_periods import PLAUSIBLE_BMI
+from cohortloom.functions.times import STUDY_PERIODS
+from cohortloom.models.bmi_periods import PLAUSIBLE_BMI, TYPICAL_BMI
 from cohortloom.operators.panels import over_all_periods, timeline
 from cohortloom.outcome import Outcome
 from cohortloom.workspace import materialize
 
-log = logging.getLogger(__name__)
+RIDGE_PENALTY = 1.0
 
-MIN_TRAINING_ROWS = 20
+# The inputs of the regression, of which a null counts as 0. ``level`` is the subject's mean over its other periods.
+_INPUTS = (
+    "IF(level IS NOT NULL, 1, 0)",
+    "period - mid_period",
+    "earlier.bmi + (later.bmi - earlier.bmi) * (period - earlier.period) / (later.period - earlier.period) - level",
+    "IF(earlier IS NULL OR later IS NULL, coalesce(earlier.bmi, later.bmi) - level, 0)",
+    f"level - {TYPICAL_BMI}",
+    f"try_divide(level - {TYPICAL_BMI}, other_values)",
+    "IF(level IS NULL, 1, 0)",
+    f"IF(level IS NULL, period - {STUDY_PERIODS / 2}, 0)",
+)
 
 
 def impute_gaps(periods: DataFrame) -> Outcome:
     """From ``bmi_periods``, an ``estimated_bmi`` for every period from each subject's first to its last.
 
-    A ridge regression learns how a period differs from the subject's other periods, given its neighbours
-    and its place in time. No row's own value is among its inputs. The second measured period of subjects with
-    three or more is ``held_out`` altogether, and the report gives the error on those.
+    One ridge regression gives every estimate. It learns how a period differs from the subject's other periods, given
+    its neighbours and its place in time, how far to shrink a level that rests on few values, and the population's
+    level for subjects without other periods. No row's own value is among its inputs. The second measured period of
+    subjects with three or more is ``held_out`` altogether, and the report gives the error on those.
     """
     rows = materialize(_with_features(_with_gaps(periods)), "bmi-features")
-    training = rows.where("NOT held_out AND observed_bmi IS NOT NULL AND level IS NOT NULL").select(
-        array_to_vector("inputs").alias("features"), (F.col("observed_bmi") - F.col("level")).alias("label")
-    )
-    estimate = F.col("level")
-    if training.limit(MIN_TRAINING_ROWS).count() == MIN_TRAINING_ROWS:
-        model = LinearRegression(regParam=0.01, solver="normal").fit(training)
-        terms = (F.col("inputs")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
-        estimate = sum(terms, estimate + model.intercept)
-    else:
-        log.warning("too few repeated measurements to learn from; estimating by each subject's mean")
-
-    estimate = clamp(F.coalesce(estimate, "observed_bmi"), *PLAUSIBLE_BMI)
-    estimated = rows.withColumn("estimated_bmi", estimate)
+    start = F.coalesce("level", F.lit(TYPICAL_BMI))
+    inputs = [F.col("inputs")[index] for index in range(len(_INPUTS))]
+    training = rows.where("NOT held_out AND observed_bmi IS NOT NULL")
+    weights = _ridge_weights(training, inputs, F.col("observed_bmi") - start)
+    estimate = sum((value * weight for value, weight in zip(inputs, weights)), start)
+    estimated = rows.withColumn("estimated_bmi", clamp(estimate, *PLAUSIBLE_BMI))
     errors = estimated.where("held_out").selectExpr(
         "count(*) AS held_out_rows",
         "avg(abs(estimated_bmi - observed_bmi)) AS mean_absolute_error",
@@ -48,6 +52,17 @@ def impute_gaps(periods: DataFrame) -> Outcome:
     return Outcome(table, errors.first().asDict())
 
 
+def _ridge_weights(rows: DataFrame, inputs: list[Column], target: Column) -> list[float]:
+    """Solve the normal equations, which Spark sums. The penalty keeps them solvable with any number of rows."""
+    values = [*inputs, target]
+    pairs = list(combinations_with_replacement(range(len(values)), 2))
+    sums = rows.agg(*(F.zeroifnull(F.sum(values[one] * values[other])) for one, other in pairs)).first()
+    products = np.empty((len(values), len(values)))
+    for (one, other), total in zip(pairs, sums):
+        products[one, other] = products[other, one] = total
+    return np.linalg.solve(products[:-1, :-1] + RIDGE_PENALTY * np.eye(len(inputs)), products[:-1, -1]).tolist()
+
+
 def _with_gaps(periods: DataFrame) -> DataFrame:
     held_out = (F.row_number().over(timeline()) == 2) & (over_all_periods(F.count("*")) >= 3)
     up_to_next = F.sequence("period", F.coalesce(F.lead("period").over(timeline()) - 1, "period"))
@@ -76,15 +91,10 @@ def _with_features(rows: DataFrame) -> DataFrame:
             "plain_mean": F.try_divide(sum_of_others(bmi), sum_of_others(bmi.isNotNull().cast("int"))),
             "level": F.try_divide(sum_of_others(weight * bmi), sum_of_others(weight)),
             "mid_period": F.try_divide(sum_of_others(weight * period), sum_of_others(weight)),
+            "other_values": sum_of_others(weight),
             "earlier": F.last("seen", ignorenulls=True).over(before),
             "later": F.last("seen", ignorenulls=True).over(after),
         }
     )
-    inputs = [
-        "period - mid_period",
-        "earlier.bmi + (later.bmi - earlier.bmi) * (period - earlier.period) / (later.period - earlier.period) - level",
-        "IF(earlier IS NULL OR later IS NULL, coalesce(earlier.bmi, later.bmi) - level, 0)",
-        "level",
-    ]
-    vector = F.array(*(F.zeroifnull(F.expr(each)) for each in inputs)).alias("inputs")
+    vector = F.array(*(F.zeroifnull(F.expr(each).cast("double")) for each in _INPUTS)).alias("inputs")
     return context.select("empi", "period", "observed_bmi", "held_out", "plain_mean", "level", vector)

@@ -10,6 +10,7 @@ from cohortloom.operators.measurements import measurements
 from cohortloom.operators.summaries import period_stats
 
 PLAUSIBLE_BMI = (10.0, 100.0)
+TYPICAL_BMI = 28.0
 
 
 def bmi_periods(vitals: DataFrame, concepts: Concepts) -> DataFrame:

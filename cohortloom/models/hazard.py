@@ -5,7 +5,6 @@ Gloeckler, Biometrics 34:57): a complementary log-log regression on one row per
 Unlike Cox's partial likelihood it needs no risk sets, so it is fitted by plain distributed sums.
 """
 
-import logging
 from collections.abc import Sequence
 from statistics import NormalDist
 from typing import NamedTuple
@@ -24,8 +23,6 @@ from cohortloom.operators.panels import timeline
 from cohortloom.plans.variables.panel import case_groups, period_means
 from cohortloom.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 
 class Covariate(NamedTuple):
     """Hazard ratios are per ``step``. Means outside ``plausible`` are passed over; ``typical`` centres the rest."""
@@ -76,11 +73,12 @@ def periods_at_risk(
     return lagged.where(F.col("event").isNotNull())
 
 
-def hazard_ratios(at_risk: DataFrame, confidence: float = 0.95) -> DataFrame:
+def hazard_ratios(at_risk: DataFrame, confidence: float = 0.95, max_iterations: int = 100) -> DataFrame:
     """From ``periods_at_risk``, one row per ``term`` with its hazard ratio, Wald interval and p-value.
 
     A covariate that has not been measured yet gets an indicator term, so no period is discarded. The estimates
-    are null for a term that does not vary, and for all terms if there are too few events to fit them.
+    are null for a term that does not vary, and for all terms unless some periods end in onset and some do not.
+    If the fit has not ``converged`` within ``max_iterations``, its last estimates are given, and mean little.
     """
     terms = _terms()
     rows = materialize(at_risk.select("event", *(value.alias(name) for name, (value, _) in terms.items())), "at-risk")
@@ -91,9 +89,9 @@ def hazard_ratios(at_risk: DataFrame, confidence: float = 0.95) -> DataFrame:
     ).first()
     varying = [name for name in terms if sizes[name]]
 
-    estimates = dict.fromkeys(terms, (None, None, None))
+    estimates = dict.fromkeys(terms, (None, None, None, None))
     if varying and 0 < sizes.n_events < sizes.n_periods:
-        estimates.update(_fit(rows, varying))
+        estimates.update(_fit(rows, varying, max_iterations))
 
     table = small_table(
         at_risk.sparkSession,
@@ -103,6 +101,7 @@ def hazard_ratios(at_risk: DataFrame, confidence: float = 0.95) -> DataFrame:
         coefficient="double",
         std_error="double",
         p_value="double",
+        converged="boolean",
         n_periods="long",
         n_events="long",
     )
@@ -112,16 +111,16 @@ def hazard_ratios(at_risk: DataFrame, confidence: float = 0.95) -> DataFrame:
     return table.select("term", "per", *ratios, *table.columns[2:])
 
 
-def _fit(rows: DataFrame, terms: Sequence[str]) -> dict[str, tuple[float, float, float]]:
-    """Each term's coefficient, standard error and p-value; nothing if the fit does not converge."""
+def _fit(rows: DataFrame, terms: Sequence[str], max_iterations: int) -> dict[str, tuple[float, float, float, bool]]:
+    """Each term's coefficient, standard error and p-value, and whether the fit converged."""
     # The slight penalty only keeps the equations solvable when terms coincide.
-    regression = GeneralizedLinearRegression(family="binomial", link="cloglog", labelCol="event", regParam=1e-6)
+    regression = GeneralizedLinearRegression(
+        family="binomial", link="cloglog", labelCol="event", regParam=1e-6, maxIter=max_iterations
+    )
     model = regression.fit(rows.withColumn("features", array_to_vector(F.array(*terms))))
     fit = model.summary
-    if fit.numIterations >= regression.getMaxIter():
-        log.warning("the hazard model did not converge; there are too few events for %d terms", len(terms))
-        return {}
-    return dict(zip(terms, zip(model.coefficients.toArray().tolist(), fit.coefficientStandardErrors, fit.pValues)))
+    estimates = zip(terms, model.coefficients.toArray().tolist(), fit.coefficientStandardErrors, fit.pValues)
+    return {term: (*figures, fit.numIterations < max_iterations) for term, *figures in estimates}
 
 
 def _terms() -> dict[str, tuple[Column, str]]:

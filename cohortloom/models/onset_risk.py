@@ -8,12 +8,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.errors import InputError
 from cohortloom.functions.aggregates import mean_where
 from cohortloom.functions.logic import holds
 from cohortloom.functions.numbers import clamp
 from cohortloom.functions.times import moment
 from cohortloom.layouts import DIAGNOSES
-from cohortloom.models.bmi_periods import PLAUSIBLE_BMI
+from cohortloom.models.bmi_periods import PLAUSIBLE_BMI, TYPICAL_BMI
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.measurements import measurements
@@ -25,7 +26,7 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 
 PLAUSIBLE_HBA1C = (3.0, 20.0)
 # What stands in for a subject without any plausible value.
-TYPICAL_HBA1C, TYPICAL_BMI = 5.6, 28.0
+TYPICAL_HBA1C = 5.6
 
 RISK_COLUMNS = ("empi", "hba1c_mean", "bmi_mean", "onset", "held_out", "risk")
 
@@ -60,12 +61,15 @@ def subjects_at_risk(
 def train_and_score(at_risk: DataFrame, model_path: str) -> Outcome:
     """Fit a logistic regression on those not held out, save it, and give every subject its ``risk``.
 
-    The report sets the held-out area under the ROC curve beside that of mean HbA1c alone.
+    The report sets the held-out area under the ROC curve beside that of mean HbA1c alone. No subjects give no
+    rows, and subjects who are all held out are refused.
     """
     at_risk = materialize(at_risk, "subjects-at-risk")
     training = at_risk.where(~F.col("held_out"))
+    if at_risk.isEmpty():
+        return Outcome(at_risk.withColumn("risk", F.lit(None).cast("double")).select(*RISK_COLUMNS), {"trained": False})
     if training.isEmpty():
-        return Outcome(at_risk.withColumn("risk", F.lit(0.5)).select(*RISK_COLUMNS), {"trained": False})
+        raise InputError("every subject at risk is held out, so there is nobody to learn a risk from")
 
     regression = LogisticRegression(family="binomial", labelCol="onset", regParam=1e-3, tol=1e-5)
     model = regression.fit(training.withColumn("features", array_to_vector(F.array(*_inputs()))))

@@ -2,20 +2,20 @@
 
 Misspellings are found by *spelling*: letter triples shared with one of the concept's key words. Synonyms are
 found by *context*: a unit, description or code that mostly occurs in the concept's rows. Names are scored
-against the few key words of each concept, never against each other, so the work is linear.
+against the key words of each concept, never against each other, so the work is linear.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.logic import any_of, holds
+from cohortloom.errors import require_columns
 from cohortloom.layouts import layout_of
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack_tables
 from cohortloom.operators.joins import attach
-from cohortloom.operators.ranking import greatest_per_key, top_per_group
+from cohortloom.operators.ranking import greatest_per_key, rank_within
 from cohortloom.workspace import materialize
 
 # The column that says what an item is, apart from its name. Medications have none.
@@ -23,11 +23,9 @@ CONTEXT_COLUMNS = {"vitals": "units", "labs": "test_description", "diagnoses": "
 
 # Look-alikes such as "BMI percentile" share words but not units, so context counts for more.
 CONTEXT_WEIGHT = 0.6
-MIN_EVIDENCE = 0.55
 
-# A key word nearly always signals the concept, and occurs in a fair share of its rows.
+# A key word nearly always signals the concept, however rare it is.
 KEY_WORD_PRECISION = 0.8
-KEY_WORD_COVERAGE = 0.01
 
 # Accented letters and the plain ones they are compared as.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüý"
@@ -36,17 +34,18 @@ _UNACCENTED = "aaaaaaceeeeiiiinooooouuuuy"
 _ITEM = ["source_table", "item"]
 
 
-def suggest_terms(extracts: Mapping[str, DataFrame], concepts: Concepts, size: int = 20) -> DataFrame:
-    """The ``size`` best candidates per table and concept, for a person to accept or reject.
+def suggest_terms(extracts: Mapping[str, DataFrame], concepts: Concepts, min_evidence: float = 0.55) -> DataFrame:
+    """All candidates of each table and concept, best first, for a person to accept or reject.
 
-    ``spelling``, ``context`` and their blend ``score`` run from 0 to 1. ``resembles`` is the closest key word,
-    and ``n_rows`` what accepting the name would gain.
+    ``spelling``, ``context`` and their blend ``score`` run from 0 to 1, and a name is a candidate if one of the first
+    two reaches ``min_evidence``. ``resembles`` is the closest key word, and ``n_rows`` what accepting it would gain.
     """
     usage = materialize(stack_tables({table: _usage(df, table, concepts) for table, df in extracts.items()}), "usage")
     unmatched = usage.where(F.size(F.array_compact("concepts")) == 0)
-    names = unmatched.groupBy(*_ITEM).agg(F.sum("n_rows").alias("n_rows"))
+    names = unmatched.groupBy(*_ITEM, "listed_by").agg(F.sum("n_rows").alias("n_rows"))
 
-    evidence = _by_spelling(usage, names).join(_by_context(usage, unmatched), [*_ITEM, "concept"], "full")
+    spelt = _by_spelling(usage, names.select(*_ITEM), min_evidence)
+    evidence = spelt.join(_by_context(usage, unmatched), [*_ITEM, "concept"], "full")
     spelling, context = F.col("spelling"), F.col("context")
     has_context = F.col("source_table").isin(*CONTEXT_COLUMNS)
     candidates = (
@@ -54,23 +53,32 @@ def suggest_terms(extracts: Mapping[str, DataFrame], concepts: Concepts, size: i
         .withColumn("spelling", F.round(F.zeroifnull(spelling), 4))
         .withColumn("context", F.when(has_context, F.round(F.zeroifnull("expected_rows") / F.col("n_rows"), 4)))
         .withColumn("score", F.coalesce(CONTEXT_WEIGHT * context + (1 - CONTEXT_WEIGHT) * spelling, spelling))
-        .where((F.greatest(spelling, context) >= MIN_EVIDENCE) & ~_already_listed(extracts, concepts))
+        .where((F.greatest(spelling, context) >= min_evidence) & ~F.array_contains("listed_by", F.col("concept")))
     )
     order = [F.desc("score"), F.desc("n_rows"), "item"]
-    ranked = top_per_group(candidates, ["source_table", "concept"], order, size, "suggestion_rank")
+    ranked = rank_within(candidates, ["source_table", "concept"], order, "suggestion_rank")
     grounds = ["score", "spelling", "resembles", "context", "n_rows"]
     return ranked.select("source_table", "concept", "suggestion_rank", "item", *grounds)
 
 
 def _usage(df: DataFrame, table: str, concepts: Concepts) -> DataFrame:
-    """Rows counted by ``item``, context ``clue`` and matched ``concepts``. Counting first spares most matching."""
+    """Rows counted by ``item``, context ``clue`` and matched ``concepts``. Counting first spares most matching.
+
+    An item is ``listed_by`` the concepts that accept it, even if they turn rows away for their specimen, say.
+    """
     names, item = concepts.names(table), layout_of(table).item_column
-    concepts.check_columns(df, table, names)
-    tested = [column for source, column in concepts.terms_by_column() if source == table]
+    tested = sorted({item, *(column for source, column in concepts.terms_by_column() if source == table)})
+    require_columns(df, tested, table)
     clue = F.col(CONTEXT_COLUMNS[table]) if table in CONTEXT_COLUMNS else F.lit(None).cast("string")
-    counts = df.dropna(subset=[item]).groupBy(*sorted({item, *tested}), clue.alias("clue")).count()
-    hits = concepts.hits(names, table).cast("array<string>")
-    return counts.select(F.col(item).alias("item"), "clue", hits.alias("concepts"), F.col("count").alias("n_rows"))
+    counts = concepts.with_lists(df.dropna(subset=[item]).groupBy(*tested, clue.alias("clue")).count(), table, names)
+    listing = (F.when(test.passes(item), name) for name in names if (test := concepts.tests(name, table).get(item)))
+    return counts.select(
+        F.col(item).alias("item"),
+        "clue",
+        concepts.hits(names, table).cast("array<string>").alias("concepts"),
+        F.array_compact(F.array(*listing).cast("array<string>")).alias("listed_by"),
+        F.col("count").alias("n_rows"),
+    )
 
 
 def _matched_rows(usage: DataFrame, *features: str) -> DataFrame:
@@ -98,13 +106,11 @@ def _by_context(usage: DataFrame, unmatched: DataFrame) -> DataFrame:
 
 
 def _key_words(usage: DataFrame) -> DataFrame:
-    sizes = _matched_rows(usage).withColumnRenamed("matched", "concept_rows")
     precise = _concept_shares(_with_words(usage), "word").where(F.col("share") >= KEY_WORD_PRECISION)
-    common = F.col("matched") >= F.col("concept_rows") * KEY_WORD_COVERAGE
-    return attach(precise, sizes, ["source_table", "concept"]).where(common).select("source_table", "concept", "word")
+    return precise.select("source_table", "concept", "word")
 
 
-def _by_spelling(usage: DataFrame, names: DataFrame) -> DataFrame:
+def _by_spelling(usage: DataFrame, names: DataFrame, min_evidence: float) -> DataFrame:
     """``spelling``: the best Dice coefficient of the triples of a name's word and a key word."""
     key_triples = _with_triples(materialize(_key_words(usage), "key-words"))
     key_triples = key_triples.withColumnsRenamed({"word": "resembles", "n_triples": "n_key_triples"})
@@ -115,9 +121,9 @@ def _by_spelling(usage: DataFrame, names: DataFrame) -> DataFrame:
         attach(triples, key_triples, ["source_table", "triple"], "inner")
         .groupBy("source_table", "word", "concept", "resembles")
         .agg(dice.alias("spelling"))
-        .where(F.col("spelling") >= MIN_EVIDENCE)
+        .where(F.col("spelling") >= min_evidence)
     )
-    scored = attach(words, likeness, ["source_table", "word"], "inner").drop("word", "n_rows")
+    scored = attach(words, likeness, ["source_table", "word"], "inner").drop("word")
     return greatest_per_key(scored, [*_ITEM, "concept"], ["spelling", "resembles"])
 
 
@@ -130,14 +136,3 @@ def _with_triples(df: DataFrame) -> DataFrame:
     """One row per distinct run of three letters of ``word``, counting a mark at either end."""
     triples = F.array_distinct(F.regexp_extract_all(F.concat(F.lit("<"), "word", F.lit(">")), F.lit("(?=(...))"), 1))
     return df.withColumn("n_triples", F.size(triples)).withColumn("triple", F.explode(triples))
-
-
-def _already_listed(extracts: Mapping[str, DataFrame], concepts: Concepts) -> Column:
-    """The concept accepts the name and turns these rows away for another reason, such as a urine specimen."""
-    listed = (
-        (F.col("source_table") == table) & (F.col("concept") == concept) & test.passes("item")
-        for table in extracts
-        for concept in concepts.names(table)
-        if (test := concepts.tests(concept, table).get(layout_of(table).item_column))
-    )
-    return holds(any_of(listed))

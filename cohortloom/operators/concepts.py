@@ -2,52 +2,51 @@
 
 A concept tests one or more columns of a table. A column passes if any of its terms does, and a row
 matches if every tested column passes (or any, with ``OR`` logic). The tests become literal
-expressions, so matching happens inside the scan, and exact terms are pushed down to Parquet.
+expressions, so matching happens inside the scan, and exact terms are pushed down to Parquet. Only
+long exact lists, such as all codes of a chapter, stay in their table and are joined; the rows are the same.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError, require_columns
 from cohortloom.functions.logic import all_of, any_of, holds
 from cohortloom.functions.terms import match_exact, match_pattern
-from cohortloom.functions.text import WHITE_SPACE
+from cohortloom.functions.text import WHITE_SPACE, strip
 from cohortloom.operators.frames import evaluate_once, project
+from cohortloom.operators.joins import attach
+from cohortloom.workspace import materialize
 
 TERM_COLUMNS = ("concept", "source_table", "tested_column", "match_method", "term")
 METHODS = ("exact", "pattern")
 LOGICS = {"AND": all_of, "OR": any_of}
 
-# Term lists are hand-written settings that travel inside the query plan. Lists that grow with the data,
-# such as subject ids, are joined instead: see ``joins.restrict_to``.
-MAX_TERM_LINES = 200_000
+# An exact list of more lines than this would slow down planning, so it is joined.
+INLINE_TERMS = 500
 
-
-def term_lines(terms: DataFrame) -> list[Row]:
-    """The rows of a term table, once it is known to be small."""
-    lines = project(terms, TERM_COLUMNS, "the term table").take(MAX_TERM_LINES + 1)
-    if len(lines) > MAX_TERM_LINES:
-        raise InputError(f"over {MAX_TERM_LINES} term lines; join lists this long with restrict_to")
-    return lines
+_LIST = TERM_COLUMNS[:-1]
 
 
 @dataclass
 class ColumnTest:
-    """The terms that one column is tested against."""
+    """The terms that one column is tested against. ``joined`` names concepts whose exact terms are not among them."""
 
     exact: set[str] = field(default_factory=set)
     patterns: set[str] = field(default_factory=set)
+    joined: set[str] = field(default_factory=set)
 
     def absorb(self, other: "ColumnTest") -> None:
         self.exact |= other.exact
         self.patterns |= other.patterns
+        self.joined |= other.joined
 
     def passes(self, column: str) -> Column:
         tests = [match_exact(column, self.exact)] if self.exact else []
+        tests += [F.array_contains(_listed_in(column), concept) for concept in sorted(self.joined)]
         tests += [match_pattern(column, self.patterns)] if self.patterns else []
         return any_of(tests)
 
@@ -60,16 +59,30 @@ class Concepts:
 
     def __init__(self, lines: Iterable[Sequence[str]]):
         self._tests: dict[tuple[str, str], dict[str, ColumnTest]] = {}
+        self._long_lists: DataFrame | None = None
         for concept, table, column, method, term in lines:
             if method not in METHODS:
                 raise InputError(f"concept {concept} has unknown method {method!r}; use exact or pattern")
-            test = self._tests.setdefault((concept, table), {}).setdefault(column, ColumnTest())
+            test = self._test(concept, table, column)
             if term := term.strip(WHITE_SPACE):
                 (test.exact if method == "exact" else test.patterns).add(term)
 
     @classmethod
-    def from_table(cls, terms: DataFrame) -> "Concepts":
-        return cls(term_lines(terms))
+    def from_table(cls, terms: DataFrame, inline_terms: int = INLINE_TERMS) -> "Concepts":
+        """From a term table of any size. Patterns and short lists are gathered; long exact lists never are."""
+        terms = project(terms, TERM_COLUMNS, "the term table")
+        if len(lines := terms.take(inline_terms + 1)) <= inline_terms:
+            return cls(lines)
+
+        sizes = terms.where(F.col("match_method") == "exact").groupBy(*_LIST).count()
+        long = materialize(sizes.where(F.col("count") > inline_terms), "long-lists")
+        concepts = cls(terms.join(long, list(_LIST), "left_anti").collect())
+        for concept, table, column, *_ in long.collect():
+            concepts._test(concept, table, column).joined.add(concept)
+        listed = terms.join(long, list(_LIST), "left_semi").withColumn("term", strip("term")).where(F.col("term") != "")
+        by_term = listed.groupBy("source_table", "tested_column", "term").agg(F.collect_set("concept").alias("concepts"))
+        concepts._long_lists = materialize(by_term, "listed-terms")
+        return concepts
 
     def names(self, table: str | None = None) -> list[str]:
         """All concepts, or those with lines for ``table``."""
@@ -93,8 +106,20 @@ class Concepts:
         if missing:
             raise InputError(f"missing concept for {' or '.join(tables)}: {', '.join(missing)}")
 
+    def with_lists(self, df: DataFrame, table: str, concepts: Iterable[str]) -> DataFrame:
+        """``df`` ready for ``matches`` and ``hits``: with a working column for each one that a long list tests.
+
+        Refuses concepts that test a column which ``df`` lacks.
+        """
+        tests = [entry for name in concepts for entry in self.tests(name, table).items()]
+        require_columns(df, sorted({column for column, _ in tests}), table)
+        for column in sorted({column for column, test in tests if test.joined}):
+            listed = self._long_lists.where((F.col("source_table") == table) & (F.col("tested_column") == column))
+            df = attach(df, listed.select("term", "concepts").toDF(column, _listed_in(column)), [column])
+        return df
+
     def matches(self, concept: str, table: str, logic: str = "AND") -> Column:
-        """The condition that selects the concept's rows; it may be null where it does not hold."""
+        """The condition that selects the concept's rows of ``with_lists``; it may be null where it does not hold."""
         if logic not in LOGICS:
             raise InputError(f"unknown logic {logic!r}; use AND or OR")
         tests = self._cheapest_first(concept, table)
@@ -106,14 +131,13 @@ class Concepts:
 
     def select(self, df: DataFrame, table: str, concept: str, logic: str = "AND") -> DataFrame:
         """The rows of one concept."""
-        self.check_columns(df, table, [concept])
-        return df.where(self.matches(concept, table, logic))
+        return self._without_lists(self.with_lists(df, table, [concept]).where(self.matches(concept, table, logic)))
 
     def flag(self, df: DataFrame, table: str, concepts: Sequence[str]) -> DataFrame:
         """The rows of any of the concepts, with one boolean column named after each."""
         flags = {concept: holds(self.matches(concept, table)) for concept in concepts}
-        flagged = evaluate_once(self._candidates(df, table, concepts).withColumns(flags), *concepts)
-        return flagged.where(any_of(F.col(concept) for concept in concepts))
+        flagged = self._without_lists(self._candidates(df, table, concepts).withColumns(flags))
+        return evaluate_once(flagged, *concepts).where(any_of(F.col(concept) for concept in concepts))
 
     def label(self, df: DataFrame, table: str, concepts: Sequence[str] | None = None) -> DataFrame:
         """One row per row and concept that it matches, named in a ``concept`` column."""
@@ -123,23 +147,24 @@ class Concepts:
         if len(present) == 1:
             return self.select(df, table, present[0]).withColumn("concept", F.lit(present[0]))
         labelled = self._candidates(df, table, present).withColumn("concept", F.explode(self.hits(present, table)))
-        return labelled.where(F.col("concept").isNotNull())
+        return self._without_lists(labelled).where(F.col("concept").isNotNull())
 
     def unmatched(self, df: DataFrame, table: str) -> DataFrame:
         """The rows that match no concept at all."""
         names = self.names(table)
-        self.check_columns(df, table, names)
         simple = [name for name in names if len(self.tests(name, table)) == 1]
         compound = [self.matches(name, table) for name in names if name not in simple]
-        return df.where(~holds(any_of([self._pooled(simple, table), *compound])))
+        matched = holds(any_of([self._pooled(simple, table), *compound]))
+        return self._without_lists(self.with_lists(df, table, names).where(~matched))
 
-    def check_columns(self, df: DataFrame, table: str, concepts: Iterable[str]) -> None:
-        """Refuse concepts that test a column which ``df`` lacks."""
-        require_columns(df, sorted({column for name in concepts for column in self.tests(name, table)}), table)
+    def _test(self, concept: str, table: str, column: str) -> ColumnTest:
+        return self._tests.setdefault((concept, table), {}).setdefault(column, ColumnTest())
+
+    def _without_lists(self, df: DataFrame) -> DataFrame:
+        return df if self._long_lists is None else df.drop(*map(_listed_in, df.columns))
 
     def _candidates(self, df: DataFrame, table: str, concepts: Sequence[str]) -> DataFrame:
-        self.check_columns(df, table, concepts)
-        return df.where(self._pooled(concepts, table))
+        return self.with_lists(df, table, concepts).where(self._pooled(concepts, table))
 
     def _pooled(self, concepts: Iterable[str], table: str) -> Column:
         """A single test that every row of the concepts passes: their cheapest tests, merged by column.
@@ -156,6 +181,10 @@ class Concepts:
         return sorted(self.tests(concept, table).items(), key=_cost)
 
 
+def _listed_in(column: str) -> str:
+    return f"_lists_with_{column}"
+
+
 def _cost(entry: tuple[str, ColumnTest]) -> tuple[int, str]:
     column, test = entry
     return len(test.patterns), column

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import all_of
@@ -11,21 +11,23 @@ from cohortloom.functions.times import FIRST_STUDY_YEAR, moment
 from cohortloom.operators.frames import evaluate_once
 
 
-def filter_time(
-    df: DataFrame, column: str, start: dt.date | None = None, end: dt.date | None = None
-) -> DataFrame:
-    """Keep rows timed within the inclusive bounds. Undated rows fail any bound.
+def within_bounds(time: Column, start: dt.date | None = None, end: dt.date | None = None) -> Column:
+    """True for a time within the inclusive bounds. A missing time fails any bound.
 
     A ``date`` as ``end`` covers that whole day; pass a ``datetime`` to stop at an exact moment.
     """
-    if start is None and end is None:
-        return df
     if end is not None and not isinstance(end, dt.datetime):
         end = dt.datetime.combine(end, dt.time.max)
-    time = F.col(column)
     bounds = [time >= moment(start)] if start else []
     bounds += [time <= moment(end)] if end else []
-    return evaluate_once(df, column).where(all_of(bounds))
+    return all_of(bounds)
+
+
+def filter_time(df: DataFrame, column: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Keep the rows whose ``column`` is ``within_bounds``."""
+    if start is None and end is None:
+        return df
+    return evaluate_once(df, column).where(within_bounds(F.col(column), start, end))
 
 
 def filter_min_year(df: DataFrame, column: str, year: int = FIRST_STUDY_YEAR) -> DataFrame:

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import ColumnOrName
+from cohortloom.workspace import materialize
 
 NUMBERING_BUCKETS = 4096
 
+# Each running aggregate, and how it combines with what is carried in, which may be null.
+_RUNNING = {"sum": (F.sum, lambda own, carried: F.coalesce(own + carried, own, carried)), "min": (F.min, F.least)}
+
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The row of each key that is greatest by ``order``, null being least; so dated rows beat undated.
@@ -41,15 +45,35 @@ def top_per_group(
 
 
 def number_within(df: DataFrame, keys: Sequence[str], identity: str, number_column: str) -> DataFrame:
-    """Number each group's rows 1..n in a repeatable, pseudo-random order. Keys must not be null.
+    """Number each group's rows 1..n in a repeatable, pseudo-random order of the unique ``identity`` column."""
+    bucketed = df.withColumns({"_bucket": F.pmod(F.xxhash64(identity), F.lit(NUMBERING_BUCKETS)), "_one": F.lit(1)})
+    numbered = _run_over_buckets(bucketed, keys, [F.xxhash64(identity), identity], "sum", "_one", number_column)
+    return numbered.select(*df.columns, number_column)
+
 
-    Rows are numbered within hash buckets of the unique ``identity`` column and shifted by the sizes of
-    the earlier buckets, so no task ever holds a whole group.
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rank_column: str) -> DataFrame:
+    """Number all of each group's rows 1..n in ``order``."""
+    return running(df.withColumn("_one", F.lit(1)), keys, order, "sum", "_one", rank_column).drop("_one")
+
+
+def running(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], aggregate: str, value: str, result_column: str
+) -> DataFrame:
+    """Add the ``sum`` or ``min`` of ``value`` over each row and those before it in its group, however large."""
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_bucket", F.spark_partition_id())
+    found = _run_over_buckets(materialize(ranged, "ranges"), keys, order, aggregate, value, result_column)
+    return found.select(*df.columns, result_column)
+
+
+def _run_over_buckets(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], aggregate: str, value: str, result_column: str
+) -> DataFrame:
+    """Run within each ``_bucket`` and carry in the earlier buckets, so that no task holds a whole group.
+
+    Keys must not be null.
     """
-    cell = [*keys, "_bucket"]
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(identity), F.lit(NUMBERING_BUCKETS)))
-    up_to_here = F.sum("count").over(Window.partitionBy(*keys).orderBy("_bucket"))
-    offsets = bucketed.groupBy(*cell).count().select(*cell, (up_to_here - F.col("count")).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy(F.xxhash64(identity), identity))
-    numbered = bucketed.join(offsets, cell).withColumn(number_column, F.col("_offset") + place)
-    return numbered.select(*df.columns, number_column)
+    (reduce, combine), cell = _RUNNING[aggregate], [*keys, "_bucket"]
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.groupBy(*cell).agg(reduce(value).alias("_carried")).withColumn("_carried", reduce("_carried").over(earlier))
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.join(carried, cell).withColumn(result_column, combine(reduce(value).over(so_far), F.col("_carried")))

@@ -24,6 +24,7 @@ def diagnosis_free_time(vitals: DataFrame, diagnoses: DataFrame, concepts: Conce
         min_where(F.col("value") >= ObesityLimits().bmi, day).eqNullSafe(F.min(day)).alias("obese"),
         F.max(day).alias("last_bmi"),
     )
+    diagnoses = concepts.with_lists(diagnoses, DIAGNOSES.table, ["t2_diagnosis"])
     diagnosed = diagnoses.withColumn("day", day_of(DIAGNOSES.time())).groupBy("empi").agg(
         min_where(concepts.matches("t2_diagnosis", DIAGNOSES.table), "day").alias("event"),
         F.max("day").alias("last_diagnosis"),

@@ -2,21 +2,55 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortloom.errors import InputError
-from cohortloom.functions.logic import holds
+from cohortloom.errors import InputError, require_columns
+from cohortloom.functions.logic import all_of, holds
+from cohortloom.functions.text import contains_pattern
 from cohortloom.layouts import Layout
 from cohortloom.operators.concepts import Concepts
-from cohortloom.operators.filters import exclude_pattern, filter_time
-from cohortloom.operators.frames import project, tag
+from cohortloom.operators.filters import within_bounds
+from cohortloom.operators.frames import evaluate_once, tag
 from cohortloom.operators.summaries import rows_and_subjects
 from cohortloom.outcome import Outcome
 from cohortloom.sources.sinks import write_table
+from cohortloom.workspace import materialize
 
 
-def matched_scan(
+def matched_scan(df: DataFrame, layout: Layout, concepts: Concepts, concept: str, **options) -> DataFrame:
+    """The concept's rows within the bounds, with the layout's time column parsed and a column ``<concept>`` of 1s.
+
+    The options are ``logic``, the bounds ``start`` and ``end``, the ``columns`` to keep, and ``excluding``, a
+    regular expression for look-alike items to leave out.
+    """
+    return _selected(_matches(df, layout, concepts, concept, **options), concept)
+
+
+def counted_scan(df: DataFrame, layout: Layout, concepts: Concepts, concept: str, **options) -> Outcome:
+    """``matched_scan`` with a report of the matches before any bound, from one scan of ``df``."""
+    matches = materialize(_matches(df, layout, concepts, concept, **options), "matches")
+    n_rows, n_subjects = rows_and_subjects(matches).first()
+    return Outcome(_selected(matches, concept), {"matched_rows": n_rows, "matched_subjects": n_subjects})
+
+
+def store_matched_scan(
+    df: DataFrame, layout: Layout, concepts: Concepts, concept: str, table_name: str, path: str | None = None, **options
+) -> Outcome:
+    """Create or replace a catalog table with ``counted_scan``."""
+    scan = counted_scan(df, layout, concepts, concept, **options)
+    return replace(scan, table=write_table(scan.table, table_name, path))
+
+
+def match_any_column(df: DataFrame, layout: Layout, concepts: Concepts, concept: str) -> DataFrame:
+    """Rows that pass any of the concept's tests; ``passes_all`` marks those that pass every one."""
+    rows = concepts.with_lists(df, layout.table, [concept]).where(concepts.matches(concept, layout.table, "OR"))
+    return rows.select(*layout.columns, holds(concepts.matches(concept, layout.table)).alias("passes_all"))
+
+
+def _matches(
     df: DataFrame,
     layout: Layout,
     concepts: Concepts,
@@ -28,39 +62,19 @@ def matched_scan(
     excluding: str | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The concept's rows within the bounds, with the date column parsed and a column ``<concept>`` of 1s.
-
-    ``excluding`` is a regular expression for look-alike items to leave out.
-    """
+    """``empi`` of every row of the concept, and the struct ``selected``, which is null for a row that is left out."""
     concepts.require([concept], layout.table)
     if ((start or end) and not layout.time_column) or (excluding and not layout.item_column):
         raise InputError(f"{layout.table} has no date or item column to filter on")
-    rows = concepts.select(df, layout.table, concept, logic)
+    require_columns(df, ["empi", *filter(None, [layout.time_column]), *(columns or ())], layout.table)
+    rows, wanted = concepts.select(df, layout.table, concept, logic), []
     if excluding:
-        rows = exclude_pattern(rows, layout.item_column, excluding)
+        wanted.append(~contains_pattern(layout.item_column, excluding))
     if layout.time_column:
-        rows = filter_time(rows.withColumn(layout.time_column, layout.time()), layout.time_column, start, end)
-    return tag(project(rows, columns or rows.columns, layout.table), **{concept: 1})
+        rows = evaluate_once(rows.withColumn(layout.time_column, layout.time()), layout.time_column)
+        wanted.append(within_bounds(F.col(layout.time_column), start, end))
+    return rows.select("empi", F.when(all_of(wanted), F.struct(*(columns or rows.columns))).alias("selected"))
 
 
-def store_matched_scan(
-    df: DataFrame,
-    layout: Layout,
-    concepts: Concepts,
-    concept: str,
-    table_name: str,
-    path: str | None = None,
-    *,
-    logic: str = "AND",
-    **options,
-) -> Outcome:
-    """Create or replace a catalog table with ``matched_scan``, and report the matches before any bound."""
-    stored = write_table(matched_scan(df, layout, concepts, concept, logic=logic, **options), table_name, path)
-    matched = rows_and_subjects(concepts.select(df, layout.table, concept, logic)).first()
-    return Outcome(stored, {"matched_rows": matched.n_rows, "matched_subjects": matched.n_subjects})
-
-
-def match_any_column(df: DataFrame, layout: Layout, concepts: Concepts, concept: str) -> DataFrame:
-    """Rows that pass any of the concept's tests; ``passes_all`` marks those that pass every one."""
-    rows = concepts.select(df, layout.table, concept, logic="OR")
-    return rows.select(*layout.columns, holds(concepts.matches(concept, layout.table)).alias("passes_all"))
+def _selected(matches: DataFrame, concept: str) -> DataFrame:
+    return tag(matches.where(F.col("selected").isNotNull()).select("selected.*"), **{concept: 1})

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.terms import match_exact, match_pattern
+from cohortloom.functions.terms import match_pattern
 from cohortloom.layouts import layout_of
 from cohortloom.operators.concepts import TERM_COLUMNS, ColumnTest, Concepts
 from cohortloom.operators.frames import stack, stack_tables
@@ -69,6 +69,5 @@ def frequent_unmatched(extracts: Mapping[str, DataFrame], concepts: Concepts, si
 
 
 def _hits(test: ColumnTest) -> Column:
-    """An array of the terms that ``value`` passes, else nulls: first the exact term, then each pattern."""
-    exact = F.when(match_exact("value", test.exact), F.col("value"))
-    return F.array(exact, *(F.when(match_pattern("value", [term]), term) for term in sorted(test.patterns)))
+    """The terms that ``value`` would pass: itself as an exact term, and then each pattern or else null."""
+    return F.array("value", *(F.when(match_pattern("value", [term]), term) for term in sorted(test.patterns)))

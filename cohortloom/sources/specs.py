@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import InputError
 from cohortloom.functions.text import strip
 from cohortloom.layouts import Layout, layout_of
-from cohortloom.operators.concepts import METHODS, TERM_COLUMNS, term_lines
+from cohortloom.operators.concepts import METHODS, TERM_COLUMNS
 from cohortloom.operators.frames import small_table
 from cohortloom.outcome import Outcome
 from cohortloom.sources.lines import read_list, scan_text
@@ -48,8 +48,8 @@ def load_specs(spark: SparkSession, specs: Sequence[Spec], layouts: Mapping[str,
     """The distinct stripped lines of all term files, as a term table for ``Concepts``.
 
     Every tested column also gets one blank term, so that a column with an empty list still fails its
-    test instead of going untested. ``layouts`` replaces the standard layouts, by table name. Refuses an
-    unknown table, column or method, a missing term file and an invalid pattern.
+    test instead of going untested. ``layouts`` replaces or adds to the standard layouts, by table name.
+    Refuses an unknown table, column or method, a missing term file and an invalid pattern.
     """
     if not specs:
         raise InputError("no match spec was given")
@@ -94,8 +94,7 @@ def _column_tests(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
 
 
 def _entries(spark: SparkSession, spec: Spec, layouts: Mapping[str, Layout]) -> list[tuple[str, ...]]:
-    standard = layout_of(spec.table)
-    layout = layouts.get(standard.table, standard)
+    layout = layouts.get(layout_of(spec.table, or_new=True).table) or layout_of(spec.table)
     entries = []
     for name, method, path in _column_tests(spark, spec.path):
         if layout.column_for(name) not in layout.columns:
@@ -114,7 +113,7 @@ def _entries(spark: SparkSession, spec: Spec, layouts: Mapping[str, Layout]) ->
 def _check_patterns(terms: DataFrame) -> None:
     """Compile each pattern in Java's dialect, which is the one that Spark will run."""
     java_pattern = getattr(terms.sparkSession._jvm, "java.util.regex.Pattern")
-    for line in term_lines(terms.where(F.col("match_method") == "pattern")):
+    for line in terms.where(F.col("match_method") == "pattern").collect():
         try:
             java_pattern.compile(line.term)
         except IllegalArgumentException as error:

@@ -4,7 +4,6 @@ import pytest
 
 from cohortloom.errors import InputError
 from cohortloom.layouts import CROSSWALK, LABS, MEDICATIONS
-from cohortloom.operators import concepts as concepts_module
 from cohortloom.operators.concepts import TERM_COLUMNS, Concepts
 from cohortloom.operators.filters import exclude_pattern, filter_value
 from cohortloom.plans.results.selection import match_any_column, matched_scan, store_matched_scan
@@ -69,10 +68,29 @@ def test_mistakes_are_refused(labs):
         matched_scan(labs, CROSSWALK, by_id, "listed", start=dt.date(2018, 1, 1))
 
 
-def test_an_oversized_term_table_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(concepts_module, "MAX_TERM_LINES", len(TERMS) - 1)
-    with pytest.raises(InputError, match="term lines"):
-        Concepts.from_table(table(spark, TERM_SCHEMA, TERMS))
+def test_joined_lists_give_the_same_rows_as_literal_ones(spark, labs):
+    lines = [*TERMS, ("glucose", "labs", "group_id", "pattern", "na"), ("hdl", "labs", "group_id", "exact", " GLU")]
+    joined, literal = Concepts.from_table(table(spark, TERM_SCHEMA, lines * 2), inline_terms=0), Concepts(lines)
+    for use in (
+        lambda concepts: concepts.select(labs, "labs", "glucose", "OR"),
+        lambda concepts: concepts.flag(labs, "labs", ["glucose", "hdl"]),
+        lambda concepts: concepts.label(labs, "labs"),
+        lambda concepts: concepts.unmatched(labs, "labs"),
+        lambda concepts: match_any_column(labs, LABS, concepts, "glucose"),
+    ):
+        assert use(joined).columns == use(literal).columns
+        assert_rows(use(joined), use(literal))
+
+
+def test_a_quarter_of_a_million_exact_terms(spark, chart):
+    constants = "'coded'", "'labs'", "'group_id'", "'exact'"
+    terms = spark.range(250_000).selectExpr(*constants, "concat('T', id)").toDF(*TERM_COLUMNS)
+    for item in ("T0", "T249999", "T250000", "t7", None):
+        chart.lab("1", None, item, "1")
+    concepts = Concepts.from_table(terms.union(table(spark, TERM_SCHEMA, TERMS)))
+    assert not concepts.tests("coded", "labs")["group_id"].exact and concepts.tests("hdl", "labs")["group_id"].exact
+    assert rows_of(concepts.select(chart["labs"], "labs", "coded"), "group_id") == [("T0",), ("T249999",)]
+    assert rows_of(coverage.term_hits({"labs": chart["labs"]}, terms).where("n_rows > 0"), "term") == [("T0",), ("T249999",)]
 
 
 def test_an_end_date_covers_its_day_but_an_end_moment_does_not(labs):

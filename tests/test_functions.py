@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cohortloom.errors import InputError
 from cohortloom.functions import clinical, logic, numbers, terms, text, times
 from tests.builders import table
 
@@ -53,6 +54,25 @@ def test_times_in_both_forms(spark):
     check(spark, times.parse_time, readable | dict.fromkeys([*impossible, *other_forms, "1/2/2003\nx", None]))
 
 
+def test_declared_formats_are_tried_in_turn_and_replace_the_usual_ones(spark):
+    formats = ["d/M/yyyy", "M/d/yyyy", "dd MMM yyyy h:mm a", "yyyyMMdd"]
+    expected = {
+        "1/5/2018": dt.datetime(2018, 5, 1),
+        "1/15/2018": dt.datetime(2018, 1, 15),
+        "11 Mar 2018 2:30 AM ": dt.datetime(2018, 3, 11, 2, 30),
+        "20180105": dt.datetime(2018, 1, 5),
+        "2018-01-05": None,
+    }
+    check(spark, lambda column: times.parse_time(column, formats), expected)
+    standard = {"1/5/2018": "2018-05-01 00:00:00", "2018-01-05": "2018-01-05", "unknown": "unknown"}
+    check(spark, lambda column: times.standard_time_text(column, formats), standard)
+    written = {dt.datetime(2018, 3, 11, 2, 30): "11 Mar 2018 2:30 AM", None: None}
+    check(spark, lambda column: times.format_time(column, formats[2]), written, "timestamp_ntz")
+    for mistake in ("M/d/yy", "HH:mm"):
+        with pytest.raises(InputError, match="date format"):
+            times.parse_time("text", [mistake])
+
+
 def test_a_clock_time_that_the_session_zone_skips_is_kept(spark):
     check(spark, times.parse_time, {"3/11/2018 2:30": dt.datetime(2018, 3, 11, 2, 30)})
 

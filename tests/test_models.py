@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.errors import InputError
 from cohortloom.functions.text import strip
 from cohortloom.layouts import ITEM_LAYOUTS
 from cohortloom.models import hazard, onset_risk, queries
@@ -78,13 +79,21 @@ def test_imputation_beats_the_subject_mean_without_seeing_held_out_values(period
 
 def test_imputation_spans_first_to_last_period_even_with_little_to_learn_from(spark):
     rows = [("1", 2, 20.0, 1), ("1", 4, 90.0, 1), ("1", 5, 30.0, 1), ("once", 7, 25.0, 3)]
-    assert rows_of(impute_gaps(table(spark, PANEL, rows)).table) == [
-        ("1", 2, 20.0, False, 30.0),
-        ("1", 3, None, False, 25.0),
-        ("1", 4, 90.0, True, 25.0),
-        ("1", 5, 30.0, False, 20.0),
-        ("once", 7, 25.0, False, 25.0),
+    found = rows_of(impute_gaps(table(spark, PANEL, rows)).table)
+    assert [row[:-1] for row in found] == [
+        ("1", 2, 20.0, False),
+        ("1", 3, None, False),
+        ("1", 4, 90.0, True),
+        ("1", 5, 30.0, False),
+        ("once", 7, 25.0, False),
     ]
+    assert all(19 < row[-1] < 31 and row[-1] != row[2] for row in found)
+    assert impute_gaps(table(spark, PANEL, [])).table.isEmpty()
+
+
+def test_subjects_with_one_period_get_the_learned_population_level(spark):
+    rows = [(str(number), 5, 30.0 + number % 2 * 10, 1) for number in range(200)]
+    assert_rows(impute_gaps(table(spark, PANEL, rows)).table.select(F.round("estimated_bmi", 1)).distinct(), [(35.0,)])
 
 
 def test_who_is_at_risk(chart, tmp_path):
@@ -97,6 +106,9 @@ def test_who_is_at_risk(chart, tmp_path):
     scored = rows_of(onset_risk.train_and_score(at_risk, str(tmp_path / "model")).table)
     assert [row[:-1] for row in scored] == [("onset 3", 6.0, 300.0, 1, False), ("undated 0", 6.0, None, 0, True)]
     assert all(0 <= row[-1] <= 1 for row in scored)
+    assert onset_risk.train_and_score(at_risk.limit(0), str(tmp_path / "none")).table.isEmpty()
+    with pytest.raises(InputError, match="every subject at risk is held out"):
+        onset_risk.train_and_score(at_risk.where("held_out"), str(tmp_path / "none"))
 
 
 def test_risk_is_calibrated_ranks_held_out_subjects_and_can_be_reloaded(spark, data_root, tmp_path):
@@ -163,7 +175,9 @@ def test_the_hazard_model_recovers_known_ratios(spark):
     found = {row.term: row for row in hazard.hazard_ratios(at_risk, confidence=0.999).collect()}
     for term, ratio in {"bmi": 1.5, "glucose": 1.2, "hdl": 1.0, "time_since_baseline": 1.0}.items():
         assert found[term].ci_low < ratio < found[term].ci_high < 1.2 * found[term].ci_low
-    assert found["triglycerides"].hazard_ratio is None
+    assert found["triglycerides"].hazard_ratio is None and found["bmi"].converged
+    cut_short = hazard.hazard_ratios(at_risk, max_iterations=2).where("term = 'bmi'").first()
+    assert cut_short.converged is False and cut_short.hazard_ratio > 1
     assert hazard.hazard_ratios(at_risk.where("event = 0")).where("hazard_ratio IS NOT NULL").isEmpty()
 
 
@@ -182,3 +196,11 @@ def test_withheld_terms_and_misspellings_are_suggested_before_look_alikes(spark,
     assert rank["weight", "Body weight"] == rank["hba1c", "Glycated Hb"] == rank["statin", "Atorvastatin20mg"] == 1
     assert {rank["t2_drug", "Metformn 500 mg"], rank["t2_drug", "Métformine 850 mg"]} == {1, 2}
     assert not {"GLU", "Aspirin 10 mg", "Pulse"} & {row.item for row in found}
+
+
+def test_every_candidate_is_ranked_and_rare_drugs_count_too(chart):
+    for name in ["Atorvastatin"] * 200 + ["Fenofibrate", "Fenofibrat", *(f"Atorvastatn {dose} mg" for dose in range(30))]:
+        chart.drug("1", None, name)
+    found = suggest_terms({"medications": chart["medications"]}, CONCEPTS).where("concept = 'lipid_drug'").collect()
+    assert sorted(row.suggestion_rank for row in found) == list(range(1, 32))
+    assert {row.item: row.resembles for row in found}["Fenofibrat"] == "fenofibrate"
