@@ -8,6 +8,7 @@ subjects it touches are classified again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.errors import InputError
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import stack, stack_tables
 from cohortloom.operators.panels import PANEL_KEYS
@@ -45,10 +46,12 @@ class StatusTable:
     def refresh(self, records: ClinicalRecords, concepts: Concepts) -> DataFrame:
         """Apply whole deliveries, and return the periods that are new or whose status or reason changed.
 
-        Deliveries that were applied before are skipped, so a rerun counts nothing twice.
+        A delivery is known by its table and ``delivered_at``. One that was applied before is skipped, so a rerun
+        counts nothing twice; if its rows are not the same as then, the refresh is refused and nothing changes.
         """
         require_concepts(concepts)
         applied = self._table.ledger()
+        ledger = _extended_ledger(records, applied)
         pending = {table: _not_yet_applied(rows, table, applied) for table, rows in records._asdict().items()}
         totals = period_totals(ClinicalRecords(**pending), concepts).select(
             *PANEL_KEYS,
@@ -56,13 +59,11 @@ class StatusTable:
             F.lit(None).cast("double").alias("old_t2dcase"),
             F.lit(None).cast("int").alias("old_reason"),
         )
-        ledger = stack_tables({table: rows.select("delivered_at") for table, rows in pending.items()})
         if applied is not None:
             totals = self._add_stored(materialize(totals, "new-totals"))
-            ledger = ledger.unionByName(applied)
 
         updated = materialize(classify(interpret(totals)), "updated-status")
-        self._table.merge(updated.drop("old_t2dcase", "old_reason"), ledger.distinct())
+        self._table.merge(updated.drop("old_t2dcase", "old_reason"), ledger)
         changes = updated.select(
             *PANEL_KEYS,
             "old_t2dcase",
@@ -80,7 +81,27 @@ class StatusTable:
         return both.agg(*(aggregate(column).alias(column) for column, aggregate in combine.items()))
 
 
+def _extended_ledger(records: ClinicalRecords, applied: DataFrame | None) -> DataFrame:
+    """The applied and the given deliveries, each with its number of rows and a digest that ignores their order."""
+
+    def deliveries(rows: DataFrame) -> DataFrame:
+        digest = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)))).cast("decimal(28, 0)")
+        return rows.groupBy("delivered_at").agg(F.count("*").alias("n_rows"), F.sum(digest).alias("digest"))
+
+    given = stack_tables({table: deliveries(rows) for table, rows in records._asdict().items()})
+    if applied is None:
+        return given
+    ledger = materialize(stack([given, applied]).distinct(), "ledger")
+    if changed := ledger.groupBy("source_table", "delivered_at").count().where("count > 1").first():
+        raise InputError(
+            f"the {changed.source_table} delivery of {changed.delivered_at} was applied with other rows; "
+            "give further rows a time of their own, or build a new table"
+        )
+    return ledger
+
+
 def _not_yet_applied(rows: DataFrame, table: str, applied: DataFrame | None) -> DataFrame:
     if applied is None:
         return rows
-    return rows.join(applied.where(F.col("source_table") == table), "delivered_at", "left_anti")
+    known = applied.where(F.col("source_table") == table)
+    return rows.join(known, rows["delivered_at"].eqNullSafe(known["delivered_at"]), "left_anti")

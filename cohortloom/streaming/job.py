@@ -18,30 +18,31 @@ _STATE_ON_DISK = {
 }
 
 
-def arrivals_reader(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader of the files that appear at any depth below a folder.
-
-    By default Spark ignores a file written over a week before the newest one, as a moved-in file may be.
-    """
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-
-
 class StreamJob(ABC):
     """A job that watches a landing folder. Its checkpoint and its tables live together in ``folder``.
 
     Deliveries land as Parquet with the job's ``schema``. Write each one elsewhere and move its folder in,
-    so that no micro-batch sees half of it.
+    so that no micro-batch sees half of a file. A backlog is worked off oldest first, ``batch_bytes`` at a time.
     """
 
     schema: str
     output_mode = "append"
+    batch_bytes: int | None = 256 << 30
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def reader(self) -> DataStreamReader:
+        """A reader of the files that appear at any depth below a folder.
+
+        By default Spark ignores a file written over a week before the newest one, as a moved-in file may be.
+        """
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader
+
     def source(self, landing: str) -> DataFrame:
-        return arrivals_reader(self.spark, self.schema).parquet(landing)
+        return self.reader().parquet(landing)
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:

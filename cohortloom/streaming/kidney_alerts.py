@@ -25,6 +25,8 @@ class KidneyAlerts(StreamJob):
     """
 
     schema = LABS.delivery_schema
+    # An alert gives the span of all results up to its delivery, so a delivery must not be divided.
+    batch_bytes = None
 
     def __init__(self, spark: SparkSession, folder: str, concepts: Concepts):
         super().__init__(spark, folder)

@@ -11,7 +11,7 @@ from cohortloom.sources.delimited import load_lines, named_for
 from cohortloom.sources.lines import TEXT_FORMAT, archived_lines, with_position, with_source
 from cohortloom.sources.stored import AppendTable
 from cohortloom.storage import Location
-from cohortloom.streaming.job import StreamJob, arrivals_reader
+from cohortloom.streaming.job import StreamJob
 from cohortloom.workspace import materialize, temporary_scratch
 
 
@@ -32,7 +32,7 @@ class LabFileIngest(StreamJob):
         self.files = AppendTable(spark, f"{folder}/files")
 
     def source(self, landing: str) -> DataFrame:
-        lines = with_source(arrivals_reader(self.spark, self.schema).options(**TEXT_FORMAT).text(landing))
+        lines = with_source(self.reader().options(**TEXT_FORMAT).text(landing))
         return lines.where(named_for(LABS, Location(self.spark, landing).qualified()))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -59,9 +59,11 @@ class ArchivedLabFileIngest(LabFileIngest):
     """The same job for files that arrive as rows of a line archive, with paths below ``landing/``."""
 
     schema = "file_path string, line_no long, line_text string, delivered_at timestamp_ntz"
+    # The lines of one file may lie in several archive files, and must not be parted from their header.
+    batch_bytes = None
 
     def source(self, landing: str) -> DataFrame:
-        return arrivals_reader(self.spark, self.schema).parquet(landing).where(named_for(LABS, "landing"))
+        return self.reader().parquet(landing).where(named_for(LABS, "landing"))
 
     def lines_of(self, batch: DataFrame) -> DataFrame:
         return archived_lines(batch)

@@ -13,7 +13,7 @@ from cohortloom.plans.diabetes.refresh import StatusTable
 from cohortloom.plans.diabetes.status import period_status
 from cohortloom.plans.ingest.current import CurrentDemographics, CurrentLabResults
 from cohortloom.sources.stored import AppendTable, KeyedTable
-from tests.builders import CONCEPTS, table
+from tests.builders import CONCEPTS, Chart, table
 from tests.compare import assert_rows, connect, rows_of
 
 FIRST, SECOND, THIRD = (dt.datetime(2020, month, 15) for month in (1, 4, 7))
@@ -115,6 +115,17 @@ def test_a_late_row_changes_other_periods_and_counts_once(spark, chart, tmp_path
     assert_rows(stored.read(), period_status(chart.records, CONCEPTS))
 
 
+def test_other_rows_under_a_known_arrival_time_are_refused(spark, chart, tmp_path):
+    chart.lab("1", "1/1/2010", "HBA1C", "7", delivered_at=FIRST).lab("2", "1/1/2010", "HBA1C", "6", delivered_at=None)
+    stored = StatusTable(spark, str(tmp_path))
+    stored.refresh(chart.records, CONCEPTS)
+    other_half = Chart(spark).lab("3", "1/1/2010", "HBA1C", "7", delivered_at=FIRST)
+    with pytest.raises(InputError, match="labs delivery of 2020-01-15 00:00:00 was applied with other rows"):
+        stored.refresh(other_half.records, CONCEPTS)
+    assert stored.refresh(chart.records, CONCEPTS).isEmpty()
+    assert_rows(stored.read(), period_status(chart.records, CONCEPTS))
+
+
 def test_reported_changes_are_the_difference_of_two_full_builds(spark, sample_dir, sample_db):
     def statuses(db):
         return {row[:2]: row[-2:] for row in db.sql(sql_definition("diabetes_period_status")).fetchall()}

@@ -46,6 +46,17 @@ def test_visits_count_once_after_a_stop_and_a_late_one_keeps_the_last_date(spark
     assert rows_of(job.read()) == [("1", 2, True, dt.datetime(2010, 1, 1)), ("2", 1, False, None)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, landing):
+    for name in ("first", "second"):
+        Chart(spark).visit("1", "1/1/2010")["encounters"].coalesce(1).write.parquet(f"{landing}/{name}")
+    job = VisitCohorts(spark, str(tmp_path / "job"), CONCEPTS)
+    job.batch_bytes = 1
+    running = job.start(landing)
+    running.awaitTermination()
+    assert [progress.numInputRows for progress in running.recentProgress] == [1, 1]
+    assert rows_of(job.read(), "n_visits") == [(2,)]
+
+
 def test_prescriptions_pass_once_with_their_first_delivery(spark, tmp_path, landing, monkeypatch):
     job = NewPrescriptions(spark, str(tmp_path / "job"))
     first = Chart(spark).drug("1", "1/2/2003", "A", delivered_at=Q2).drug("1", "1/2/2003", "A", delivered_at=Q1)
