@@ -3,34 +3,38 @@
 import datetime as dt
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cohortloom.catalog import all_queries
-from cohortloom.cli.inputs import Inputs
+from cohortloom.cli.inputs import Inputs, given_input_options, named_value
 from cohortloom.errors import InputError
 from cohortloom.functions.times import STUDY_PERIODS
-from cohortloom.layouts import layout_of
 from cohortloom.plans.cohorts.clinic_study import run_clinic_study
 from cohortloom.plans.cohorts.visits import CLINIC_CONCEPT, deliver_visit_cohorts
 from cohortloom.plans.diabetes.cohort import deliver_cohort
 from cohortloom.plans.diabetes.refresh import StatusTable
 from cohortloom.plans.ingest.current import CurrentDemographics, CurrentLabResults
+from cohortloom.plans.ingest.handover import hand_over
 from cohortloom.plans.ingest.loading import ingest_extract
 from cohortloom.plans.phenotypes.extremes import ObesityLimits
 from cohortloom.plans.phenotypes.legacy import legacy_phenotypes
 from cohortloom.plans.phenotypes.medication import CURRENT_SINCE
 from cohortloom.plans.phenotypes.table import deliver_phenotypes
+from cohortloom.plans.quality.dates import CANDIDATE_FORMATS, format_counts
 from cohortloom.plans.results.data_request import MEASURES, REQUEST_END, REQUEST_START, deliver_request
-from cohortloom.plans.results.selection import store_matched_scan
+from cohortloom.plans.results.selection import counted_scan
 from cohortloom.plans.results.trajectories import TRAJECTORY_PERIODS, deliver_trajectory
 from cohortloom.plans.subjects.rosters import deliver_clinic_contacts, deliver_contacts, deliver_roster
 from cohortloom.plans.variables.export import deliver_variable_files
+from cohortloom.plans.variables.subjects import ANSWER_LABELS, deliver_subject_table
 from cohortloom.plans.variables.summaries import BASELINE_LABEL, baseline_years, period_summary
 from cohortloom.plans.vocabulary.clinics import deliver_clinic_terms, read_directory
 from cohortloom.plans.vocabulary.items import deliver_folder_items, deliver_item_list
-from cohortloom.sources.sinks import write_csv, write_parquet
+from cohortloom.sources.own_headers import load_any_extracts
+from cohortloom.sources.sinks import with_headers, write_csv, write_parquet, write_table
 from cohortloom.sources.specs import deliver_term_table
 from cohortloom.streaming.kidney_alerts import KidneyAlerts
 from cohortloom.streaming.lab_files import LabFileIngest
@@ -79,8 +83,25 @@ def _rows_written(written: DataFrame) -> dict:
     return {"n_rows": written.count()}
 
 
+def _headers(args: Namespace) -> dict[str, str]:
+    return dict(args.headers or ())
+
+
+def _write_from_variables(inputs: Inputs, args: Namespace, result: DataFrame) -> dict:
+    ragged = {"ragged_records": inputs.variable_files.ragged.count()} if inputs.variable_files else {}
+    return _rows_written(write_csv(result, args.output, headers=_headers(args))) | ragged
+
+
 LEGACY = option("--legacy", "reproduce legacy deliveries, defects included", action="store_true")
-EXTRACT = option("extract", "table name or short code, such as labs or Lab", type=layout_of)
+EXTRACT = option("extract", "table name or short code, such as labs or Lab, or the name of another kind")
+HEADERS = option(
+    "--header",
+    "name in the file of an output column; a * on both sides stands for the same text",
+    metavar="COLUMN=NAME",
+    dest="headers",
+    type=named_value,
+    action="append",
+)
 DIRECTORY = option("directory", "file with one 'Name (code)' clinic a line")
 
 
@@ -88,14 +109,18 @@ DIRECTORY = option("directory", "file with one 'Name (code)' clinic a line")
     "query",
     option("name", "a name from the list job"),
     option("--format", "output format", choices=["parquet", "csv"], default="parquet"),
+    HEADERS,
 )
 def query(inputs: Inputs, args: Namespace) -> dict:
     """Run a ready-made query on the tables in --data."""
     queries = all_queries()
     if args.name not in queries or not args.data:
         raise InputError("give --data, and the name of a query that the list job shows")
+    if others := [flag for flag in given_input_options(args) if flag != "--data"]:
+        raise InputError(f"a ready-made query reads --data alone; for {', '.join(others)} use the job of its kind")
+    result = queries[args.name](inputs.spark, args.data)
     write = write_csv if args.format == "csv" else write_parquet
-    return _rows_written(write(queries[args.name](inputs.spark, args.data), args.output))
+    return _rows_written(write(with_headers(result, _headers(args)), args.output))
 
 
 @command("ingest", option("--delivered-at", "arrival time to stamp on the rows", type=day_or_moment))
@@ -105,7 +130,7 @@ def ingest(inputs: Inputs, args: Namespace) -> dict:
         raise InputError("give at least one --manifest")
     reports = {}
     for table, layout in inputs.layouts.items():
-        manifests = inputs.manifests[table]
+        layout, manifests = replace(layout, date_formats=tuple(args.date_format)), inputs.manifests[table]
         loaded = ingest_extract(inputs.spark, layout, manifests, args.output, args.root, args.delivered_at)
         reports[table] = loaded.report
     return reports
@@ -114,16 +139,38 @@ def ingest(inputs: Inputs, args: Namespace) -> dict:
 @command("terms")
 def terms(inputs: Inputs, args: Namespace) -> dict:
     """Check the match specs, and write them as the concept_terms table of a data folder."""
-    return deliver_term_table(inputs.spark, inputs.specs, f"{args.output}/concept_terms.parquet", inputs.layouts).report
+    output = f"{args.output}/concept_terms.parquet"
+    return deliver_term_table(inputs.spark, inputs.specs, output, inputs.spec_layouts).report
 
 
 @command("items", EXTRACT, option("--column", "column to list, if not the item name"))
 def items(inputs: Inputs, args: Namespace) -> dict:
     """List the distinct values of an extract's column."""
-    column = args.column or args.extract.item_column
+    layout = inputs.layout(args.extract)
+    column = layout.column_for(args.column) if args.column else layout.item_column
     if not column:
-        raise InputError(f"{args.extract.table} has no item column: give --column")
-    return deliver_item_list(inputs.study[args.extract.table], column, args.output).report
+        raise InputError(f"{layout.table} has no item column: give --column")
+    return deliver_item_list(inputs.study[layout.table], column, args.output).report
+
+
+@command("date-formats", EXTRACT, option("--columns", "date columns, if not the usual ones", nargs="+"))
+def date_formats(inputs: Inputs, args: Namespace) -> dict:
+    """Count an extract's dates by format, trying the known ones and those of --date-format."""
+    layout, formats = inputs.layout(args.extract), [*CANDIDATE_FORMATS, *args.date_format]
+    columns = [layout.column_for(name) for name in args.columns] if args.columns else layout.date_columns
+    if not columns:
+        raise InputError(f"{layout.table} has no known date column: give --columns")
+    write_csv(format_counts(inputs.study.as_delivered(layout.table), columns, formats), args.output)
+    return {"formats": dict(enumerate(formats, 1))}
+
+
+@command("handover")
+def handover(inputs: Inputs, args: Namespace) -> dict:
+    """Cut every extract given by --manifest, of any kind, down to the listed subjects, in its delivered form."""
+    if not args.manifest:
+        raise InputError("give at least one --manifest")
+    manifests = {name: [path for other, path in args.manifest if other == name] for name, _ in args.manifest}
+    return hand_over(load_any_extracts(inputs.spark, manifests, args.root), inputs.members, args.output).report
 
 
 @command("folder-items", option("folder", "folder to search"), option("extracts", "such as Phy Lab", nargs="+"))
@@ -142,19 +189,29 @@ def clinic_terms(inputs: Inputs, args: Namespace) -> dict:
     "select",
     EXTRACT,
     option("concept", "concept whose rows to keep"),
-    option("--table", "name in the catalog", required=True),
+    option("--table", "name in the catalog; without it, the rows are written as CSV"),
     option("--logic", "how the tests of several columns combine", choices=["AND", "OR"], default="AND"),
+    option("--time-column", "column to read as a time and to bound, if not the usual one"),
     option("--start", "earliest time", type=day_or_moment),
     option("--end", "latest time", type=day_or_moment),
     option("--excluding", "pattern of look-alike items to leave out"),
     option("--columns", "columns to keep", nargs="+"),
+    HEADERS,
 )
 def select(inputs: Inputs, args: Namespace) -> dict:
-    """Store an extract's rows of one concept as a named table."""
-    study = inputs.study
-    options = {name: getattr(args, name) for name in ("logic", "start", "end", "excluding", "columns")}
-    selection = study[args.extract.table], args.extract, study.concepts, args.concept
-    return store_matched_scan(*selection, args.table, args.output, **options).report
+    """Store the rows of one concept, from an extract of any kind, as a named table or as CSV."""
+    study, layout = inputs.study, inputs.layout(args.extract)
+    if args.time_column:
+        layout = replace(layout, time_column=layout.column_for(args.time_column))
+    options = {name: getattr(args, name) for name in ("logic", "start", "end", "excluding")}
+    options["columns"] = [layout.column_for(name) for name in args.columns or ()]
+    rows = layout.with_standard_dates(study.as_delivered(layout.table), args.date_format)
+    scan = counted_scan(rows, layout, study.concepts, args.concept, **options)
+    if args.table:
+        write_table(with_headers(scan.table, _headers(args)), args.table, args.output)
+    else:
+        write_csv(scan.table, args.output, headers=_headers(args))
+    return scan.report
 
 
 @command("visit-cohorts", option("--clinics", "concept of the clinics", default=CLINIC_CONCEPT))
@@ -171,21 +228,21 @@ def clinic_study(inputs: Inputs, args: Namespace) -> dict:
     return run_clinic_study(directory, study["encounters"], study.records, study.concepts, args.output).report
 
 
-@command("roster")
+@command("roster", HEADERS)
 def roster(inputs: Inputs, args: Namespace) -> dict:
     """Write study ids, insurers and demographics as CSV."""
-    study = inputs.study
-    return deliver_roster(study["crosswalk"], study["contacts"], study["demographics"], args.output).report
+    extracts = (inputs.study[table] for table in ("crosswalk", "contacts", "demographics"))
+    return deliver_roster(*extracts, args.output, _headers(args)).report
 
 
-@command("contacts", option("--clinics", "count only visits that match this concept"), LEGACY)
+@command("contacts", option("--clinics", "count only visits that match this concept"), LEGACY, HEADERS)
 def contacts(inputs: Inputs, args: Namespace) -> dict:
     """Write addresses with the latest visit as CSV."""
-    study = inputs.study
+    study, options = inputs.study, {"legacy": args.legacy, "headers": _headers(args)}
     extracts = study["crosswalk"], study["contacts"], study["encounters"]
     if args.clinics:
-        return deliver_clinic_contacts(*extracts, study.concepts, args.output, args.clinics, args.legacy).report
-    return deliver_contacts(*extracts, args.output, args.legacy).report
+        return deliver_clinic_contacts(*extracts, study.concepts, args.output, args.clinics, **options).report
+    return deliver_contacts(*extracts, args.output, **options).report
 
 
 @command(
@@ -193,20 +250,23 @@ def contacts(inputs: Inputs, args: Namespace) -> dict:
     option("--measures", "measurement concepts", nargs="+", default=MEASURES),
     option("--start", "earliest time", type=day_or_moment, default=REQUEST_START),
     option("--end", "latest time", type=day_or_moment, default=REQUEST_END),
+    HEADERS,
 )
 def data_request(inputs: Inputs, args: Namespace) -> dict:
     """Write the listed subjects' raw results, one CSV per measure."""
     study, outputs = inputs.study, {measure: f"{args.output}/{measure}" for measure in args.measures}
-    extracts = study["crosswalk"], study["vitals"], study["labs"]
-    return deliver_request(*extracts, inputs.members, study.concepts, outputs, args.start, args.end).report
+    sources = study["crosswalk"], study["vitals"], study["labs"], inputs.members, study.concepts
+    return deliver_request(*sources, outputs, args.start, args.end, _headers(args)).report
 
 
-@command("diabetes", option("--periods", "periods to carry status over", type=int, default=STUDY_PERIODS), LEGACY)
+@command(
+    "diabetes", option("--periods", "periods to carry status over", type=int, default=STUDY_PERIODS), LEGACY, HEADERS
+)
 def diabetes(inputs: Inputs, args: Namespace) -> dict:
     """Write the listed subjects' longitudinal diabetes table as CSV."""
     study, options = inputs.study, {"n_periods": args.periods, "legacy": args.legacy}
     sources = study["crosswalk"], study.records, inputs.members, study.concepts
-    return deliver_cohort(*sources, args.output, **options).report
+    return deliver_cohort(*sources, args.output, _headers(args), **options).report
 
 
 @command(
@@ -215,45 +275,63 @@ def diabetes(inputs: Inputs, args: Namespace) -> dict:
     option("--morbid-bmi", "BMI limit of morbid obesity", type=float, default=ObesityLimits().morbid_bmi),
     option("--no-header", "leave out the header line", action="store_false", dest="header"),
     LEGACY,
+    HEADERS,
 )
 def phenotypes(inputs: Inputs, args: Namespace) -> dict:
     """Write the listed subjects' cardiometabolic table as CSV."""
     study, options = inputs.study, {"since": args.since, "limits": ObesityLimits(morbid_bmi=args.morbid_bmi)}
     records = study.ordered_records if args.legacy else study.records
     sources = study["demographics"], records, inputs.members, study.concepts
+    target = args.output, args.header, _headers(args)
     if args.legacy:
-        return _rows_written(write_csv(legacy_phenotypes(*sources, **options), args.output, args.header))
-    return deliver_phenotypes(*sources, args.output, args.header, **options).report
+        return _rows_written(write_csv(legacy_phenotypes(*sources, **options), *target))
+    return deliver_phenotypes(*sources, *target, **options).report
 
 
 @command(
     "trajectory",
     option("--item", "exact name of the charted item", default="BMI"),
     option("--periods", "periods to give columns", type=int, nargs="+", default=list(TRAJECTORY_PERIODS)),
+    HEADERS,
 )
 def trajectory(inputs: Inputs, args: Namespace) -> dict:
     """Write an item's statistics for all periods side by side, as a dated CSV."""
-    return deliver_trajectory(inputs.study["vitals"], args.output, args.item, args.periods).report
+    vitals = inputs.study["vitals"]
+    return deliver_trajectory(vitals, args.output, args.item, args.periods, headers=_headers(args)).report
 
 
-@command("variable-files")
+@command("variable-files", HEADERS)
 def variable_files(inputs: Inputs, args: Namespace) -> dict:
     """Write one dated variable file per measurement."""
     study = inputs.study
     extracts = study["encounters"], study["vitals"], study["labs"]
-    return deliver_variable_files(*extracts, study.concepts, args.output).report
+    return deliver_variable_files(*extracts, study.concepts, args.output, headers=_headers(args)).report
 
 
-@command("baseline", option("--label", "label of the variable", default=BASELINE_LABEL), LEGACY)
+@command("baseline", option("--label", "label of the variable", default=BASELINE_LABEL), LEGACY, HEADERS)
 def baseline(inputs: Inputs, args: Namespace) -> dict:
     """Write each subject's baseline year as CSV."""
-    return _rows_written(write_csv(baseline_years(inputs.variables, args.label, args.legacy), args.output))
+    return _write_from_variables(inputs, args, baseline_years(inputs.variables, args.label, args.legacy))
 
 
-@command("variable-summary")
+@command("variable-summary", HEADERS)
 def variable_summary(inputs: Inputs, args: Namespace) -> dict:
     """Write statistics of every variable per subject and period as CSV."""
-    return _rows_written(write_csv(period_summary(inputs.variables), args.output))
+    return _write_from_variables(inputs, args, period_summary(inputs.variables))
+
+
+@command(
+    "subject-variables",
+    option("answers", "list of questionnaire files"),
+    option("lives", "list of birth and death files"),
+    option("last_records", "list of last-record files"),
+    option("--labels", "labels of the questions to take", nargs="+", default=ANSWER_LABELS),
+    HEADERS,
+)
+def subject_variables(inputs: Inputs, args: Namespace) -> dict:
+    """Write birth, death, last record and answers side by side as CSV, one row per subject."""
+    lists = args.answers, args.lives, args.last_records
+    return deliver_subject_table(inputs.spark, *lists, args.output, args.labels, args.root, _headers(args)).report
 
 
 @command("merge", option("extract", "extract to merge", choices=["demographics", "labs"]))
@@ -279,6 +357,8 @@ def refresh_status(inputs: Inputs, args: Namespace) -> dict:
 )
 def stream(inputs: Inputs, args: Namespace) -> dict:
     """Process what has landed since the last run."""
+    if args.date_format:
+        raise InputError("streams read the standard date formats alone")
     job_type = STREAMS[args.stream]
     needs = () if job_type is NewPrescriptions else (inputs.study.concepts,)
     running = job_type(inputs.spark, args.output, *needs).start(args.landing, args.every)

@@ -7,12 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError
-from cohortloom.layouts import Layout, layout_of
+from cohortloom.layouts import ALL_LAYOUTS, SEPARATOR, Layout, layout_of
 from cohortloom.plans.variables.summaries import study_rows
 from cohortloom.sources.delimited import adopt_header, read_extract
 from cohortloom.sources.specs import Spec, find_specs, load_specs, read_members
 from cohortloom.sources.study import STUDY_TABLES, StudyData
-from cohortloom.sources.variable_files import read_listed_variables, read_variable_files
+from cohortloom.sources.variable_files import VariableFiles, read_listed_variables, read_variable_files
 from cohortloom.storage import Location
 
 
@@ -20,14 +20,14 @@ def add_input_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("inputs", "Anything not given by another option is read from --data.")
     repeated = {"action": "append", "default": []}
     group.add_argument("--data", metavar="FOLDER", help="folder of <table>.parquet")
-    group.add_argument(
-        "--manifest", metavar="EXTRACT=PATH", type=_pair, help="list of an extract's pipe-delimited files", **repeated
-    )
+    pairs = {"type": named_value, **repeated}
+    group.add_argument("--manifest", metavar="EXTRACT=PATH", help="list of an extract's pipe-delimited files", **pairs)
     group.add_argument("--root", metavar="FOLDER", help="where relative manifest entries are looked up")
-    group.add_argument("--own-headers", action="store_true", help="expect the header of the first listed file")
     group.add_argument(
-        "--rename", metavar="FIELD=COLUMN", type=_pair, help="column for a field of such a header", **repeated
+        "--own-headers", action="store_true", help="expect the first listed file's header; allows extracts of any name"
     )
+    group.add_argument("--rename", metavar="FIELD=COLUMN", help="column for a field of such a header", **pairs)
+    group.add_argument("--date-format", metavar="FORMAT", help="another way of writing dates, as d.M.yyyy", **repeated)
     group.add_argument("--specs", metavar="FOLDER", help="match specs as <table>/<concept>.json")
     group.add_argument("--spec", metavar="TABLE.CONCEPT=PATH", type=_spec, help="one match spec", **repeated)
     group.add_argument("--ids", metavar="PATH", help="id list, one subject a line, or a match spec that names one")
@@ -36,6 +36,13 @@ def add_input_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--variable-manifest", metavar="PATH", help="list of variable files", **repeated)
 
 
+def given_input_options(args: argparse.Namespace) -> list[str]:
+    """The flags of ``add_input_options`` that the command line uses."""
+    parser = argparse.ArgumentParser()
+    add_input_options(parser)
+    return [f"--{name.replace('_', '-')}" for name in vars(parser.parse_args([])) if getattr(args, name)]
+
+
 class Inputs:
     """The inputs that the command line names. Each is opened when a job first asks for it."""
 
@@ -44,7 +51,7 @@ class Inputs:
         self._args = args
         self.manifests: dict[str, list[str]] = defaultdict(list)
         for extract, path in args.manifest:
-            self.manifests[layout_of(extract).table].append(path)
+            self.manifests[layout_of(extract, or_new=True).table].append(path)
 
     def protect_from(self, output: str) -> None:
         """Refuse an output path that is one of the inputs, which writing would replace."""
@@ -58,13 +65,24 @@ class Inputs:
     @cached_property
     def layouts(self) -> dict[str, Layout]:
         """The layout of each extract that comes from manifests."""
-        args = self._args
-        if not args.own_headers:
-            return {table: layout_of(table) for table in self.manifests}
-        return {
-            table: adopt_header(self.spark, layout_of(table), manifests, args.root, dict(args.rename))
-            for table, manifests in self.manifests.items()
-        }
+        args, layouts = self._args, {}
+        for table, manifests in self.manifests.items():
+            layouts[table] = layout_of(table, or_new=args.own_headers)
+            if args.own_headers:
+                layouts[table] = adopt_header(self.spark, layouts[table], manifests, args.root, dict(args.rename))
+        return layouts
+
+    def layout(self, extract: str) -> Layout:
+        """The layout of any extract. For an unknown kind in the data folder, it is taken from the table."""
+        layout = layout_of(extract, or_new=True)
+        if layout.table in self.layouts or layout in ALL_LAYOUTS:
+            return self.layouts.get(layout.table, layout)
+        return layout.with_header(SEPARATOR.join(StudyData(self.spark, self._args.data)[layout.table].columns))
+
+    @property
+    def spec_layouts(self) -> dict[str, Layout]:
+        """The layout of each extract that a match spec tests."""
+        return {layout.table: layout for layout in (self.layout(spec.table) for spec in self.specs)}
 
     @cached_property
     def specs(self) -> list[Spec]:
@@ -77,8 +95,8 @@ class Inputs:
             for table, layout in self.layouts.items()
         }
         if self.specs:
-            tables["concept_terms"] = load_specs(self.spark, self.specs, self.layouts)
-        return StudyData(self.spark, self._args.data, **tables)
+            tables["concept_terms"] = load_specs(self.spark, self.specs, self.spec_layouts)
+        return StudyData(self.spark, self._args.data, self._args.date_format, **tables)
 
     @property
     def members(self) -> DataFrame:
@@ -90,18 +108,21 @@ class Inputs:
             raise InputError(f"the id list {args.ids or args.cohort} names no subject")
         return members
 
+    @cached_property
+    def variable_files(self) -> VariableFiles | None:
+        args = self._args
+        if args.variable_file:
+            return read_variable_files(self.spark, args.variable_file)
+        return read_listed_variables(self.spark, args.variable_manifest, args.root) if args.variable_manifest else None
+
     @property
     def variables(self) -> DataFrame:
         """``study_rows`` of the named variable files, or else of the clinical ones in ``variable_rows``."""
-        args = self._args
-        if args.variable_file:
-            return study_rows(read_variable_files(self.spark, args.variable_file), folder="")
-        if args.variable_manifest:
-            return study_rows(read_listed_variables(self.spark, args.variable_manifest, args.root), folder="")
-        return study_rows(self.study["variable_rows"])
+        files = self.variable_files
+        return study_rows(files.rows, folder="") if files else study_rows(self.study["variable_rows"])
 
 
-def _pair(text: str, separator: str = "=") -> tuple[str, str]:
+def named_value(text: str, separator: str = "=") -> tuple[str, str]:
     name, _, value = text.partition(separator)
     if not name or not value:
         raise argparse.ArgumentTypeError(f"{text!r} needs text on both sides of {separator!r}")
@@ -109,6 +130,6 @@ def _pair(text: str, separator: str = "=") -> tuple[str, str]:
 
 
 def _spec(text: str) -> Spec:
-    name, path = _pair(text)
-    table, concept = _pair(name, ".")
+    name, path = named_value(text)
+    table, concept = named_value(name, ".")
     return Spec(concept, table, path)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cohortloom.functions.times import day_of
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import stack
-from cohortloom.operators.joins import attach, heavy_keys
+from cohortloom.operators.joins import join_evenly
+from cohortloom.workspace import materialize
 
 
 def latest_at_or_before(rows: DataFrame, time: str, events: DataFrame, event_time: str) -> DataFrame:
@@ -15,8 +16,10 @@ def latest_at_or_before(rows: DataFrame, time: str, events: DataFrame, event_tim
     Among simultaneous events the greatest by the other columns wins, null being least.
 
     The search runs over distinct moments instead of rows, on two levels: the moments of one subject and
-    day, and the days of one subject. The clock and the calendar bound both, whatever the row count.
+    day, and the days of one subject. The clock and the calendar bound both, whatever the row count. Each
+    input is read once; ``rows`` are stored on the way, so they should have only the columns that are wanted.
     """
+    rows = materialize(rows, "as-of-rows")
     details = [event_time, *(column for column in events.columns if column not in ("empi", event_time))]
     asked = drop_missing(rows.select("empi", time), time).withColumn("_asked", F.lit(True))
     happened = drop_missing(events, event_time).select(
@@ -26,8 +29,8 @@ def latest_at_or_before(rows: DataFrame, time: str, events: DataFrame, event_tim
         stack([asked, happened])
         .groupBy("empi", time)
         .agg(F.max("_event").alias("_event"), F.bool_or("_asked").alias("_asked"))
-        .withColumn("_day", day_of(time))
     )
+    moments = materialize(moments, "moments").withColumn("_day", day_of(time))
 
     earlier_days = Window.partitionBy("empi").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
@@ -44,5 +47,5 @@ def latest_at_or_before(rows: DataFrame, time: str, events: DataFrame, event_tim
         .join(carried_in, ["empi", "_day"])
         .select("empi", time, F.coalesce("_event", "_earlier").alias("_event"))
     )
-    keys = ["empi", time]
-    return attach(rows, answers, keys, heavy=heavy_keys(rows, keys=keys)).select(*rows.columns, "_event.*")
+    answered = join_evenly([rows, materialize(answers, "latest-events")], ["empi", time], "left")
+    return answered.select(*rows.columns, "_event.*")

@@ -1,31 +1,26 @@
 """Joins on the subject id that hold up when one subject has a large share of all rows.
 
-Adaptive execution can split an oversized partition on either side of an inner join, and on the left of a
-left, semi or anti join. The joins here keep event rows in such a position, and can salt known heavy subjects
-besides. A full outer join cannot be split, so ``merge_subjects`` always salts large subjects. Only their
-bounded list is broadcast by hint; other sides are broadcast when Spark has measured them to be small.
+Adaptive execution can split an oversized partition on either side of an inner join, and on the left of a left,
+semi or anti join; ``restrict_to`` and ``attach`` keep event rows in such a position. But it goes by the bytes that
+enter a join, so it misses a key whose rows multiply or compress well. ``join_evenly`` goes by the rows that come
+out. Nothing is broadcast by hint; Spark broadcasts a side when it has measured it to be small.
 """
 
 import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.errors import InputError
 from cohortloom.functions.logic import any_of
-from cohortloom.operators.frames import evaluate_once, small_table, stack
+from cohortloom.operators.frames import evaluate_once, stack
+from cohortloom.workspace import materialize
 
-ROWS_PER_TASK = 50_000
-MAX_SALTED_SUBJECTS = 10_000
+LARGE_KEY_ROWS = 10_000
 
-# The share of the rows from which a subject is heavy, and the share of the ids inspected to find those.
-_HEAVY_SHARE = 0.01
-_INSPECTED_SHARE = 0.01
-
-# Slices are hashed to tasks, so several small ones even out better than one large one.
-_SLICES_PER_TASK = 8
+# A key that is only just large is dealt over this many tasks, and a larger one over more in proportion.
+_LEAST_SLICES = 8
 
 
 def restrict_to(df: DataFrame, listed: DataFrame | None, column: str = "empi") -> DataFrame:
@@ -33,101 +28,86 @@ def restrict_to(df: DataFrame, listed: DataFrame | None, column: str = "empi") -
     return df if listed is None else df.join(listed.select(column), column, "left_semi")
 
 
-def heavy_keys(*frames: DataFrame, keys: Sequence[str] = ("empi",)) -> Column:
-    """A condition for ``attach`` that holds for at most 100 keys, among them any with over 1% of the rows.
-
-    They are estimated from a hundredth of the keys, which affects only how a join is spread, not its rows.
-    """
-    inspected = stack(df.select(*keys) for df in frames).sample(_INSPECTED_SHARE, seed=0)
-    frequent = inspected.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], _HEAVY_SHARE).first()[0]
-    return F.xxhash64(*keys).isin(frequent or [])
-
-
-def attach(
-    rows: DataFrame, details: DataFrame, keys: Sequence[str] = ("empi",), how: str = "left", heavy: Column | None = None
-) -> DataFrame:
-    """Add the columns of ``details`` to event rows. Several details for one key multiply its rows.
+def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str] = ("empi",), how: str = "left") -> DataFrame:
+    """Add the columns of ``details``, which has few rows per key, to event rows.
 
     Spark splits an oversized partition only if both sides come straight from a shuffle and no later step
     counts on the join's partitioning. Passing the keys through ``evaluate_once`` sees to both, because
     Spark assumes nothing about how generated columns are partitioned.
-
-    Oversized means hundreds of compressed megabytes, which identical rows are slow to reach. ``heavy`` keys
-    are spread at any size: each task's rows get a slice of their own, and their details go to every slice.
     """
     columns = list(dict.fromkeys([*rows.columns, *(() if how in ("left_semi", "left_anti") else details.columns)]))
-    if heavy is not None:
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise InputError(f"a {how} join cannot be salted")
-        slices = _shuffle_partitions(rows)
-        every_slice = F.when(heavy, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(F.lit(0)))
-        rows = rows.withColumn("_slice", F.when(heavy, F.spark_partition_id() % slices).otherwise(0))
-        details, keys = details.withColumn("_slice", F.explode(every_slice)), [*keys, "_slice"]
     joined = evaluate_once(rows, *keys).join(evaluate_once(details, *keys), list(keys), how)
     return evaluate_once(joined, *keys).select(*columns)
 
 
-def cohort_left_join(
-    cohort: DataFrame, events: DataFrame, keys: Sequence[str] = ("empi",), heavy: Column | None = None
-) -> DataFrame:
-    """Every cohort row with each of its events, or once with nulls if it has none.
+def cohort_left_join(cohort: DataFrame, events: DataFrame, keys: Sequence[str] = ("empi",)) -> DataFrame:
+    """Every cohort row with each of its events, or once with nulls if it has none."""
+    return join_evenly([cohort, events], keys, "left")
 
-    A plain left join would put the events on the side that cannot be split.
-    """
-    without_events = attach(cohort, events.select(*keys).distinct(), keys, "left_anti")
-    return stack([without_events, attach(events, cohort, keys, "inner", heavy)])
+
+def merge_subjects(frames: Sequence[DataFrame], large_key_rows: int = LARGE_KEY_ROWS) -> DataFrame:
+    """Full outer join on ``empi``. Repeated ids multiply, and a frame that lacks an id gives nulls."""
+    return join_evenly(frames, ["empi"], "full", large_key_rows)
 
 
 def merge_periods(panels: Sequence[DataFrame]) -> DataFrame:
     """Full outer join of panels, each with at most one row per subject and period."""
-    return _full_join(panels, ["empi", "period"])
+    return reduce(lambda merged, panel: merged.join(panel, ["empi", "period"], "full"), panels)
 
 
-def merge_subjects(frames: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Full outer join on ``empi``. Repeated ids multiply, and a frame that lacks an id gives nulls.
+def join_evenly(
+    frames: Sequence[DataFrame], keys: Sequence[str], how: str, large_key_rows: int = LARGE_KEY_ROWS
+) -> DataFrame:
+    """An inner, left or full join in which no key that yields over ``large_key_rows`` rows is left to one task.
 
-    A subject that would yield more than ``rows_per_task`` rows is spread over several tasks: its rows in
-    the frame where it has most are dealt into slices, and its other rows are copied to every slice.
+    Such a key's rows in the frame where it has most are dealt over tasks, and its other rows are copied to each
+    of those. Rows are sent to their task by number, which adaptive execution leaves alone. The key columns are
+    read once more to find the large keys; there may be any number of them.
     """
-    largest = _largest_subjects(frames, rows_per_task)
-    if not largest:
-        return _full_join(frames, ["empi"])
-
-    salting = F.broadcast(small_table(frames[0].sparkSession, largest, empi="string", _dealt="long", _slices="long"))
-    sliced = []
-    for index, frame in enumerate(frames):
-        original = F.coalesce("_dealt", F.lit(index)) == index
-        # The partition id separates identical rows and, unlike a random salt, is the same on a retry.
-        own_slice = F.zeroifnull(F.pmod(F.xxhash64(*frame.columns, F.spark_partition_id()), "_slices"))
-        targets = F.when(original, F.array(own_slice)).otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
-        salted = frame.join(salting, "empi", "left").withColumn("_targets", targets)
-        marker = original.alias(f"_original_{index}")
-        sliced.append(salted.select(*frame.columns, marker, F.explode("_targets").alias("_slice")))
-
-    # A slice that was dealt no row holds only copies, which must not pass for unmatched rows.
+    large = materialize(_large_keys(frames, keys, large_key_rows), "large-keys")
+    if large.isEmpty():
+        return reduce(lambda joined, frame: joined.join(frame, list(keys), how), frames)
+
+    tasks = _shuffle_partitions(large)
+    dealt = [_deal(frame.join(large, list(keys), "left"), index, keys, tasks) for index, frame in enumerate(frames)]
+    joined = reduce(
+        lambda one, other: one.repartitionById(tasks, "_task").join(
+            other.repartitionById(tasks, "_task"), [*keys, "_task"], how
+        ),
+        dealt,
+    )
+    # A task that was dealt no row of a key holds only copies, which must not pass for unmatched rows.
     markers = [f"_original_{index}" for index in range(len(frames))]
-    return _full_join(sliced, ["empi", "_slice"]).where(any_of(map(F.col, markers))).drop("_slice", *markers)
+    return joined.where(any_of(map(F.col, markers))).drop("_task", *markers)
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _full_join(frames: Sequence[DataFrame], keys: list[str]) -> DataFrame:
-    return reduce(lambda merged, frame: merged.join(frame, keys, "full"), frames)
+def _large_keys(frames: Sequence[DataFrame], keys: Sequence[str], large_key_rows: int) -> DataFrame:
+    """The large keys, each with the index of the frame to deal (``_dealt``) and its number of ``_slices``."""
+    ids = stack(frame.select(*keys, F.lit(index).alias("_frame")) for index, frame in enumerate(frames))
+    counts = [F.count_if(F.col("_frame") == index) for index in range(len(frames))]
+    sizes = ids.groupBy(*keys).agg(
+        (math.prod(F.greatest(count, F.lit(1.0)) for count in counts) / large_key_rows).alias("_size"),
+        (F.array_position(F.array(*counts), F.array_max(F.array(*counts))) - 1).alias("_dealt"),
+    )
+    slices = F.ceil(F.least(_LEAST_SLICES * F.col("_size"), F.lit(_shuffle_partitions(ids))))
+    return sizes.where(F.col("_size") > 1).select(*keys, "_dealt", slices.alias("_slices"))
 
 
-def _largest_subjects(frames: Sequence[DataFrame], rows_per_task: int) -> list[Row]:
-    """The subjects worth salting, each with the index of the frame to deal and its number of slices.
+def _deal(frame: DataFrame, index: int, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Give each row of frame ``index`` its ``_task``, or a copy for each task of a key that another frame deals.
 
-    Any beyond the largest ``MAX_SALTED_SUBJECTS`` are a tiny share of the output and are joined unsalted.
+    Rows are dealt in turn, which also parts identical ones. They are first put in the order of their content, as
+    Spark does before its own round-robin shuffle, so that a retried task deals them in the same way.
     """
-    ids = stack(frame.select("empi", F.lit(index).alias("frame")) for index, frame in enumerate(frames))
-    counts = [F.count_if(F.col("frame") == index) for index in range(len(frames))]
-    sizes = ids.groupBy("empi").agg(
-        (math.prod(F.greatest(count, F.lit(1.0)) for count in counts) / rows_per_task).alias("tasks"),
-        (F.array_position(F.array(*counts), F.array_max(F.array(*counts))) - 1).alias("frame"),
-    )
-    slices = F.ceil(_SLICES_PER_TASK * F.least("tasks", F.lit(_shuffle_partitions(ids))))
-    largest = sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks"), "empi")
-    return largest.select("empi", "frame", slices).take(MAX_SALTED_SUBJECTS)
+    columns = [column for column in frame.columns if column not in ("_dealt", "_slices")]
+    original = F.coalesce("_dealt", F.lit(index)) == index
+    ordered = frame.sortWithinPartitions(F.when(F.col("_dealt") == index, F.xxhash64(F.to_json(F.struct(*columns)))))
+    numbered = ordered.withColumn("_turn", F.monotonically_increasing_id() + F.spark_partition_id())
+    own_slice = F.array(F.zeroifnull(F.col("_turn") % F.col("_slices")))
+    slices = F.when(original, own_slice).otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
+    sliced = numbered.select(*columns, original.alias(f"_original_{index}"), F.explode(slices).alias("_task"))
+    return sliced.withColumn("_task", ((F.pmod(F.xxhash64(*keys), F.lit(tasks)) + F.col("_task")) % tasks).cast("int"))

@@ -29,19 +29,20 @@ def aggregate_with_median(
 ) -> DataFrame:
     """``df.groupBy(keys).agg(aggregates)`` plus the exact median of the finite numbers in ``value``.
 
-    No task holds more than ``max_values`` values of a group. ``df`` is read at least twice.
+    No task holds more than ``max_values`` values of a group. ``df`` is read twice, and once more to set aside the
+    values of any larger groups, which alone take part in the narrowing.
     """
     sizes = df.groupBy(*keys).agg(
         F.min(value).alias("_low"), F.max(value).alias("_high"), F.count(value).alias("_inside")
     )
     too_wide = (F.col("_inside") > max_values) & (F.col("_low") < F.col("_high"))
-    ranges = sizes.where(too_wide)
+    ranges = materialize(sizes.where(too_wide), "median-ranges")
     if ranges.isEmpty():
         return df.groupBy(*keys).agg(*aggregates, F.median(value).alias(median_column))
 
-    ranges = materialize(ranges, "median-ranges")
+    large = materialize(_with_ranges(df.select(*keys, value), ranges, keys, "left_semi"), "large-groups")
     while not ranges.where(too_wide).isEmpty():
-        narrowed = _narrow(_with_ranges(df, ranges.where(too_wide), keys, "inner"), keys, value)
+        narrowed = _narrow(_with_ranges(large, ranges.where(too_wide), keys, "inner"), keys, value)
         ranges = materialize(ranges.where(~too_wide).unionByName(narrowed), "median-ranges")
     clamped = _with_ranges(df, ranges, keys, "left")
     return clamped.groupBy(*keys).agg(*aggregates, F.median(_clamp(value)).alias(median_column))

@@ -28,19 +28,20 @@ def stratified_sample(subjects: DataFrame, stratum: str, size: int = 25, seed: s
     return drawn.join(sizes, stratum).select(stratum, "draw_no", "empi", "stratum_size")
 
 
-def cases_and_controls(demographics: DataFrame, diagnoses: DataFrame, concepts: Concepts) -> DataFrame:
-    """The ``STRATUM`` of each case (a type 2 diagnosis) and control (no diabetes diagnosis), with ``is_case``.
-
-    It comes from the subject's latest demographics row that has a gender and a plausible age.
-    """
+def strata(demographics: DataFrame) -> DataFrame:
+    """Each subject's ``STRATUM``, from its latest demographics row that has a gender and a plausible age."""
     rows = drop_missing(demographics.select("empi", "delivered_at", to_number("age").alias("age"), "gender"), "age")
     usable = rows.where(F.col("gender").isNotNull() & F.col("age").between(0, OLDEST_PLAUSIBLE_AGE))
     current = greatest_per_key(usable, ["empi"], ["delivered_at", "age", "gender"])
+    return current.select("empi", "gender", F.floor(F.col("age") / 10).cast("int").alias("age_decade"))
+
+
+def cases_and_controls(demographics: DataFrame, diagnoses: DataFrame, concepts: Concepts) -> DataFrame:
+    """The ``strata`` of the cases (a type 2 diagnosis) and controls (no diabetes diagnosis), with ``is_case``."""
     diabetic = concepts.flag(diagnoses, DIAGNOSES.table, DIAGNOSIS_CONCEPTS)
     diabetic = diabetic.groupBy("empi").agg(F.bool_or("t2_diagnosis").alias("type_2"))
-    eligible = current.join(diabetic, "empi", "left").where("type_2 IS NOT FALSE")
-    decade = F.floor(F.col("age") / 10).cast("int")
-    return eligible.select("empi", "gender", decade.alias("age_decade"), F.col("type_2").isNotNull().alias("is_case"))
+    eligible = strata(demographics).join(diabetic, "empi", "left").where("type_2 IS NOT FALSE")
+    return eligible.select("empi", *STRATUM, F.col("type_2").isNotNull().alias("is_case"))
 
 
 def match_controls(candidates: DataFrame) -> DataFrame:

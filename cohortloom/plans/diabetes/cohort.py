@@ -1,6 +1,6 @@
 """The longitudinal diabetes table of a cohort."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,11 +64,18 @@ def cohort_table(
 
 
 def deliver_cohort(
-    crosswalk: DataFrame, records: ClinicalRecords, members: DataFrame, concepts: Concepts, output: str, **options
+    crosswalk: DataFrame,
+    records: ClinicalRecords,
+    members: DataFrame,
+    concepts: Concepts,
+    output: str,
+    headers: Mapping[str, str] | None = None,
+    **options,
 ) -> Outcome:
     """Write ``cohort_table`` as CSV, sorted by subject and period, and report ``status_counts``."""
     require_concepts(concepts)
-    written = write_csv(sort_panel(cohort_table(crosswalk, records, members, concepts, **options)), output)
+    table = cohort_table(crosswalk, records, members, concepts, **options)
+    written = write_csv(sort_panel(table), output, headers=headers)
     report = {measure: {"by_code": {}, "known_by_period": {}} for measure in CODE_COLUMNS}
     for tally in sorted(status_counts(written).collect(), key=lambda row: (row.code or 0, row.period or 0)):
         kind, key = ("known_by_period", tally.period) if tally.code is None else ("by_code", tally.code)

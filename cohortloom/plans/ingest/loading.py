@@ -41,9 +41,10 @@ def store_load(load: Load, layout: Layout, folder: str, delivered_at: dt.date |
     """Write ``<table>.parquet``, ``<table>_quarantine`` and ``<table>_files`` under ``folder``.
 
     ``folder`` can then serve as the data folder of any job. ``delivered_at`` stamps the rows for the jobs
-    that tell deliveries apart.
+    that tell deliveries apart, and dates in one of the layout's ``date_formats`` are stored in the standard form.
     """
-    rows = load.rows if delivered_at is None else load.rows.withColumn("delivered_at", moment(delivered_at))
+    rows = layout.with_standard_dates(load.rows, layout.date_formats)
+    rows = rows if delivered_at is None else rows.withColumn("delivered_at", moment(delivered_at))
     table = write_parquet(rows, f"{folder}/{layout.table}.parquet")
     write_csv(load.quarantine, f"{folder}/{layout.table}_quarantine")
     write_csv(load.files, f"{folder}/{layout.table}_files")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.layouts import layout_of
 from cohortloom.operators.deliveries import delivery_batches
-from cohortloom.plans.ingest import loading
+from cohortloom.plans.ingest import handover, loading
 from cohortloom.plans.ingest.current import CurrentDemographics, CurrentLabResults
 from cohortloom.sources.lines import archived_lines
 from cohortloom.sources.study import StudyData
@@ -25,6 +25,13 @@ def extract_ingest(spark: SparkSession, data_dir: str, extract: str = "Med") ->
     return loading.store_load(loading.load_archived(lines, layout), layout, scratch_path(spark, "ingest")).table
 
 
+def cohort_extract_handover(spark: SparkSession, data_dir: str, cohort: str = "diabetes_study") -> DataFrame:
+    """A study's own subjects' lines of every listed extract, whatever its columns, as handed on to it."""
+    study = StudyData(spark, data_dir)
+    load = handover.load_all_archived(archived_lines(study["extract_lines"]))
+    return handover.hand_over(load, study.members(cohort), scratch_path(spark, "handover")).table
+
+
 def demographics_upsert(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
     """Each subject's current demographics, after merging all deliveries into a stored table."""
     current = CurrentDemographics(spark, scratch_path(spark, "current-demographics"))

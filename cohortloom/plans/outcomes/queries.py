@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.plans.diabetes.status import period_status
-from cohortloom.plans.outcomes import population, survival, treatment
+from cohortloom.plans.outcomes import associations, population, survival, treatment
 from cohortloom.plans.phenotypes.queries import COHORT
 from cohortloom.plans.phenotypes.table import phenotypes
 from cohortloom.sources.study import StudyData
@@ -35,6 +35,13 @@ def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.characteristics(described, period_status(records, study.concepts, members))
 
 
+def diagnosis_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every diagnosis code's association with type 2 diabetes, adjusted for gender, age and the number of codes."""
+    study = StudyData(spark, data_dir)
+    status = period_status(study.records, study.concepts)
+    return associations.code_associations(study["demographics"], study["diagnoses"], status)
+
+
 def drug_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's episodes of continuous exposure to each drug class."""
     study = StudyData(spark, data_dir)

@@ -7,7 +7,7 @@ demographics to one row per subject and the results to few rows before they join
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.aggregates import min_where, sum_where
@@ -25,8 +25,9 @@ from cohortloom.functions.times import day_of, whole_days
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
 from cohortloom.operators.frames import project, tag
-from cohortloom.operators.joins import attach, heavy_keys
+from cohortloom.operators.joins import attach, join_evenly
 from cohortloom.operators.measurements import measurements
+from cohortloom.workspace import materialize
 
 FILTRATION_CONCEPTS = ("egfr", "creatinine")
 
@@ -48,15 +49,14 @@ def person_terms(demographics: DataFrame, legacy: bool = False) -> DataFrame:
     return people.select("empi", female.alias("female"), person_term(to_number("age"), race_factor).alias("person"))
 
 
-def with_egfr(
-    results: DataFrame, demographics: DataFrame, heavy: Column | None = None, legacy: bool = False
-) -> DataFrame:
+def with_egfr(results: DataFrame, demographics: DataFrame, legacy: bool = False) -> DataFrame:
     """Add ``origin`` and ``egfr`` to eGFR and creatinine measurements, the latter once per demographics row.
 
-    Without an age, legacy deliveries took the creatinine itself for the eGFR.
+    ``results`` are stored on the way, so they should have only the columns that are wanted. Without an age,
+    legacy deliveries took the creatinine itself for the eGFR.
     """
     people = tag(person_terms(demographics, legacy), concept="creatinine")
-    joined = attach(results, people, ["empi", "concept"], heavy=heavy)
+    joined = join_evenly([materialize(results, "filtration-results"), people], ["empi", "concept"], "left")
     reported = F.col("concept") == "egfr"
     as_it_is = reported | F.col("person").isNull() if legacy else reported
     return joined.withColumns(
@@ -70,7 +70,7 @@ def with_egfr(
 def series(demographics: DataFrame, vitals: DataFrame, labs: DataFrame, concepts: Concepts) -> DataFrame:
     """Every reported and computed eGFR, undated and unreadable ones included."""
     results = measurements(vitals, labs, concepts, FILTRATION_CONCEPTS)
-    estimated = with_egfr(results, demographics, heavy_keys(vitals, labs))
+    estimated = with_egfr(results.select("empi", "concept", "measured_at", "value"), demographics)
     return estimated.select("empi", "measured_at", "origin", "egfr")
 
 

@@ -19,8 +19,8 @@ from cohortloom.functions.aggregates import ever
 from cohortloom.functions.logic import flag
 from cohortloom.functions.times import whole_days
 from cohortloom.operators.concepts import Concepts
-from cohortloom.operators.frames import stack
-from cohortloom.operators.joins import cohort_left_join, heavy_keys, restrict_to
+from cohortloom.operators.frames import project, stack
+from cohortloom.operators.joins import join_evenly, restrict_to
 from cohortloom.operators.measurements import measurements, weights_in_pounds
 from cohortloom.plans.phenotypes.extremes import ObesityLimits, laboratory_features, obesity_features
 from cohortloom.plans.phenotypes.filtration import FILTRATION_CONCEPTS, with_egfr
@@ -52,8 +52,9 @@ def legacy_phenotypes(
     Unless ``repeated``, a subject's rows are folded into one with the greatest ``ckd_control``.
     """
     require_concepts(concepts)
-    listed, heavy = restrict_to(demographics, members), heavy_keys(records.vitals, records.labs)
-    results = materialize(_placed_results(records, listed, concepts, heavy), "legacy-results")
+    listed = restrict_to(project(demographics, ["empi", "gender", "race", "age"], "demographics"), members)
+    listed = materialize(listed, "listed-demographics")
+    results = materialize(_placed_results(records, listed, concepts), "legacy-results")
     events = stack([results, kidney_diagnoses(records.diagnoses, concepts), listed.select("empi")])
     clinical = events.groupBy("empi").agg(
         *obesity_features(limits),
@@ -66,9 +67,8 @@ def legacy_phenotypes(
     if not repeated:
         return subjects.select(*PHENOTYPE_COLUMNS)
 
-    each_version = cohort_left_join(materialize(subjects, "legacy-subjects"), listed.select("empi"))
     each_egfr = results.dropna(subset=["place"]).select("empi", flag(F.col("egfr") < NORMAL_EGFR).alias("low"))
-    rows = cohort_left_join(each_version, each_egfr, heavy=heavy)
+    rows = join_evenly([materialize(subjects, "legacy-subjects"), listed.select("empi"), each_egfr], ["empi"], "left")
     return rows.withColumn("ckd_control", F.coalesce("renal", "low")).select(*PHENOTYPE_COLUMNS)
 
 
@@ -85,7 +85,7 @@ def changed_cells(current: DataFrame, legacy: DataFrame) -> DataFrame:
     return both.select("empi", F.inline(F.array(*cells))).where("NOT legacy_value <=> current_value")
 
 
-def _placed_results(records: ClinicalRecords, demographics: DataFrame, concepts: Concepts, heavy: Column) -> DataFrame:
+def _placed_results(records: ClinicalRecords, demographics: DataFrame, concepts: Concepts) -> DataFrame:
     """All measurements; those of filtration with their ``egfr``, time and ``place`` in the legacy order.
 
     Reported values came before computed ones, and within each the chart before the laboratory.
@@ -94,7 +94,8 @@ def _placed_results(records: ClinicalRecords, demographics: DataFrame, concepts:
     place = F.expr("struct(origin = 'computed' AS computed, data_source = 'Lab' AS laboratory, row_order)")
     filtration = F.col("concept").isin(*FILTRATION_CONCEPTS)
     details = {"egfr": F.col("egfr"), "measured_at": F.col("measured_at"), "place": place}
-    return with_egfr(results, demographics, heavy, legacy=True).select(
+    results = results.select("empi", "concept", "value", "measured_at", "data_source", "row_order")
+    return with_egfr(results, demographics, legacy=True).select(
         "empi", "concept", "value", *(F.when(filtration, value).alias(name) for name, value in details.items())
     )
 

@@ -25,17 +25,20 @@ LATEST_NAME_COLUMNS = {"lipid_drug": "lipidmed_name", "noninsulin_drug": "oad_na
 CURRENT_SINCE = dt.date(2019, 3, 3)
 
 
-def prescriptions(medications: DataFrame, concepts: Concepts) -> DataFrame:
-    """Rows of the drug classes, with their ``time`` and a flag per class.
+def prescriptions(medications: DataFrame, concepts: Concepts, all_matches: bool = False) -> DataFrame:
+    """Rows of the drug classes, with their ``time``, and per class ``matches_<class>`` and whether it counts.
 
-    Insulin counts for outpatients only, since wards also give it to people without diabetes.
+    Insulin counts for outpatients only, since wards also give it to people without diabetes. A row ``exposes`` if it
+    counts for some class; the others are left out unless ``all_matches`` are wanted.
     """
     outpatient = equals_ignoring_case("inpatient_outpatient", ["outpatient"])
-    return (
+    matches = {f"matches_{name}": F.col(name) for name in DRUG_CLASSES}
+    rows = (
         concepts.flag(medications, MEDICATIONS.table, list(DRUG_CLASSES))
-        .withColumns({"insulin": F.col("insulin") & outpatient, "time": MEDICATIONS.time()})
-        .where(any_of(F.col(name) for name in DRUG_CLASSES))
+        .withColumns({**matches, "insulin": F.col("insulin") & outpatient, "time": MEDICATIONS.time()})
+        .withColumn("exposes", any_of(F.col(name) for name in DRUG_CLASSES))
     )
+    return rows if all_matches else rows.where("exposes")
 
 
 def exposure_features(since: dt.date = CURRENT_SINCE, legacy: bool = False) -> list[Column]:

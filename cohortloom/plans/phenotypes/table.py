@@ -1,6 +1,7 @@
 """The 26-column cardiometabolic table of a cohort, from one scan of each event extract."""
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +63,8 @@ def phenotypes(
     """``PHENOTYPE_COLUMNS`` for each member with a demographics row or any matching record.
 
     A feature is null, never 0, where the subject has no record that bears on it. With ``match_counts``
-    there is also a column ``n_<concept>`` for the subject's rows of each concept.
+    there is also a column ``n_<concept>`` for the subject's rows of each concept, and a member whose only matches
+    bear on no feature has a row whose ``empi`` is null.
     """
     require_concepts(concepts)
     results = weights_in_pounds(measurements(records.vitals, records.labs, concepts, RESULT_CONCEPTS))
@@ -81,13 +83,16 @@ def phenotypes(
     if match_counts:
         named = (*RESULT_CONCEPTS, *KIDNEY_DIAGNOSES)
         findings += [sum_where(F.col("concept") == name, "n_rows").alias(f"n_{name}") for name in named]
-        exposures += [F.count_if(name).alias(f"n_{name}") for name in DRUG_CLASSES]
+        exposures += [F.count_if(f"matches_{name}").alias(f"n_{name}") for name in DRUG_CLASSES]
 
     # Drug names force a sort-based aggregate, so they are kept apart from the purely numeric one. Both
     # end up partitioned by subject, which makes the join free of a further shuffle.
     clinical = restrict_to(stack(events).groupBy("empi").agg(*findings), members)
-    drugs = restrict_to(prescriptions(records.medications, concepts).groupBy("empi").agg(*exposures), members)
-    table = clinical.join(drugs, "empi", "full")
+    drugs = prescriptions(records.medications, concepts, all_matches=match_counts).groupBy("empi")
+    drugs = restrict_to(drugs.agg(*exposures, F.bool_or("exposes").alias("_exposed")), members)
+    table = tag(clinical, _recorded=True).join(drugs, "empi", "full")
+    table = table.withColumn("empi", F.when(F.col("_recorded") | F.col("_exposed"), F.col("empi"))) if match_counts else table
+    table = table.drop("_recorded", "_exposed")
     return table.select(*PHENOTYPE_COLUMNS, *(name for name in table.columns if name not in PHENOTYPE_COLUMNS))
 
 
@@ -98,6 +103,7 @@ def deliver_phenotypes(
     concepts: Concepts,
     output: str,
     header: bool = True,
+    headers: Mapping[str, str] | None = None,
     **options,
 ) -> Outcome:
     """Write ``phenotypes`` as CSV, and report the members' matched rows and subjects per concept."""
@@ -107,5 +113,5 @@ def deliver_phenotypes(
         f"struct(coalesce(sum({count}), 0) AS n_rows, count_if({count} > 0) AS n_subjects) AS {count[2:]}"
         for count in table.columns[len(PHENOTYPE_COLUMNS) :]
     )
-    written = write_csv(table.select(*PHENOTYPE_COLUMNS), output, header)
+    written = write_csv(table.dropna(subset=["empi"]).select(*PHENOTYPE_COLUMNS), output, header, headers)
     return Outcome(written, table.selectExpr(*tallies).first().asDict(recursive=True))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.aggregates import max_where
 from cohortloom.functions.times import whole_days
 from cohortloom.layouts import CROSSWALK, layout_of
 from cohortloom.operators.frames import stack_tables
@@ -26,23 +27,33 @@ def rows_per_subject(extracts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def delivery_quality(extracts: Mapping[str, DataFrame], late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Per event table and delivery: its rows, how many are undated, late or new, and the times it covers."""
-    delivery = ["source_table", "delivered_at"]
-    timed = {table: df.select("delivered_at", layout_of(table).time().alias("time")) for table, df in extracts.items()}
-    contents = stack_tables(timed).groupBy(*delivery).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("time").isNull()).alias("n_undated"),
-        F.count_if(whole_days("time", "delivered_at") > late_after_days).alias("n_late"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+    """Per event table and delivery: its rows, how many are undated, late or new, and the times it covers.
+
+    One scan feeds two groupings: by delivery, and by the digest of a row's content for the delivery that brought
+    it first. So long remarks are never shuffled.
+    """
+    rows = stack_tables({table: _digested(df, table) for table, df in extracts.items()})
+    totals = {
+        "n_rows": F.count("*"),
+        "n_undated": F.count_if(F.col("time").isNull()),
+        "n_late": F.count_if(whole_days("time", "delivered_at") > late_after_days),
+        "first_time": F.min("time"),
+        "last_time": F.max("time"),
+    }
+    groupings = [["source_table", "delivery"], ["source_table", "content"]]
+    groups = rows.groupingSets(groupings, "source_table", "delivery", "content").agg(
+        F.min("delivered_at").alias("delivered_at"), *(total.alias(name) for name, total in totals.items())
     )
-    novelty = stack_tables({table: _first_deliveries(df) for table, df in extracts.items()}).groupBy(*delivery).count()
-    return contents.join(novelty, delivery, "left").select(
-        *delivery, "n_rows", "n_undated", "n_late", F.zeroifnull("count").alias("n_new"), "first_time", "last_time"
+    n_rows, n_undated, n_late, *times = (max_where(F.col("content").isNull(), name).alias(name) for name in totals)
+    n_new = F.count("content").alias("n_new")
+    return groups.groupBy("source_table", "delivered_at").agg(n_rows, n_undated, n_late, n_new, *times)
+
+
+def _digested(df: DataFrame, table: str) -> DataFrame:
+    fields = F.to_json(F.array(*(column for column in df.columns if column != "delivered_at")))
+    return df.select(
+        "delivered_at",
+        F.col("delivered_at").alias("delivery"),
+        F.unhex(F.sha2(fields, 256)).alias("content"),
+        layout_of(table).time().alias("time"),
     )
-
-
-def _first_deliveries(df: DataFrame) -> DataFrame:
-    """For each distinct row, the delivery that brought it first."""
-    contents = [column for column in df.columns if column != "delivered_at"]
-    return df.groupBy(*contents).agg(F.min("delivered_at").alias("delivered_at")).select("delivered_at")

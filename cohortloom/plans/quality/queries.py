@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.layouts import ALL_LAYOUTS, EVENT_LAYOUTS
+from cohortloom.operators.frames import stack_tables
 from cohortloom.operators.measurements import MEASUREMENT_CONCEPTS, measurements
 from cohortloom.plans.quality import extracts, values
+from cohortloom.plans.quality.dates import format_counts
 from cohortloom.plans.quality.outliers import plausible_ranges
 from cohortloom.sources.study import StudyData
 
@@ -24,6 +26,13 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.delivery_quality(StudyData(spark, data_dir).extracts(EVENT_LAYOUTS))
 
 
+def date_format_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each date column are written in each known format, are blank or cannot be read."""
+    study = StudyData(spark, data_dir)
+    dated = (layout for layout in ALL_LAYOUTS if layout.date_columns)
+    return stack_tables({layout.table: format_counts(study[layout.table], layout.date_columns) for layout in dated})
+
+
 def result_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many results of each measurement cannot be read as a number, and why."""
     study = StudyData(spark, data_dir)

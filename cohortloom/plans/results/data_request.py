@@ -10,10 +10,10 @@ from cohortloom.layouts import LABS, VITALS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import filter_time
 from cohortloom.operators.frames import project, stack, tag
-from cohortloom.operators.joins import attach, cohort_left_join, heavy_keys, restrict_to
+from cohortloom.operators.joins import cohort_left_join, restrict_to
 from cohortloom.operators.measurements import measurements
 from cohortloom.outcome import Outcome
-from cohortloom.sources.sinks import write_csv
+from cohortloom.sources.sinks import header_names, write_csv
 from cohortloom.workspace import materialize
 
 # What is requested by default.
@@ -61,12 +61,11 @@ def requested_rows(
     concepts.require(measures, VITALS.table, LABS.table)
     results = filter_time(measurements(vitals, labs, concepts, measures), "measured_at", start, end)
     results = results.select(F.col("concept").alias("measure"), "empi", *RESULT_COLUMNS)
-    heavy = heavy_keys(vitals, labs)
-    results = materialize(attach(results, members, how="left_semi", heavy=heavy), "requested-results")
-
     registered = restrict_to(project(crosswalk, ["empi", "subject_id"], "crosswalk"), members)
+    registered = materialize(registered, "registered-members")
+    results = materialize(restrict_to(results, registered), "requested-results")
     wanted = registered.select(F.explode(F.lit(list(measures))).alias("measure"), "empi", "subject_id")
-    return cohort_left_join(wanted, results, ["measure", "empi"], heavy)
+    return cohort_left_join(wanted, results, ["measure", "empi"])
 
 
 def deliver_request(
@@ -78,16 +77,20 @@ def deliver_request(
     outputs: Mapping[str, str],
     start: dt.date = REQUEST_START,
     end: dt.date = REQUEST_END,
+    headers: Mapping[str, str] | None = None,
 ) -> Outcome:
     """Write one CSV per measure, at its path in ``outputs``.
 
     A measure that is only charted, such as BMI, is written without the laboratory's columns.
     """
+    names = header_names(["empi", "subject_id", *RESULT_COLUMNS], headers)
     rows = requested_rows(crosswalk, vitals, labs, members, concepts, list(outputs), start, end)
+    rows = materialize(rows, "requested-rows", partition_by=["measure"])
     written = []
     for measure, path in outputs.items():
         columns = RESULT_COLUMNS if concepts.tests(measure, LABS.table) else CHART_ONLY_COLUMNS
         file_rows = rows.where(F.col("measure") == measure).select("empi", "subject_id", *columns)
-        written.append(tag(write_csv(file_rows, path), measure=measure))
+        own_names = {column: name for column, name in names.items() if column in file_rows.columns}
+        written.append(tag(write_csv(file_rows, path, headers=own_names), measure=measure))
     delivered = stack(written)
     return Outcome(delivered.select(*sorted(delivered.columns, key=rows.columns.index)))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ def deliver_trajectory(
     item: str = "BMI",
     periods: Iterable[int] = TRAJECTORY_PERIODS,
     run_date: dt.date | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> Outcome:
     """Write ``wide_trajectory`` as CSV to ``folder/trajectory_<item>_<run date>``."""
-    name = dated_name("trajectory_" + re.sub(r"\W+", "-", item), run_date)
-    return Outcome(write_csv(wide_trajectory(vitals, item, periods), f"{folder}/{name}"), {"path": f"{folder}/{name}"})
+    path = f"{folder}/" + dated_name("trajectory_" + re.sub(r"\W+", "-", item), run_date)
+    return Outcome(write_csv(wide_trajectory(vitals, item, periods), path, headers=headers), {"path": path})

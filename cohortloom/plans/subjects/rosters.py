@@ -4,6 +4,8 @@ Values stay raw text. Every subject of any input appears, and one with several r
 for each, so that disagreeing versions stay visible to whoever works through the list.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +61,27 @@ def contact_list(crosswalk: DataFrame, contacts: DataFrame, encounters: DataFram
     return merge_subjects(parts)
 
 
-def deliver_roster(crosswalk: DataFrame, contacts: DataFrame, demographics: DataFrame, output: str) -> Outcome:
+def deliver_roster(
+    crosswalk: DataFrame,
+    contacts: DataFrame,
+    demographics: DataFrame,
+    output: str,
+    headers: Mapping[str, str] | None = None,
+) -> Outcome:
     """Write ``roster`` as CSV."""
-    return Outcome(write_csv(roster(crosswalk, contacts, demographics), output))
+    return Outcome(write_csv(roster(crosswalk, contacts, demographics), output, headers=headers))
 
 
 def deliver_contacts(
-    crosswalk: DataFrame, contacts: DataFrame, encounters: DataFrame, output: str, legacy: bool = False
+    crosswalk: DataFrame,
+    contacts: DataFrame,
+    encounters: DataFrame,
+    output: str,
+    legacy: bool = False,
+    headers: Mapping[str, str] | None = None,
 ) -> Outcome:
     """Write ``contact_list`` as CSV."""
-    return Outcome(write_csv(contact_list(crosswalk, contacts, encounters, legacy), output))
+    return Outcome(write_csv(contact_list(crosswalk, contacts, encounters, legacy), output, headers=headers))
 
 
 def deliver_clinic_contacts(
@@ -79,6 +92,8 @@ def deliver_clinic_contacts(
     output: str,
     clinic_concept: str = CLINIC_CONCEPT,
     legacy: bool = False,
+    headers: Mapping[str, str] | None = None,
 ) -> Outcome:
     """``deliver_contacts`` counting only visits to the listed clinics."""
-    return deliver_contacts(crosswalk, contacts, clinic_visits(encounters, concepts, clinic_concept), output, legacy)
+    visits = clinic_visits(encounters, concepts, clinic_concept)
+    return deliver_contacts(crosswalk, contacts, visits, output, legacy, headers)

@@ -1,6 +1,7 @@
 """Making variable files from the extracts."""
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from cohortloom.functions.times import day_of
 from cohortloom.layouts import ENCOUNTERS
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.filters import drop_missing
-from cohortloom.operators.joins import attach, heavy_keys
+from cohortloom.operators.joins import join_evenly
 from cohortloom.operators.measurements import MEASUREMENT_CONCEPTS, measurements
 from cohortloom.outcome import Outcome
 from cohortloom.plans.cohorts.visits import clinic_visits
 from cohortloom.sources.sinks import dated_name, write_csv_per_label
+from cohortloom.workspace import materialize
 
 
 def variables_from_extracts(encounters: DataFrame, vitals: DataFrame, labs: DataFrame, concepts: Concepts) -> DataFrame:
@@ -21,7 +23,8 @@ def variables_from_extracts(encounters: DataFrame, vitals: DataFrame, labs: Data
     first_visit = F.min(day_of(ENCOUNTERS.time())).alias("anchor")
     anchors = clinic_visits(encounters, concepts).groupBy("empi").agg(first_visit)
     dated = drop_missing(measurements(vitals, labs, concepts), "measured_at")
-    return attach(dated, anchors, heavy=heavy_keys(vitals, labs)).select(
+    dated = materialize(dated.select("empi", "concept", "measured_at", "value"), "dated-results")
+    return join_evenly([dated, materialize(anchors, "anchors")], ["empi"], "left").select(
         F.col("concept").alias("label"),
         "empi",
         F.year("measured_at").alias("dt_yr"),
@@ -37,9 +40,10 @@ def deliver_variable_files(
     concepts: Concepts,
     folder: str,
     run_date: dt.date | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> Outcome:
     """Write one CSV per measurement to ``folder/variables_<run date>/<label>_<run date>``."""
     run_date = run_date or dt.date.today()
     path = f"{folder}/{dated_name('variables', run_date)}"
     rows = variables_from_extracts(encounters, vitals, labs, concepts)
-    return Outcome(write_csv_per_label(rows, "label", MEASUREMENT_CONCEPTS, path, run_date), {"path": path})
+    return Outcome(write_csv_per_label(rows, "label", MEASUREMENT_CONCEPTS, path, run_date, headers), {"path": path})

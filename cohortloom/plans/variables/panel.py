@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.aggregates import mean_where
-from cohortloom.functions.times import period_of_year
+from cohortloom.functions.times import period_of, period_of_year
 from cohortloom.operators.joins import merge_periods
+from cohortloom.operators.medians import aggregate_with_median
 from cohortloom.operators.panels import PANEL_KEYS, carry_forward_max
 from cohortloom.outcome import Outcome
 from cohortloom.plans.diabetes.status import status_by_subject
@@ -54,6 +55,23 @@ def case_groups(rows: DataFrame, status: DataFrame) -> DataFrame:
     return subjects.select("empi", "baseline_period", onset, group.alias("case_group"))
 
 
+def courses_before_onset(rows: DataFrame, groups: DataFrame, record_times: DataFrame) -> DataFrame:
+    """Statistics of the subjects' period means by ``label``, ``case_group`` and ``periods_before`` the end.
+
+    Incident cases of ``case_groups`` are followed from their baseline to their onset, and noncases to their last
+    record. Every subject weighs the same, and nothing is carried into an empty period.
+    """
+    last_periods = record_times.groupBy("empi").agg(period_of(F.max("time")).alias("last_period"))
+    followed = groups.where(F.col("case_group").isin("incident", "noncase")).join(last_periods, "empi", "left")
+    end = F.coalesce("first_case_period", "last_period")
+    means = rows.dropna(subset=["resultval"]).groupBy("label", *PANEL_KEYS).agg(F.avg("resultval").alias("value"))
+    steps = means.join(followed, "empi").where(F.col("period").between(F.col("baseline_period"), end))
+    keys = ["label", "case_group", "periods_before"]
+    steps = materialize(steps.withColumn("periods_before", end - F.col("period")).select(*keys, "value"), "courses")
+    moments = [F.count("*").alias("n_subjects"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")]
+    return aggregate_with_median(steps, keys, "value", moments)
+
+
 def deliver_case_groups(rows: DataFrame, status: DataFrame, folder: str) -> Outcome:
     """Write one id list per group, to ``folder/case_group=<group>``."""
     groups = materialize(case_groups(rows, status), "case-groups")

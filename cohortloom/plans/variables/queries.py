@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.layouts import EVENT_LAYOUTS
 from cohortloom.plans.diabetes.status import period_status
-from cohortloom.plans.variables import export, panel, summaries
+from cohortloom.plans.subjects.follow_up import record_times
+from cohortloom.plans.variables import export, panel, subjects, summaries
 from cohortloom.sources.sinks import write_csv, write_parquet
 from cohortloom.sources.study import StudyData
 from cohortloom.workspace import scratch_path
@@ -50,3 +52,16 @@ def incident_prevalent_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     study = StudyData(spark, data_dir)
     rows, status = summaries.study_rows(study["variable_rows"]), period_status(study.records, study.concepts)
     return panel.deliver_case_groups(rows, status, scratch_path(spark, "case-groups")).table
+
+
+def prediagnosis_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clinical variable traced back from the onset of diabetes, beside subjects who stay free of it."""
+    study = StudyData(spark, data_dir)
+    rows, status = summaries.study_rows(study["variable_rows"]), period_status(study.records, study.concepts)
+    return panel.courses_before_onset(rows, panel.case_groups(rows, status), record_times(study.extracts(EVENT_LAYOUTS)))
+
+
+def subject_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's birth, death, last record and answers on exercise and sleep, as delivered."""
+    rows = subjects.subject_rows(StudyData(spark, data_dir)["variable_rows"])
+    return write_csv(subjects.subject_table(rows), scratch_path(spark, "subject-variables"))

@@ -6,7 +6,7 @@ anchor ``dt_diff``, and the value ``resultval``.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import any_of
@@ -27,11 +27,16 @@ ANALYSIS_FILES = {
 }
 
 
+def is_wanted(wanted: Mapping[str, Sequence[str]] = ANALYSIS_FILES) -> Column:
+    """True for the rows of files in one of the folders whose path contains one of that folder's texts."""
+    path = F.col("file_path")
+    return any_of(path.startswith(folder) & any_of(map(path.contains, texts)) for folder, texts in wanted.items())
+
+
 def file_catalog(variables: DataFrame, wanted: Mapping[str, Sequence[str]] = ANALYSIS_FILES) -> DataFrame:
     """One row per wanted file, with its folder, name, label, rows and subjects."""
     path = F.col("file_path")
-    kept = any_of(path.startswith(folder) & any_of(map(path.contains, texts)) for folder, texts in wanted.items())
-    return rows_and_subjects(variables.where(kept), path).select(
+    return rows_and_subjects(variables.where(is_wanted(wanted)), path).select(
         path,
         F.substring_index(path, "/", 1).alias("folder"),
         file_name(path).alias("file_name"),

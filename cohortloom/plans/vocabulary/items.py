@@ -21,16 +21,16 @@ from cohortloom.sources.delimited import (
     scan_folder,
     tally_lines,
 )
-from cohortloom.sources.sinks import write_csv, write_list, write_lists
+from cohortloom.sources.sinks import count_unlistable, write_csv, write_list, write_lists
 from cohortloom.storage import Location
 from cohortloom.workspace import materialize
 
 
 def deliver_item_list(df: DataFrame, column: str, output: str) -> Outcome:
     """Write the distinct values of any column of an extract, sorted, as a list to cut exact terms from."""
-    items = distinct_items(df, column)
+    items = materialize(distinct_items(df, column), "items")
     write_list(items.orderBy("item"), "item", output)
-    return Outcome(items)
+    return Outcome(items, {"unlisted_items": count_unlistable(items, "item")})
 
 
 def deliver_item_lists(extracts: Mapping[str, DataFrame], folder: str) -> Outcome:
@@ -38,7 +38,7 @@ def deliver_item_lists(extracts: Mapping[str, DataFrame], folder: str) -> Outcom
     lists = {table: distinct_items(df, layout_of(table).item_column) for table, df in extracts.items()}
     items = materialize(stack_tables(lists), "items")
     write_lists(items, "item", "source_table", extracts, folder)
-    return Outcome(items)
+    return Outcome(items, {"unlisted_items": count_unlistable(items, "item")})
 
 
 def files_found(lines: DataFrame, root: str, layouts: Sequence[Layout]) -> DataFrame:
@@ -80,7 +80,7 @@ def deliver_file_items(lines: DataFrame, root: str, folder: str, layouts: Sequen
         F.count_if(~F.col("accepted")).alias("rejected_files"),
         sum_where("accepted", "n_ragged").alias("ragged_lines"),
     )
-    return Outcome(items, totals.first().asDict())
+    return Outcome(items, {**totals.first().asDict(), "unlisted_items": count_unlistable(items, "item")})
 
 
 def deliver_folder_items(spark: SparkSession, root: str, extracts: Sequence[str], folder: str) -> Outcome:

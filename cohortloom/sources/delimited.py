@@ -1,9 +1,10 @@
 """Loading pipe-delimited, unquoted extracts into all-text tables.
 
 Spark's CSV reader can only fail a whole job over one wrong header, and it overlooks short lines once
-columns are pruned. So files are read as lines: a first pass finds each file's header and ragged lines,
-and a second splits the lines of the files that were accepted. Well-formed lines are not shuffled while
-the list of files is small enough for Spark to broadcast.
+columns are pruned. So files are read as lines: a first pass finds each file's header and counts its lines by
+width, and a second splits the lines of the files that were accepted. The text of ragged lines is fetched only when
+it is asked for and an accepted file has any. No other line is shuffled while the list of files is small enough for
+Spark to broadcast.
 """
 
 import logging
@@ -19,10 +20,10 @@ from cohortloom.functions.aggregates import min_where, sum_where
 from cohortloom.functions.logic import any_of, first_that_holds
 from cohortloom.functions.text import strip
 from cohortloom.layouts import SEPARATOR, Layout
-from cohortloom.operators.frames import evaluate_once, small_table, tag
-from cohortloom.operators.joins import attach, restrict_to
-from cohortloom.sources.lines import first_line, read_lines, scan_text, with_position
-from cohortloom.sources.manifests import read_manifests
+from cohortloom.operators.frames import evaluate_once, tag
+from cohortloom.operators.joins import attach
+from cohortloom.sources.lines import first_line, scan_text, with_position
+from cohortloom.sources.manifests import listed_lines, listed_paths, read_manifests
 from cohortloom.storage import Location
 from cohortloom.workspace import materialize
 
@@ -82,10 +83,9 @@ def classify_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 def tally_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The first pass: each file's ``n_lines`` by kind and width, with the ``position`` of its first.
 
-    Only headers and lines of a width that no layout has keep their ``line_text``, so the result is small.
+    Only the layouts' own headers keep their ``line_text``, so a file gives a few rows whatever it holds.
     """
-    widths = sorted({len(layout.fields) for layout in layouts})
-    telling = (F.col("kind") == "header") | ~F.col("n_fields").isin(widths)
+    telling = F.col("line_text").isin([layout.header for layout in layouts])
     return (
         classify_lines(lines, layouts)
         .groupBy("file_path", "kind", "n_fields", F.when(telling, F.col("line_text")).alias("line_text"))
@@ -122,8 +122,7 @@ def load_lines(lines: DataFrame, layout: Layout, listing: DataFrame | None = Non
     ``listing`` has a ``file_path`` and its place ``listed_at`` for each time that a file is to be read.
     Without it every file is read once. A listed file without any line counts as missing.
     """
-    tally = materialize(tally_lines(lines, [layout]), "line-tally")
-    audit = audit_files(tally, [layout])
+    audit = audit_files(tally_lines(lines, [layout]), [layout])
     listed = tag(audit, listed_at=0) if listing is None else attach(listing, audit, ["file_path"])
     status = (
         F.when(F.col("extract_name").isNotNull(), "loaded")
@@ -132,20 +131,18 @@ def load_lines(lines: DataFrame, layout: Layout, listing: DataFrame | None = Non
     )
     listed = materialize(listed.withColumn("status", status), "listed-files")
 
-    loaded = listed.where(F.col("status") == "loaded").select("file_path", "listed_at")
-    ragged = tally.where((F.col("kind") == "data") & (F.col("n_fields") != len(layout.fields)))
+    loaded = listed.where(F.col("status") == "loaded")
     return Load(
-        _split_lines(lines, layout, loaded),
-        restrict_to(ragged, loaded, "file_path").select("file_path", "n_fields", "line_text", "n_lines"),
+        _split_lines(lines, layout, loaded.select("file_path", "listed_at")),
+        _ragged_lines(lines, layout, loaded.where(F.col("n_short") + F.col("n_long") > 0)),
         listed.groupBy("file_path", "status", *LINE_COUNTS).agg(F.count("*").alias("times_listed")),
     )
 
 
 def load_manifests(spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None) -> Load:
     """Load the files that the manifests name. A file that is named twice is read twice."""
-    listed = read_manifests(spark, manifests, root)
-    listing = small_table(spark, list(enumerate(entry.path for entry in listed)), listed_at="long", file_path="string")
-    return load_lines(read_lines(spark, sorted({entry.path for entry in listed if entry.is_file})), layout, listing)
+    listing = read_manifests(spark, manifests, root)
+    return load_lines(listed_lines(listing), layout, listing)
 
 
 def read_extract(spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None) -> DataFrame:
@@ -170,8 +167,8 @@ def adopt_header(
     renames: Mapping[str, str] | None = None,
 ) -> Layout:
     """``layout`` with the header of the first listed file, for sites whose extracts have other fields."""
-    for entry in read_manifests(spark, manifests, root):
-        if entry.is_file and (header := first_line(spark, entry.path)):
+    for path in listed_paths(read_manifests(spark, manifests, root).orderBy("listed_at")):
+        if header := first_line(spark, path):
             return layout.with_header(header, renames)
     raise InputError(f"the manifests of {layout.name} list no file with a header")
 
@@ -194,6 +191,13 @@ def load_folder(spark: SparkSession, layout: Layout, root: str) -> Load:
     return load_lines(scan_folder(spark, root, [layout]), layout)
 
 
+def _ragged_lines(lines: DataFrame, layout: Layout, files: DataFrame) -> DataFrame:
+    classified = classify_lines(lines.limit(0) if files.isEmpty() else lines, [layout])
+    ragged = classified.where((F.col("kind") == "data") & (F.col("n_fields") != len(layout.fields)))
+    kept = attach(ragged, files.select("file_path"), ["file_path"], "left_semi")
+    return kept.groupBy("file_path", "n_fields", "line_text").agg(F.count("*").alias("n_lines"))
+
+
 def _split_lines(lines: DataFrame, layout: Layout, loaded: DataFrame) -> DataFrame:
     data = classify_lines(lines, [layout]).where(F.col("kind") == "data")
     fields, width = F.col("fields"), len(layout.fields)

@@ -17,12 +17,16 @@ from cohortloom.storage import literal_path
 TEXT_FORMAT = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
-def source_file() -> Column:
-    """The path of the file that a row was read from, without URL escapes."""
-    path = F.col("_metadata.file_path")
+def unescaped(path: Column) -> Column:
+    """A path without its percent escapes."""
     return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
+def source_file() -> Column:
+    """The path of the file that a row was read from."""
+    return unescaped(F.col("_metadata.file_path"))
+
+
 def with_source(text: DataFrame) -> DataFrame:
     """Name the file and block of each line from the text reader. Works on streams."""
     block = F.col("_metadata.file_block_start")
@@ -50,6 +54,12 @@ def first_line(spark: SparkSession, path: str) -> str:
     return row.line_text.strip(WHITE_SPACE) if row else ""
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """From a lines table, each ``file_path`` with its stripped first line."""
+    first = strip(F.min_by("line_text", "position")).alias("line_text")
+    return lines.where(F.col("block") == 0).groupBy("file_path").agg(first)
+
+
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The lines table of an archive with ``file_path``, ``line_no`` (from 1) and ``line_text``."""
     place = F.col("line_no") - 1

@@ -1,45 +1,53 @@
-"""Manifests: text files that name the files of an extract, one path a line."""
+"""Manifests: text files that name the files of an extract, one path a line.
 
-from collections.abc import Sequence
+A *listing* is a table with a ``file_path`` and its place ``listed_at`` for each entry, repeats included.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from itertools import compress, islice
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
+from cohortloom.operators.frames import small_table, stack, tag
 from cohortloom.sources.lines import list_entries, read_lines
 from cohortloom.storage import Location, under
+from cohortloom.workspace import materialize
 
-# Spark's readers take their paths as a list, so the names of the files (not their contents) are gathered.
-MAX_LISTED_FILES = 2_000_000
-_PARALLEL_LOOKUPS = 32
-
-
-class ListedFile(NamedTuple):
-    path: str
-    exists: bool
-    is_file: bool
+_PARALLEL_LOOKUPS, _LOOKUPS_AT_ONCE = 32, 10_000
+_FOLDER_AND_NAME = r"(?s)\A(.*/)?([^/]+)/*\z"
 
 
-def read_manifests(spark: SparkSession, manifests: Sequence[str], root: str | None = None) -> list[ListedFile]:
-    """The listed files in order, repeats included.
+def read_manifests(spark: SparkSession, manifests: Sequence[str], root: str | None = None) -> DataFrame:
+    """The listing of manifests of any length, with paths as Spark reports the files it has read.
 
     Relative entries are looked up under ``root``, by default the working directory.
     """
-    entries: list[str] = []
     for manifest in manifests:
         if not Location(spark, manifest).exists():
             raise InputError(f"manifest {manifest} does not exist")
-        place = ["file_path", "block", "position"]
-        lines = list_entries(read_lines(spark, [manifest]), "line_text", "entry", keep=place)
-        entries += [line.entry for line in sorted(lines.take(MAX_LISTED_FILES + 1))]
-        if len(entries) > MAX_LISTED_FILES:
-            raise InputError(f"over {MAX_LISTED_FILES} files are listed; load the manifests one at a time")
+    lines = stack(tag(read_lines(spark, [manifest]), manifest=number) for number, manifest in enumerate(manifests))
+    placed = lines.withColumn("listed_at", F.struct("manifest", "file_path", "block", "position"))
+    folder, name = (F.regexp_extract("entry", _FOLDER_AND_NAME, group) for group in (1, 2))
+    entries = list_entries(placed, "line_text", "entry", keep=["listed_at"])
+    entries = materialize(entries.select("listed_at", folder.alias("folder"), name.alias("name")), "listing")
 
-    def look_up(entry: str) -> ListedFile:
-        location = Location(spark, under(root, entry))
-        is_file = location.is_file()
-        return ListedFile(location.qualified(), is_file or location.exists(), is_file)
+    written = [row.folder for row in entries.select("folder").distinct().collect()]
+    prefixes = [(each, Location(spark, under(root, each) or ".").qualified().rstrip("/") + "/") for each in written]
+    resolved = entries.join(small_table(spark, prefixes, folder="string", prefix="string"), "folder")
+    return resolved.select(F.concat("prefix", "name").alias("file_path"), "listed_at")
 
+
+def listed_paths(listing: DataFrame, test: Callable[[Location], bool] = Location.is_file) -> Iterator[str]:
+    """The paths of a listing that pass ``test``, in its order. Spark's readers take them only as a list."""
+    paths = (row.file_path for row in listing.select("file_path").toLocalIterator())
     with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
-        return list(pool.map(look_up, entries))
+        while batch := list(islice(paths, _LOOKUPS_AT_ONCE)):
+            yield from compress(batch, pool.map(lambda path: test(Location(listing.sparkSession, path)), batch))
+
+
+def listed_lines(listing: DataFrame) -> DataFrame:
+    """The lines table of the listed files that exist, each read once."""
+    return read_lines(listing.sparkSession, list(listed_paths(listing.select("file_path").distinct())))

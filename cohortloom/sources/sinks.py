@@ -6,13 +6,14 @@ returns its output read back, so that later steps and reports need not compute t
 
 import datetime as dt
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
+from cohortloom.sources.lines import source_file, unescaped
 from cohortloom.storage import Location, literal_path
 
 # RFC 4180 quoting, with padding kept. A null is an empty field and empty text is a pair of quotes.
@@ -37,17 +38,45 @@ def dated_name(stem: str, run_date: dt.date | None = None) -> str:
     return f"{stem}_{(run_date or dt.date.today()).isoformat()}"
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
-    _replacing(df, path, _CSV_PARTS).options(header=header, **CSV_FORMAT).csv(path)
-    return read_csv(df.sparkSession, [path], df.schema, header)
+def header_names(columns: Sequence[str], headers: Mapping[str, str] | None) -> dict[str, str]:
+    """The delivered name of each column that ``headers`` renames. An entry that fits no column is refused.
+
+    A ``*`` on both sides of an entry stands for the same text, as in ``{"period_*_mean": "Period_*_Mean"}``.
+    """
+    names = {}
+    for column, name in (headers or {}).items():
+        pattern = re.escape(column).replace(r"\*", "(.*)", 1)
+        matches = [match for each in columns if (match := re.fullmatch(pattern, each))]
+        if not matches:
+            raise InputError(f"there is no column {column} to rename; the output has {', '.join(columns)}")
+        names |= {match[0]: name.replace("*", match[1], 1) if match.groups() else name for match in matches}
+    return names
+
+
+def with_headers(df: DataFrame, headers: Mapping[str, str] | None) -> DataFrame:
+    """``df`` under its ``header_names``."""
+    names = header_names(df.columns, headers)
+    return df.toDF(*(names.get(column, column) for column in df.columns)) if names else df
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """``headers`` are for ``header_names`` and change the file alone; the result keeps the columns of ``df``."""
+    delivered = with_headers(df, headers)
+    _replacing(delivered, path, _CSV_PARTS).options(header=header, **CSV_FORMAT).csv(path)
+    return read_csv(df.sparkSession, [path], delivered.schema, header).toDF(*df.columns)
 
 
 def write_csv_per_label(
-    df: DataFrame, column: str, labels: Sequence[str], folder: str, run_date: dt.date
+    df: DataFrame,
+    column: str,
+    labels: Sequence[str],
+    folder: str,
+    run_date: dt.date,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One CSV per label, named ``folder/<label>_<run date>``, from a single pass over ``df``."""
     spark = df.sparkSession
-    writer = _replacing(df, folder, f"{column}=.*|.*_{run_date.isoformat()}")
+    writer = _replacing(with_headers(df, headers), folder, f"{column}=.*|.*_{run_date.isoformat()}")
     writer.partitionBy(column).options(header=True, **CSV_FORMAT).csv(folder)
     for label, part in zip(labels, _partition_folders(spark, folder, column, labels)):
         part.rename(dated_name(label, run_date))
@@ -88,6 +117,29 @@ def write_lists(df: DataFrame, column: str, by: str, groups: Iterable[str], fold
     _partition_folders(df.sparkSession, folder, by, groups)
 
 
+def write_headed_lines(lines: DataFrame, headers: DataFrame, folder: str, parts: int) -> DataFrame:
+    """Write each group's lines, as they are, to at most ``parts`` files that each start with the group's header.
+
+    Both tables have a group and a text. The files go to ``folder/<group column>=<group>``, and the result has the
+    group and ``file_path`` of each.
+    """
+    by = headers.columns[0]
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    first = headers.toDF(by, "line").select("*", numbers.alias("part"), F.lit(0).alias("place"))
+    rest = lines.toDF(by, "line").repartition(parts).select("*", F.spark_partition_id(), F.lit(1))
+    ordered = first.union(rest).repartitionById(parts, "part").sortWithinPartitions(by, "place")
+    writer = _replacing(ordered.select(by, "line"), folder, f"{by}=.*").option("maxRecordsPerFile", 0)
+    writer.partitionBy(by).text(folder)
+    files = lines.sparkSession.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+    group = unescaped(F.regexp_extract(source_file(), f"/{by}=([^/]*)/[^/]*$", 1))
+    return files.select(group.alias(by), source_file().alias("file_path"))
+
+
+def count_unlistable(df: DataFrame, column: str) -> int:
+    """How many rows ``write_list`` leaves out."""
+    return df.where(F.col(column).isNull() | F.col(column).contains("\n")).count()
+
+
 def _listable(df: DataFrame, column: str) -> DataFrame:
     return df.where(~F.col(column).contains("\n"))
 

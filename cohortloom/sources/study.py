@@ -1,6 +1,6 @@
 """The tables of a study, from a folder of Parquet tables or handed in as DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property, lru_cache
 from typing import NamedTuple
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
-from cohortloom.layouts import ALL_LAYOUTS, Layout
+from cohortloom.layouts import ALL_LAYOUTS, Layout, layout_of
 from cohortloom.operators.concepts import Concepts
 from cohortloom.sources.lines import list_entries
 from cohortloom.storage import Location, literal_path
+from cohortloom.workspace import materialize
 
 SIDE_TABLES = ("concept_terms", "cohort_lists", "variable_rows", "extract_lines")
 STUDY_TABLES = (*(layout.table for layout in ALL_LAYOUTS), *SIDE_TABLES)
@@ -28,22 +29,32 @@ class ClinicalRecords(NamedTuple):
 
 
 class StudyData:
-    """``study["labs"]`` is the DataFrame given under that name, or else ``<folder>/labs.parquet``."""
+    """``study["labs"]`` is the DataFrame given under that name, or else ``<folder>/labs.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, /, **tables: DataFrame):
+    Dates in one of ``date_formats`` are rewritten as they are read, so that no job takes their rows for undated.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, /, date_formats: Sequence[str] = (), **tables: DataFrame
+    ):
         self.spark = spark
         self._folder = folder
+        self._date_formats = date_formats
         self._tables = tables
 
     def __getitem__(self, table: str) -> DataFrame:
+        return self._with_standard_dates(self.as_delivered(table), table)
+
+    def as_delivered(self, table: str) -> DataFrame:
+        """The table with its dates as they were written."""
         return self._open(table).drop("row_order")
 
     def in_file_order(self, table: str) -> DataFrame:
         """The table with ``row_order``, a sortable column that gives each row's place in its files."""
         df = self._open(table)
-        if "row_order" in df.columns:
-            return df
-        return df.withColumn("row_order", F.struct("_metadata.file_path", "_metadata.row_index"))
+        if "row_order" not in df.columns:
+            df = df.withColumn("row_order", F.struct("_metadata.file_path", "_metadata.row_index"))
+        return self._with_standard_dates(df, table)
 
     def extracts(self, layouts: Iterable[Layout]) -> dict[str, DataFrame]:
         return {layout.table: self[layout.table] for layout in layouts}
@@ -61,8 +72,12 @@ class StudyData:
         return Concepts.from_table(self["concept_terms"])
 
     def members(self, cohort: str) -> DataFrame:
-        """The ``empi`` values on a study's id list, for ``restrict_to``."""
-        return list_entries(self["cohort_lists"].where(F.col("cohort") == cohort), "listed_id", "empi")
+        """The distinct ``empi`` values on a study's id list, for ``restrict_to``.
+
+        They are stored, so that Spark judges this list by its own size and applies a small one at the scans.
+        """
+        listed = list_entries(self["cohort_lists"].where(F.col("cohort") == cohort), "listed_id", "empi")
+        return materialize(listed.distinct(), "members")
 
     def _open(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -71,6 +86,9 @@ class StudyData:
             self._tables[table] = _read_table(self.spark, f"{self._folder}/{table}.parquet")
         return self._tables[table]
 
+    def _with_standard_dates(self, df: DataFrame, table: str) -> DataFrame:
+        return layout_of(table, or_new=True).with_standard_dates(df, self._date_formats)
+
 
 def _read_table(spark: SparkSession, path: str) -> DataFrame:
     location = Location(spark, path)

@@ -4,34 +4,51 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
+from cohortloom.functions.logic import any_of
 from cohortloom.functions.numbers import to_number
 from cohortloom.functions.text import strip
 from cohortloom.operators.frames import stack
-from cohortloom.sources.lines import first_line, source_file
-from cohortloom.sources.manifests import read_manifests
+from cohortloom.sources.lines import first_lines, read_lines, source_file
+from cohortloom.sources.manifests import listed_paths, read_manifests
 from cohortloom.storage import Location, literal_path
 
 # The numeric columns that follow the subject id. Headers may spell them in any case, with padding.
 NUMERIC_COLUMNS = {"dt_yr": "int", "dt_diff": "double", "resultval": "double"}
 
 
-def read_variable_files(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> DataFrame:
-    """The rows of all files as ``file_path``, ``empi`` (text) and ``NUMERIC_COLUMNS``.
+@dataclass(frozen=True)
+class VariableFiles:
+    """The records of some variable files, parted into the usable and the ragged ones."""
 
-    A path may be a folder of part files, as this library exports them. ``file_path`` is relative to
-    ``root`` where that is given. Other columns are ignored, and absent or unreadable numbers are null.
-    Files with the same header are read in one scan.
+    records: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """``file_path``, ``empi`` (text) and ``NUMERIC_COLUMNS``. Absent or unreadable numbers are null."""
+        return self.records.where(F.col("ragged_record").isNull()).drop("ragged_record")
+
+    @property
+    def ragged(self) -> DataFrame:
+        """The ``file_path`` and text of each record with more or fewer fields than its file's header."""
+        return self.records.where(F.col("ragged_record").isNotNull()).select("file_path", "ragged_record")
+
+
+def read_variable_files(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> VariableFiles:
+    """Read files, or folders of part files as this library exports them. Quoted fields may hold line breaks.
+
+    ``file_path`` is relative to ``root`` where that is given. One job finds all headers, and files with the same
+    header are read in one scan.
     """
     by_header: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path in dict.fromkeys(paths):
-        header = next(csv.reader([first_line(spark, path)]))
-        names = tuple(name.strip().lower() for name in header)
-        if header and "empi" not in names:
+    for path, line in first_lines(read_lines(spark, list(dict.fromkeys(paths)))).toLocalIterator():
+        names = tuple(name.strip().lower() for name in next(csv.reader([line])))
+        if names and "empi" not in names:
             raise InputError(f"variable file {path} has no EMPI column")
         by_header[names].append(literal_path(path))
     by_header.pop((), None)
@@ -40,26 +57,28 @@ def read_variable_files(spark: SparkSession, paths: Sequence[str], root: str | N
 
     prefix = re.escape(Location(spark, root).qualified() + "/") if root else ""
     file_path = F.regexp_replace(source_file(), rf"^{prefix}|/part-\d[^/]*$", "").alias("file_path")
-    return stack(_scan(spark, group, names, file_path) for names, group in by_header.items())
+    return VariableFiles(stack(_scan(spark, group, names, file_path) for names, group in by_header.items()))
 
 
 def read_listed_variables(
     spark: SparkSession, manifests: Sequence[str], root: str | None = None, containing: Sequence[str] = ()
-) -> DataFrame:
+) -> VariableFiles:
     """``read_variable_files`` for the listed paths; with ``containing``, for those with one of these texts."""
-    listed = read_manifests(spark, manifests, root)
-    wanted = [entry for entry in listed if not containing or any(text in entry.path for text in containing)]
-    missing = [entry.path for entry in wanted if not entry.exists]
-    if missing:
+    wanted = read_manifests(spark, manifests, root).select("file_path").distinct()
+    if containing:
+        wanted = wanted.where(any_of(map(F.col("file_path").contains, containing)))
+    if missing := list(listed_paths(wanted, lambda location: not location.exists())):
         raise InputError(f"{len(missing)} listed variable files do not exist, such as {missing[0]}")
-    return read_variable_files(spark, [entry.path for entry in wanted], root)
+    return read_variable_files(spark, [row.file_path for row in wanted.toLocalIterator()], root)
 
 
 def _scan(spark: SparkSession, paths: list[str], header: Sequence[str], file_path: Column) -> DataFrame:
     def text(name: str) -> Column:
         return F.col(f"field_{header.index(name)}") if name in header else F.lit(None).cast("string")
 
-    schema = ", ".join(f"field_{index} string" for index in range(len(header)))
+    schema = ", ".join([*(f"field_{index} string" for index in range(len(header))), "malformed string"])
+    rows = spark.read.csv(paths, schema, header=True, escape='"', multiLine=True, columnNameOfCorruptRecord="malformed")
     numbers = (to_number(text(name)).try_cast(kind).alias(name) for name, kind in NUMERIC_COLUMNS.items())
-    rows = spark.read.csv(paths, schema, header=True, escape='"')
-    return rows.select(file_path, strip(text("empi")).alias("empi"), *numbers)
+    # Spark refuses a scan that is pruned down to the malformed text, so that text is tied to a field.
+    ragged = F.when(F.col("malformed").isNotNull(), F.coalesce("malformed", "field_0"))
+    return rows.select(file_path, strip(text("empi")).alias("empi"), *numbers, ragged.alias("ragged_record"))

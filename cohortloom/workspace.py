@@ -1,7 +1,7 @@
 """Scratch space on shared storage, for intermediate tables that must survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -34,13 +34,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into scratch space and read it from there.
 
     Besides cutting the lineage this gives Spark the true size, so that it broadcasts the table if, and
-    only if, it is small.
+    only if, it is small. A later filter on ``partition_by`` reads only the files that it needs.
     """
-    return _store(df, scratch_path(df.sparkSession, label))
+    stored = _store(df, scratch_path(df.sparkSession, label), partition_by)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 @contextmanager
@@ -73,6 +74,6 @@ def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

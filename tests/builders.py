@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.layouts import ALL_LAYOUTS, Layout, layout_of
 from cohortloom.operators.concepts import Concepts
 from cohortloom.operators.frames import small_table
+from cohortloom.sources.lines import archived_lines
 from cohortloom.sources.study import ClinicalRecords
 
 DELIVERED = dt.datetime(2022, 1, 15)
+VARIABLES = "file_path string, empi string, dt_yr int, dt_diff double, resultval double"
 
 TERMS = [
     ("weight", "vitals", "concept_name", "exact", "Weight"),
@@ -55,6 +57,12 @@ def ids(spark: SparkSession, *empis: str) -> DataFrame:
     return table(spark, "empi string", [(empi,) for empi in empis])
 
 
+def archive(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
+    """The lines table of files that are given by their paths and lines."""
+    rows = [(path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)]
+    return archived_lines(table(spark, "file_path string, line_no long, line_text string", rows))
+
+
 def write_files(folder: Path, files: dict[str, str]) -> None:
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -98,6 +106,9 @@ class Chart:
         rows = [(*(row.get(column) for column in types), place) for place, row in enumerate(self.rows[name])]
         return small_table(self.spark, rows, **types, row_order="long")
 
+    def extracts(self, layouts) -> dict[str, DataFrame]:
+        return {layout.table: self[layout.table] for layout in layouts}
+
     @property
     def records(self) -> ClinicalRecords:
         return ClinicalRecords(*(self[name] for name in ClinicalRecords._fields))

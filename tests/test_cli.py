@@ -9,7 +9,7 @@ import pytest
 from cohortloom.catalog import all_queries
 from cohortloom.cli import main
 from cohortloom.cli.commands import COMMANDS
-from cohortloom.layouts import ALL_LAYOUTS
+from cohortloom.layouts import ALL_LAYOUTS, VITALS
 from tests.builders import TERMS, Chart, write_files
 from tests.compare import lines_of, rows_of
 
@@ -127,6 +127,40 @@ def test_select_and_query(spark, run, out, tmp_path):
     assert run("query extract_profile --format csv", tmp_path / "profile") == {"n_rows": 8}
 
 
+def test_an_unknown_extract_with_its_own_dates_and_the_callers_headers(run, site, out, tmp_path):
+    rows = "Code|EMPI|Ordered|Done\nA1|01|1/1/2018|5.1.2017\nA1|01|1/1/2017|5.1.2018\nB2|3||?\n"
+    spec = json.dumps({"Code": {"Method": "exact", "Path": "codes"}})
+    write_files(tmp_path, {"Prc.txt": rows, "list": f"{tmp_path}/Prc.txt", "spec.json": spec, "codes": "A1"})
+    source, dates = f"--manifest Prc={tmp_path}/list --own-headers", "--date-format d.M.yyyy"
+
+    request = f"select Prc scan --spec Prc.scan={tmp_path}/spec.json --time-column Done --start 2018-01-01"
+    assert run(f"{request} {source} {dates} --columns EMPI Done --header done=Date")["matched_rows"] == 2
+    assert lines_of(out) == ["empi,Date,scan", "01,2018-01-05 00:00:00,1"]
+    assert run(f"date-formats Prc {source} {dates} --columns Done")["formats"]["11"] == "d.M.yyyy"
+    assert cells(out, "format_no", "n_rows") == [("-1", "1"), ("11", "2")]
+    handed = run(f"handover {source} --ids {site}/ids", tmp_path / "handed")
+    assert handed["extracts"] == {"Prc": {"n_rows": 2, "n_subjects": 1}}
+
+
+def test_declared_date_formats_reach_the_study_jobs(spark, out, tmp_path):
+    rows = f"{VITALS.header}\n1|1/5/2018 3:04:00 PM|BMI||30||||\n1|2018-02-01|BMI||32||||\n"
+    write_files(tmp_path, {"Phy.txt": rows, "list": f"{tmp_path}/Phy.txt"})
+    source = ["--manifest", f"Phy={tmp_path}/list", "--date-format", "M/d/yyyy h:mm:ss a"]
+    assert main(["trajectory", *source, "--header", "period_*_mean=Period_*_Mean", "--output", str(out)]) == 0
+    assert cells(next(out.glob("trajectory_*")), "Period_9_Mean") == [("31.0",)]
+
+
+def test_subject_variables_from_three_lists(run, out, tmp_path):
+    files = {"a/Sleep_1.csv": " EMPI ,Dt_yr,Dt_diff,ResultVal\n007,2001,1,8\nragged\n", "answers": "a/Sleep_1.csv"}
+    files |= {"Dob_gluc_bsl.csv": "EMPI,Dt_yr\n007,1950\n", "lives": "Dob_gluc_bsl.csv\nDob_unwanted.csv"}
+    files |= {"LastClinical_gluc_bsl.csv": "EMPI,Dt_yr\n7,2020\n", "last": "LastClinical_gluc_bsl.csv"}
+    write_files(tmp_path, files)
+    lists = " ".join(f"{tmp_path}/{name}" for name in ("answers", "lives", "last"))
+    assert run(f"subject-variables {lists} --root {tmp_path}") == {"ragged_records": 1}
+    found = cells(out, "empi", "birth_year", "last_record_year", "sleep_value")
+    assert found == [("007", "1950", "", "8.0"), ("7", "", "2020", "")]
+
+
 def test_jobs_that_keep_a_table(run, site, tmp_path):
     assert run("merge labs") == {"superseded_folders": []}
     assert run(f"refresh-status --table {tmp_path}/status", tmp_path / "changes") == {"changed_periods": 1}
@@ -139,6 +173,7 @@ def test_jobs_that_keep_a_table(run, site, tmp_path):
     [
         ("roster", "crosswalk is needed"),
         ("query nothing", "name of a query"),
+        ("query diabetes_cohort --data x --ids y", "reads --data alone; for --ids"),
         ("ingest --manifest X=y", "unknown extract"),
     ],
 )

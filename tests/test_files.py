@@ -18,7 +18,7 @@ from cohortloom.plans.variables.export import deliver_variable_files
 from cohortloom.plans.variables.summaries import baseline_years, study_rows
 from cohortloom.plans.vocabulary.items import deliver_folder_items, deliver_item_list
 from cohortloom.sources import delimited, sinks
-from cohortloom.sources.lines import read_list
+from cohortloom.sources.lines import read_lines, read_list
 from cohortloom.sources.specs import Spec, find_specs, load_specs
 from cohortloom.sources.study import StudyData
 from cohortloom.sources.variable_files import read_listed_variables, read_variable_files
@@ -56,6 +56,12 @@ def test_ingest_sets_bad_files_and_lines_aside(spark, tmp_path):
     assert rows_of(quarantine) == [(twice, "2", "short|line", "2"), (twice, "6", "4|a|long|line|with|more", "1")]
 
 
+def test_a_rejected_file_is_tallied_in_a_handful_of_rows(spark, tmp_path):
+    write_files(tmp_path, {"wider": f"{MED}|Site\n" + "".join(f"{number}|||||north\n" for number in range(50_000))})
+    tally = delimited.tally_lines(read_lines(spark, [str(tmp_path / "wider")]), [MEDICATIONS])
+    assert rows_of(tally, "kind", "line_text", "n_lines") == [("data", None, 50_000), ("header", None, 1)]
+
+
 def test_a_file_split_among_tasks_keeps_its_first_line_and_its_order(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
     body = "".join(f"{MED}\n{number}||||\n" for number in range(200))
@@ -103,7 +109,7 @@ def test_folder_search_finds_nested_files_by_their_path_below_the_root(spark, tm
     outcome = deliver_folder_items(spark, str(root), ["Med", "Dia", "Lab"], str(tmp_path / "out"))
 
     assert rows_of(outcome.table) == [("Dia", "Cough"), ("Med", None), ("Med", "Aspirin"), ("Med", "aspirin ")]
-    assert outcome.report == {"files_found": 4, "rejected_files": 1, "ragged_lines": 1}
+    assert outcome.report == {"files_found": 4, "rejected_files": 1, "ragged_lines": 1, "unlisted_items": 1}
     assert sorted(lines_of(tmp_path / "out/items/extract_name=Med")) == ["Aspirin", "aspirin "]
     manifest = tmp_path / "out/manifests/extract_name=Med"
     assert lines_of(manifest) == [f"file:{root}/{name}" for name in list(files)[:3]]
@@ -157,7 +163,7 @@ def test_variable_files_with_differing_headers(spark, tmp_path):
     }
     write_files(tmp_path, {**files, "list": "\n".join(files)})
     listed = [str(tmp_path / "list")], str(tmp_path)
-    rows = read_listed_variables(spark, *listed, containing=["Gluc", "Sleep"])
+    rows = read_listed_variables(spark, *listed, containing=["Gluc", "Sleep"]).rows
 
     assert rows_of(rows.where("resultval IN (99, 7.5)")) == [
         ("clinical/Gluc_b.csv", "007", 2004, 1.0, 99.0),
@@ -169,13 +175,45 @@ def test_variable_files_with_differing_headers(spark, tmp_path):
         read_listed_variables(spark, *listed)
 
 
+def test_quoted_line_breaks_survive_and_ragged_records_are_reported(spark, tmp_path):
+    records = 'EMPI,Note,Dt_yr,Dt_diff,ResultVal\r\n1,"a\nb",2003,1,5\r\n\r\n2,short\r\n3,a,b,2004,1,5\r\n4,,2005,,\r\n'
+    write_files(tmp_path, {"Gluc_a.csv": records})
+    files = read_variable_files(spark, [str(tmp_path / "Gluc_a.csv")], str(tmp_path))
+    assert rows_of(files.rows) == [("Gluc_a.csv", "1", 2003, 1.0, 5.0), ("Gluc_a.csv", "4", 2005, None, None)]
+    assert [record.strip() for _, record in rows_of(files.ragged)] == ["2,short", "3,a,b,2004,1,5"]
+    assert files.rows.count() == files.ragged.count() == 2
+
+
+def test_many_variable_files_take_no_more_jobs_than_few(spark, tmp_path, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"})
+    write_files(tmp_path, {f"Gluc_{number}.csv": f"EMPI,ResultVal\n{number},1\n" for number in range(500)})
+
+    def jobs(count: int) -> int:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{count} variable files")
+        files = read_variable_files(spark, [f"{tmp_path}/Gluc_{number}.csv" for number in range(count)])
+        assert len(files.rows.collect()) == count
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} variable files"))
+
+    assert jobs(5) == jobs(500)
+
+
+def test_header_names_change_the_file_alone(spark, tmp_path):
+    df = table(spark, "empi string, period_1_mean double, period_10_mean double", [("1", 2.0, None)])
+    written = sinks.write_csv(df, str(tmp_path), headers={"empi": "EMPI", "period_*_mean": "Period_*.Mean"})
+    assert lines_of(tmp_path) == ["EMPI,Period_1.Mean,Period_10.Mean", "1,2.0,"]
+    assert written.columns == df.columns and rows_of(written) == rows_of(df)
+    with pytest.raises(InputError, match="no column date to rename"):
+        sinks.write_csv(df, str(tmp_path), headers={"date": "Date"})
+
+
 def test_exported_variable_files_can_be_read_again(spark, tmp_path, chart):
     chart.visit("01", "1/10/2005 23:00").vital("01", "1/8/2005", "BMI", "31").lab("2", "1/1/2007", "HBA1C", "7%")
     sources = chart["encounters"], chart["vitals"], chart["labs"], CONCEPTS
     for _ in range(2):
         folder = deliver_variable_files(*sources, str(tmp_path), dt.date(2021, 3, 4)).report["path"]
     names = ["bmi_2021-03-04", "hba1c_2021-03-04", "hdl_2021-03-04"]
-    rows = study_rows(read_variable_files(spark, [f"{folder}/{name}" for name in names]), folder="")
+    rows = study_rows(read_variable_files(spark, [f"{folder}/{name}" for name in names]).rows, folder="")
     assert rows_of(rows, "label", "empi", "dt_diff", "resultval") == [("bmi", "01", -2, 31), ("hba1c", "2", None, 7)]
 
 

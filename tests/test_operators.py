@@ -24,8 +24,8 @@ def rng():
     return random.Random(7)
 
 
-@pytest.mark.parametrize("rows_per_task", [3, 1_000_000])
-def test_merge_subjects_multiplies_and_pads_whether_or_not_it_salts(spark, rng, rows_per_task):
+@pytest.mark.parametrize("large_key_rows", [3, 1_000_000])
+def test_merge_subjects_multiplies_and_pads_whether_or_not_it_salts(spark, rng, large_key_rows):
     sides = [
         [("big", "copy")] * 9 + [("left only", str(n)) for n in range(5)],
         [("big", "x"), ("big", None)] + [("second big", str(n)) for n in range(12)],
@@ -38,13 +38,13 @@ def test_merge_subjects_multiplies_and_pads_whether_or_not_it_salts(spark, rng,
         for values in itertools.product(*([value for key, value in side if key == empi] or [None] for side in sides))
     ]
     frames = [table(spark, f"empi string, v{index} string", side) for index, side in enumerate(sides)]
-    assert_rows(joins.merge_subjects(frames, rows_per_task), expected)
+    assert_rows(joins.merge_subjects(frames, large_key_rows), expected)
 
 
 def test_rows_without_an_id_survive_salting_and_match_nothing(spark):
     left = table(spark, "empi string, a int", [(empi, n) for n in range(9) for empi in (None, "big")] + [("1", 0)])
     right = table(spark, "empi string, b int", [(None, 1), ("big", 2), ("1", 3)])
-    assert_rows(joins.merge_subjects([left, right], rows_per_task=3), left.join(right, "empi", "full"))
+    assert_rows(joins.merge_subjects([left, right], large_key_rows=3), left.join(right, "empi", "full"))
 
 
 def test_event_joins(spark):
@@ -53,10 +53,19 @@ def test_event_joins(spark):
     assert rows_of(joins.restrict_to(events, cohort)) == [("1", 1), ("1", 1)]
     assert joins.restrict_to(events, ids(spark)).isEmpty()
     assert_rows(joins.attach(events, cohort, how="full"), events.join(cohort, "empi", "full"))
-    for heavy in (None, F.col("empi").isin("1", "2", "3")):
-        assert_rows(joins.cohort_left_join(cohort, events, heavy=heavy), cohort.join(events, "empi", "left"))
-        for how in ("left", "inner", "left_semi", "left_anti"):
-            assert_rows(joins.attach(events, cohort, how=how, heavy=heavy), events.join(cohort, "empi", how))
+    assert_rows(joins.cohort_left_join(cohort, events), cohort.join(events, "empi", "left"))
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        assert_rows(joins.attach(events, cohort, how=how), events.join(cohort, "empi", how))
+    for how, (left, right) in itertools.product(["left", "inner"], [(events, cohort), (cohort, events.union(events))]):
+        assert_rows(joins.join_evenly([left, right], ["empi"], how, large_key_rows=1), left.join(right, "empi", how))
+
+
+def test_any_number_of_keys_may_be_large(spark):
+    left = spark.range(60_000).selectExpr("string(id % 20000) AS empi", "id AS a")
+    right = spark.range(10_000, 50_000).selectExpr("string(id DIV 2) AS empi", "id AS b")
+    totals = "count(*)", "sum(a)", "sum(b)", "sum(a * b)"
+    merged = joins.merge_subjects([left, right], large_key_rows=2)
+    assert_rows(merged.selectExpr(*totals), left.join(right, "empi", "full").selectExpr(*totals))
 
 
 def test_greatest_per_key_prefers_dated_rows_then_the_greatest_name(spark):
@@ -81,6 +90,12 @@ def test_numbering_has_no_gaps_and_ignores_partitioning(spark):
     assert rows_of(ranking.number_within(df.repartition(3), ["small"], "id", "n")) == numbered
 
 
+def test_ranks_continue_from_one_range_to_the_next(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ranked = ranking.rank_within(spark.range(900).withColumn("small", F.col("id") < 10), ["small"], [F.desc("id")], "n")
+    assert_rows(ranked, [(each, each < 10, (10 if each < 10 else 900) - each) for each in range(900)])
+
+
 @pytest.mark.parametrize("max_values", [4, 1_000_000])
 def test_medians_are_exact_whether_or_not_groups_are_narrowed(spark, rng, max_values):
     groups = {

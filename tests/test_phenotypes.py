@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from cohortloom.plans.phenotypes import filtration, kidney, medication, queries
-from cohortloom.plans.phenotypes.extremes import ObesityLimits, obesity
+from cohortloom.plans.phenotypes.extremes import ObesityLimits, laboratory_extremes, obesity
 from cohortloom.plans.phenotypes.legacy import legacy_phenotypes
 from cohortloom.plans.phenotypes.table import PHENOTYPE_COLUMNS, deliver_phenotypes, phenotypes
 from cohortloom.plans.subjects.rosters import last_visits
@@ -175,3 +175,51 @@ def _legacy_egfr(value, gender, age):
         gender, (0.9, -0.411, 1)
     )
     return 141 * (value / knot) ** (exponent if value < knot else -1.209) * 0.993**age * factor
+
+
+def test_extremes_compare_as_numbers_across_both_sources(chart):
+    chart.lab("1", None, "HBA1C", "9.5").vital("1", None, "HbA1c", "10.1%").vital("1", None, "Microalbumin", "-3")
+    for result in ("9", "100", "100", ">200"):
+        chart.lab("1", None, "HDL", result)
+    chart.lab("2", None, "TRIG", "1e3").lab("unreadable", None, "TRIG", "1,200").vital("other", None, "BMI", "30")
+    expected = [
+        ("1", 10.1, -3.0, 100.0, 9.0, None, None),
+        ("2", None, None, None, None, 1000.0, 1000.0),
+        ("unreadable", *[None] * 6),
+    ]
+    assert_rows(laboratory_extremes(chart["vitals"], chart["labs"], CONCEPTS), expected)
+
+
+def test_one_diagnosis_may_count_by_name_and_code_and_for_both_diseases(chart):
+    chart.diagnosis("1", None, "N19", diagnosis_name="End stage renal failure").diagnosis("1", "1/1/2010", "N19")
+    chart.diagnosis("2", None, "N18.6").diagnosis("2", None, "N18.6").diagnosis("3", None, "n19", diagnosis_name="Adrenal failure")
+    expected = [("1", "renal", 1, 2), ("1", "esrd", 1, None), ("2", "esrd", None, 2)]
+    assert_rows(kidney.diagnosis_evidence(chart["diagnoses"], CONCEPTS), expected)
+
+
+def test_the_series_has_a_computed_value_for_each_demographics_row(chart):
+    chart.person("1", "Female", "0").person("1", "Female", "0", "BLACK").person("1", "F", "1", "Black").person("1", age=">89")
+    chart.lab("1", "1/2/2003", "CREAT", "0.7").lab("1", None, "EGFR", "55").vital("1", None, "eGFR", ">60")
+    chart.lab("unknown", None, "CREAT", "1").person("zero").lab("zero", None, "CREAT", "0")
+    computed = [141 * 1.018, 141 * 1.018 * 1.159, 141 * (0.7 / 0.9) ** -0.411 * 0.993, None]
+    expected = [("1", dt.datetime(2003, 1, 2), "computed", value) for value in computed]
+    expected += [("1", None, "reported", 55.0), ("1", None, "reported", None)]
+    expected += [("unknown", None, "computed", None), ("zero", None, "computed", None)]
+    assert_rows(filtration.series(chart["demographics"], chart["vitals"], chart["labs"], CONCEPTS), expected)
+
+
+def test_low_filtration_persists_from_30_whole_days_and_strictly_below_a_limit(chart):
+    results = {"1/1/2010 12:00": "44", "1/15/2010": "90", "1/31/2010 11:59": "30", "1/31/2010 12:00": "45", None: "5"}
+    for date, result in results.items():
+        chart.lab("1", date, "EGFR", result)
+    chart.lab("at the limit", "1/1/2010", "EGFR", "60")
+    first, short, last = dt.datetime(2010, 1, 1, 12), dt.datetime(2010, 1, 31, 11, 59), dt.datetime(2010, 1, 31, 12)
+    found = filtration.persistent_low(chart["demographics"], chart["vitals"], chart["labs"], CONCEPTS)
+    assert_rows(found, [("1", 60, first, last, 30, True), ("1", 45, first, short, 29, False)])
+
+
+def test_ward_insulin_is_reported_as_matched_but_exposes_nobody(spark, chart, tmp_path):
+    chart.drug("1", None, "Insulin", inpatient_outpatient="Outpatient").drug("1", None, "Insulin").drug("ward", None, "Insulin")
+    outcome = deliver_phenotypes(chart["demographics"], chart.records, ids(spark, "1", "ward"), CONCEPTS, str(tmp_path))
+    assert outcome.report["insulin"] == {"n_rows": 3, "n_subjects": 2}
+    assert rows_of(outcome.table, "empi", "insulin_ever") == [("1", 1)]

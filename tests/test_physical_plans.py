@@ -4,15 +4,23 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.catalog import all_queries
 from cohortloom.operators import joins
 from cohortloom.operators.asof import latest_at_or_before
 from cohortloom.plans.diabetes.cohort import cohort_table
+from cohortloom.plans.diabetes.status import period_status
+from cohortloom.plans.phenotypes.filtration import series
+from cohortloom.plans.phenotypes.legacy import legacy_phenotypes
 from cohortloom.plans.phenotypes.table import phenotypes
+from cohortloom.plans.results.data_request import requested_rows
+from cohortloom.plans.subjects.rosters import contact_list, roster
+from cohortloom.sources.sinks import write_parquet
 from cohortloom.sources.stored import KeyedTable
 from cohortloom.sources.study import ClinicalRecords, StudyData
+from tests.builders import CONCEPTS, ids
 
 QUERIES = all_queries()
 
@@ -38,8 +46,23 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(plan_of, monkeypatch):
+    """The plans of a job's result and of every table and file that it writes on the way."""
+
+    def explain(job) -> str:
+        plans, frame = [], type(SparkSession.active().range(0))
+        write = frame.write.fget
+        with monkeypatch.context() as patch:
+            patch.setattr(frame, "write", property(lambda df: plans.append(plan_of(df)) or write(df)))
+            plans.append(plan_of(job()))
+        return "\n".join(plans)
+
+    return explain
+
+
 def scans(plan: str) -> Counter:
-    return Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan))
+    return Counter(re.findall(r"Location: [^\]]*/(\w+)\.parquet\]", plan))
 
 
 def test_the_two_large_tables_scan_each_event_extract_once(spark, sample_dir, plan_of):
@@ -51,6 +74,29 @@ def test_the_two_large_tables_scan_each_event_extract_once(spark, sample_dir, pl
         assert "result_text" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("lab_encounter_link", ["labs", "encounters"]),
+        ("measurement_extract", ["crosswalk", "vitals", "labs", "cohort_lists"]),
+        ("delivery_quality_report", ["encounters", *ClinicalRecords._fields]),
+        ("matched_scan_to_table", ["labs"]),
+        ("variable_file_export", ["encounters", "vitals", "labs"]),
+    ],
+)
+def test_jobs_with_several_steps_scan_their_tables_once(spark, sample_dir, all_plans_of, name, tables):
+    assert scans(all_plans_of(lambda: QUERIES[name](spark, sample_dir))) == dict.fromkeys(tables, 1)
+
+
+def test_a_small_cohort_of_a_large_list_table_filters_before_the_first_aggregate(spark, sample_dir, plan_of, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    lists = spark.range(100_000).selectExpr("IF(id < 50, 'small', 'other') AS cohort", "string(id) AS listed_id")
+    study = StudyData(spark, sample_dir, cohort_lists=write_parquet(lists, str(tmp_path)))
+    plan = plan_of(period_status(study.records, study.concepts, study.members("small")))
+    above, _, below = plan.rpartition("partial_")
+    assert "LeftSemi" not in above and "LeftSemi" in below
+
+
 def test_diabetes_status_needs_two_shuffles_and_pushes_exact_terms_into_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["diabetes_status_wide"](spark, sample_dir))
     assert plan.count("Exchange ") == 2 and "Join" not in plan
@@ -68,9 +114,9 @@ def test_diabetes_status_needs_two_shuffles_and_pushes_exact_terms_into_the_scan
         "egfr_decline",
     ],
 )
-def test_nothing_is_forced_into_one_task_or_a_broadcast(spark, sample_dir, plan_of, configure, name):
+def test_nothing_is_forced_into_one_task_or_a_broadcast(spark, sample_dir, all_plans_of, configure, name):
     configure(AS_IF_LARGE)
-    plan = plan_of(QUERIES[name](spark, sample_dir))
+    plan = all_plans_of(lambda: QUERIES[name](spark, sample_dir))
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|collect_", plan)
 
 
@@ -108,15 +154,36 @@ def test_the_library_joins_spread_it(skewed):
     events, subjects = skewed
     assert largest_share(joins.attach(events, subjects)) < 0.1
     assert largest_share(joins.cohort_left_join(subjects, events)) < 0.1
-    assert largest_share(joins.merge_subjects([subjects, events], rows_per_task=1000)) < 0.1
+    assert largest_share(joins.merge_subjects([subjects, events], large_key_rows=1000)) < 0.1
 
 
-def test_a_heavy_subject_is_found_and_spread_without_adaptive_execution(skewed, configure):
+def test_a_large_subject_is_found_and_spread_without_adaptive_execution(skewed, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    heavy = joins.heavy_keys(skewed[0])
-    found = [row.empi for row in skewed[1].where(heavy).collect()]
-    assert "0" in found and len(found) <= 100
-    assert largest_share(joins.attach(*skewed, heavy=heavy)) < 0.1
+    assert largest_share(joins.join_evenly(skewed, ["empi"], "left")) < 0.1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("job", ["roster", "contacts", "filtration", "request", "legacy phenotypes"])
+def test_identical_rows_in_one_partition_multiply_in_many_tasks(spark, chart, configure, job, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    for empi in ("large", "small"):
+        chart.person(empi).add("crosswalk", empi).add("contacts", empi).visit(empi, "1/1/2018")
+        chart.lab(empi, "1/1/2018", "CREAT", "1").lab(empi, "1/1/2018", "HBA1C", "7")
+
+    def copied(name: str, times: int):
+        copies = F.explode(F.sequence(F.lit(1), F.when(F.col("empi") == "large", times).otherwise(1)))
+        return chart.ordered(name).select("*", copies).drop("col").coalesce(1)
+
+    members, records = ids(spark, "large", "small"), ClinicalRecords(*(copied(name, 2000) for name in ClinicalRecords._fields))
+    build, n_rows = {
+        "roster": (lambda: roster(copied("crosswalk", 50), copied("contacts", 400), copied("demographics", 3)), 60_001),
+        "contacts": (lambda: contact_list(copied("crosswalk", 400), copied("contacts", 90), chart["encounters"]), 36_001),
+        "filtration": (lambda: series(copied("demographics", 30), *records[:2], CONCEPTS), 60_001),
+        "request": (lambda: requested_rows(copied("crosswalk", 9), *records[:2], members, CONCEPTS), 18_021),
+        "legacy phenotypes": (lambda: legacy_phenotypes(copied("demographics", 6), records, members, CONCEPTS), 72_001),
+    }[job]
+    sizes = [size for _, size in build().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows and max(sizes) < 0.15 * n_rows
 
 
 def test_the_as_of_join_spreads_identical_rows(skewed, configure):
@@ -125,8 +192,9 @@ def test_the_as_of_join_spreads_identical_rows(skewed, configure):
     assert largest_share(latest_at_or_before(rows, "at", visits.toDF("empi", "visit_at"), "visit_at")) < 0.15
 
 
-def test_salting_leaves_unused_columns_unread(spark, sample_dir, plan_of):
-    assert "result_text" not in plan_of(QUERIES["egfr_series"](spark, sample_dir))
+def test_salting_leaves_unused_columns_unread(spark, sample_dir, all_plans_of):
+    plans = all_plans_of(lambda: QUERIES["egfr_series"](spark, sample_dir))
+    assert scans(plans)["labs"] == 1 and "result_text" not in plans
 
 
 def test_it_stays_spread_when_an_aggregate_by_subject_follows(skewed, plan_of):
