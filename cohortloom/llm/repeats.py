@@ -17,7 +17,7 @@ first divided into shards that no repeat crosses:
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +26,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError, require_columns
+from cohortloom.functions.logic import all_of
 from cohortloom.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges, run_starts, run_sums
 from cohortloom.llm.segments import MIN_GRAM, Segments, find_segments
 from cohortloom.llm.shared_keys import Witnesses, with_shared_key
 from cohortloom.llm.spill import PriorityQueue, Spill, Text
 from cohortloom.llm.suffix_sort import MAX_DEPTH, SEPARATOR, sorted_suffixes
 from cohortloom.llm.task_files import TaskFolder
-from cohortloom.llm.tasks import id_order, map_batches, spare_name, stored, text_slices, whole_text, with_text_columns
+from cohortloom.llm.tasks import (
+    batches_by,
+    id_order,
+    map_batches,
+    spare_name,
+    stored,
+    text_slices,
+    whole_text,
+    with_text_columns,
+)
 from cohortloom.operators.frames import stack
 from cohortloom.workspace import scratch_path
 
-# A document is known by its id and a hash of its text, which tells apart and orders texts that share an id.
-_DOCUMENT = ["doc_order", "variant"]
+# A text is known by a 128-bit hash, which also orders different texts that share an id.
+_TEXT = ["hash", "rehash"]
+_DOCUMENT = ["doc_order", *_TEXT]
 _PLACE = [*_DOCUMENT, "start"]
-_PLACE_SCHEMA = "doc_order long, variant long, start int"
+_PLACE_SCHEMA = "doc_order long, hash long, rehash long, start int"
+_RUN_SCHEMA = "hash long, rehash long, start int, stop int"
 _SEGMENT_SCHEMA = f"{_PLACE_SCHEMA}, key long, recurring boolean, text binary"
 _SEGMENT = np.dtype([(name, np.int64) for name in (*_PLACE, "size")])
 _SEGMENTS_PER_BATCH = 4096
@@ -69,40 +81,41 @@ def remove_repeats(
     require_columns(docs, ["doc_id", "text"], "the corpus")
     if not MIN_GRAM <= window <= MAX_DEPTH:
         raise InputError(f"the window must have from {MIN_GRAM} to {MAX_DEPTH} bytes")
-    identity = id_order().alias("doc_order"), F.xxhash64(whole_text()).alias("variant")
-    texts = docs.select(*identity, whole_text().alias("text"))
+    identity = F.xxhash64(whole_text()).alias("hash"), F.xxhash64(F.lit(1), whole_text()).alias("rehash")
+    texts = docs.select(id_order().alias("doc_order"), *identity, whole_text().alias("text"))
 
     suspects = stored(_suspect_segments(texts, window), "suspects")
-    copied = map_batches(texts.join(suspects, _DOCUMENT), partial(_copy_segments, window), _SEGMENT_SCHEMA)
+    distinct = texts.groupBy(*_TEXT).agg(F.min("doc_order").alias("doc_order"), F.first("text").alias("text"))
+    copied = map_batches(distinct.join(suspects, _TEXT), partial(_copy_segments, window), _SEGMENT_SCHEMA)
     shards = _deal_shards(stored(_earliest(copied), "segments"), window, shard_bytes)
     folder = TaskFolder.at(docs.sparkSession, scratch_path(docs.sparkSession, "queues"))
     firsts = map_batches(shards, partial(_sort_shards, window, folder, memory_bytes), f"{_PLACE_SCHEMA}, stop int")
 
-    # First occurrences lie within suspect segments, so between the ends of both kinds, repeats and others alternate.
-    ends = F.concat(F.collect_list("start"), F.collect_list("stop")).alias("ends")
-    both = suspects.join(firsts.groupBy(*_DOCUMENT).agg(ends), _DOCUMENT, "left")
-    edges = F.sort_array(F.concat("segments.start", "segments.stop", F.coalesce("ends", F.array())))
-    marks = stored(both.select(*_DOCUMENT, edges.alias("edges")), "repeats")
-
-    order, variant, edges = names = [spare_name(docs, name) for name in marks.columns]
-    marked = docs.join(marks.toDF(*names), (identity[0] == F.col(order)) & (identity[1] == F.col(variant)), "left")
+    # Only the earliest document with a text can have first occurrences. They lie within the text's suspect segments,
+    # so between the ends of both kinds, repeats and other windows alternate.
+    firsts = firsts.groupBy(*_TEXT).agg(F.min("doc_order"), F.concat(F.collect_list("start"), F.collect_list("stop")))
+    suspect_ends = suspects.select(*_TEXT, F.concat("segments.start", "segments.stop"))
+    names = [spare_name(docs, name) for name in (*_TEXT, "suspect_ends", "earliest", "first_ends")]
+    marks = stored(suspect_ends.join(firsts, _TEXT, "left").toDF(*names), "repeats")
+    *hashes, suspect_ends, earliest, first_ends = map(F.col, names)
+    marked = docs.join(marks, all_of(own == other for own, other in zip(identity, hashes)), "left")
+    edges = F.sort_array(F.when(id_order() == earliest, F.concat(suspect_ends, first_ends)).otherwise(suspect_ends))
     schema = "n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-    return with_text_columns(marked, partial(_cut_out, window, whole_characters), schema, F.col(edges)).drop(*names)
+    return with_text_columns(marked, partial(_cut_out, window, whole_characters), schema, edges).drop(*names)
 
 
 def _suspect_segments(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the ``segments`` that may hold a repeat. ``start`` and ``stop`` bound their window starts."""
-    gram = max(window // 3 // MIN_GRAM, 1) * MIN_GRAM
+    """Per distinct text, the ``segments`` that may hold a repeat. ``start`` and ``stop`` bound their window starts."""
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         witnesses = Witnesses()
         for batch in text_slices(batches):
-            found = find_segments(batch["text"], window, gram)
-            yield *batch.select(_DOCUMENT).take(found.rows), *found[1:], witnesses.settled(found.keys)
+            found = find_segments(batch["text"], window, max(window * 2 // 5, MIN_GRAM))
+            yield *batch.select(_TEXT).take(found.rows), *found[1:], witnesses.settled(found.keys)
 
-    listed = map_batches(texts, list_segments, f"{_PLACE_SCHEMA}, stop int, key long, recurring boolean, settled boolean")
+    listed = map_batches(texts, list_segments, f"{_RUN_SCHEMA}, key long, recurring boolean, settled boolean")
     segments = F.collect_set(F.struct("start", "stop", "key", "recurring")).alias("segments")
-    return with_shared_key(listed, F.col("recurring")).groupBy(*_DOCUMENT).agg(segments)
+    return with_shared_key(listed, F.col("recurring")).groupBy(*_TEXT).agg(segments)
 
 
 def _copy_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -149,13 +162,13 @@ def _deal_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFram
         total += load or 0
         if not n_crowded or gram is None:
             break
-        crowded, recut = contested.where(is_crowded), partial(_recut_segments, window, gram)
+        crowded, recut = stored(contested.where(is_crowded), "keys"), partial(_recut_segments, window, gram)
         parts.append(segments.join(crowded, "key", "anti"))
         segments = map_batches(segments.join(crowded, "key", "semi"), recut, _SEGMENT_SCHEMA)
         segments = stored(_earliest(segments), "segments")
 
     tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(total / shard_bytes), tasks)
+    n_shards = max(math.ceil(total / shard_bytes / tasks), 1) * tasks
     shard = F.pmod(F.xxhash64("key"), F.lit(n_shards)).cast("int")
     dealt = stack([segments, *parts]).withColumn("shard", shard).repartitionById(tasks, "shard")
     has_rival = F.col("recurring") | (F.count("*").over(Window.partitionBy("shard", "key")) > 1)
@@ -164,12 +177,8 @@ def _deal_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFram
 
 
 def _sort_shards(window: int, folder: TaskFolder, memory: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    def single_shard_batches() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cuts = np.flatnonzero(np.append(run_starts(batch["shard"].to_numpy()), True))
-            yield from (batch[start:stop] for start, stop in pairwise(cuts))
-
-    for number, shard in groupby(single_shard_batches(), lambda batch: batch["shard"][0].as_py()):
+    for number, parts in groupby(batches_by(batches, lambda batch: batch["shard"].to_numpy()), lambda part: part[0]):
+        shard = (batch for _, batch in parts)
         if number == _ALONE:
             for batch in shard:
                 windows = np.diff(flat_bytes(batch["text"])[1]) - window + 1
@@ -201,7 +210,7 @@ def _first_occurrences(shard: Iterator[pa.RecordBatch], window: int, spill: Spil
         starts, stops = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
         rows = np.searchsorted(offsets, starts, "right") - 1
         shift = found["start"][rows] - offsets[rows]
-        yield found["doc_order"][rows], found["variant"][rows], starts + shift, stops + shift
+        yield *(found[name][rows] for name in _DOCUMENT), starts + shift, stops + shift
 
 
 def _later_occurrences(text: Text, window: int) -> Iterator[np.ndarray]:

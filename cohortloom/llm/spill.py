@@ -3,13 +3,16 @@
 import weakref
 from bisect import bisect_right
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 from cohortloom.llm.arrays import offsets_of
 from cohortloom.llm.task_files import TaskFolder
 
+_FAN_OUT = 256
+
 
 class Spill:
     """Keeps chunks of bytes. Whenever more than ``memory`` bytes are held, they all go into one new file.
@@ -24,52 +27,59 @@ class Spill:
         self.block = max(memory >> 10, 4)
         self.held_bytes = self.files_written = 0
 
-    def keep(self, data: bytes) -> "Chunk":
-        chunk = Chunk(self, data)
-        self._held.add(chunk)
-        self.held_bytes += len(data)
+    def keep(self, data: memoryview, after: "Chunk | None" = None) -> "Chunk":
+        """A new chunk with ``data``, or the chunk ``after``, which must be in memory, extended by it."""
+        chunk = after or Chunk(self)
+        if not after:
+            self._held.add(chunk)
+        chunk.extend(data)
         if self.held_bytes > self._memory:
             self._write_out()
         return chunk
 
     def _write_out(self) -> None:
         file = _SpillFile(self._folder)
-        with self._folder.create(file.name) as stream:
+        with file.stream:
             for chunk in self._held:
-                chunk.move_to(file, stream)
+                chunk.move_to(file)
         self._held.clear()
-        self.held_bytes = 0
         self.files_written += 1
 
 
 class _SpillFile:
     def __init__(self, folder: TaskFolder):
         self._folder = folder
-        self.name, remove = folder.scratch_file()
+        self._name, remove = folder.scratch_file()
+        self.stream: pa.NativeFile = folder.create(self._name)
         weakref.finalize(self, remove)
 
     def read(self, start: int, size: int) -> bytes:
-        with self._folder.open(self.name) as source:
+        with self._folder.open(self._name) as source:
             return source.read_at(size, start)
 
 
 class Chunk:
-    """Bytes that are in memory or in a spill file."""
+    """Bytes that are in memory, or in a spill ``file``."""
 
-    __slots__ = ("__weakref__", "_data", "_file", "_offset", "_spill", "size")
+    __slots__ = ("__weakref__", "_data", "_offset", "_spill", "file", "size")
 
-    def __init__(self, spill: Spill, data: bytes):
-        self._spill, self._data, self._file, self._offset, self.size = spill, data, None, 0, len(data)
+    def __init__(self, spill: Spill):
+        self._spill, self._data, self._offset, self.file, self.size = spill, bytearray(), 0, None, 0
 
     def __del__(self) -> None:
         self._spill.held_bytes -= len(self._data)
 
-    def read(self, start: int, stop: int) -> bytes:
-        return self._file.read(self._offset + start, stop - start) if self._file else self._data[start:stop]
+    def extend(self, data: memoryview) -> None:
+        self._data += data
+        self.size += data.nbytes
+        self._spill.held_bytes += data.nbytes
+
+    def read(self, start: int, stop: int) -> bytes | memoryview:
+        return self.file.read(self._offset + start, stop - start) if self.file else memoryview(self._data)[start:stop]
 
-    def move_to(self, file: _SpillFile, stream) -> None:
-        self._file, self._offset = file, stream.tell()
-        stream.write(self._data)
+    def move_to(self, file: _SpillFile) -> None:
+        self.file, self._offset = file, file.stream.tell()
+        self._spill.held_bytes -= file.stream.write(self._data)
         self._data = b""
 
 
@@ -86,8 +96,13 @@ class Text:
     def append(self, symbols: np.ndarray) -> None:
         for start in range(0, len(symbols), self.spill.block):
             part = symbols[start : start + self.spill.block].astype(self.symbol)
-            self._chunks.append(self.spill.keep(part.tobytes()))
-            self.starts.append(len(self) + len(part))
+            last = self._chunks[-1] if self._chunks else None
+            if last and not last.file and len(self) - self.starts[-2] + len(part) <= self.spill.block:
+                self.spill.keep(part.data, last)
+                self.starts[-1] += len(part)
+            else:
+                self._chunks.append(self.spill.keep(part.data))
+                self.starts.append(len(self) + len(part))
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """The symbols from ``start`` up to ``stop``, with zeros before and after the text."""
@@ -102,38 +117,71 @@ class Text:
 
 
 class PriorityQueue:
-    """Records under small whole-number priorities, first in first out within each, moved in batches."""
+    """Records under whole-number priorities, first in first out within each, moved in batches.
+
+    It is a radix heap: only the groups of priorities that have been asked for get a list per priority. The others
+    wait in a coarser queue, so that a spill writes few and long chunks however many priorities there are.
+    """
 
     def __init__(self, spill: Spill, record: np.dtype):
-        self._spill, self._record = spill, record
-        self._waiting: dict[int, deque[Chunk]] = defaultdict(deque)
+        self._spill, self._record, self._batch_bytes = spill, record, spill.block * record.itemsize
+        self._lists: dict[int, deque[Chunk]] = defaultdict(deque)
+        self._open_groups = {0}
+        self._deferred = np.dtype([("priority", np.int64), ("record", f"V{record.itemsize}")])
+        self._coarser: PriorityQueue | None = None
 
     def push(self, priorities: np.ndarray, records: np.ndarray) -> None:
+        if int(priorities.max(initial=0)) >= _FAN_OUT:
+            near = np.isin(priorities // _FAN_OUT, list(self._open_groups))
+            self._defer(priorities[~near], records.compress(~near))
+            priorities, records = priorities[near], records.compress(near)
         counts = np.bincount(priorities)
         order = np.argsort(priorities.astype(np.min_scalar_type(len(counts))), kind="stable")
-        data, used = records.take(order).view(np.uint8), np.flatnonzero(counts)
+        data, used = records.take(order).view(np.uint8).data, np.flatnonzero(counts)
         ends = (offsets_of(counts[used]) * self._record.itemsize).tolist()
         for priority, start, stop in zip(used.tolist(), ends, ends[1:]):
-            self._waiting[priority].append(self._spill.keep(data[start:stop].tobytes()))
+            self._add(self._lists[priority], data[start:stop])
 
     def append(self, priority: int, records: np.ndarray) -> None:
         if len(records):
-            self._waiting[priority].append(self._spill.keep(records.tobytes()))
+            self._add(self._opened(priority), records.view(np.uint8).data)
 
     def drain(self, priority: int, backwards: bool = False) -> Iterator[np.ndarray]:
         """Remove the records of one priority in batches, including any that are pushed meanwhile."""
-        chunks = self._waiting[priority]
+        chunks = self._opened(priority)
         while chunks:
-            taken, room = [], self._spill.block * self._record.itemsize
+            taken, room = [], self._batch_bytes
             while chunks and room > 0:
                 taken.append(chunks.pop() if backwards else chunks.popleft())
                 room -= taken[-1].size
-            records = self._load(taken[::-1] if backwards else taken)
+            records = self._load(reversed(taken) if backwards else taken)
+            taken.clear()
             yield records.take(np.arange(len(records))[::-1]) if backwards else records
+        del self._lists[priority]
 
     def pop_all(self, priority: int) -> np.ndarray:
         """Remove the records of a priority that is known to have about a block of them at most."""
-        return self._load(self._waiting.pop(priority, []))
-
-    def _load(self, chunks: list[Chunk]) -> np.ndarray:
+        self._opened(priority)
+        return self._load(self._lists.pop(priority))
+
+    def _add(self, chunks: deque[Chunk], data: memoryview) -> None:
+        if chunks and not chunks[-1].file and chunks[-1].size + len(data) < self._batch_bytes // 32:
+            self._spill.keep(data, chunks[-1])
+        else:
+            chunks.append(self._spill.keep(data))
+
+    def _defer(self, priorities: np.ndarray, records: np.ndarray) -> None:
+        deferred = np.empty(len(records), self._deferred)
+        deferred["priority"], deferred["record"] = priorities, records.view(self._deferred["record"])
+        self._coarser = self._coarser or PriorityQueue(self._spill, self._deferred)
+        self._coarser.push(priorities // _FAN_OUT, deferred)
+
+    def _opened(self, priority: int) -> deque[Chunk]:
+        if (group := priority // _FAN_OUT) not in self._open_groups:
+            self._open_groups.add(group)
+            for deferred in self._coarser.drain(group) if self._coarser else ():
+                self.push(deferred["priority"], deferred["record"].copy().view(self._record))
+        return self._lists[priority]
+
+    def _load(self, chunks: Iterable[Chunk]) -> np.ndarray:
         return np.frombuffer(bytearray().join([chunk.read(0, chunk.size) for chunk in chunks]), self._record)

@@ -16,6 +16,7 @@ long stretches. No array grows with the text: all is in the queues, which spill.
 
 from collections.abc import Callable, Iterator
 from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -28,9 +29,12 @@ SEPARATOR = 0xFF
 MAX_DEPTH = 254
 
 _CARRIED = 9
-_BANDS_PER_BLOCK = 8
+_BANDS_PER_BLOCK = 2
 _PAIR = np.dtype([("key", np.int64), ("value", np.int64)])
 
+# The values that the seeds and the last suffix start with. Classes are numbered from 1.
+_SEED, _LAST = -1, -2
+
 # Completes the ``value`` of a batch of tuples in order, and gives the values for the predecessors of some rows.
 _Label = Callable[[np.ndarray, np.ndarray], np.ndarray | int]
 _Batches = Iterator[tuple[np.ndarray, np.ndarray | bool]]
@@ -63,7 +67,7 @@ class _Level:
         queue, falling = self._queue(), self._queue()
         end = len(self._text)
         last = self._tuples(end - 1, end, np.array([end - 1]))
-        last["value"] = -2
+        last["value"] = _LAST
         queue.push(self._band_of(last), last)
         for tuples, induced in self._sweep(queue, seeds.drain, True, up):
             if induced is not False:
@@ -113,7 +117,8 @@ class _Level:
         reduced = Text(self._spill, np.min_scalar_type(max(count, 1 << 16)))
         for chunk in np.flatnonzero(counts).tolist():
             reduced.append(_values_by_key(names.pop_all(chunk)))
-        lower, ranks, firsts, rank = _Level(reduced, bounds), PriorityQueue(self._spill, _PAIR), offsets_of(counts), count
+        lower, ranks = _Level(reduced, bounds), PriorityQueue(self._spill, _PAIR)
+        firsts, rank = offsets_of(counts), count
         for tuples, _ in lower.induce(lower.ordered_seeds(), _unlabelled, _unlabelled):
             pairs = _pairs(tuples["at"], rank - 1 - np.arange(len(tuples)))
             ranks.push(np.searchsorted(firsts, pairs["key"], "right") - 1, pairs)
@@ -151,44 +156,62 @@ class _Level:
 
     def _sweep(self, queue: PriorityQueue, given: Callable[[int], Iterator], upward: bool, label: _Label) -> _Batches:
         """Visit, band by band, the queued suffixes and then the ``given`` ones. The former are marked as induced."""
-        bands = range(len(self._bounds) - 1)
-        for band in bands if upward else reversed(bands):
-            low, high = self._bounds[band : band + 2].tolist()
-            if high - low == 1:
-                batches = chain(zip(queue.drain(band), repeat(True)), zip(given(band), repeat(False)))
+        numbers = range(len(self._bounds) - 1)
+        for number in numbers if upward else reversed(numbers):
+            band = _Band(*self._bounds[number : number + 2].tolist(), upward)
+            if band.is_one_symbol:
+                batches = chain(zip(queue.drain(number), repeat(True)), zip(given(number), repeat(False)))
             else:
-                batches = self._settle(queue.pop_all(band), self._joined(*given(band)), low, high, upward, label)
+                batches = self._settle(band, queue.pop_all(number), self._joined(*given(number)))
             for tuples, induced in batches:
-                found = self._predecessors(tuples, induced, upward, label)
-                if high - low > 1:
-                    found = _chosen(found, ~_between(found["symbol"], low, high))
+                inducing = _inducing(tuples, induced, upward)
+                rows = np.flatnonzero(inducing if band.is_one_symbol else inducing & ~band.holds(tuples["before"]))
+                values = label(tuples, rows)
+                found = self._predecessors(tuples, rows)
+                found["value"] = values
                 queue.push(self._band_of(found), found)
                 yield tuples, induced
 
-    def _settle(self, queued: np.ndarray, given: np.ndarray, low: int, high: int, upward: bool, label: _Label) -> _Batches:
+    def _settle(self, band: "_Band", queued: np.ndarray, given: np.ndarray) -> _Batches:
         """A band of several symbols as one batch, with the predecessors that fall into the band itself."""
-        sources = [_chosen(each, _between(each["before"], low, high)) for each in (queued, given)]
-        inner, known = queued[:0], -1
-        while len(inner) > known and any(map(len, sources)):
-            found = self._predecessors(*self._in_order(sources[0], inner, sources[1], low, high, upward), upward, label)
-            known, inner = len(inner), _chosen(found, _between(found["symbol"], low, high))
         if len(queued) + len(given):
-            yield self._in_order(queued, inner, given, low, high, upward)
-
-    def _in_order(
-        self, queued: np.ndarray, inner: np.ndarray, given: np.ndarray, low: int, high: int, upward: bool
-    ) -> tuple[np.ndarray, np.ndarray]:
-        tuples = self._joined(queued, inner, given)
-        keys = tuples["symbol"] - low if upward else high - 1 - tuples["symbol"]
-        order = np.argsort(keys.astype(np.min_scalar_type(high - low)), kind="stable")
-        return tuples.take(order), order < len(queued) + len(inner)
-
-    def _predecessors(self, tuples: np.ndarray, induced: np.ndarray | bool, upward: bool, label: _Label) -> np.ndarray:
-        """The suffixes one place earlier that this sweep sorts: falling ones going up, rising ones going down."""
-        symbol, before = tuples["symbol"], tuples["before"]
-        follows = before >= symbol if upward else (before < symbol) | ((before == symbol) & induced)
-        rows = np.flatnonzero(follows & (tuples["at"] > 0))
-        values = label(tuples, rows)
+            inner = self._chains_within(band, queued, given)
+            tuples = self._joined(queued, inner, given)
+            order = np.argsort(band.places(tuples), kind="stable")
+            yield tuples.take(order), order < len(queued) + len(inner)
+
+    def _chains_within(self, band: "_Band", queued: np.ndarray, given: np.ndarray) -> np.ndarray:
+        """The predecessors that a band would push to itself, in order, and with values that only equal ones share.
+
+        Such a suffix is placed by the symbols along its chain and then by the tuple that the chain starts from. The
+        stretch that is compared doubles in each step, so long chains cost little more than short ones.
+        """
+
+        def continuing(tuples: np.ndarray, induced: bool) -> np.ndarray:
+            return np.flatnonzero(band.holds(tuples["before"]) & _inducing(tuples, induced, band.upward))
+
+        queued, given = queued.take(continuing(queued, True)), given.take(continuing(given, False))
+        n_roots = len(queued) + len(given)
+        rows, passed = np.arange(n_roots), 0
+        steps, successors = [self._joined(queued, given)], [rows]
+        while len(rows):
+            successors.append(passed + rows)
+            passed += len(steps[-1])
+            steps.append(self._predecessors(steps[-1], rows))
+            rows = continuing(steps[-1], True)
+
+        tuples, ahead = self._joined(*steps), np.concatenate(successors)
+        kinds = np.repeat([0, 2, 1], [len(queued), len(given), len(tuples) - n_roots])
+        ranks = (band.places(tuples).astype(np.int64) * 3 + kinds) * (n_roots + 1)
+        ranks[:n_roots] += _first_seen(steps[0]["value"], ranks[:n_roots])
+        for _ in range(len(steps).bit_length()):
+            ranks = np.unique(ranks, return_inverse=True)[1]
+            ranks, ahead = ranks * len(ranks) + ranks[ahead], ahead[ahead]
+        tuples["value"] = _LAST - 1 - ranks
+        return tuples[n_roots:].take(np.lexsort((ahead[n_roots:], ranks[n_roots:])))
+
+    def _predecessors(self, tuples: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The suffixes that start one place before those of ``rows``."""
         found = tuples.take(rows)
         at, unread, carried = found["at"], found["unread"], found["carried"]
         at -= 1
@@ -196,13 +219,13 @@ class _Level:
             carried[row], unread[row] = self._text.read(int(at[row]) - _CARRIED, int(at[row])), _CARRIED
         unread -= 1
         found["symbol"] = found["before"]
-        found["before"], found["value"] = carried[np.arange(len(found)), unread], values
+        found["before"] = carried[np.arange(len(found)), unread]
         return found
 
     def _tuples(self, start: int, stop: int, places: np.ndarray) -> np.ndarray:
         behind = sliding_window_view(self._text.read(start - _CARRIED - 1, stop), _CARRIED + 2)[places - start]
         tuples = np.empty(len(places), self._tuple)
-        tuples["at"], tuples["value"], tuples["unread"] = places, -1, _CARRIED
+        tuples["at"], tuples["value"], tuples["unread"] = places, _SEED, _CARRIED
         tuples["carried"], tuples["before"], tuples["symbol"] = behind[:, :-2], behind[:, -2], behind[:, -1]
         return tuples
 
@@ -217,6 +240,25 @@ class _Level:
         return PriorityQueue(self._spill, self._tuple)
 
 
+class _Band(NamedTuple):
+    """The symbols from ``low`` up to ``high``, as one sweep meets them."""
+
+    low: int
+    high: int
+    upward: bool
+
+    @property
+    def is_one_symbol(self) -> bool:
+        return self.high - self.low == 1
+
+    def holds(self, symbols: np.ndarray) -> np.ndarray:
+        return (symbols >= self.low) & (symbols < self.high)
+
+    def places(self, tuples: np.ndarray) -> np.ndarray:
+        places = tuples["symbol"] - self.low if self.upward else self.high - 1 - tuples["symbol"]
+        return places.astype(np.min_scalar_type(self.high - self.low))
+
+
 class _Classes:
     """Numbers suffixes alike as long as they agree up to the next seed: in their symbol and their successor's class."""
 
@@ -278,8 +320,17 @@ def _chosen(tuples: np.ndarray, marks: np.ndarray | bool) -> np.ndarray:
     return tuples if marks is True else tuples.take(np.flatnonzero(marks))
 
 
-def _between(symbols: np.ndarray, low: int, high: int) -> np.ndarray:
-    return (symbols >= low) & (symbols < high)
+def _inducing(tuples: np.ndarray, induced: np.ndarray | bool, upward: bool) -> np.ndarray:
+    """Marks the suffixes whose predecessor this sweep sorts: falling ones going up, and rising ones going down."""
+    symbol, before = tuples["symbol"], tuples["before"]
+    return (before >= symbol if upward else (before < symbol) | ((before == symbol) & induced)) & (tuples["at"] > 0)
+
+
+def _first_seen(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Numbers that rise within each group whenever its value changes."""
+    order, numbers = np.argsort(groups, kind="stable"), np.empty(len(values), np.int64)
+    numbers[order] = np.cumsum(run_starts(values[order]))
+    return numbers
 
 
 def _pairs(keys: np.ndarray, values: np.ndarray) -> np.ndarray:

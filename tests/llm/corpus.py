@@ -14,9 +14,9 @@ _SYLLABLES = "ba co di fu ga he ji ko lu ma ne op qua ri st tu vo wh xe ys zé 
 
 # Names that the operators use for working or result columns.
 _CLASHING = """
-    base_failed col component_id computed copies count digest doc_order ids item_ids kept key length lines n_bytes
-    n_shingles n_tokens n_words node offset over_limit payload predicted root row score sequence_id size spans start
-    text_digest variant
+    base_failed col component_id computed copies count digest doc_order earliest group hash ids item_ids kept key
+    length lines matches n_bytes n_shingles n_tokens n_words node offset over_limit payload predicted rehash rest root
+    row score sequence_id size spans start text_digest
 """.split()
 
 
@@ -44,7 +44,7 @@ def odd_rows() -> list[Row]:
         (904, prose("two texts", 45)),
         (-(2**63), "x"),
         (2**63 - 2, "two words"),
-        (905, "Ünïcödé ΟΔΟΣ, слова! 漢字 かな 😀👍🏽 é it's  a　 b \x00 <|endoftext|> ×2, 3.14  end "),
+        (905, "Ünïcödé ΟΔΟΣ, слова! 漢字 かな 😀 e\u0301 it's\xa0 a\u3000 b \x00 <|endoftext|> ×2, 3.14  end "),
         (906, "\n".join(prose(line, 100) for line in range(2500))),
         (907, "a" * 5000),
     ]

@@ -16,7 +16,7 @@ from cohortloom.errors import InputError
 from cohortloom.llm import queries
 from cohortloom.llm.repeats import remove_repeats
 from cohortloom.llm.segments import find_segments
-from cohortloom.llm.spill import Spill, Text
+from cohortloom.llm.spill import PriorityQueue, Spill, Text
 from cohortloom.llm.suffix_sort import sorted_suffixes
 from cohortloom.llm.task_files import TaskFolder
 from tests.compare import assert_rows
@@ -55,7 +55,11 @@ def spill_folder(tmp_path_factory):
 
 
 @settings(max_examples=60, deadline=None)
-@given(data=repetitive(b"ab") | repetitive(b"\x00ab \xff"), memory=st.sampled_from([4000, 1 << 17]), depth=st.integers(1, 40))
+@given(
+    data=repetitive(b"ab") | repetitive(b"\x00ab \xff"),
+    memory=st.sampled_from([4000, 1 << 17]),
+    depth=st.integers(1, 40),
+)
 def test_suffix_order_and_common_prefixes(spill_folder, data, memory, depth):
     data += b"\xff"
     text = Text(Spill(TaskFolder(spill_folder.as_uri()), memory), np.uint8)
@@ -66,6 +70,15 @@ def test_suffix_order_and_common_prefixes(spill_folder, data, memory, depth):
     assert shared == [len(os.path.commonprefix(pair)) for pair in zip([b"", *heads], heads)]
 
 
+def test_the_queue_keeps_arrival_order_under_many_priorities(tmp_path):
+    priorities = np.random.default_rng(1).integers(0, 300, 5000) ** 2
+    queue = PriorityQueue(Spill(TaskFolder(tmp_path.as_uri()), 1 << 14), np.dtype(np.int64))
+    for arrivals in np.split(np.arange(len(priorities)), 20):
+        queue.push(priorities[arrivals], arrivals)
+    popped = np.concatenate([batch for priority in np.unique(priorities) for batch in queue.drain(priority)])
+    assert popped.tolist() == np.argsort(priorities, kind="stable").tolist()
+
+
 def test_a_shard_far_larger_than_memory_goes_through_files_that_are_removed_again(tmp_path):
     memory, data = 1 << 21, np.frombuffer(prose("shard", 90_000).encode() + b"\xff", np.uint8)
     spill = Spill(TaskFolder(tmp_path.as_uri()), memory)
@@ -85,7 +98,8 @@ def test_a_shard_far_larger_than_memory_goes_through_files_that_are_removed_agai
 @given(texts=st.lists(repetitive(b"abc"), max_size=4), window=st.integers(8, 60), spare=st.integers(0, 52))
 def test_segments_cover_each_window_once_and_give_equal_windows_one_key(texts, window, spare):
     keys, covered = {}, []
-    for row, start, stop, key, recurring in zip(*find_segments(pa.array(texts, pa.binary()), window, max(window - spare, 8))):
+    segments = find_segments(pa.array(texts, pa.binary()), window, max(window - spare, 8))
+    for row, start, stop, key, recurring in zip(*segments):
         windows = [texts[row][place : place + window] for place in range(start, stop)]
         assert all(keys.setdefault(each, key) == key for each in windows)
         assert recurring or len(set(windows)) == len(windows)
