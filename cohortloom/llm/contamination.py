@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError, require_columns
 from cohortloom.llm.arrays import Memo, Words, offsets_of, owners, ranges, row_slices, run_starts, window_hashes
-from cohortloom.llm.tasks import map_batches, spare_name, stored, text_digest, text_slices, whole_text
-from cohortloom.operators.frames import stack
+from cohortloom.llm.tasks import spare_name, stored, whole_text, with_text_columns
+from cohortloom.workspace import Generations
 
 # Scripts that are written without spaces give a word for each character.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
@@ -32,6 +32,7 @@ _LOOKED_UP_WORDS = 8
 _FILTER_CELLS = 1 << 22
 _HITS_AT_ONCE = 1 << 18
 _SLICE_BYTES = 4 << 20
+_MATCHES = "array<struct<item_id: long, distance: int>>"
 
 
 def with_benchmark_matches(
@@ -43,27 +44,23 @@ def with_benchmark_matches(
     by at most ``error_percent`` of the item's words, rounded down. Case, punctuation and spacing never count. So a
     very short item matches wherever its words stand, and one that is null or has no words matches nothing.
 
-    Items are broadcast in blocks of about ``block_bytes``, and the texts are read once per block. A null or empty
-    text has no matches. Rows are judged by their text alone, whatever their id; repeated items are listed once, and
-    null item ids as null. Input columns with the two names are replaced, and either table may be empty.
+    Items are broadcast in blocks of about ``block_bytes``. Each block takes one pass over the documents, which are
+    stored in between and never shuffled. A null or empty text has no matches. Rows are judged by their whole text
+    alone, whatever their id; repeated items are listed once, and null item ids as null. Input columns with the two
+    names are replaced, and either table may be empty.
     """
     require_columns(docs, ["text"], "the corpus")
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
     if not 0 <= error_percent < 100:
         raise InputError("the error budget is a percentage below 100")
-    texts = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
-    found = []
-    for items in _item_blocks(benchmark, block_bytes):
+    matched, passes = docs.withColumn("matches", F.array().cast(_MATCHES)), Generations("matches")
+    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
         index = docs.sparkSession.sparkContext.broadcast(PieceIndex(items, error_percent))
-        hits = map_batches(texts, partial(_search, index), "digest binary, item_id long, distance int")
-        found.append(stored(hits, "matches"))
-        index.unpersist()
-
-    digest, listed = spare_name(docs, "digest"), spare_name(docs, "listed")
-    by_text = stack(found).groupBy(F.col("digest").alias(digest))
-    by_text = by_text.agg(F.sort_array(F.collect_set(F.struct("item_id", "distance"))).alias(listed))
-    results = {"matches": F.coalesce(listed, F.array()), "contaminated": F.col(listed).isNotNull()}
-    return docs.join(by_text, text_digest() == F.col(digest), "left").withColumns(results).drop(digest, listed)
+        found = spare_name(matched, "found")
+        matched = passes.advance(matched) if number else matched
+        matched = with_text_columns(matched, partial(_search, index), f"{found} {_MATCHES}", size=_SLICE_BYTES)
+        matched = matched.withColumn("matches", F.sort_array(F.array_union("matches", found))).drop(found)
+    return matched.withColumn("contaminated", F.size("matches") > 0)
 
 
 def least_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -158,10 +155,10 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         count += count // 4 + 1
 
 
-def _search(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        rows, items, distances = np.array(list(index.value.matches(batch["text"])), np.int64).reshape(-1, 3).T
-        yield batch["digest"].take(rows), index.value.item_ids.take(items), distances
+def _search(index: Broadcast, texts: pa.Array) -> tuple:
+    rows, items, distances = np.array(sorted(index.value.matches(texts)), np.int64).reshape(-1, 3).T
+    matches = pa.StructArray.from_arrays([index.value.item_ids.take(items), distances], ["item_id", "distance"])
+    return (pa.LargeListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), matches),)
 
 
 def _filter_cells(hashes: np.ndarray) -> np.ndarray:
