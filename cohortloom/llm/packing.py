@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import InputError, require_columns
 from cohortloom.llm.arrays import cut_bytes, offsets_of, owners, ranges
 from cohortloom.llm.packing_search import Island
-from cohortloom.llm.tasks import ids_and_texts, map_batches, spare_name, stored, text_slices
+from cohortloom.llm.tasks import ids_and_texts, map_batches, spare_name, stored, task_count, text_slices
 from cohortloom.llm.tokenizing import TOKENIZER_SLICE_BYTES, read_definition, worker_encoder
 
 _LENGTH_SLICES = 16
@@ -99,7 +99,7 @@ def _deal_pools(items: DataFrame, n_pools: int) -> DataFrame:
     Items are numbered within slices of each length, so that a very common length is shared among tasks. Only the
     sizes of the slices, whose number does not depend on the data, are added up in one place.
     """
-    slices = max(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4, _LENGTH_SLICES)
+    slices = max(task_count(items) // 4, _LENGTH_SLICES)
     cell = ["length", "slice"]
     sliced = items.withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(slices)))
     before = F.sum("count").over(Window.orderBy(*cell)) - F.col("count")
@@ -112,7 +112,7 @@ def _deal_pools(items: DataFrame, n_pools: int) -> DataFrame:
 
 def _best_packings(pools: DataFrame, n_pools: int, capacity: int, search: Search) -> DataFrame:
     """For each ``pool``, the ``bins`` of the best packing that any of its islands ends with."""
-    tasks = min(int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_pools * search.islands)
+    tasks = min(task_count(pools), n_pools * search.islands)
     island = F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island")
     state = pools.select("pool", island, "lengths", F.array().cast("array<array<int>>").alias("packings"))
     for epoch in range(search.epochs):

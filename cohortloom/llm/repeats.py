@@ -17,7 +17,6 @@ first divided into shards that no repeat crosses:
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +28,17 @@ from cohortloom.errors import InputError, require_columns
 from cohortloom.functions.logic import all_of
 from cohortloom.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges, run_starts, run_sums
 from cohortloom.llm.segments import MIN_GRAM, Segments, find_segments
-from cohortloom.llm.shared_keys import Witnesses, with_shared_key
 from cohortloom.llm.spill import PriorityQueue, Spill, Text
 from cohortloom.llm.suffix_sort import MAX_DEPTH, SEPARATOR, sorted_suffixes
+from cohortloom.llm.suspects import suspect_segments
 from cohortloom.llm.task_files import TaskFolder
 from cohortloom.llm.tasks import (
-    batches_by,
+    groups_of,
     id_order,
     map_batches,
     spare_name,
     stored,
+    task_count,
     text_slices,
     whole_text,
     with_text_columns,
@@ -51,10 +51,10 @@ _TEXT = ["hash", "rehash"]
 _DOCUMENT = ["doc_order", *_TEXT]
 _PLACE = [*_DOCUMENT, "start"]
 _PLACE_SCHEMA = "doc_order long, hash long, rehash long, start int"
-_RUN_SCHEMA = "hash long, rehash long, start int, stop int"
 _SEGMENT_SCHEMA = f"{_PLACE_SCHEMA}, key long, recurring boolean, text binary"
 _SEGMENT = np.dtype([(name, np.int64) for name in (*_PLACE, "size")])
 _SEGMENTS_PER_BATCH = 4096
+_SMALL_LOAD = 64 << 10
 _ALONE = -1
 
 
@@ -84,7 +84,7 @@ def remove_repeats(
     identity = F.xxhash64(whole_text()).alias("hash"), F.xxhash64(F.lit(1), whole_text()).alias("rehash")
     texts = docs.select(id_order().alias("doc_order"), *identity, whole_text().alias("text"))
 
-    suspects = stored(_suspect_segments(texts, window), "suspects")
+    suspects = stored(suspect_segments(texts.drop("doc_order"), window), "suspects")
     distinct = texts.groupBy(*_TEXT).agg(F.min("doc_order").alias("doc_order"), F.first("text").alias("text"))
     copied = map_batches(distinct.join(suspects, _TEXT), partial(_copy_segments, window), _SEGMENT_SCHEMA)
     shards = _deal_shards(stored(_earliest(copied), "segments"), window, shard_bytes)
@@ -104,20 +104,6 @@ def remove_repeats(
     return with_text_columns(marked, partial(_cut_out, window, whole_characters), schema, edges).drop(*names)
 
 
-def _suspect_segments(texts: DataFrame, window: int) -> DataFrame:
-    """Per distinct text, the ``segments`` that may hold a repeat. ``start`` and ``stop`` bound their window starts."""
-
-    def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        witnesses = Witnesses()
-        for batch in text_slices(batches):
-            found = find_segments(batch["text"], window, max(window * 2 // 5, MIN_GRAM))
-            yield *batch.select(_TEXT).take(found.rows), *found[1:], witnesses.settled(found.keys)
-
-    listed = map_batches(texts, list_segments, f"{_RUN_SCHEMA}, key long, recurring boolean, settled boolean")
-    segments = F.collect_set(F.struct("start", "stop", "key", "recurring")).alias("segments")
-    return with_shared_key(listed, F.col("recurring")).groupBy(*_TEXT).agg(segments)
-
-
 def _copy_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         columns = pc.list_parent_indices(batch["segments"]), *batch["segments"].flatten().flatten()
@@ -150,24 +136,23 @@ def _earliest(segments: DataFrame) -> DataFrame:
 def _deal_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Give each segment a ``shard`` by its key, and put each shard's segments in corpus order.
 
-    A short line in ever different surroundings gives one key more than a shard of segments. They are cut again by
-    a longer gram, and at last by the whole window, under whose key only one segment remains.
+    A short line in ever different surroundings gives one key more segments than a shard or a task should have. They
+    are cut again by a longer gram, and at last by the whole window, under whose key only one segment remains.
     """
-    parts, total = [], 0
+    parts, total, tasks = [], 0, task_count(segments)
     for gram in (max(window - 15, MIN_GRAM), window, None):
         keys = segments.groupBy("key").agg(F.sum(F.length("text")).alias("load"), F.count("*").alias("segments"))
         contested = stored(keys.where("segments > 1"), "keys")
-        is_crowded = F.col("load") > shard_bytes
-        load, n_crowded = contested.agg(F.sum("load"), F.count_if(is_crowded)).first()
-        total += load or 0
-        if not n_crowded or gram is None:
+        load, largest = contested.agg(F.sum("load"), F.max("load")).fillna(0).first()
+        total += load
+        limit = min(shard_bytes, max(2 * total // tasks, _SMALL_LOAD))
+        if largest <= limit or gram is None:
             break
-        crowded, recut = stored(contested.where(is_crowded), "keys"), partial(_recut_segments, window, gram)
+        crowded, recut = stored(contested.where(F.col("load") > limit), "keys"), partial(_recut_segments, window, gram)
         parts.append(segments.join(crowded, "key", "anti"))
         segments = map_batches(segments.join(crowded, "key", "semi"), recut, _SEGMENT_SCHEMA)
         segments = stored(_earliest(segments), "segments")
 
-    tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(math.ceil(total / shard_bytes / tasks), 1) * tasks
     shard = F.pmod(F.xxhash64("key"), F.lit(n_shards)).cast("int")
     dealt = stack([segments, *parts]).withColumn("shard", shard).repartitionById(tasks, "shard")
@@ -177,8 +162,7 @@ def _deal_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFram
 
 
 def _sort_shards(window: int, folder: TaskFolder, memory: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for number, parts in groupby(batches_by(batches, lambda batch: batch["shard"].to_numpy()), lambda part: part[0]):
-        shard = (batch for _, batch in parts)
+    for number, shard in groups_of(batches, "shard"):
         if number == _ALONE:
             for batch in shard:
                 windows = np.diff(flat_bytes(batch["text"])[1]) - window + 1

@@ -5,10 +5,8 @@ to the buckets that count them, so a frequent shingle costs one entry per block.
 of those that are not unique. The answers meet their block again by being sorted in just before its first text.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import cut_bytes, flat_bytes, offsets_of, run_starts, run_sums
 from cohortloom.llm.prefixes import RANK_BITS, frequency_ranks, shingle_sets
-from cohortloom.llm.tasks import batches_by, map_batches, text_slices
-from cohortloom.operators.frames import stack
+from cohortloom.llm.tasks import bucket_count, by_bucket, groups_of, map_batches, split_batch, task_count, text_slices
+from cohortloom.operators.frames import stack, tag
 
 BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 12 << 20
 
@@ -35,15 +33,13 @@ def map_ranked_sets(texts: DataFrame, width: int, describe: Describe, schema: st
 
     ``texts`` is a stored table with ``node``, ``text`` and its ``n_bytes``.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil((texts.agg(F.sum("n_bytes")).first()[0] or 0) / BUCKET_BYTES / tasks), 1) * tasks
+    buckets = bucket_count(texts, F.col("n_bytes"), BUCKET_BYTES)
     texts = texts.select("node", "text")
-
     asked = map_batches(texts, partial(_ask, width, buckets), "bucket int, node long, keys binary, counts binary")
-    asked = asked.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-    both = stack([texts, map_batches(asked, _answer, "node long, ranks binary")]).fillna({"text": ""})
-    both = both.repartitionById(tasks, F.shiftright("node", _ROW_BITS).cast("int"))
-    ordered = both.sortWithinPartitions("node", F.col("ranks").isNull())
+    answers = map_batches(by_bucket(asked), _answer, "node long, ranks binary")
+    both = stack([tag(answers, is_text=False, text=""), tag(texts, is_text=True)])
+    both = both.repartitionById(task_count(texts), F.shiftright("node", _ROW_BITS).cast("int"))
+    ordered = both.sortWithinPartitions("node", "is_text")
     return map_batches(ordered, partial(_apply_answers, width, buckets, describe), schema)
 
 
@@ -54,10 +50,8 @@ def _counters(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _ask(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    def gaps(batch: pa.RecordBatch) -> np.ndarray:
-        return batch["node"].to_numpy() - np.arange(len(batch))
-
-    for _, block in batches_by(text_slices(batches, BLOCK_BYTES), gaps):
+    slices = text_slices(batches, BLOCK_BYTES)
+    for block in (run for rows in slices for run in split_batch(rows, rows["node"].to_numpy() - np.arange(len(rows)))):
         hashes = np.concatenate([shingle_sets(rows["text"], width)[0] for rows in text_slices([block])])
         counters, counts = np.unique(_counters(hashes, buckets), return_counts=True)
         firsts = np.flatnonzero(run_starts(counters >> _KEY_BITS))
@@ -66,8 +60,8 @@ def _ask(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for bucket, parts in groupby(batches_by(batches, lambda batch: batch["bucket"].to_numpy()), lambda part: part[0]):
-        asked = pa.concat_batches([batch for _, batch in parts])
+    for bucket, parts in groups_of(batches, "bucket"):
+        asked = pa.concat_batches(list(parts))
         (keys, offsets), counts = flat_bytes(asked["keys"]), flat_bytes(asked["counts"])[0].view(np.uint32)
         keys = keys.view(np.uint32).astype(np.int64)
 
@@ -82,17 +76,14 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _apply_answers(width: int, buckets: int, describe: Describe, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    def is_answer(batch: pa.RecordBatch) -> np.ndarray:
-        return batch["ranks"].is_valid().to_numpy(zero_copy_only=False)
-
     ranks_of = _lookup(np.empty(0, np.int64), buckets)
-    for answering, parts in groupby(batches_by(batches, is_answer), lambda part: part[0]):
-        rows = (batch for _, batch in parts)
-        if answering:
-            ranks_of = _lookup(np.concatenate([flat_bytes(batch["ranks"])[0] for batch in rows]).view(np.int64), buckets)
-        else:
+    for is_text, rows in groups_of(batches, "is_text"):
+        if is_text:
             for batch in text_slices(rows):
                 yield describe(batch["node"], *shingle_sets(batch["text"], width, ranks_of))
+        else:
+            answers = np.concatenate([flat_bytes(batch["ranks"])[0] for batch in rows])
+            ranks_of = _lookup(answers.view(np.int64), buckets)
 
 
 def _lookup(answers: np.ndarray, buckets: int) -> Callable[[np.ndarray], np.ndarray]:

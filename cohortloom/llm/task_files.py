@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError
-from cohortloom.llm.tasks import dropping_shuffle_files, map_batches
+from cohortloom.llm.tasks import dropping_shuffle_files, map_batches, task_count
 from cohortloom.storage import Location, literal_path
 
 MANIFEST = "manifest.parquet"
@@ -79,7 +79,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def deal_files(manifest: DataFrame) -> DataFrame:
     """Spread manifest rows over tasks; judged by their own size, Spark would give them all to one."""
-    return manifest.repartition(int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return manifest.repartition(task_count(manifest))
 
 
 def require_unused(spark: SparkSession, path: str) -> None:

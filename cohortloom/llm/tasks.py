@@ -1,10 +1,11 @@
 """Running Python over texts in Spark tasks, with bounded memory, and storing what comes between steps."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -75,14 +76,29 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
         yield from (batch[rows] for rows in row_slices(flat_bytes(batch["text"])[1], size))
 
 
-def batches_by(
-    batches: Iterable[pa.RecordBatch], key: Callable[[pa.RecordBatch], np.ndarray]
-) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The same rows, cut wherever their ``key`` changes, each part with its key."""
-    for batch in batches:
-        keys = key(batch)
-        cuts = np.flatnonzero(np.append(run_starts(keys), True)).tolist()
-        yield from ((keys[start].item(), batch[start:stop]) for start, stop in pairwise(cuts))
+def split_batch(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut wherever their key changes."""
+    return (batch[start:stop] for start, stop in pairwise(np.flatnonzero(np.append(run_starts(keys), True))))
+
+
+def groups_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of ``column`` in turn, with a stream of the consecutive rows that have it."""
+    parts = (part for batch in batches for part in split_batch(batch, batch[column].to_numpy(zero_copy_only=False)))
+    return groupby(parts, lambda part: part[column][0].as_py())
+
+
+def task_count(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_count(df: DataFrame, size: Column, bucket_size: int) -> int:
+    """Enough buckets that each gets at most ``bucket_size`` of the rows' ``size``, and equally many for every task."""
+    return max(math.ceil((df.agg(F.sum(size)).first()[0] or 0) / bucket_size / task_count(df)), 1) * task_count(df)
+
+
+def by_bucket(df: DataFrame) -> DataFrame:
+    """Deal the values of the integer column ``bucket`` to the tasks in turn, each with its rows together."""
+    return df.repartitionById(task_count(df), "bucket").sortWithinPartitions("bucket")
 
 
 def with_computed(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, *inputs: Column) -> DataFrame:
@@ -118,13 +134,18 @@ def with_text_columns(
 
 @contextmanager
 def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write inside the block as soon as that write is committed."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    """Have Spark free the shuffle files of each write inside the block as soon as that write is committed.
+
+    Where blocks overlap, the one that switched this on switches it off again.
+    """
+    was_on = spark.conf.get(_DROP_SHUFFLE_FILES) == "true"
+    if not was_on:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        if not was_on:
+            spark.conf.set(_DROP_SHUFFLE_FILES, "false")
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -142,7 +163,8 @@ def supply_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for source in package.rglob("*.py"):
                 files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = Location(spark, f"{OwnFolder(spark, shared_folder(spark), 'cohortloom-code').path}/cohortloom-code.zip")
+        folder = OwnFolder(spark, shared_folder(spark), "cohortloom-code")
+        target = Location(spark, f"{folder.path}/cohortloom-code.zip")
         target.write_bytes(archive.getvalue())
         spark.sparkContext.addPyFile(target.qualified())
     _supplied.add(spark.sparkContext)
