@@ -9,11 +9,15 @@ class IsolationForest:
     """Trees kept as arrays, in which node ``i`` has the children ``2i`` and ``2i + 1``.
 
     A point beyond the values that a node was grown from could have been cut off there, and is charged that chance.
-    Without this, junk far outside the sample would look no stranger than the sample's own extremes.
+    Without this, junk far outside the sample would look no stranger than the sample's own extremes. The sample is
+    blurred by ``resolution``, so that a trace of something which it hardly ever has is not taken for far outside.
     """
 
-    def __init__(self, points: np.ndarray, trees: int = 100, tree_size: int = 256, seed: int = 0):
+    def __init__(
+        self, points: np.ndarray, trees: int = 100, tree_size: int = 256, resolution: float = 0.0, seed: int = 0
+    ):
         random, size = np.random.default_rng(seed), min(tree_size, len(points))
+        points = points + random.uniform(-resolution, resolution, points.shape)
         self._height, self._usual_length = math.ceil(math.log2(max(size, 2))), _mean_path_length(max(size, 2))
         shape = trees, 2 << self._height
         self._feature, self._split, self._length = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)

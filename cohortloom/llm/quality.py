@@ -17,6 +17,9 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
 _SCORE_STEPS = 1000
 
+# Counts per word that differ by less than this do not tell texts apart.
+_RESOLUTION = 0.03
+
 
 def with_rule_statistics(docs: DataFrame) -> DataFrame:
     """Add these counts, where a word is a run of anything but ASCII white space, and ``base_failed``:
@@ -24,7 +27,8 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
     - ``n_words``, ``word_chars`` (their code points) and ``n_symbols`` (characters of ``#*$%&|<>``);
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in a run of eight that the text has twice or more;
-    - ``n_upper_words`` and ``n_plain_words``: words in capitals, and words of letters only.
+    - ``n_upper_words`` and ``n_plain_words``: words in capitals, and words of letters only;
+    - ``n_echoed_words``: words that equal the word before.
 
     The base rules fail a text of fewer than 20 words, or with over 30% of them repeated. So a null or empty text
     counts 0 throughout and fails. Rows are measured one by one and whole, whatever their ids, and input columns
@@ -56,7 +60,8 @@ class QualityModel:
         passing = statistics.where(~F.col("base_failed")).select("doc_id", *STATISTICS)
         labelled = passing.join(clear_labels(labels, column), "doc_id")
         sample = labelled.where("label = 1").orderBy(F.xxhash64(*labelled.columns)).limit(sample_rows)
-        uncalibrated = cls(IsolationForest(_features(*sample.select(*STATISTICS).toArrow().columns)))
+        points = _features(*sample.select(*STATISTICS).toArrow().columns)
+        uncalibrated = cls(IsolationForest(points, resolution=_RESOLUTION))
 
         step = F.ceil(F.col("anomaly_score") * _SCORE_STEPS)
         counts = np.zeros((2, _SCORE_STEPS + 1))

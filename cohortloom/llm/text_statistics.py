@@ -4,10 +4,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortloom.llm.arrays import WHITE_SPACE, Words, byte_class, flat_bytes, owners, ranges, run_sums, window_hashes
+from cohortloom.llm.arrays import (
+    WHITE_SPACE,
+    Words,
+    byte_class,
+    flat_bytes,
+    owners,
+    ranges,
+    run_starts,
+    run_sums,
+    window_hashes,
+)
 
 REPEAT_WINDOW = 8
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words", "n_plain_words")
+STATISTICS = (
+    *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    *("n_upper_words", "n_plain_words", "n_echoed_words"),
+)
 
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _INK = ~byte_class(WHITE_SPACE)
@@ -25,6 +38,7 @@ def text_statistics(texts: pa.Array) -> tuple[np.ndarray, ...]:
         _repeated_words(words),
         words.totals(pc.utf8_is_upper(spellings).to_numpy(zero_copy_only=False)),
         words.totals(pc.utf8_is_alpha(spellings).to_numpy(zero_copy_only=False)),
+        run_sums(~run_starts(_within_texts(words)), words.offsets),
     )
 
 

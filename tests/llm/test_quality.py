@@ -17,7 +17,7 @@ from cohortloom.operators.frames import small_table
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
-FRAGMENTS = [*" \t\n\n\r\v\x1c #|<é😀", "a ", "a ", "a a a a ", "b", "a b c d e f g h "]
+FRAGMENTS = [*" \t\n\n\r\v\x1c\xa0#|<é😀", "a ", "a ", "a a a a ", "b", "a b c d e f g h "]
 
 
 def brute_force(text: str | None) -> tuple:
@@ -82,7 +82,8 @@ def test_the_forest_beats_the_base_rules_on_held_out_labels(spark, data_root):
     statistics = with_rule_statistics(docs).drop("text").cache()
     judged = QualityModel.fit(statistics, labels.where(~is_held_out())).judge(statistics)
     rows = judged.join(labels.where(is_held_out()), "doc_id").collect()
-    assert np.mean([row.kept == row.quality for row in rows]) > 0.94 > np.mean([row.base_failed != row.quality for row in rows])
+    assert np.mean([row.kept == row.quality for row in rows]) > 0.96
+    assert np.mean([row.base_failed != row.quality for row in rows]) < 0.92
 
 
 def test_query_on_the_sample(spark, sample_dir, sample_texts):
