@@ -5,13 +5,15 @@ in the spirit of the SPDX matching guidelines. The entire text of a document is
 paragraph and line, where notices stand. A changed word or a mere mention is never a match.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import require_columns
 from cohortloom.llm.license_texts import known_wordings
 from cohortloom.llm.tasks import ids_and_texts, stored, whole_text
-from cohortloom.operators.frames import evaluate_once, small_table
+from cohortloom.operators.frames import evaluate_once
 
 BROADCAST_DIGESTS = 100_000
 
@@ -40,7 +42,8 @@ _NOT_WORDING = r"[^a-z\n\p{L}\p{N}]++"
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
     """Common short licences and standard notices as ``license_id`` and ``text``."""
-    return small_table(spark, known_wordings(), license_id="string", text="string")
+    pairs = F.from_json(F.lit(json.dumps(known_wordings())), "array<array<string>>")
+    return spark.tvf.explode(pairs).selectExpr("col[0] AS license_id", "col[1] AS text")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
