@@ -1,37 +1,25 @@
 """Groups of near copies by an exact Jaccard join on word shingles.
 
-Equal texts become one node. Shingles are ranked by the number of texts that have them (see ``shingle_counts``),
-each text is indexed under the signatures of its prefix (see ``prefixes``), and texts that share a signature are
-verified on their whole sets.
-
-Only the groups are wanted, so a pair that is already connected need not be verified. Texts are first compared with
-the most typical texts under their signatures, which joins a large group in linear work; this is repeated while it
-pays. Then all pairs that share a signature, pass the size and position filters and are still in different groups
-are compared. No link that would change a group is missed, and no bucket is capped.
+Equal texts become one node. Shingles are ranked by the number of texts that have them (``shingle_counts``), each
+text is indexed under the signatures of its prefix (``prefixes``), and texts that share a signature are verified on
+their whole sets and joined into groups (``linking``).
 """
 
-import itertools
-import math
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
 from cohortloom.llm.arrays import offsets_of, run_sums
+from cohortloom.llm.linking import link_up
 from cohortloom.llm.prefixes import is_unique, signatures
 from cohortloom.llm.shingle_counts import map_ranked_sets
-from cohortloom.llm.tasks import ids_and_texts, named, spare_name, stored, text_digest
-from cohortloom.operators.components import connected_components
-from cohortloom.operators.frames import evaluate_once
+from cohortloom.llm.tasks import id_order, ids_and_texts, named, spare_name, stored, text_digest, whole_text
 from cohortloom.operators.joins import attach
 
-_PAIRS_PER_POSTING = 2
-_ALL, _STRAYS = -1, -2
-_CELL = ("key", "size", "spent")
 _INDEX_SCHEMA = "node long, size int, shared array<long>, signatures array<struct<key: long, spent: int>>"
 
 
@@ -40,14 +28,18 @@ def with_near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 8
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text's set has its distinct runs of
     ``width`` words, told apart by a 60-bit hash; a shorter text has one shingle. A text that is null or has no words
-    has none and is its own group. Each row is judged by its own text, whatever its id, and a group of nothing but
-    null ids has a null id. Input columns with the two names are replaced, and an empty table stays empty.
+    has none and is its own group. Each row is judged by its own whole text, whatever its id, and a group of nothing
+    but null ids has a null id. Input columns with the two names are replaced, and an empty table stays empty.
     """
-    name = spare_name(docs, "group")
-    group = F.col(name)
-    component = F.when(group["size"] > 0, group["component_id"]).otherwise(F.col("doc_id").cast("long"))
-    grouped = _attach_groups(docs, name, width, percent)
-    return grouped.withColumns({"n_shingles": group["size"].cast("long"), "component_id": component}).drop(name)
+    texts = _grouped_texts(docs, width, percent)
+    least_ids = texts.groupBy("component").agg(F.min("doc_id").alias("least_id"))
+    digest, size, least_id = names = [spare_name(docs, name) for name in ("digest", "size", "least_id")]
+    groups = attach(texts, least_ids, ["component"]).select("digest", "size", "least_id").toDF(*names)
+    results = {
+        "n_shingles": F.col(size).cast("long"),
+        "component_id": F.when(F.col(size) > 0, F.col(least_id)).otherwise(F.col("doc_id").cast("long")),
+    }
+    return docs.withColumn(digest, text_digest()).join(groups, digest, "left").withColumns(results).drop(*names)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -55,36 +47,31 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Rows without words belong to no group and all stay.
     """
-    name, row = spare_name(docs, "group"), spare_name(docs, "row")
-    group = F.col(name)
-    is_least = F.col("doc_id").cast("long").eqNullSafe(group["component_id"])
-    candidates = _attach_groups(docs, name, width, percent).where(is_least | (group["size"] == 0))
-    # Ids may repeat. Rows without words meet only their exact copies, whose number is then restored.
-    content = F.struct(*map(named, docs.columns))
-    keys = group["component"], F.when(group["size"] == 0, F.sha2(F.to_json(content), 256)).alias(name)
-    chosen = F.min_by(content, group["digest"]).alias(row)
-    copies = F.when(F.col(name).isNull(), 1).otherwise(F.col("copies"))
-    kept = candidates.groupBy(*keys).agg(chosen, F.count("*").alias("copies"))
-    return kept.select(row, F.explode(F.sequence(F.lit(1), copies))).select(f"{row}.*")
-
-
-def _attach_groups(docs: DataFrame, name: str, width: int, percent: int) -> DataFrame:
-    """Add the struct ``name`` with the text's set ``size``, its ``component`` and that component's least id."""
+    place = F.struct(id_order().alias("doc_order"), "digest")
+    keepers = _grouped_texts(docs, width, percent).groupBy("component").agg(F.min(place).alias("place"))
+
+    # Rows with one id and text are reduced to one. Those without words meet only their exact copies, whose number
+    # is restored afterwards. The join then needs no further shuffle of the texts.
+    row, has_words = F.struct(*map(named, docs.columns)), whole_text().rlike(r"\S")
+    digest = F.when(has_words, text_digest()).otherwise(F.sha2(F.to_json(row), 256).cast("binary"))
+    rows = docs.select(id_order(), digest, row, ~has_words).toDF("doc_order", "digest", "row", "blank")
+    rows = rows.groupBy("doc_order", "digest").agg(F.first("row").alias("row"), F.count_if("blank").alias("blank"))
+    marked = rows.join(keepers.select("place.*", F.lit(1).alias("kept")), ["doc_order", "digest"], "left")
+    copies = F.coalesce("kept", "blank")
+    return marked.where(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
+
+
+def _grouped_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per distinct text: its ``digest``, its least ``doc_id``, the ``size`` of its set and its ``component``."""
     if width < 1 or not 1 <= percent <= 100:
         raise InputError("shingles need at least one word, and the similarity is a percentage from 1 to 100")
-    distinct = ids_and_texts(docs).groupBy("text").agg(F.min("doc_id").alias("least_id"))
+    distinct = ids_and_texts(docs).groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     facts = {"node": F.monotonically_increasing_id(), "digest": text_digest(), "n_bytes": F.octet_length("text")}
     texts = stored(distinct.withColumns(facts), "texts")
-
     index = stored(map_ranked_sets(texts, width, partial(_index, percent), _INDEX_SCHEMA), "signatures")
-    nodes = _link_up(index, percent)
-
-    least_ids = nodes.join(texts, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
-    groups = texts.join(index, "node").join(attach(nodes, least_ids, ["component"]), "node", "left")
-    component, least_id = F.coalesce("component", "node"), F.coalesce("component_id", "least_id")
-    group = F.struct("digest", "size", component.alias("component"), least_id.alias("component_id"))
-    groups, digest = stored(groups.select(group.alias(name)), "groups"), spare_name(docs, "digest")
-    return docs.withColumn(digest, text_digest()).join(groups, F.col(digest) == F.col(name)["digest"], "left").drop(digest)
+    grouped = texts.join(index, "node").join(link_up(index, percent), "node", "left")
+    component = F.coalesce("component", "node").alias("component")
+    return stored(grouped.select("digest", "doc_id", "size", component), "groups")
 
 
 def _index(percent: int, nodes: pa.Array, tokens: np.ndarray, offsets: np.ndarray) -> tuple:
@@ -95,96 +82,3 @@ def _index(percent: int, nodes: pa.Array, tokens: np.ndarray, offsets: np.ndarra
     shared = np.repeat(counts > 0, sizes) & ~is_unique(tokens)
     lists = (run_sums(shared, offsets), tokens[shared].view(np.int64)), (counts, listed)
     return nodes, sizes, *(pa.LargeListArray.from_arrays(offsets_of(lengths), values) for lengths, values in lists)
-
-
-def _link_up(index: DataFrame, percent: int) -> DataFrame:
-    """The ``component`` of each ``node`` that has signatures."""
-    sets = index.where(F.size("shared") > 0).select("node", "size", "shared")
-    postings = index.select("node", "size", F.size("shared").alias("n_shared"), F.inline("signatures"))
-    postings = stored(attach(postings, postings.groupBy("key").count().where("count > 1"), ["key"], "left_semi"), "postings")
-
-    def merged(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-        roots = connected_components(_verify(pairs, sets, percent)).withColumnRenamed("node", "component")
-        moved = attach(nodes, roots, ["component"])
-        return stored(moved.select("node", F.coalesce("root", "component").alias("component")), "nodes")
-
-    alone = {"component": F.col("node"), "stray": F.lit(True)}
-    nodes, mixed = sets.withColumns(alone), postings.withColumns(alone)
-    affordable, before = _PAIRS_PER_POSTING * postings.count(), math.inf
-    for attempt in itertools.count():
-        nodes = merged(nodes, _pairs_with_leaders(mixed, percent, attempt))
-        mixed = _mixed_buckets(postings, nodes)
-        cells = stored(_compatible_cells(mixed, percent), "cells")
-        n_pairs = cells.agg(F.sum(F.col("count").cast("double") * F.col("other_count"))).first()[0] or 0
-        if n_pairs <= affordable or n_pairs > before / 2:
-            return merged(nodes, _all_pairs(mixed, cells)) if n_pairs else nodes
-        before = n_pairs
-
-
-def _may_link(percent: int) -> Column:
-    """Whether two sets can be similar enough if this signature is the first that they share."""
-    return _is_enough(F.expr("least(size - spent, other_size - other_spent)"), percent)
-
-
-def _is_enough(overlap: Column, percent: int) -> Column:
-    union = F.col("size").cast("long") + F.col("other_size") - overlap
-    return 100 * overlap.cast("long") >= percent * union
-
-
-def _as_other(df: DataFrame, keys: Sequence[str] = ("key",)) -> DataFrame:
-    return df.toDF(*(name if name in keys else f"other_{name}" for name in df.columns))
-
-
-def _pairs_with_leaders(mixed: DataFrame, percent: int, attempt: int) -> DataFrame:
-    """Under each signature, pair the most typical text of each group with a few leaders.
-
-    A typical text has many shared and few unique tokens. The most typical leads overall, and so does that of each
-    of many overlapping ranges of size. After the first attempt, a stray that is drawn by lot leads the strays.
-    """
-    scale = F.log("size") / math.log(101 / percent) * 2
-    among_strays = F.when(F.col("stray") & F.lit(attempt > 0), _STRAYS)
-    contests = F.array_compact(F.array(F.lit(_ALL), among_strays, F.floor(scale) * 2, F.floor(scale + 0.5) * 2 + 1))
-    oddity = F.when(F.col("contest") == _STRAYS, F.hash("node", F.lit(attempt))).otherwise(F.expr("size - 2 * n_shared"))
-    entry, contest = F.struct(oddity.alias("oddity"), "node", "component", "size", "spent"), ["key", "contest"]
-    entries = mixed.withColumn("contest", F.explode(contests)).select(*contest, entry.alias("entry"))
-    if attempt:
-        entries = entries.groupBy(*contest, "entry.component").agg(F.min("entry").alias("entry"))
-    leaders = _as_other(entries.groupBy(*contest).agg(F.min("entry").alias("entry")).select(*contest, "entry.*"), contest)
-    return _distinct_pairs(attach(entries.select(*contest, "entry.*"), leaders, contest).where(_may_link(percent)))
-
-
-def _mixed_buckets(postings: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The postings of signatures that several groups share. A ``stray`` is outside its signature's largest group."""
-    members = attach(nodes, nodes.groupBy("component").count(), ["component"])
-    postings, standing = stored(postings.join(members, "node"), "postings"), F.struct("count", "component")
-    buckets = postings.groupBy("key").agg(F.min(standing).alias("smallest"), F.max(standing).alias("largest"))
-    mixed = attach(postings, buckets.where("smallest != largest"), ["key"], "inner")
-    return stored(mixed.select(*_CELL, "n_shared", "node", "component", (standing != F.col("largest")).alias("stray")), "mixed")
-
-
-def _compatible_cells(mixed: DataFrame, percent: int) -> DataFrame:
-    """The sizes and positions at which a stray and any text may link, each with its ``count`` of texts.
-
-    Every pair across groups has a stray. The number of cells does not grow with the texts of a bucket.
-    """
-    strays, everyone = (each.groupBy(*_CELL).count() for each in (mixed.where("stray"), mixed))
-    return strays.join(_as_other(everyone), "key").where(_may_link(percent))
-
-
-def _all_pairs(mixed: DataFrame, cells: DataFrame) -> DataFrame:
-    seeking = attach(mixed.where("stray"), cells, _CELL, "inner")
-    return _distinct_pairs(attach(_as_other(mixed), seeking, ["key", "other_size", "other_spent"], "inner"))
-
-
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    one = F.struct("node", "component")
-    other = F.struct(F.col("other_node").alias("node"), F.col("other_component").alias("component"))
-    ends = pairs.where("component != other_component").select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return ends.select("a.*", "b.*").toDF("node", "component", "other_node", "other_component").distinct()
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The two components of each pair whose whole sets are similar enough."""
-    with_sets = attach(attach(pairs, sets, ["node"]), _as_other(sets), ["other_node"])
-    measured = evaluate_once(with_sets.withColumn("overlap", F.size(F.array_intersect("shared", "other_shared"))), "overlap")
-    return stored(measured.where(_is_enough(F.col("overlap"), percent)).select("component", "other_component"), "links")

@@ -97,7 +97,9 @@ def signatures(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> Signatu
     return sets, keys.view(np.int64), spent
 
 
-def _combinations(tokens: np.ndarray, lengths: np.ndarray, groups: np.ndarray, needed: np.ndarray) -> Iterator[Signatures]:
+def _combinations(
+    tokens: np.ndarray, lengths: np.ndarray, groups: np.ndarray, needed: np.ndarray
+) -> Iterator[Signatures]:
     """Extend each run of frequent ``tokens`` until it covers what is ``needed``, and combine within its groups."""
     rows = owners(lengths)
     groups = groups[rows]

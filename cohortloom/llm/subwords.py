@@ -36,7 +36,8 @@ class Bags:
         text, self._words = uses >> 32, uses.astype(np.int32)
         self._word_offsets = np.searchsorted(text, np.arange(len(texts) + 1))
         self.sizes = words.totals(np.diff(self._row_offsets)) + _BLANK_WORDS * _SUBWORDS_PER_BLANK
-        self._weights = (np.minimum(counts, 1 + words.counts[text] / _BLANK_WORDS) / self.sizes[text]).astype(np.float32)
+        counted = np.minimum(counts, 1 + words.counts[text] / _BLANK_WORDS)
+        self._weights = (counted / self.sizes[text]).astype(np.float32)
 
     def means(self, per_row: np.ndarray) -> np.ndarray:
         """For a number given to each row of the table, its mean over each text's bag."""

@@ -42,7 +42,8 @@ def prove_whole_tokens(definition: str) -> tuple[int, ...]:
     """The ids whose text, encoded alone, gives exactly that id."""
     library = Encoder(definition).library
     ids = sorted(library.get_vocab().values())
-    return tuple(each for each in ids if library.encode(_spelling(library, each), add_special_tokens=False).ids == [each])
+    alone = (library.encode(_spelling(library, each), add_special_tokens=False).ids for each in ids)
+    return tuple(each for each, encoded in zip(ids, alone) if encoded == [each])
 
 
 class TokenCounter:

@@ -33,12 +33,14 @@ def train_toxicity(
     labelled = texts.join(F.broadcast(chosen.limit(sample_rows)), "doc_id").groupBy("doc_id", "label")
     labelled = labelled.agg(F.min(F.when(size <= sample_bytes // 8, F.col("text"))).alias("text")).dropna()
     labelled = labelled.withColumn("used", F.sum(size).over(Window.orderBy(*draw)))
-    sample = labelled.where(F.col("used") <= sample_bytes).toArrow().sort_by([("label", "ascending"), ("used", "ascending")])
+    sample = labelled.where(F.col("used") <= sample_bytes).toArrow()
+    sample = sample.sort_by([("label", "ascending"), ("doc_id", "ascending")])
 
     # Dealing the rows like cards gives every batch its share of each label.
     count = math.ceil(sample["text"].nbytes / SLICE_BYTES) if len(sample) else 0
     parts = (sample.take(np.arange(first, len(sample), count)) for first in range(min(count, len(sample))))
-    return SubwordClassifier([(Bags(part["text"].combine_chunks()), part["label"].to_numpy()) for part in parts], training)
+    batches = [(Bags(part["text"].combine_chunks()), part["label"].to_numpy()) for part in parts]
+    return SubwordClassifier(batches, training)
 
 
 def with_toxicity(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.5) -> DataFrame:

@@ -25,6 +25,7 @@ PAGE_ID_FIELD, REFERS_TO_PAGE_FIELD = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _UNKNOWN_URI = "about:blank"
+_HEX_SHA256 = r"(?<=^sha256:)\p{XDigit}{64}$"
 
 
 def archive_pages(
@@ -61,7 +62,7 @@ def archive_records(records: DataFrame, path: str) -> None:
     require_columns(records, ["head", "payload"], "the records")
     require_unused(records.sparkSession, path)
     head, payload = (F.coalesce(name, F.lit(b"")) for name in ("head", "payload"))
-    declared = F.lower(F.regexp_substr(header_field(head, "WARC-Payload-Digest"), F.lit(r"(?<=^sha256:)\p{XDigit}{64}$")))
+    declared = F.lower(F.regexp_substr(header_field(head, "WARC-Payload-Digest"), F.lit(_HEX_SHA256)))
     is_revisit = header_field(head, "WARC-Type").eqNullSafe("revisit") & (F.length(payload) == 0)
     inline = ~(is_revisit & declared.isNotNull())
     actual = F.sha2(payload, 256)

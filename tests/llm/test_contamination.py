@@ -83,7 +83,8 @@ def test_empty_tables_and_unusable_budget(spark):
 
 
 def test_query_on_the_sample(spark, sample_dir, sample_db, sample_texts):
-    items = [(item_id, " ".join(folded(text))) for item_id, text in sample_db.sql("FROM benchmark ORDER BY 1").fetchall()]
+    items = sample_db.sql("SELECT item_id, text FROM benchmark ORDER BY item_id").fetchall()
+    items = [(item_id, " ".join(folded(text))) for item_id, text in items]
     texts = [(doc_id, " ".join(folded(text))) for doc_id, text in sample_texts]
     expected = [(doc_id, [item_id for item_id, item in items if item in text]) for doc_id, text in texts]
     assert_rows(queries.benchmark_contamination(spark, sample_dir).select("doc_id", "item_ids"), expected)

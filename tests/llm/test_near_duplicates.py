@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortloom.errors import InputError
-from cohortloom.llm import near_duplicates, queries
+from cohortloom.llm import linking, queries
 from cohortloom.llm.arrays import offsets_of
 from cohortloom.llm.near_duplicates import drop_near_duplicates, with_near_duplicate_groups
 from cohortloom.llm.prefixes import signatures
@@ -92,8 +92,8 @@ def test_families_of_edited_copies_with_common_lines(spark, width, percent):
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    verified, verify = [], near_duplicates._verify
-    monkeypatch.setattr(near_duplicates, "_verify", lambda *given: verified.append(given[0].count()) or verify(*given))
+    verified, verify = [], linking._verify
+    monkeypatch.setattr(linking, "_verify", lambda *given: verified.append(given[0].count()) or verify(*given))
     dice, base = random.Random(2), words("base", 200)
     rows = [(number, " ".join(edited(base, dice.randint(1, 2), dice))) for number in range(1500)]
     assert {row.component_id for row in groups_of(documents(spark, rows), 5, 80).collect()} == {0}

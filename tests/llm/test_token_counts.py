@@ -20,8 +20,8 @@ from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 # Made-up fragments that sit on either side of the places where a text may or may not be cut.
-FRAGMENTS = [*" \t\n\r\v\x1c\x85   　'.,!|<>=×÷éßàΣ漢😀̸́019", "  ", "'s", "'ll", "the", "The"]
-FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "ing", "İ"]
+FRAGMENTS = [*" \t\n\r\v\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301\u0338", *"'.,!|<>=×÷éßàΣİ漢😀019"]
+FRAGMENTS += ["  ", "'s", "'ll", "the", "The", "ing", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
@@ -84,7 +84,7 @@ def test_odd_rows_and_clashing_columns(spark, byte_vocabulary):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, byte_vocabulary):
     # Deliberately corrupted text.
     docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert_rows(with_token_counts(docs, byte_vocabulary).drop("text"), expected_counts([(1, "a�b")]))
+    assert_rows(with_token_counts(docs, byte_vocabulary).drop("text"), expected_counts([(1, "a\ufffdb")]))
 
 
 def test_empty_table_and_unusable_file(spark, byte_vocabulary):

@@ -42,7 +42,8 @@ def test_spreading_is_the_transpose_of_averaging():
 
 
 def test_unseen_misspellings_are_caught(spark, model):
-    rows = [(number, insulting(1000 + number, ["grumb1ewick", "SNARFGOBLINS!", "plonkerdooodle"])) for number in range(20)]
+    misspelt = ["grumb1ewick", "SNARFGOBLINS!", "plonkerdooodle"]
+    rows = [(number, insulting(1000 + number, misspelt)) for number in range(20)]
     rows += [(20 + number, prose(1000 + number, 80)) for number in range(20)]
     found = with_toxicity(documents(spark, rows), model).select("doc_id", "predicted")
     assert_rows(found, [(number, int(number < 20)) for number in range(40)])

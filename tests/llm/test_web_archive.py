@@ -49,7 +49,8 @@ def archive(spark, tmp_path_factory):
 def test_each_payload_is_stored_once_under_its_digest(archive):
     payloads = {(html or "").encode() for _, _, html in PAGES}
     stored = pq.read_table(archive / "payloads").to_pylist()
-    assert_rows([tuple(row.values()) for row in stored], [(hashlib.sha256(each).hexdigest(), each) for each in payloads])
+    expected = [(hashlib.sha256(each).hexdigest(), each) for each in payloads]
+    assert_rows([tuple(row.values()) for row in stored], expected)
 
 
 def test_revisits_name_the_record_of_the_least_page(spark, archive):
