@@ -3,8 +3,12 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder, which also holds the
 ``labels`` and ``benchmark`` tables. All stages but the last give rows with the columns they were given. Null and
 empty texts, null and repeated ids and extra columns pass through as the operators describe.
+
+Run it as ``python corpus_pipeline.py <data folder> <output>``, or the same through ``spark-submit``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,9 @@ from cohortloom.llm import contamination, near_duplicates, packing, repeats, tox
 from cohortloom.llm.queries import BYTE_VOCABULARY, SEQUENCE_END_ID, read_table, toxicity_model
 from cohortloom.llm.tasks import named, stored
 from cohortloom.llm.tokenizing import tokenizer_file
+from cohortloom.session import build_session
+from cohortloom.sources.sinks import write_parquet
+from cohortloom.workspace import temporary_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut, changed = repeats.remove_repeats(_wrapped(docs), whole_characters=True), F.size("spans") > 0
     cut = cut.withColumn("text", F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        n_chars = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("rest.n_chars"))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(changed, length).otherwise(F.col("rest.n_chars"))
         cut = cut.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
     return _unwrapped(cut.where(~changed | (F.col("text") != "")), docs)
 
@@ -63,6 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to write the sequences, one a row, as Parquet")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with temporary_scratch():
+        write_parquet(packing.assemble_sequences(run(spark, args.data)), args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put all columns but the text into the struct ``rest``, where no result column can replace them."""
     rest = (named(name) for name in docs.columns if name != "text")
@@ -71,3 +89,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(wrapped: DataFrame, docs: DataFrame) -> DataFrame:
     return wrapped.select(*(name if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
