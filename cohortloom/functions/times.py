@@ -47,7 +47,7 @@ def parse_time(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
 
 
 def standard_time_text(text: ColumnOrName, formats: Sequence[str]) -> Column:
-    """Text in one of ``formats`` rewritten, to the second, as ``parse_time`` reads it by default; other text as it is."""
+    """Text in one of ``formats`` rewritten in the standard form, to the second; other text as it is."""
     return F.coalesce(F.left(parse_time(text, formats).cast("string"), F.lit(len("yyyy-MM-dd HH:mm:ss"))), text)
 
 

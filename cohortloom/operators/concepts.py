@@ -80,8 +80,8 @@ class Concepts:
         for concept, table, column, *_ in long.collect():
             concepts._test(concept, table, column).joined.add(concept)
         listed = terms.join(long, list(_LIST), "left_semi").withColumn("term", strip("term")).where(F.col("term") != "")
-        by_term = listed.groupBy("source_table", "tested_column", "term").agg(F.collect_set("concept").alias("concepts"))
-        concepts._long_lists = materialize(by_term, "listed-terms")
+        by_term = listed.groupBy("source_table", "tested_column", "term")
+        concepts._long_lists = materialize(by_term.agg(F.collect_set("concept").alias("concepts")), "listed-terms")
         return concepts
 
     def names(self, table: str | None = None) -> list[str]:
@@ -136,7 +136,7 @@ class Concepts:
     def flag(self, df: DataFrame, table: str, concepts: Sequence[str]) -> DataFrame:
         """The rows of any of the concepts, with one boolean column named after each."""
         flags = {concept: holds(self.matches(concept, table)) for concept in concepts}
-        flagged = self._without_lists(self._candidates(df, table, concepts).withColumns(flags))
+        flagged = self._without_lists(self._screened(df, table, concepts).withColumns(flags))
         return evaluate_once(flagged, *concepts).where(any_of(F.col(concept) for concept in concepts))
 
     def label(self, df: DataFrame, table: str, concepts: Sequence[str] | None = None) -> DataFrame:
@@ -146,9 +146,13 @@ class Concepts:
             return df.limit(0).withColumn("concept", F.lit(None).cast("string"))
         if len(present) == 1:
             return self.select(df, table, present[0]).withColumn("concept", F.lit(present[0]))
-        labelled = self._candidates(df, table, present).withColumn("concept", F.explode(self.hits(present, table)))
+        labelled = self._screened(df, table, present).withColumn("concept", F.explode(self.hits(present, table)))
         return self._without_lists(labelled).where(F.col("concept").isNotNull())
 
+    def candidates(self, df: DataFrame, table: str) -> DataFrame:
+        """The rows that pass the cheapest test of some concept, among which are all that match one."""
+        return self._without_lists(self._screened(df, table, self.names(table)))
+
     def unmatched(self, df: DataFrame, table: str) -> DataFrame:
         """The rows that match no concept at all."""
         names = self.names(table)
@@ -163,7 +167,7 @@ class Concepts:
     def _without_lists(self, df: DataFrame) -> DataFrame:
         return df if self._long_lists is None else df.drop(*map(_listed_in, df.columns))
 
-    def _candidates(self, df: DataFrame, table: str, concepts: Sequence[str]) -> DataFrame:
+    def _screened(self, df: DataFrame, table: str, concepts: Sequence[str]) -> DataFrame:
         return self.with_lists(df, table, concepts).where(self._pooled(concepts, table))
 
     def _pooled(self, concepts: Iterable[str], table: str) -> Column:

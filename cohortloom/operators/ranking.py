@@ -74,6 +74,7 @@ def _run_over_buckets(
     """
     (reduce, combine), cell = _RUNNING[aggregate], [*keys, "_bucket"]
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = df.groupBy(*cell).agg(reduce(value).alias("_carried")).withColumn("_carried", reduce("_carried").over(earlier))
+    totals = df.groupBy(*cell).agg(reduce(value).alias("_total"))
+    carried = totals.select(*cell, reduce("_total").over(earlier).alias("_carried"))
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.join(carried, cell).withColumn(result_column, combine(reduce(value).over(so_far), F.col("_carried")))

@@ -47,8 +47,9 @@ def hand_over(load: OwnHeaderLoad, members: DataFrame, folder: str) -> Outcome:
     parts = math.ceil(sum(each["n_rows"] for each in extracts.values()) / ROWS_PER_FILE)
     written = write_headed_lines(rows.select("extract_name", "record"), headers, f"{folder}/extracts", max(parts, 1))
     write_lists(written, "file_path", "extract_name", [], f"{folder}/manifests")
-    quarantine = write_csv(kept.where(is_ragged).select("extract_name", "file_path", "ragged_line"), f"{folder}/quarantine")
-    files = write_csv(load.files.groupBy(*load.files.columns).agg(F.count("*").alias("times_listed")), f"{folder}/files")
+    ragged = kept.where(is_ragged).select("extract_name", "file_path", "ragged_line")
+    listed = load.files.groupBy(*load.files.columns).agg(F.count("*").alias("times_listed"))
+    quarantine, files = write_csv(ragged, f"{folder}/quarantine"), write_csv(listed, f"{folder}/files")
 
     set_aside = (F.count_if(F.col("status") == status).alias(f"{status}_files") for status in ("rejected", "missing"))
     report = {"extracts": extracts, **files.agg(*set_aside).first().asDict(), "ragged_lines": quarantine.count()}

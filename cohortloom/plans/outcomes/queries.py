@@ -30,9 +30,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Obesity, kidney disease, statin use and HbA1c in the cardiometabolic study, by diabetes status."""
     study = StudyData(spark, data_dir)
-    records, members = study.records, study.members(COHORT)
+    members = study.members(COHORT)
+    records = study.records.excerpt(members, study.concepts)
     described = phenotypes(study["demographics"], records, members, study.concepts)
-    return population.characteristics(described, period_status(records, study.concepts, members))
+    return population.characteristics(described, period_status(records, study.concepts))
 
 
 def diagnosis_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,5 +75,6 @@ def phenotype_legacy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def phenotype_legacy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the cardiometabolic table that legacy deliveries got wrong, to notify their recipients."""
     study = StudyData(spark, data_dir)
-    sources = study["demographics"], study.ordered_records, study.members(COHORT), study.concepts
+    members = study.members(COHORT)
+    sources = study["demographics"], study.ordered_records.excerpt(members, study.concepts), members, study.concepts
     return changed_cells(phenotypes(*sources), legacy_phenotypes(*sources, repeated=False))

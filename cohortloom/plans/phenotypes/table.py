@@ -63,8 +63,8 @@ def phenotypes(
     """``PHENOTYPE_COLUMNS`` for each member with a demographics row or any matching record.
 
     A feature is null, never 0, where the subject has no record that bears on it. With ``match_counts``
-    there is also a column ``n_<concept>`` for the subject's rows of each concept, and a member whose only matches
-    bear on no feature has a row whose ``empi`` is null.
+    there is also a column ``n_<concept>`` for the subject's rows of each concept, and a member whose matches bear
+    on no feature gets a row too, which is not ``in_table``.
     """
     require_concepts(concepts)
     results = weights_in_pounds(measurements(records.vitals, records.labs, concepts, RESULT_CONCEPTS))
@@ -89,11 +89,11 @@ def phenotypes(
     # end up partitioned by subject, which makes the join free of a further shuffle.
     clinical = restrict_to(stack(events).groupBy("empi").agg(*findings), members)
     drugs = prescriptions(records.medications, concepts, all_matches=match_counts).groupBy("empi")
-    drugs = restrict_to(drugs.agg(*exposures, F.bool_or("exposes").alias("_exposed")), members)
-    table = tag(clinical, _recorded=True).join(drugs, "empi", "full")
-    table = table.withColumn("empi", F.when(F.col("_recorded") | F.col("_exposed"), F.col("empi"))) if match_counts else table
-    table = table.drop("_recorded", "_exposed")
-    return table.select(*PHENOTYPE_COLUMNS, *(name for name in table.columns if name not in PHENOTYPE_COLUMNS))
+    drugs = restrict_to(drugs.agg(*exposures, F.bool_or("exposes").alias("exposed")), members)
+    table = tag(clinical, recorded=True).join(drugs, "empi", "full")
+    counts = [name for name in table.columns if name.startswith("n_")]
+    extras = [F.coalesce("recorded", "exposed").alias("in_table"), *counts] if match_counts else []
+    return table.select(*PHENOTYPE_COLUMNS, *extras)
 
 
 def deliver_phenotypes(
@@ -111,7 +111,8 @@ def deliver_phenotypes(
     table = materialize(counted, "phenotypes")
     tallies = (
         f"struct(coalesce(sum({count}), 0) AS n_rows, count_if({count} > 0) AS n_subjects) AS {count[2:]}"
-        for count in table.columns[len(PHENOTYPE_COLUMNS) :]
+        for count in table.columns
+        if count.startswith("n_")
     )
-    written = write_csv(table.dropna(subset=["empi"]).select(*PHENOTYPE_COLUMNS), output, header, headers)
+    written = write_csv(table.where("in_table").select(*PHENOTYPE_COLUMNS), output, header, headers)
     return Outcome(written, table.selectExpr(*tallies).first().asDict(recursive=True))

@@ -37,7 +37,8 @@ def serve_request(
     load = load_any_extracts(spark, {extract: manifests}, root)
     layout, rows = load.table(extract)
     layout = replace(layout, time_column=time_field and layout.column_for(time_field), date_formats=tuple(date_formats))
-    names = {layout.column_for(field): name for field, name in (headers or dict(zip(layout.fields, layout.fields))).items()}
+    headers = headers or {field: field for field in layout.fields}
+    names = {layout.column_for(field): name for field, name in headers.items()}
     scan = counted_scan(rows, layout, concepts, concept, start=start, end=end, columns=list(names))
     files = {f"{status}_files": count for status, count in load.files.distinct().groupBy("status").count().collect()}
     return Outcome(write_csv(scan.table.select(*names), output, headers=names), {**scan.report, **files})

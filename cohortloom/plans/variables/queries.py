@@ -58,7 +58,8 @@ def prediagnosis_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clinical variable traced back from the onset of diabetes, beside subjects who stay free of it."""
     study = StudyData(spark, data_dir)
     rows, status = summaries.study_rows(study["variable_rows"]), period_status(study.records, study.concepts)
-    return panel.courses_before_onset(rows, panel.case_groups(rows, status), record_times(study.extracts(EVENT_LAYOUTS)))
+    times = record_times(study.extracts(EVENT_LAYOUTS))
+    return panel.courses_before_onset(rows, panel.case_groups(rows, status), times)
 
 
 def subject_variables(spark: SparkSession, data_dir: str) -> DataFrame:

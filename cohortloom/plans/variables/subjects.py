@@ -36,7 +36,8 @@ def subject_table(rows: DataFrame, answer_labels: Sequence[str] = ANSWER_LABELS)
         return F.col("file_path").startswith(folder) & (file_label("file_path") == label)
 
     def columns(kind: str, record: Column, **fields: str) -> list[Column]:
-        return [record[field].alias(f"{kind}_{name}") for name, field in {"year": "dt_yr", "diff": "dt_diff", **fields}.items()]
+        fields = {"year": "dt_yr", "diff": "dt_diff", **fields}
+        return [record[field].alias(f"{kind}_{name}") for name, field in fields.items()]
 
     dated, earliest = year.isNotNull(), F.struct(year, diff.isNull(), diff)
     chosen = [

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
-from cohortloom.layouts import ALL_LAYOUTS, Layout, layout_of
+from cohortloom.layouts import ALL_LAYOUTS, LABS, Layout, layout_of
 from cohortloom.operators.concepts import Concepts
+from cohortloom.operators.joins import restrict_to
 from cohortloom.sources.lines import list_entries
 from cohortloom.storage import Location, literal_path
 from cohortloom.workspace import materialize
@@ -27,6 +28,15 @@ class ClinicalRecords(NamedTuple):
     medications: DataFrame
     diagnoses: DataFrame
 
+    def excerpt(self, members: DataFrame, concepts: Concepts) -> "ClinicalRecords":
+        """The members' rows that may match a concept, stored, so that several analyses share one scan of each extract.
+
+        Remarks, which are long and which no analysis reads, are left behind unless a concept tests them.
+        """
+        remarks = [] if (LABS.table, "result_text") in concepts.terms_by_column() else ["result_text"]
+        kept = {table: concepts.candidates(df, table).drop(*remarks) for table, df in self._asdict().items()}
+        return ClinicalRecords(*(materialize(restrict_to(df, members), table) for table, df in kept.items()))
+
 
 class StudyData:
     """``study["labs"]`` is the DataFrame given under that name, or else ``<folder>/labs.parquet``.

@@ -90,7 +90,8 @@ def test_a_quarter_of_a_million_exact_terms(spark, chart):
     concepts = Concepts.from_table(terms.union(table(spark, TERM_SCHEMA, TERMS)))
     assert not concepts.tests("coded", "labs")["group_id"].exact and concepts.tests("hdl", "labs")["group_id"].exact
     assert rows_of(concepts.select(chart["labs"], "labs", "coded"), "group_id") == [("T0",), ("T249999",)]
-    assert rows_of(coverage.term_hits({"labs": chart["labs"]}, terms).where("n_rows > 0"), "term") == [("T0",), ("T249999",)]
+    hits = coverage.term_hits({"labs": chart["labs"]}, terms).where("n_rows > 0")
+    assert rows_of(hits, "term") == [("T0",), ("T249999",)]
 
 
 def test_an_end_date_covers_its_day_but_an_end_moment_does_not(labs):

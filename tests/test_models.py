@@ -199,7 +199,8 @@ def test_withheld_terms_and_misspellings_are_suggested_before_look_alikes(spark,
 
 
 def test_every_candidate_is_ranked_and_rare_drugs_count_too(chart):
-    for name in ["Atorvastatin"] * 200 + ["Fenofibrate", "Fenofibrat", *(f"Atorvastatn {dose} mg" for dose in range(30))]:
+    misspelt = ["Fenofibrat", *(f"Atorvastatn {dose} mg" for dose in range(30))]
+    for name in ["Atorvastatin"] * 200 + ["Fenofibrate", *misspelt]:
         chart.drug("1", None, name)
     found = suggest_terms({"medications": chart["medications"]}, CONCEPTS).where("concept = 'lipid_drug'").collect()
     assert sorted(row.suggestion_rank for row in found) == list(range(1, 32))

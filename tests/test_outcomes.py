@@ -182,7 +182,8 @@ def test_q_values_across_many_ranges(spark, configure):
     p_values = sorted(round(dice.random() ** 3, 2) for _ in range(300))
     scaled = [p_value * len(p_values) / rank for rank, p_value in enumerate(p_values, 1)]
     expected = [(p_value, min(scaled[place:])) for place, p_value in enumerate(p_values)] + [(None, None)] * 50
-    assert_rows(with_q_values(table(spark, "p_value double", [row[:1] for row in expected]).orderBy(F.rand(1))), expected)
+    tests = table(spark, "p_value double", [row[:1] for row in expected]).orderBy(F.rand(1))
+    assert_rows(with_q_values(tests), expected)
 
 
 def test_associations_are_pooled_over_strata(spark, chart):
@@ -195,7 +196,8 @@ def test_associations_are_pooled_over_strata(spark, chart):
             for _ in range(2):
                 chart.diagnosis(empi, None, None if cell % 2 else "I10")
             histories[empi] = [{1: 2.0, 2: 0.0}, {1: 2.0}, {1: 0.0}, {}][cell]
-    chart.person("doubtful").diagnosis("doubtful", None, "theirs").person("undiagnosed").diagnosis("no age", None, "I10")
+    chart.person("doubtful").diagnosis("doubtful", None, "theirs")
+    chart.person("undiagnosed").diagnosis("no age", None, "I10")
 
     chi_square = (1 + 1 / 5) ** 2 / (4 * 4 * 4 * 4 / (64 * 7) + 2 * 3 * 2 * 3 / (25 * 4))
     p_value = math.erfc((chi_square / 2) ** 0.5)

@@ -56,7 +56,8 @@ def serve(spark, tmp_path):
         concepts = Concepts(("hba1c", "Out", tested, "pattern", term) for term in ("hba1c", "a1c"))
         bounds = {"time_field": time_field, "start": dt.date(2018, 1, 1), "end": dt.date(2018, 12, 31)}
         options = {"date_formats": ["d.M.yyyy h:mm a", "yyyy-MM-dd HH:mm"], "headers": headers, "root": str(tmp_path)}
-        return serve_request(spark, "Out", [f"{tmp_path}/list"], concepts, "hba1c", f"{tmp_path}/out", **bounds, **options)
+        source = spark, "Out", [f"{tmp_path}/list"]
+        return serve_request(*source, concepts, "hba1c", f"{tmp_path}/out", **bounds, **options)
 
     return request
 

@@ -192,13 +192,15 @@ def test_extremes_compare_as_numbers_across_both_sources(chart):
 
 def test_one_diagnosis_may_count_by_name_and_code_and_for_both_diseases(chart):
     chart.diagnosis("1", None, "N19", diagnosis_name="End stage renal failure").diagnosis("1", "1/1/2010", "N19")
-    chart.diagnosis("2", None, "N18.6").diagnosis("2", None, "N18.6").diagnosis("3", None, "n19", diagnosis_name="Adrenal failure")
+    chart.diagnosis("2", None, "N18.6").diagnosis("2", None, "N18.6")
+    chart.diagnosis("3", None, "n19", diagnosis_name="Adrenal failure")
     expected = [("1", "renal", 1, 2), ("1", "esrd", 1, None), ("2", "esrd", None, 2)]
     assert_rows(kidney.diagnosis_evidence(chart["diagnoses"], CONCEPTS), expected)
 
 
 def test_the_series_has_a_computed_value_for_each_demographics_row(chart):
-    chart.person("1", "Female", "0").person("1", "Female", "0", "BLACK").person("1", "F", "1", "Black").person("1", age=">89")
+    chart.person("1", "Female", "0").person("1", "Female", "0", "BLACK")
+    chart.person("1", "F", "1", "Black").person("1", age=">89")
     chart.lab("1", "1/2/2003", "CREAT", "0.7").lab("1", None, "EGFR", "55").vital("1", None, "eGFR", ">60")
     chart.lab("unknown", None, "CREAT", "1").person("zero").lab("zero", None, "CREAT", "0")
     computed = [141 * 1.018, 141 * 1.018 * 1.159, 141 * (0.7 / 0.9) ** -0.411 * 0.993, None]
@@ -219,7 +221,8 @@ def test_low_filtration_persists_from_30_whole_days_and_strictly_below_a_limit(c
 
 
 def test_ward_insulin_is_reported_as_matched_but_exposes_nobody(spark, chart, tmp_path):
-    chart.drug("1", None, "Insulin", inpatient_outpatient="Outpatient").drug("1", None, "Insulin").drug("ward", None, "Insulin")
+    chart.drug("1", None, "Insulin", inpatient_outpatient="Outpatient")
+    chart.drug("1", None, "Insulin").drug("ward", None, "Insulin")
     outcome = deliver_phenotypes(chart["demographics"], chart.records, ids(spark, "1", "ward"), CONCEPTS, str(tmp_path))
     assert outcome.report["insulin"] == {"n_rows": 3, "n_subjects": 2}
     assert rows_of(outcome.table, "empi", "insulin_ever") == [("1", 1)]

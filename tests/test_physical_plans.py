@@ -81,14 +81,17 @@ def test_the_two_large_tables_scan_each_event_extract_once(spark, sample_dir, pl
         ("measurement_extract", ["crosswalk", "vitals", "labs", "cohort_lists"]),
         ("delivery_quality_report", ["encounters", *ClinicalRecords._fields]),
         ("matched_scan_to_table", ["labs"]),
+        ("cohort_characteristics", ClinicalRecords._fields),
+        ("phenotype_legacy_changes", ClinicalRecords._fields),
         ("variable_file_export", ["encounters", "vitals", "labs"]),
     ],
 )
 def test_jobs_with_several_steps_scan_their_tables_once(spark, sample_dir, all_plans_of, name, tables):
-    assert scans(all_plans_of(lambda: QUERIES[name](spark, sample_dir))) == dict.fromkeys(tables, 1)
+    found = scans(all_plans_of(lambda: QUERIES[name](spark, sample_dir)))
+    assert {table: found[table] for table in tables} == dict.fromkeys(tables, 1)
 
 
-def test_a_small_cohort_of_a_large_list_table_filters_before_the_first_aggregate(spark, sample_dir, plan_of, tmp_path, configure):
+def test_a_small_cohort_among_long_lists_filters_before_the_aggregate(spark, sample_dir, plan_of, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     lists = spark.range(100_000).selectExpr("IF(id < 50, 'small', 'other') AS cohort", "string(id) AS listed_id")
     study = StudyData(spark, sample_dir, cohort_lists=write_parquet(lists, str(tmp_path)))
@@ -174,10 +177,11 @@ def test_identical_rows_in_one_partition_multiply_in_many_tasks(spark, chart, co
         copies = F.explode(F.sequence(F.lit(1), F.when(F.col("empi") == "large", times).otherwise(1)))
         return chart.ordered(name).select("*", copies).drop("col").coalesce(1)
 
-    members, records = ids(spark, "large", "small"), ClinicalRecords(*(copied(name, 2000) for name in ClinicalRecords._fields))
+    members, visits = ids(spark, "large", "small"), chart["encounters"]
+    records = ClinicalRecords(*(copied(name, 2000) for name in ClinicalRecords._fields))
     build, n_rows = {
         "roster": (lambda: roster(copied("crosswalk", 50), copied("contacts", 400), copied("demographics", 3)), 60_001),
-        "contacts": (lambda: contact_list(copied("crosswalk", 400), copied("contacts", 90), chart["encounters"]), 36_001),
+        "contacts": (lambda: contact_list(copied("crosswalk", 400), copied("contacts", 90), visits), 36_001),
         "filtration": (lambda: series(copied("demographics", 30), *records[:2], CONCEPTS), 60_001),
         "request": (lambda: requested_rows(copied("crosswalk", 9), *records[:2], members, CONCEPTS), 18_021),
         "legacy phenotypes": (lambda: legacy_phenotypes(copied("demographics", 6), records, members, CONCEPTS), 72_001),

@@ -126,8 +126,8 @@ def test_typed_results_keep_unreadable_rows_and_convert_only_kilograms(chart):
 
 
 def test_long_statistics_keep_their_null_rows(chart):
-    results = [("1/1/2000", "20"), ("12/31/2002", "24"), ("1/1/2001", "Refused"), ("1/1/2003", "30"), ("1/1/2005", None)]
-    for date, result in [*results, ("12/31/1999", "99"), (None, "99")]:
+    results = [("1/1/2000", "20"), ("12/31/2002", "24"), ("1/1/2001", "Refused"), ("1/1/2003", "30")]
+    for date, result in [*results, ("1/1/2005", None), ("12/31/1999", "99"), (None, "99")]:
         chart.vital("1", date, "BMI", result).vital("1", date, "bmi", "99")
     by_period = {1: (22.0, 8**0.5, 20.0, 24.0, 3.0), 2: (30.0, None, 30.0, 30.0, 1.0), 3: (None, None, None, None, 1.0)}
     expected = [
@@ -169,7 +169,8 @@ def test_follow_up_counts_whole_days_and_settles_ties_by_table_name(chart):
 
 def test_a_request_that_ends_at_midnight_loses_its_last_day(spark, chart):
     chart.add("crosswalk", "1", subject_id="S1").add("crosswalk", "2", subject_id="S2").add("crosswalk", "unlisted")
-    for empi, date in [("1", "12/31/2018"), ("2", "12/31/2018 0:01"), ("2", "12/31/2017"), ("unregistered", "1/1/2018")]:
+    dates = [("1", "12/31/2018"), ("2", "12/31/2018 0:01"), ("2", "12/31/2017"), ("unregistered", "1/1/2018")]
+    for empi, date in dates:
         chart.lab(empi, date, "HBA1C", date)
     sources = chart["crosswalk"], chart["vitals"], chart["labs"], ids(spark, "1", "1", "2", "unregistered"), CONCEPTS
     for end, last_result in [(dt.date(2018, 12, 31), "12/31/2018 0:01"), (at(2018, 12, 31), None)]:
