@@ -80,6 +80,7 @@ DEMOGRAPHICS = Layout(
     "EMPI|Gender|Date_of_Birth|Age|Language|Race|Marital_status|Religion|Is_a_veteran|Vital_status"
     "|Date_Of_Death",
     renames={"Language": "spoken_language"},
+    other_date_columns=("date_of_birth", "date_of_death"),
 )
 ENCOUNTERS = Layout("Enc", "encounters", "EMPI|Admit_Date|Clinic_Name|Encounter_number", time_column="admit_date")
 VITALS = Layout(

@@ -3,13 +3,14 @@
 import datetime as dt
 import random
 
+from cohortloom.operators.concepts import Concepts
 from cohortloom.plans.phenotypes import filtration, kidney, medication, queries
 from cohortloom.plans.phenotypes.extremes import ObesityLimits, laboratory_extremes, obesity
 from cohortloom.plans.phenotypes.legacy import legacy_phenotypes
 from cohortloom.plans.phenotypes.table import PHENOTYPE_COLUMNS, deliver_phenotypes, phenotypes
 from cohortloom.plans.subjects.rosters import last_visits
 from cohortloom.sources.study import ClinicalRecords, StudyData
-from tests.builders import CONCEPTS, ids
+from tests.builders import CONCEPTS, TERMS, ids
 from tests.compare import assert_rows, lines_of, rows_of
 
 KIDNEY_COLUMNS = ("empi", "ckd_60", "ckd_45", "ckd_30", "esrd", "ckd_control")
@@ -223,6 +224,8 @@ def test_low_filtration_persists_from_30_whole_days_and_strictly_below_a_limit(c
 def test_ward_insulin_is_reported_as_matched_but_exposes_nobody(spark, chart, tmp_path):
     chart.drug("1", None, "Insulin", inpatient_outpatient="Outpatient")
     chart.drug("1", None, "Insulin").drug("ward", None, "Insulin")
-    outcome = deliver_phenotypes(chart["demographics"], chart.records, ids(spark, "1", "ward"), CONCEPTS, str(tmp_path))
+    # Here insulin belongs to no other class.
+    concepts = Concepts((*line[:4], "metformin") if line[0] == "diabetes_drug" else line for line in TERMS)
+    outcome = deliver_phenotypes(chart["demographics"], chart.records, ids(spark, "1", "ward"), concepts, str(tmp_path))
     assert outcome.report["insulin"] == {"n_rows": 3, "n_subjects": 2}
     assert rows_of(outcome.table, "empi", "insulin_ever") == [("1", 1)]
