@@ -75,6 +75,7 @@ class _Level:
 
         def falling_downwards(band: int) -> Iterator[np.ndarray]:
             for tuples in falling.drain(band, backwards=True):
+                # Going down, a suffix follows the one that it came before.
                 if isinstance(down, _Prefixes):
                     tuples["value"] = np.roll(tuples["value"], 1)
                 yield tuples
@@ -203,7 +204,7 @@ class _Level:
         tuples, ahead = self._joined(*steps), np.concatenate(successors)
         kinds = np.repeat([0, 2, 1], [len(queued), len(given), len(tuples) - n_roots])
         ranks = (band.places(tuples).astype(np.int64) * 3 + kinds) * (n_roots + 1)
-        ranks[:n_roots] += _first_seen(steps[0]["value"], ranks[:n_roots])
+        ranks[:n_roots] += _value_runs(steps[0]["value"], ranks[:n_roots])
         for _ in range(len(steps).bit_length()):
             ranks = np.unique(ranks, return_inverse=True)[1]
             ranks, ahead = ranks * len(ranks) + ranks[ahead], ahead[ahead]
@@ -326,7 +327,7 @@ def _inducing(tuples: np.ndarray, induced: np.ndarray | bool, upward: bool) -> n
     return (before >= symbol if upward else (before < symbol) | ((before == symbol) & induced)) & (tuples["at"] > 0)
 
 
-def _first_seen(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+def _value_runs(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Numbers that rise within each group whenever its value changes."""
     order, numbers = np.argsort(groups, kind="stable"), np.empty(len(values), np.int64)
     numbers[order] = np.cumsum(run_starts(values[order]))
