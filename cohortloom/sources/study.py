@@ -1,8 +1,10 @@
 """The tables of a study, from a folder of Parquet tables or handed in as DataFrames."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import cached_property, lru_cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +84,14 @@ class StudyData:
         return Concepts.from_table(self["concept_terms"])
 
     def members(self, cohort: str) -> DataFrame:
-        """The distinct ``empi`` values on a study's id list, for ``restrict_to``.
+        """The ``empi`` values on a study's id list, for ``restrict_to``.
 
-        They are stored, so that Spark judges this list by its own size and applies a small one at the scans.
+        Spark applies a small list at the scans, but judges it by the whole table of lists. So unless that table is
+        small itself, the list is stored alone.
         """
-        listed = list_entries(self["cohort_lists"].where(F.col("cohort") == cohort), "listed_id", "empi")
-        return materialize(listed.distinct(), "members")
+        lists = self["cohort_lists"]
+        listed = list_entries(lists.where(F.col("cohort") == cohort), "listed_id", "empi")
+        return listed if _is_one_small_file(lists) else materialize(listed.distinct(), "members")
 
     def _open(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -100,6 +104,14 @@ class StudyData:
         return layout_of(table, or_new=True).with_standard_dates(df, self._date_formats)
 
 
+def _is_one_small_file(df: DataFrame) -> bool:
+    """Whether ``df`` comes from a single file that is within Spark's limit for broadcasts."""
+    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    limit, files = int(number) * 1024 ** " kmgtp".index(unit), df.inputFiles()
+    return len(files) == 1 and Location(df.sparkSession, unquote(files[0])).size() <= limit
+
+
 def _read_table(spark: SparkSession, path: str) -> DataFrame:
     location = Location(spark, path)
     if not location.exists():
