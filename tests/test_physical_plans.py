@@ -20,19 +20,10 @@ from cohortloom.plans.subjects.rosters import contact_list, roster
 from cohortloom.sources.sinks import write_parquet
 from cohortloom.sources.stored import KeyedTable
 from cohortloom.sources.study import ClinicalRecords, StudyData
-from tests.builders import CONCEPTS, ids
+from tests.builders import AS_IF_LARGE, CONCEPTS, ids
 
 QUERIES = all_queries()
 
-# Thresholds so low that Spark treats the test rows as it would treat large tables.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 @pytest.fixture
 def plan_of(capsys, configure):
