@@ -10,6 +10,12 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketch aggregates have thousands of small groups; the default of 128 makes them sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A job with several steps generates more than the 100 classes that Spark keeps, and iterative jobs repeat
+    # theirs. Without the stage number in its name, a class also serves the same stage of a later plan.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # An application has one session, so executors need not ask it for each class name that generated code mentions.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows down building the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
