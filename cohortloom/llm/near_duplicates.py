@@ -50,10 +50,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     place = F.struct(id_order().alias("doc_order"), "digest")
     keepers = _grouped_texts(docs, width, percent).groupBy("component").agg(F.min(place).alias("place"))
 
-    # Rows with one id and text are reduced to one. Those without words meet only their exact copies, whose number
-    # is restored afterwards. The join then needs no further shuffle of the texts.
+    # Rows with one id and text are reduced to one. Those without words meet only their exact copies from the same
+    # input partition, whose number is restored afterwards. The join then needs no further shuffle of the texts.
     row, has_words = F.struct(*map(named, docs.columns)), whole_text().rlike(r"\S")
-    digest = F.when(has_words, text_digest()).otherwise(F.sha2(F.to_json(row), 256).cast("binary"))
+    local_row = F.concat(F.spark_partition_id().cast("string"), F.to_json(row))
+    digest = F.when(has_words, text_digest()).otherwise(F.sha2(local_row, 256).cast("binary"))
     rows = docs.select(id_order(), digest, row, ~has_words).toDF("doc_order", "digest", "row", "blank")
     rows = rows.groupBy("doc_order", "digest").agg(F.first("row").alias("row"), F.count_if("blank").alias("blank"))
     marked = rows.join(keepers.select("place.*", F.lit(1).alias("kept")), ["doc_order", "digest"], "left")

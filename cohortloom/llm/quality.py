@@ -12,6 +12,7 @@ from cohortloom.llm.isolation import IsolationForest
 from cohortloom.llm.labels import clear_labels
 from cohortloom.llm.tasks import with_computed, with_text_columns
 from cohortloom.llm.text_statistics import STATISTICS, text_statistics
+from cohortloom.operators.joins import attach
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
@@ -58,7 +59,7 @@ class QualityModel:
         """
         require_columns(statistics, ["doc_id", "base_failed", *STATISTICS], "the statistics")
         passing = statistics.where(~F.col("base_failed")).select("doc_id", *STATISTICS)
-        labelled = passing.join(clear_labels(labels, column), "doc_id")
+        labelled = attach(passing, clear_labels(labels, column), ["doc_id"], "inner")
         sample = labelled.where("label = 1").orderBy(F.xxhash64(*labelled.columns)).limit(sample_rows)
         points = _features(*sample.select(*STATISTICS).toArrow().columns)
         uncalibrated = cls(IsolationForest(points, resolution=_RESOLUTION))

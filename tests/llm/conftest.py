@@ -2,6 +2,7 @@ import pytest
 
 from cohortloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from cohortloom.llm.tokenizing import tokenizer_file
+from tests.builders import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +18,11 @@ def word_vocabulary() -> str:
 @pytest.fixture(scope="session")
 def sample_texts(sample_db) -> list[tuple[int, str]]:
     return sample_db.sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall()
+
+
+@pytest.fixture
+def lopsided(spark, configure):
+    """Documents of which a third have neither id nor text, in a session that treats them as a large table."""
+    configure(AS_IF_LARGE)
+    ids = spark.range(0, 6000, numPartitions=32).selectExpr("IF(id % 3 > 0, id, NULL) AS doc_id")
+    return ids.selectExpr("doc_id", "md5(string(doc_id)) AS text")

@@ -63,3 +63,9 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
 
 def ids_in(binary: bytes) -> list[int]:
     return np.frombuffer(binary, "<u4").tolist()
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -15,7 +15,7 @@ from cohortloom.llm.arrays import offsets_of
 from cohortloom.llm.near_duplicates import drop_near_duplicates, with_near_duplicate_groups
 from cohortloom.llm.prefixes import signatures
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
+from tests.llm.corpus import documents, largest_share, odd_rows, prose, with_clashing_columns, words
 
 
 def is_similar(one: set, other: set, percent: int) -> bool:
@@ -118,3 +118,8 @@ def test_empty_table_and_unusable_settings(spark):
 
 def test_query_on_the_sample(spark, sample_dir, sample_texts):
     assert_rows(queries.near_duplicate_groups(spark, sample_dir), brute_force(sample_texts, 3, 90))
+
+
+def test_a_much_repeated_row_without_words_is_kept_by_many_tasks(lopsided):
+    kept = drop_near_duplicates(lopsided)
+    assert kept.count() == lopsided.count() and largest_share(kept) < 0.2
