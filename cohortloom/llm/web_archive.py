@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from cohortloom.errors import InputError, require_columns
 from cohortloom.llm.task_files import require_unused
 from cohortloom.llm.tasks import dropping_shuffle_files, stored, whole_text
+from cohortloom.operators.joins import join_evenly
 from cohortloom.storage import literal_path
 
 RECORD_END = b"\r\n\r\n"
 PAGE_ID_FIELD, REFERS_TO_PAGE_FIELD = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 
+# Every restored record carries its whole payload, so this many are already too much for one task.
+_COMMON_PAYLOAD_RECORDS = 1000
+
 # The profile that the WARC 1.1 standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -47,7 +51,7 @@ def archive_pages(
     capture = F.struct(F.col("page_id").isNull(), "page_id", "uri", "row")
     shared = captures.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     originals = shared.agg(F.min(capture).alias("original"), F.count("*").alias("pages")).where("pages > 1")
-    linked = captures.join(originals, "digest", "left")
+    linked = join_evenly([captures, stored(originals, "originals")], ["digest"], "left", _COMMON_PAYLOAD_RECORDS)
     linked = linked.withColumn("original", F.when(F.col("original.row") != F.col("row"), F.col("original")))
     heads = linked.select(_page_head(captured_at).alias("head"), "digest", F.col("original").isNull().alias("inline"))
     _write_archive(heads, pages.select(payload.alias("payload")), path)
@@ -76,7 +80,7 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of an archive as it was, with its ``head`` and the full ``payload`` that it stands for.
 
     A stored payload that is damaged or lost fails the job. ``payload`` is null only for a revisit of something
-    outside the archive. The heads of a very common payload are split among tasks by adaptive execution.
+    outside the archive. The heads of a very common payload are dealt over tasks, each with a copy of that payload.
     """
     heads, payloads = (spark.read.parquet(f"{literal_path(path)}/{name}") for name in ("heads", "payloads"))
 
@@ -85,7 +89,7 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
         return F.when(intact, F.col("payload")).otherwise(refusal)
 
     verified = payloads.withColumn("payload", checked(F.sha2("payload", 256) == F.col("digest"), "damaged"))
-    joined = heads.join(verified, "digest", "left")
+    joined = join_evenly([heads, verified], ["digest"], "left", _COMMON_PAYLOAD_RECORDS)
     joined = joined.withColumn("payload", checked(F.col("payload").isNotNull() | ~F.col("inline"), "lost"))
     body = F.when(F.col("inline"), F.col("payload")).otherwise(F.lit(b""))
     return joined.select(F.concat("head", body, F.lit(RECORD_END)).alias("record"), "head", "payload")

@@ -17,7 +17,7 @@ from cohortloom.llm.warc_files import read_warc_files, split_records, write_warc
 from cohortloom.llm.web_archive import archive_pages, archive_records, header_field, restore_records
 from cohortloom.operators.frames import small_table
 from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import largest_share, prose, with_clashing_columns
 
 HUNDRED, NINETY_NINE = "é" * 50, "x" * 99
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nWARC-Refers-To-Page-ID: 1\r\nContent-Length: 0\r\n\r\n"
@@ -100,6 +100,14 @@ def test_a_bad_payload_is_noticed(spark, archive, tmp_path, fault):
         restore_records(spark, str(tmp_path)).collect()
 
 
+def test_the_revisits_of_a_very_common_payload_are_shared_among_tasks(spark, lopsided, tmp_path):
+    pages = lopsided.selectExpr("doc_id AS page_id", "text AS url", "repeat(nvl(text, 'Not found'), 20) AS html")
+    archive_pages(pages, str(tmp_path))
+    written = [pq.read_metadata(file).num_rows for file in (tmp_path / "heads").glob("*.parquet")]
+    assert sum(written) == pages.count() and max(written) < 0.2 * sum(written)
+    assert largest_share(restore_records(spark, str(tmp_path)).where("payload IS NOT NULL")) < 0.2
+
+
 def test_empty_table_and_used_folder(spark, archive, tmp_path):
     archive_pages(pages_of(spark, []), str(tmp_path))
     assert restore_records(spark, str(tmp_path)).collect() == []
