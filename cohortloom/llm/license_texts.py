@@ -59,6 +59,30 @@ FULL_TEXTS = {
     "MIT": _MIT,
 }
 
+# The long licences, by the ``license_digests`` of their public texts. Where a text has an appendix on how to apply
+# it, a second digest is that of the text without. They must be taken anew when the canonical form changes.
+LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "48c45d2de3c49c0eaf76214807738eeff823686218d89f375bb53b3499aec5f1"),
+    ("Apache-2.0", "73a663f703ddb85acdc5a8d09728ab2ce7b795a888ad14da4faee425a5b41802"),
+    ("Artistic-1.0-Perl", "5f57d6b61084743b67446ff3e70e44dffcfa2c06c2d4c951b32fe38987af371a"),
+    ("CC0-1.0", "dccfd5e20f87444d557eea9eeb8559b283e4be2487b1ee64debd02eaaf7b8d85"),
+    ("GFDL-1.2-only", "78d58f0587ae01fbedcfc4ed3d1a5e9e676424eea629bf1e51a19f64a9b2561f"),
+    ("GFDL-1.3-only", "39fdf778c6b0b2208920ddf8fc5a0f803c0162952150db64e8bd940d9a4ccb72"),
+    ("GPL-1.0-only", "36de59fe367218426be4550198b63764fc0d92a08b356d5a05a0010d7ce1c241"),
+    ("GPL-1.0-only", "115ade2211ae2d4a7f37b2af9c16045007c97ba37fedc14f001dae649f6e6d1f"),
+    ("GPL-2.0-only", "04eb733e928eefa11bd218f7bbb8111fb3ffed0ea57122335624e69df503cfcb"),
+    ("GPL-2.0-only", "19757066ec7ea8a3267a2d846be0352b6030c1f512b14859cbc8a67b6fea30b4"),
+    ("GPL-3.0-only", "93abeba9cd180fd4cf73afd145673e91e314fbdfa9d619307bca26eec8720394"),
+    ("GPL-3.0-only", "5b4056ce59fd84fca9aa5115a7a7f9b63647016c45a8425d4d1a10702d261728"),
+    ("LGPL-2.0-only", "a342222e07074aa7dfa52a023c5969430428c1a65ccfa10939e3ec86e2db9f21"),
+    ("LGPL-2.0-only", "e593285cad003880ceb0ce738c0cca43dd67f00761569276e5bbd6549422c71e"),
+    ("LGPL-2.1-only", "92a5a33754438f50984e86f2c6c9fb7465f06ba221b7f8c9946d7aff1c47d9b5"),
+    ("LGPL-2.1-only", "b44d8ff2dfb429461141ffafa4cbcdb0b785d89e3dd9ec60947aedb548746b64"),
+    ("LGPL-3.0-only", "c5827aee274a62149a79a22556f6bc4ef548bb510b8012aa1af0367cf43ab513"),
+    ("MPL-1.1", "217fde1f74fef83229b944e20f4924e926c098683e41cf56c308643e16574187"),
+    ("MPL-2.0", "612f3d54bc6165dc8e36cefabd668f5af0b1f3e4c8de2fb8c81b9b07bb96aaa4"),
+)
+
 # The names by which titles and one-line notices call a licence.
 NAMES = {
     "0BSD": ("BSD Zero Clause License",),
@@ -92,11 +116,37 @@ _NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The paragraphs that grant a licence in the file headers which its publisher recommends.
+_APACHE_HEADER = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at
+"""
+_MOZILLA_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+_GNU_HEADER = """
+This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} General
+Public License as published by the Free Software Foundation; either version {version} of the License, or (at your
+option) any later version.
+"""
+_GNU_WORKS = ("program", "library", "file")
+_GNU_KINDS_AND_VERSIONS = {
+    "AGPL-3.0-or-later": ("Affero", "3"),
+    "GPL-2.0-or-later": ("", "2"),
+    "GPL-3.0-or-later": ("", "3"),
+    "LGPL-2.0-or-later": ("Library", "2"),
+    "LGPL-2.1-or-later": ("Lesser", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser", "3"),
+}
+
 
 def known_wordings() -> list[tuple[str, str]]:
-    """Pairs of identifier and text: full texts with and without a title, SPDX tags, and notices."""
+    """Pairs of identifier and text: full texts with and without a title, SPDX tags, headers and notices."""
     openings = [f"{subject} {verb}" for subject in _SUBJECTS for verb in _VERBS]
-    wordings = [*FULL_TEXTS.items(), *_NOTICES.items()]
+    wordings = [*FULL_TEXTS.items(), *_NOTICES.items(), ("Apache-2.0", _APACHE_HEADER), ("MPL-2.0", _MOZILLA_HEADER)]
+    for license_id, (kind, version) in _GNU_KINDS_AND_VERSIONS.items():
+        wordings += [(license_id, _GNU_HEADER.format(work=work, kind=kind, version=version)) for work in _GNU_WORKS]
     for license_id, names in NAMES.items():
         phrases = [f"{article} {name}" for article in _ARTICLES for name in names]
         # Not before an abbreviation: "a GPL" and "AGPL" have the same canonical form.
@@ -106,4 +156,5 @@ def known_wordings() -> list[tuple[str, str]]:
         if license_id in FULL_TEXTS:
             texts += [f"{article} {name}\n{FULL_TEXTS[license_id]}" for article in ("", "The") for name in names]
         wordings += [(license_id, text) for text in texts]
-    return wordings
+    # The first form of the ISC licence grants the right to "modify, and distribute".
+    return wordings + [(name, text.replace("and/or", "and")) for name, text in wordings if name == "ISC"]

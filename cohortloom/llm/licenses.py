@@ -1,19 +1,24 @@
 """Recognising licences by the digest of their canonical form, in Spark's own functions.
 
-The canonical form ignores case, punctuation, white space, list markers, copyright lines and equivalent spellings,
-in the spirit of the SPDX matching guidelines. The entire text of a document is looked up, and so is each entire
-paragraph and line, where notices stand. A changed word or a mere mention is never a match.
+The canonical form ignores case, punctuation, white space, list markers, copyright lines, equivalent spellings and
+the holder's name in a no-endorsement clause, in the spirit of the SPDX matching guidelines. The entire text of a
+document is looked up, and so is each entire paragraph and line, where notices stand. Any other changed word, or a
+mere mention, is never a match.
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import require_columns
-from cohortloom.llm.license_texts import known_wordings
+from cohortloom.functions.text import file_name
+from cohortloom.llm.license_texts import LONG_TEXT_DIGESTS, known_wordings
 from cohortloom.llm.tasks import ids_and_texts, stored, whole_text
 from cohortloom.operators.frames import evaluate_once
+from cohortloom.sources.lines import source_file
+from cohortloom.storage import literal_path
 
 BROADCAST_DIGESTS = 100_000
 
@@ -35,52 +40,77 @@ _MARGIN = r"[^\p{L}\p{N}\n(©]*+"
 _COPYRIGHT_START = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[\[<]y)|©|\(c\)\h*+\d{4})"
 _COPYRIGHT_LINE = rf"{_COPYRIGHT_START}[^\n]*+(?:\n{_MARGIN}all rights reserved{_MARGIN}$)?"
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)]\h"
-_IGNORED_AT_LINE_START = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+_IGNORED_AT_LINE_START = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER}|end of terms and conditions)"
+_NAMED_HOLDER = r"(?s)neither\W++the\W++names?\W++of\W.{1,80}?\Wnor(?=\W++the\W++names\b)"
 _VERSION_WORD_OR_ZERO = r"[v.](?:(?<=\bv)(?:ersion|\.)?\s*+(?=\d)|(?<=\d\.)0\b)"
 _NOT_WORDING = r"[^a-z\n\p{L}\p{N}]++"
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
     """Common short licences and standard notices as ``license_id`` and ``text``."""
-    pairs = F.from_json(F.lit(json.dumps(known_wordings())), "array<array<string>>")
-    return spark.tvf.explode(pairs).selectExpr("col[0] AS license_id", "col[1] AS text")
+    return _pairs(spark, known_wordings()).toDF("license_id", "text")
+
+
+def builtin_digests(spark: SparkSession) -> DataFrame:
+    """The ``license_digests`` of the ``builtin_licenses`` and of the common long licences."""
+    return license_digests(builtin_licenses(spark)).union(_pairs(spark, LONG_TEXT_DIGESTS))
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """``license_id`` and ``text`` from files named ``<id>`` or ``<id>.txt``, as the SPDX list publishes them."""
+    license_id = F.regexp_replace(file_name(source_file()), r"\.txt$", "").alias("license_id")
+    return spark.read.load(literal_path(folder), "binaryFile").select(license_id, whole_text("content").alias("text"))
+
+
+def license_digests(known: DataFrame) -> DataFrame:
+    """``license_id`` and the canonical ``digest`` of each ``text`` that has words."""
+    require_columns(known, ["license_id", "text"], "the known licences")
+    wordings = evaluate_once(known.select("license_id", canonical_lines(whole_text()).alias("lines")), "lines")
+    return wordings.where(F.col("lines").rlike(r"[^\n]")).select("license_id", _digest(F.col("lines")).alias("digest"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """For each row: ``doc_id``, ``text_digest``, the sorted ``licenses`` found, and ``is_license_text``.
 
     ``text_digest`` is the SHA-256 of the entire canonical text, and ``is_license_text`` says that this digest is
-    a known one. ``known`` has a ``license_id`` and a ``text`` for each wording, by default ``builtin_licenses``.
+    a known one; the notices that such a text quotes do not count. ``known`` has a ``license_id`` for each wording,
+    with its ``text`` or else its ``digest``, and is by default ``builtin_digests``.
+
     A wording that several licences share finds them all; one without an id or without words finds nothing, and
     neither does a null or empty document. Rows with null or repeated ids each get their result, texts of any
     length are read whole, and other columns are ignored.
     """
-    digests = _known_digests(builtin_licenses(docs.sparkSession) if known is None else known)
+    digests = _known_digests(builtin_digests(docs.sparkSession) if known is None else known)
     texts = evaluate_once(ids_and_texts(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines")), "lines")
-    texts = evaluate_once(texts.withColumn("text_digest", _digest(F.col("lines"))), "text_digest")
+
+    # Repeated rows share a result only within their input partition, which bounds the copies that a task restores.
+    keys = {"text_digest": _digest(F.col("lines")), "salt": F.xxhash64("lines", F.spark_partition_id())}
+    texts, row = evaluate_once(texts.withColumns(keys), *keys), ["doc_id", *keys]
 
     # The leading null stands for the entire text, and keeps a document without matches in the result.
     paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
     parts = F.array_remove(F.concat(paragraphs, F.split("lines", "\n")), "")
-    units = texts.select("doc_id", "text_digest", F.explode(F.array_prepend(parts, F.lit(None).cast("string"))))
+    units = texts.select(*row, F.explode(F.array_prepend(parts, F.lit(None).cast("string"))))
     entire = F.col("col").isNull()
     digest = F.when(entire, F.col("text_digest")).otherwise(_digest(F.col("col")))
-    units = units.select("doc_id", "text_digest", entire.alias("entire"), digest.alias("digest"))
-
-    found = F.col("license_id").isNotNull()
-    matches = units.join(digests, "digest", "left").where(F.col("entire") | found)
-    documents = matches.groupBy("doc_id", "text_digest").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("license_id")))).alias("licenses"),
-        F.bool_or(F.col("entire") & found).alias("is_license_text"),
+    units = units.select(*row, entire.alias("entire"), digest.alias("digest"))
+
+    matches = units.join(digests, "digest", "left").where(F.col("entire") | F.col("license_id").isNotNull())
+    of_text = F.max(F.when(F.col("entire"), F.col("license_id")))
+    of_parts = F.array_distinct(F.flatten(F.collect_set("license_id")))
+    documents = matches.groupBy(*row).agg(
+        F.array_sort(F.coalesce(of_text, of_parts)).alias("licenses"),
+        of_text.isNotNull().alias("is_license_text"),
         F.count_if("entire").alias("copies"),
     )
-    return documents.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    return documents.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "salt")
 
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that count, in lower case, with the line feeds between them."""
     text = F.regexp_replace(F.lower(text), _IGNORED_AT_LINE_START, "")
     text = F.regexp_replace(text, _VERSION_WORD_OR_ZERO, "")
+    text = F.regexp_replace(text, _NAMED_HOLDER, "neither the name of the copyright holder nor")
     for variant, kept in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(kept))
     return F.regexp_replace(text, _NOT_WORDING, "")
@@ -92,9 +122,13 @@ def _digest(lines: Column) -> Column:
 
 def _known_digests(known: DataFrame) -> DataFrame:
     """One row per ``digest`` with all its ids. It is broadcast if it is small, and else joined by a shuffle."""
-    require_columns(known, ["license_id", "text"], "the known licences")
-    wordings = known.select(F.col("license_id").cast("string"), canonical_lines(whole_text()).alias("lines"))
-    usable = wordings.where(F.col("license_id").isNotNull() & F.col("lines").rlike(r"[^\n]"))
-    by_digest = usable.groupBy(_digest(F.col("lines")).alias("digest"))
+    known = license_digests(known) if "text" in known.columns else known
+    require_columns(known, ["license_id", "digest"], "the known licences")
+    by_digest = known.select(F.col("license_id").cast("string"), "digest").dropna().groupBy("digest")
     digests = stored(by_digest.agg(F.collect_set("license_id").alias("license_id")), "licenses")
     return F.broadcast(digests) if digests.count() <= BROADCAST_DIGESTS else digests
+
+
+def _pairs(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(pairs)), "array<array<string>>")
+    return spark.tvf.explode(listed).selectExpr("col[0]", "col[1]")

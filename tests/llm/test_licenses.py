@@ -2,15 +2,17 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.llm import queries
 from cohortloom.llm.license_texts import FULL_TEXTS
-from cohortloom.llm.licenses import builtin_licenses, canonical_lines, scan_licenses
+from cohortloom.llm.licenses import builtin_licenses, canonical_lines, license_digests, read_licenses, scan_licenses
 from cohortloom.operators.frames import small_table
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, largest_share, odd_rows, prose, with_clashing_columns
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 SAMPLE_NOTICES = {
@@ -21,6 +23,24 @@ SAMPLE_NOTICES = {
     "Released under the MIT License.": "MIT",
 }
 
+# The public texts that Debian systems carry, and the identifier of each.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+}
+LESSER_HEADER = """# Copyright (C) 2020 Example Org
+#
+# This library is free software: you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation, either
+# version 2.1 of the License, or (at your option) any later version.
+
+import os
+"""
+
 
 def test_variants_match_and_changed_wordings_do_not(spark):
     comment = "\r\n".join(f" * {line}" for line in textwrap.wrap(MIT.replace('"', "“"), 40))
@@ -32,6 +52,10 @@ def test_variants_match_and_changed_wordings_do_not(spark):
         (f"{prose(1, 30)}\n\n{textwrap.fill(MIT)}\n\n{prose(2, 30)}", ["MIT"], False),
         ("x\nRELEASED UNDER GPL v3.0!\n# SPDX-License-Identifier: MIT\ny", ["GPL-3.0-only", "MIT"], False),
         ("Licenced under the Apache Licence 2", ["Apache-2.0"], True),
+        (BSD.replace("of the copyright holder nor", "of Example,\nInc. nor"), ["BSD-3-Clause"], True),
+        (FULL_TEXTS["ISC"].replace("and/or", "and"), ["ISC"], True),
+        (LESSER_HEADER, ["LGPL-2.1-or-later"], False),
+        (LESSER_HEADER.replace("any later", "no later"), [], False),
         (MIT.replace("without restriction", "with restriction"), [], False),
         (MIT[:-100], [], False),
         ("It is not released under the MIT License.", [], False),
@@ -47,6 +71,34 @@ def test_no_two_builtin_licences_share_a_canonical_form(spark):
     assert forms.agg(F.count_distinct("license_id").alias("ids")).where("ids > 1").isEmpty()
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system carries no licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    texts = [(license_id, (SYSTEM_FOLDER / name).read_text()) for name, license_id in SYSTEM_TEXTS.items()]
+    texts += [(license_id, text.partition("END OF TERMS")[0].upper()) for license_id, text in texts]
+    scanned = scan_licenses(documents(spark, enumerate(text for _, text in texts)))
+    expected = [(number, [license_id], True) for number, (license_id, _) in enumerate(texts)]
+    assert rows_of(scanned, "doc_id", "licenses", "is_license_text") == expected
+
+
+def test_a_folder_of_texts_and_its_digests_find_the_same(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text(prose(1, 80))
+    (tmp_path / "Own-2.0").write_text(prose(2, 80))
+    docs, known = documents(spark, [(seed, prose(seed, 80)) for seed in range(3)]), read_licenses(spark, str(tmp_path))
+    for table in (known, license_digests(known)):
+        found = rows_of(scan_licenses(docs, table), "doc_id", "licenses")
+        assert found == [(0, []), (1, ["Own-1.0"]), (2, ["Own-2.0"])]
+
+
+def test_rows_with_one_id_and_wording_are_judged_by_their_own_lines(spark):
+    rows = [(None, "Not\nreleased under the MIT License"), (None, "Not released under the MIT License")]
+    assert_rows(scan_licenses(documents(spark, rows).coalesce(1)).select("licenses"), [(["MIT"],), ([],)])
+
+
+def test_a_much_repeated_row_is_restored_by_many_tasks(lopsided):
+    scanned = scan_licenses(lopsided)
+    assert scanned.count() == lopsided.count() and largest_share(scanned) < 0.2
+
+
 def test_odd_rows_against_own_licences(spark):
     wordings = [("B", prose("twice", 50)), ("A", prose("twice", 50)), ("C", prose(2499, 100)), ("D", "?"), (None, "x")]
     known = small_table(spark, [*wordings, *wordings, ("E", None)], license_id="string", text="string")
