@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm import (
+    basic_filters,
     contamination,
     licenses,
     near_duplicates,
     packing,
+    passages,
     quality,
     repeats,
     token_counts,
@@ -118,3 +120,15 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     token_files.write_token_files(documents, path, tokenizer_file(WORD_VOCABULARY), FILE_END_ID)
     return token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source at every step of all 120 orders."""
+    return basic_filters.audit_basic_filters(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 50 that an earlier one has too, and a digest of the remaining words."""
+    cut = passages.remove_shared_passages(read_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace("kept", r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
