@@ -7,14 +7,15 @@ out. Nothing is broadcast by hint; Spark broadcasts a side when it has measured
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import any_of
-from cohortloom.operators.frames import evaluate_once, stack
+from cohortloom.operators.frames import evaluate_once, stack, tag
+from cohortloom.operators.membership import may_be_listed
 from cohortloom.workspace import materialize
 
 LARGE_KEY_ROWS = 10_000
@@ -24,8 +25,14 @@ _LEAST_SLICES = 8
 
 
 def restrict_to(df: DataFrame, listed: DataFrame | None, column: str = "empi") -> DataFrame:
-    """Keep rows whose ``column`` occurs in ``listed``, a list of any length. ``None`` keeps all."""
-    return df if listed is None else df.join(listed.select(column), column, "left_semi")
+    """Keep rows whose ``column`` occurs in ``listed``, a list of any length. ``None`` keeps all.
+
+    Other rows are dropped at the scans, even if ``df`` is an aggregate: by the join itself where Spark can broadcast
+    the list, and else nearly all of them by its Bloom filter.
+    """
+    if listed is None:
+        return df
+    return df.where(may_be_listed(df, listed, column)).join(listed.select(column), column, "left_semi")
 
 
 def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str] = ("empi",), how: str = "left") -> DataFrame:
@@ -45,9 +52,14 @@ def cohort_left_join(cohort: DataFrame, events: DataFrame, keys: Sequence[str] =
     return join_evenly([cohort, events], keys, "left")
 
 
-def merge_subjects(frames: Sequence[DataFrame], large_key_rows: int = LARGE_KEY_ROWS) -> DataFrame:
-    """Full outer join on ``empi``. Repeated ids multiply, and a frame that lacks an id gives nulls."""
-    return join_evenly(frames, ["empi"], "full", large_key_rows)
+def merge_subjects(
+    frames: Sequence[DataFrame], large_key_rows: int = LARGE_KEY_ROWS, unique: Collection[DataFrame] = ()
+) -> DataFrame:
+    """Full outer join on ``empi``. Repeated ids multiply, and a frame that lacks an id gives nulls.
+
+    Unless a subject is large, each frame is shuffled once, and none at all if they are bucketed alike by subject.
+    """
+    return join_evenly(frames, ["empi"], "full", large_key_rows, unique)
 
 
 def merge_periods(panels: Sequence[DataFrame]) -> DataFrame:
@@ -56,16 +68,24 @@ def merge_periods(panels: Sequence[DataFrame]) -> DataFrame:
 
 
 def join_evenly(
-    frames: Sequence[DataFrame], keys: Sequence[str], how: str, large_key_rows: int = LARGE_KEY_ROWS
+    frames: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str,
+    large_key_rows: int = LARGE_KEY_ROWS,
+    unique: Collection[DataFrame] = (),
 ) -> DataFrame:
     """An inner, left or full join in which no key that yields over ``large_key_rows`` rows is left to one task.
 
     Such a key's rows in the frame where it has most are dealt over tasks, and its other rows are copied to each
     of those. Rows are sent to their task by number, which adaptive execution leaves alone. The key columns are
-    read once more to find the large keys; there may be any number of them.
+    read once more to find the large keys; there may be any number of them. Frames that are named as ``unique`` have
+    one row per key at most, so they cannot make a key large and are computed only once.
     """
-    large = materialize(_large_keys(frames, keys, large_key_rows), "large-keys")
+    counted = [frame.limit(0) if frame in unique else frame for frame in frames]
+    large = materialize(_large_keys(counted, keys, large_key_rows), "large-keys")
     if large.isEmpty():
+        if how == "full" and len(frames) > 2:
+            return _merged_by_grouping(frames, keys)
         return reduce(lambda joined, frame: joined.join(frame, list(keys), how), frames)
 
     tasks = _shuffle_partitions(large)
@@ -81,6 +101,22 @@ def join_evenly(
     return joined.where(any_of(map(F.col, markers))).drop("_task", *markers)
 
 
+def _merged_by_grouping(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A full join of frames without large keys. A chain of joins would shuffle all that it has joined at each link."""
+    sides = [f"_side_{index}" for index in range(len(frames))]
+    tagged = [tag(frame, _frame=index) for index, frame in enumerate(frames)]
+    rows = stack(
+        frame.select(*keys, "_frame", F.struct(*frame.drop(*keys).columns).alias(side))
+        for frame, side in zip(tagged, sides)
+    )
+    # As in a join, a null key matches nothing.
+    apart = F.when(any_of(F.col(key).isNull() for key in keys), F.col("_frame"))
+    merged = rows.groupBy(*keys, apart).agg(*(F.collect_list(side).alias(side) for side in sides))
+    for side in sides:
+        merged = merged.withColumn(side, F.explode_outer(side))
+    return merged.select(*keys, *(f"{side}.*" for side in sides)).drop("_frame")
+
+
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -9,6 +9,7 @@ from cohortloom.functions.text import file_name
 from cohortloom.layouts import SEPARATOR
 from cohortloom.operators.frames import tag
 from cohortloom.operators.joins import attach
+from cohortloom.operators.membership import may_be_listed
 from cohortloom.operators.summaries import rows_and_subjects
 from cohortloom.outcome import Outcome
 from cohortloom.sources.lines import list_entries
@@ -36,7 +37,8 @@ def hand_over(load: OwnHeaderLoad, members: DataFrame, folder: str) -> Outcome:
     told by subject, so the quarantine is not to be handed on.
     """
     is_ragged = F.col("ragged_line").isNotNull()
-    marked = attach(load.records, tag(members.select("empi").distinct(), member=True))
+    records = load.records.where(is_ragged | may_be_listed(load.records, members))
+    marked = attach(records, tag(members.select("empi").distinct(), member=True))
     kept = marked.where(is_ragged | F.col("member")).withColumn("record", F.array_join("fields", SEPARATOR))
     kept = materialize(kept.drop("fields", "member"), "kept-lines")
     headers = load.headers.withColumn("header", F.array_join("header", SEPARATOR))

@@ -1,6 +1,8 @@
 """Comparing DataFrames with expected rows and with SQL run by DuckDB."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -37,6 +39,11 @@ def lines_of(output: Path) -> list[str]:
     return [line for part in sorted(output.glob("part-*")) for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def scans(plan: str) -> Counter:
+    """How often a plan scans each table."""
+    return Counter(re.findall(r"Location: [^\]]*/(\w+)\.parquet\]", plan))
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows, as often, in any order, with floats equal up to summation order."""
     found, wanted = (rows_of(side) if isinstance(side, DataFrame) else _in_order(side) for side in (actual, expected))

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cohortloom.session import build_session
 from tests.builders import Chart
@@ -59,3 +60,43 @@ def configure(spark):
     yield apply
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def plan_of(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+
+    def explain(df) -> str:
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def all_plans_of(plan_of, monkeypatch):
+    """The plans of a job's result and of every table and file that it writes on the way."""
+
+    def explain(job) -> str:
+        plans, frame = [], type(SparkSession.active().range(0))
+        write = frame.write.fget
+        with monkeypatch.context() as patch:
+            patch.setattr(frame, "write", property(lambda df: plans.append(plan_of(df)) or write(df)))
+            plans.append(plan_of(job()))
+        return "\n".join(plans)
+
+    return explain
+
+
+@pytest.fixture
+def bytes_read(spark):
+    """How many bytes a job reads from files."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+
+    def measure(job) -> int:
+        before = statistics.get("file").getLong("bytesRead")
+        job()
+        return statistics.get("file").getLong("bytesRead") - before
+
+    return measure
