@@ -2,8 +2,9 @@
 
 A concept tests one or more columns of a table. A column passes if any of its terms does, and a row
 matches if every tested column passes (or any, with ``OR`` logic). The tests become literal
-expressions, so matching happens inside the scan, and exact terms are pushed down to Parquet. Only
-long exact lists, such as all codes of a chapter, stay in their table and are joined; the rows are the same.
+expressions, so matching happens inside the scan, and exact terms are pushed down to Parquet. Long
+lists, such as all codes of a chapter or all brand names of a formulary, stay in tables: exact terms are joined, and
+patterns that are plain names are looked up in a ``word_index``. The rows are the same.
 """
 
 from collections import defaultdict
@@ -19,34 +20,42 @@ from cohortloom.functions.terms import match_exact, match_pattern
 from cohortloom.functions.text import WHITE_SPACE, strip
 from cohortloom.operators.frames import evaluate_once, project
 from cohortloom.operators.joins import attach
+from cohortloom.operators.word_index import find_terms, index_terms, is_literal
 from cohortloom.workspace import materialize
 
 TERM_COLUMNS = ("concept", "source_table", "tested_column", "match_method", "term")
 METHODS = ("exact", "pattern")
 LOGICS = {"AND": all_of, "OR": any_of}
 
-# An exact list of more lines than this would slow down planning, so it is joined.
+# More exact terms or plain names than this in one list would slow down planning and matching, so they are joined.
 INLINE_TERMS = 500
 
 _LIST = TERM_COLUMNS[:-1]
+_FIELD = ("source_table", "tested_column")
 
 
 @dataclass
 class ColumnTest:
-    """The terms that one column is tested against. ``joined`` names concepts whose exact terms are not among them."""
+    """The terms that one column is tested against.
+
+    ``joined`` names the concepts whose exact terms are not among them, and ``indexed`` those whose plain names are not.
+    """
 
     exact: set[str] = field(default_factory=set)
     patterns: set[str] = field(default_factory=set)
     joined: set[str] = field(default_factory=set)
+    indexed: set[str] = field(default_factory=set)
 
     def absorb(self, other: "ColumnTest") -> None:
         self.exact |= other.exact
         self.patterns |= other.patterns
         self.joined |= other.joined
+        self.indexed |= other.indexed
 
     def passes(self, column: str) -> Column:
         tests = [match_exact(column, self.exact)] if self.exact else []
         tests += [F.array_contains(_listed_in(column), concept) for concept in sorted(self.joined)]
+        tests += [F.array_contains(_named_in(column), concept) for concept in sorted(self.indexed)]
         tests += [match_pattern(column, self.patterns)] if self.patterns else []
         return any_of(tests)
 
@@ -60,6 +69,7 @@ class Concepts:
     def __init__(self, lines: Iterable[Sequence[str]]):
         self._tests: dict[tuple[str, str], dict[str, ColumnTest]] = {}
         self._long_lists: DataFrame | None = None
+        self._index: DataFrame | None = None
         for concept, table, column, method, term in lines:
             if method not in METHODS:
                 raise InputError(f"concept {concept} has unknown method {method!r}; use exact or pattern")
@@ -69,19 +79,25 @@ class Concepts:
 
     @classmethod
     def from_table(cls, terms: DataFrame, inline_terms: int = INLINE_TERMS) -> "Concepts":
-        """From a term table of any size. Patterns and short lists are gathered; long exact lists never are."""
+        """From a term table of any size. Short lists and true patterns are gathered; the rest never is."""
         terms = project(terms, TERM_COLUMNS, "the term table")
         if len(lines := terms.take(inline_terms + 1)) <= inline_terms:
             return cls(lines)
 
-        sizes = terms.where(F.col("match_method") == "exact").groupBy(*_LIST).count()
+        terms, is_exact = terms.withColumn("term", strip("term")), F.col("match_method") == "exact"
+        can_join = holds(is_exact | ((F.col("match_method") == "pattern") & is_literal("term")))
+        sizes = terms.where(can_join).groupBy(*_LIST).count()
         long = materialize(sizes.where(F.col("count") > inline_terms), "long-lists")
-        concepts = cls(terms.join(long, list(_LIST), "left_anti").collect())
-        for concept, table, column, *_ in long.collect():
-            concepts._test(concept, table, column).joined.add(concept)
-        listed = terms.join(long, list(_LIST), "left_semi").withColumn("term", strip("term")).where(F.col("term") != "")
-        by_term = listed.groupBy("source_table", "tested_column", "term")
+        terms, stays = terms.join(long, list(_LIST), "left"), can_join & F.col("count").isNotNull()
+        concepts = cls(terms.where(~stays).select(*TERM_COLUMNS).distinct().collect())
+        for concept, table, column, method, _ in long.collect():
+            test = concepts._test(concept, table, column)
+            (test.joined if method == "exact" else test.indexed).add(concept)
+
+        by_term = terms.where(stays & is_exact & (F.col("term") != "")).groupBy(*_FIELD, "term")
         concepts._long_lists = materialize(by_term.agg(F.collect_set("concept").alias("concepts")), "listed-terms")
+        names = terms.where(stays & ~is_exact).select("concept", *_FIELD, "term")
+        concepts._index = materialize(index_terms(names, _FIELD), "word-index")
         return concepts
 
     def names(self, table: str | None = None) -> list[str]:
@@ -113,10 +129,21 @@ class Concepts:
         """
         tests = [entry for name in concepts for entry in self.tests(name, table).items()]
         require_columns(df, sorted({column for column, _ in tests}), table)
+        ready = df
         for column in sorted({column for column, test in tests if test.joined}):
-            listed = self._long_lists.where((F.col("source_table") == table) & (F.col("tested_column") == column))
-            df = attach(df, listed.select("term", "concepts").toDF(column, _listed_in(column)), [column])
-        return df
+            listed = _testing(self._long_lists, table, column).select("term", "concepts")
+            ready = attach(ready, listed.toDF(column, _listed_in(column)), [column])
+        for column in sorted({column for column, test in tests if test.indexed}):
+            names = sorted({name for tested, test in tests if tested == column for name in test.indexed})
+            index = _testing(self._index, table, column).where(F.col("concept").isin(names))
+            ready = _with_names(ready, column, df.select(column).toDF("value"), index)
+        return ready
+
+    def indexed_terms_in(self, values: DataFrame) -> DataFrame:
+        """Rows with ``source_table``, ``tested_column`` and ``value``, once for each indexed ``term`` in that."""
+        if self._index is None:
+            return values.limit(0).withColumn("term", F.lit(""))
+        return find_terms(values, self._index.drop("concept").distinct(), _FIELD)
 
     def matches(self, concept: str, table: str, logic: str = "AND") -> Column:
         """The condition that selects the concept's rows of ``with_lists``; it may be null where it does not hold."""
@@ -165,7 +192,7 @@ class Concepts:
         return self._tests.setdefault((concept, table), {}).setdefault(column, ColumnTest())
 
     def _without_lists(self, df: DataFrame) -> DataFrame:
-        return df if self._long_lists is None else df.drop(*map(_listed_in, df.columns))
+        return df if self._long_lists is None else df.drop(*map(_listed_in, df.columns), *map(_named_in, df.columns))
 
     def _screened(self, df: DataFrame, table: str, concepts: Sequence[str]) -> DataFrame:
         return self.with_lists(df, table, concepts).where(self._pooled(concepts, table))
@@ -189,6 +216,27 @@ def _listed_in(column: str) -> str:
     return f"_lists_with_{column}"
 
 
+def _named_in(column: str) -> str:
+    return f"_names_in_{column}"
+
+
+def _testing(terms: DataFrame, table: str, column: str) -> DataFrame:
+    return terms.where((F.col("source_table") == table) & (F.col("tested_column") == column))
+
+
+def _with_names(df: DataFrame, column: str, values: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the concepts of ``index`` that are named in the column. Each of its distinct ``values`` is searched once.
+
+    A stream cannot be reduced to its values and joined back, so there the names do become one expression after all.
+    """
+    if df.isStreaming:
+        lists = index.groupBy("concept").agg(F.collect_list("term")).collect()
+        hits = (F.when(match_pattern(column, terms), concept) for concept, terms in lists)
+        return df.withColumn(_named_in(column), F.array(*hits))
+    named = find_terms(values.distinct(), index).groupBy("value").agg(F.collect_set("concept"))
+    return attach(df, materialize(named.toDF(column, _named_in(column)), "named-values"), [column])
+
+
 def _cost(entry: tuple[str, ColumnTest]) -> tuple[int, str]:
     column, test = entry
     return len(test.patterns), column

@@ -30,7 +30,8 @@ def term_hits(extracts: Mapping[str, DataFrame], terms: DataFrame) -> DataFrame:
 
     Fields are counted by value first, so a pattern runs once per distinct value rather than once per row.
     """
-    tests = Concepts.from_table(terms).terms_by_column()
+    concepts = Concepts.from_table(terms)
+    tests = concepts.terms_by_column()
     columns: dict[str, list[str]] = defaultdict(list)
     for table, column in tests:
         columns[table].append(column)
@@ -46,6 +47,7 @@ def term_hits(extracts: Mapping[str, DataFrame], terms: DataFrame) -> DataFrame:
         )
     )
     hit = values.select("*", F.posexplode(hits).alias("slot", "term")).dropna()
+    hit = stack([hit, concepts.indexed_terms_in(values)])
     hit = hit.withColumn("match_method", F.when(F.col("slot") == 0, "exact").otherwise("pattern"))
 
     keys = ["concept", "source_table", "tested_column", "term"]

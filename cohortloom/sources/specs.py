@@ -19,6 +19,7 @@ from cohortloom.functions.text import strip
 from cohortloom.layouts import Layout, layout_of
 from cohortloom.operators.concepts import METHODS, TERM_COLUMNS
 from cohortloom.operators.frames import small_table
+from cohortloom.operators.word_index import is_literal
 from cohortloom.outcome import Outcome
 from cohortloom.sources.lines import read_list, scan_text
 from cohortloom.sources.sinks import write_parquet
@@ -111,9 +112,9 @@ def _entries(spark: SparkSession, spec: Spec, layouts: Mapping[str, Layout]) ->
 
 
 def _check_patterns(terms: DataFrame) -> None:
-    """Compile each pattern in Java's dialect, which is the one that Spark will run."""
+    """Compile each pattern that is more than a plain name in Java's dialect, which is the one that Spark will run."""
     java_pattern = getattr(terms.sparkSession._jvm, "java.util.regex.Pattern")
-    for line in terms.where(F.col("match_method") == "pattern").collect():
+    for line in terms.where((F.col("match_method") == "pattern") & ~is_literal("term")).collect():
         try:
             java_pattern.compile(line.term)
         except IllegalArgumentException as error:
