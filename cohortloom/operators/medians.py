@@ -1,9 +1,9 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` gathers all distinct values of a group in one task. A median does not change when the
-values are clamped to a range that still holds the middle ones, and clamping leaves few distinct values.
-So large groups get such a range from histograms, which aggregate on the map side, and the built-in does
-the rest.
+The input is read once, into a stored table of how often each group has each value. Spark's ``percentile`` can select
+the middle ranks from such counts, but gathers all distinct values of a group in one task. A median does not change
+when the values are clamped to a range that still holds the middle ones, and clamping leaves few distinct values. So
+large groups first get such a range from histograms of their counts, which aggregate on the map side.
 """
 
 from collections.abc import Sequence
@@ -29,23 +29,36 @@ def aggregate_with_median(
 ) -> DataFrame:
     """``df.groupBy(keys).agg(aggregates)`` plus the exact median of the finite numbers in ``value``.
 
-    No task holds more than ``max_values`` values of a group. ``df`` is read twice, and once more to set aside the
-    values of any larger groups, which alone take part in the narrowing.
+    ``df`` is read once, and no task holds more than ``max_values`` values of a group.
     """
-    sizes = df.groupBy(*keys).agg(
-        F.min(value).alias("_low"), F.max(value).alias("_high"), F.count(value).alias("_inside")
+    counts = materialize(_value_counts(df, keys, value, aggregates), "value-counts")
+    ranges = counts.where(F.col("_range").isNotNull()).select(*keys, "_range.*")
+    too_wide, middle = (F.col("_inside") > max_values) & (F.col("_low") < F.col("_high")), F.col("_value")
+    if not ranges.where(too_wide).isEmpty():
+        ranges = materialize(ranges.where(too_wide), "median-ranges")
+        while not ranges.where(too_wide).isEmpty():
+            narrowed = _narrow(_with_ranges(counts, ranges.where(too_wide), keys, "inner"), keys)
+            ranges = materialize(ranges.where(~too_wide).unionByName(narrowed), "median-ranges")
+        counts, middle = _with_ranges(counts, ranges, keys, "left"), _clamped()
+
+    totals, median = F.any_value("_totals", True), F.percentile(middle, 0.5, F.col("_n"))
+    groups = counts.groupBy(*keys).agg(totals.alias("_totals"), median.alias(median_column))
+    return groups.select(*keys, "_totals.*", median_column)
+
+
+def _value_counts(df: DataFrame, keys: Sequence[str], value: str, aggregates: Sequence[Column]) -> DataFrame:
+    """Per group, a row for each ``_value`` with its count ``_n``, and one with its ``_totals`` and ``_range``."""
+    extent = F.struct(F.min(value).alias("_low"), F.max(value).alias("_high"), F.count(value).alias("_inside"))
+    cells, of_group = [*keys, "_value"], F.grouping("_value") == 1
+    return (
+        df.withColumn("_value", F.col(value))
+        .groupingSets([list(keys), cells], *cells)
+        .agg(
+            F.count(value).alias("_n"),
+            F.when(of_group, F.struct(*aggregates)).alias("_totals"),
+            F.when(of_group, extent).alias("_range"),
+        )
     )
-    too_wide = (F.col("_inside") > max_values) & (F.col("_low") < F.col("_high"))
-    ranges = materialize(sizes.where(too_wide), "median-ranges")
-    if ranges.isEmpty():
-        return df.groupBy(*keys).agg(*aggregates, F.median(value).alias(median_column))
-
-    large = materialize(_with_ranges(df.select(*keys, value), ranges, keys, "left_semi"), "large-groups")
-    while not ranges.where(too_wide).isEmpty():
-        narrowed = _narrow(_with_ranges(large, ranges.where(too_wide), keys, "inner"), keys, value)
-        ranges = materialize(ranges.where(~too_wide).unionByName(narrowed), "median-ranges")
-    clamped = _with_ranges(df, ranges, keys, "left")
-    return clamped.groupBy(*keys).agg(*aggregates, F.median(_clamp(value)).alias(median_column))
 
 
 def _with_ranges(df: DataFrame, ranges: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -54,13 +67,13 @@ def _with_ranges(df: DataFrame, ranges: DataFrame, keys: Sequence[str], how: str
     return df.join(ranges.withColumnsRenamed(twins), same_group, how)
 
 
-def _clamp(value: str) -> Column:
-    return clamp(value, F.col("_low"), F.col("_high"))
+def _clamped() -> Column:
+    return clamp("_value", F.col("_low"), F.col("_high"))
 
 
-def _narrow(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _narrow(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shrink each group's range to the histogram cell that holds its middle values."""
-    number, low, high = _clamp(value), F.col("_low"), F.col("_high")
+    number, low, high = _clamped(), F.col("_low"), F.col("_high")
     # Halving avoids overflow. The two ends have cells of their own, so that every pass makes progress.
     fraction = F.coalesce(F.try_divide(number / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
     cell = (
@@ -69,9 +82,9 @@ def _narrow(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .otherwise(F.floor(fraction * HISTOGRAM_CELLS))
     )
     histogram = (
-        rows.where(F.col(value).isNotNull())
+        counts.where(F.col("_value").isNotNull())
         .groupBy(*keys, cell.alias("_cell"))
-        .agg(F.count("*").alias("_size"), F.min(number).alias("_min"), F.max(number).alias("_max"))
+        .agg(F.sum("_n").alias("_size"), F.min(number).alias("_min"), F.max(number).alias("_max"))
     )
 
     group = Window.partitionBy(*keys)

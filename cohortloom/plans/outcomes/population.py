@@ -10,7 +10,6 @@ from cohortloom.operators.panels import timeline
 from cohortloom.operators.ranking import greatest_per_key
 from cohortloom.operators.summaries import rows_and_subjects
 from cohortloom.plans.diabetes.status import status_by_subject
-from cohortloom.workspace import materialize
 
 
 def prevalence(status: DataFrame, demographics: DataFrame, n_periods: int = STUDY_PERIODS) -> DataFrame:
@@ -64,5 +63,4 @@ def characteristics(phenotypes: DataFrame, status: DataFrame) -> DataFrame:
         *(F.count_if(F.col(feature) == 1).alias(name) for feature, name in counted.items()),
         F.avg("max_a1c").alias("mean_max_a1c"),
     ]
-    subjects = materialize(subjects, "described-subjects")
     return aggregate_with_median(subjects, ["top_status"], "max_a1c", aggregates, "median_max_a1c")

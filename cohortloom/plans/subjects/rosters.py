@@ -53,12 +53,9 @@ def last_visits(encounters: DataFrame, legacy: bool = False) -> DataFrame:
 
 def contact_list(crosswalk: DataFrame, contacts: DataFrame, encounters: DataFrame, legacy: bool = False) -> DataFrame:
     """Addresses with the time of the latest visit, which tells how current an address is likely to be."""
-    parts = [
-        project(crosswalk, ["empi"], "crosswalk"),
-        project(contacts, ["empi", *ADDRESS_COLUMNS], "contacts"),
-        last_visits(encounters, legacy),
-    ]
-    return merge_subjects(parts)
+    parts = [project(crosswalk, ["empi"], "crosswalk"), project(contacts, ["empi", *ADDRESS_COLUMNS], "contacts")]
+    visits = last_visits(encounters, legacy)
+    return merge_subjects([*parts, visits], unique=[visits])
 
 
 def deliver_roster(

@@ -67,7 +67,7 @@ def courses_before_onset(rows: DataFrame, groups: DataFrame, record_times: DataF
     means = rows.dropna(subset=["resultval"]).groupBy("label", *PANEL_KEYS).agg(F.avg("resultval").alias("value"))
     steps = means.join(followed, "empi").where(F.col("period").between(F.col("baseline_period"), end))
     keys = ["label", "case_group", "periods_before"]
-    steps = materialize(steps.withColumn("periods_before", end - F.col("period")).select(*keys, "value"), "courses")
+    steps = steps.withColumn("periods_before", end - F.col("period"))
     moments = [F.count("*").alias("n_subjects"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")]
     return aggregate_with_median(steps, keys, "value", moments)
 

@@ -1,15 +1,14 @@
 """What keeps the jobs fast on large data: few scans and shuffles, pushed filters, and split hot keys."""
 
 import re
-from collections import Counter
 
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.catalog import all_queries
 from cohortloom.operators import joins
 from cohortloom.operators.asof import latest_at_or_before
+from cohortloom.operators.medians import aggregate_with_median
 from cohortloom.plans.diabetes.cohort import cohort_table
 from cohortloom.plans.diabetes.status import period_status
 from cohortloom.plans.phenotypes.filtration import series
@@ -21,41 +20,11 @@ from cohortloom.sources.sinks import write_parquet
 from cohortloom.sources.stored import KeyedTable
 from cohortloom.sources.study import ClinicalRecords, StudyData
 from tests.builders import AS_IF_LARGE, CONCEPTS, ids
+from tests.compare import scans
 
 QUERIES = all_queries()
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-
-    def explain(df) -> str:
-        capsys.readouterr()
-        df.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.fixture
-def all_plans_of(plan_of, monkeypatch):
-    """The plans of a job's result and of every table and file that it writes on the way."""
-
-    def explain(job) -> str:
-        plans, frame = [], type(SparkSession.active().range(0))
-        write = frame.write.fget
-        with monkeypatch.context() as patch:
-            patch.setattr(frame, "write", property(lambda df: plans.append(plan_of(df)) or write(df)))
-            plans.append(plan_of(job()))
-        return "\n".join(plans)
-
-    return explain
-
-
-def scans(plan: str) -> Counter:
-    return Counter(re.findall(r"Location: [^\]]*/(\w+)\.parquet\]", plan))
-
-
 def test_the_two_large_tables_scan_each_event_extract_once(spark, sample_dir, plan_of):
     study = StudyData(spark, sample_dir)
     sources = study.records, study.members("cardio_study"), study.concepts
@@ -75,6 +44,9 @@ def test_the_two_large_tables_scan_each_event_extract_once(spark, sample_dir, pl
         ("cohort_characteristics", ClinicalRecords._fields),
         ("phenotype_legacy_changes", ClinicalRecords._fields),
         ("variable_file_export", ["encounters", "vitals", "labs"]),
+        ("contact_last_visit", ["encounters"]),
+        ("contact_last_clinic_visit", ["encounters"]),
+        ("variable_period_summary", ["variable_rows"]),
     ],
 )
 def test_jobs_with_several_steps_scan_their_tables_once(spark, sample_dir, all_plans_of, name, tables):
@@ -82,6 +54,14 @@ def test_jobs_with_several_steps_scan_their_tables_once(spark, sample_dir, all_p
     assert {table: found[table] for table in tables} == dict.fromkeys(tables, 1)
 
 
+def test_a_median_reads_its_input_once_however_large_a_group_is(spark, tmp_path, all_plans_of):
+    values = spark.range(250_001).selectExpr("id % 2 = 0 AS even", "double(id) AS x")
+    values, found = write_parquet(values, f"{tmp_path}/numbers.parquet"), []
+    plans = all_plans_of(lambda: found.append(aggregate_with_median(values, ["even"], "x", [F.max("x")])) or found[0])
+    assert scans(plans)["numbers"] == 1 and "median-ranges" in plans
+    assert sorted(found[0].collect()) == [(False, 249_999, 125_000), (True, 250_000, 125_000)]
+
+
 def test_a_small_cohort_among_long_lists_filters_before_the_aggregate(spark, sample_dir, plan_of, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     lists = spark.range(100_000).selectExpr("IF(id < 50, 'small', 'other') AS cohort", "string(id) AS listed_id")
