@@ -2,19 +2,20 @@
 
 Misspellings are found by *spelling*: letter triples shared with one of the concept's key words. Synonyms are
 found by *context*: a unit, description or code that mostly occurs in the concept's rows. Names are scored
-against the key words of each concept, never against each other, so the work is linear.
+against the key words of each concept, never against each other, and only against those with which they share one
+of their rarest triples.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import require_columns
 from cohortloom.layouts import layout_of
 from cohortloom.operators.concepts import Concepts
-from cohortloom.operators.frames import stack_tables
-from cohortloom.operators.joins import attach
+from cohortloom.operators.frames import stack, stack_tables, tag
+from cohortloom.operators.joins import attach, join_evenly
 from cohortloom.operators.ranking import greatest_per_key, rank_within
 from cohortloom.workspace import materialize
 
@@ -112,17 +113,16 @@ def _key_words(usage: DataFrame) -> DataFrame:
 
 def _by_spelling(usage: DataFrame, names: DataFrame, min_evidence: float) -> DataFrame:
     """``spelling``: the best Dice coefficient of the triples of a name's word and a key word."""
-    key_triples = _with_triples(materialize(_key_words(usage), "key-words"))
-    key_triples = key_triples.withColumnsRenamed({"word": "resembles", "n_triples": "n_key_triples"})
-    words = _with_words(names)
-    triples = _with_triples(words.select("source_table", "word").distinct())
-    dice = 2 * F.count("*") / F.max(F.col("n_triples") + F.col("n_key_triples"))
-    likeness = (
-        attach(triples, key_triples, ["source_table", "triple"], "inner")
-        .groupBy("source_table", "word", "concept", "resembles")
-        .agg(dice.alias("spelling"))
-        .where(F.col("spelling") >= min_evidence)
-    )
+    key_words, words = materialize(_key_words(usage), "key-words"), _with_words(names)
+    both = stack([tag(key_words, is_key=True), tag(words, is_key=False)]).select("source_table", "is_key", "word")
+    rarest = materialize(_rarest_triples(both.distinct(), min_evidence), "rarest-triples")
+    sides = rarest.where("NOT is_key"), rarest.where("is_key").withColumnRenamed("word", "resembles")
+    pairs = join_evenly([side.drop("is_key") for side in sides], ["source_table", "triple"], "inner")
+
+    own, other = _triples("word"), _triples("resembles")
+    dice = 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
+    alike = pairs.drop("triple").withColumn("spelling", dice).where(F.col("spelling") >= min_evidence).distinct()
+    likeness = attach(alike, key_words.withColumnRenamed("word", "resembles"), ["source_table", "resembles"], "inner")
     scored = attach(words, likeness, ["source_table", "word"], "inner").drop("word")
     return greatest_per_key(scored, [*_ITEM, "concept"], ["spelling", "resembles"])
 
@@ -132,7 +132,19 @@ def _with_words(df: DataFrame) -> DataFrame:
     return df.withColumn("word", F.explode(F.array_distinct(words)))
 
 
-def _with_triples(df: DataFrame) -> DataFrame:
-    """One row per distinct run of three letters of ``word``, counting a mark at either end."""
-    triples = F.array_distinct(F.regexp_extract_all(F.concat(F.lit("<"), "word", F.lit(">")), F.lit("(?=(...))"), 1))
-    return df.withColumn("n_triples", F.size(triples)).withColumn("triple", F.explode(triples))
+def _triples(word: str) -> Column:
+    """The distinct runs of three letters of a word, counting a mark at either end."""
+    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit("<"), word, F.lit(">")), F.lit("(?=(...))"), 1))
+
+
+def _rarest_triples(words: DataFrame, min_dice: float) -> DataFrame:
+    """Each word with as many of its rarest triples that two words with this Dice coefficient have one in common.
+
+    Such words share at least ``min_dice / (2 - min_dice)`` of each one's triples, so all but one of that many can go.
+    """
+    keys, triples = ["source_table", "triple"], words.withColumn("triple", F.explode(_triples("word")))
+    counted = attach(triples, triples.groupBy(*keys).count(), keys)
+    by_rarity, size = F.sort_array(F.collect_list(F.struct("count", "triple")))["triple"], F.count("*")
+    shared = F.least(F.ceil(size * min_dice / (2 - min(min_dice, 1)) - 1e-9), size)
+    prefixes = counted.groupBy(*words.columns).agg(F.slice(by_rarity, 1, size - shared + 1).alias("triple"))
+    return prefixes.withColumn("triple", F.explode("triple"))
