@@ -23,6 +23,13 @@ def within_bounds(time: Column, start: dt.date | None = None, end: dt.date | Non
     return all_of(bounds)
 
 
+def within_years(year: Column, start: dt.date | None = None, end: dt.date | None = None) -> Column:
+    """True for the years that the bounds touch. On the column that a table is filed by, this skips whole folders."""
+    bounds = [year >= start.year] if start else []
+    bounds += [year <= end.year] if end else []
+    return all_of(bounds)
+
+
 def filter_time(df: DataFrame, column: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Keep the rows whose ``column`` is ``within_bounds``."""
     if start is None and end is None:

@@ -2,19 +2,19 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.times import moment
+from cohortloom.functions.times import moment, parse_time
 from cohortloom.layouts import ITEM_LAYOUTS, Layout
-from cohortloom.operators.joins import attach
 from cohortloom.operators.summaries import profile_extract
 from cohortloom.outcome import Outcome
-from cohortloom.sources.delimited import Load, audit_files, load_lines, load_manifests, tally_lines
+from cohortloom.sources.delimited import Load, audit_files, file_summary, load_lines, load_manifests, tally_lines
 from cohortloom.sources.lines import list_entries
 from cohortloom.sources.sinks import write_csv, write_parquet
-from cohortloom.workspace import materialize
+from cohortloom.sources.tables import SOURCE_LINE, write_routed
 
 
 def manifest_listing(manifest_lines: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def file_audit(landed: DataFrame, listing: DataFrame, layouts: Sequence[Layout]
 def load_archived(lines: DataFrame, layout: Layout) -> Load:
     """Load an extract from an archive of many files, which holds its manifests as ``filelist_<code>``."""
     manifests = lines.where(F.col("file_path").endswith(f"/filelist_{layout.name}"))
-    listing = materialize(manifest_listing(manifests), "manifest-listing")
-    return load_lines(attach(lines, listing, ["file_path"], "left_semi"), layout, listing)
+    return load_lines(lines, layout, manifest_listing(manifests))
 
 
 def store_load(load: Load, layout: Layout, folder: str, delivered_at: dt.date | None = None) -> Outcome:
@@ -42,13 +41,16 @@ def store_load(load: Load, layout: Layout, folder: str, delivered_at: dt.date |
 
     ``folder`` can then serve as the data folder of any job. ``delivered_at`` stamps the rows for the jobs
     that tell deliveries apart, and dates in one of the layout's ``date_formats`` are stored in the standard form.
+    The raw lines are read once. Event rows are filed by year, and keep their place in the delivered files.
     """
-    rows = layout.with_standard_dates(load.rows, layout.date_formats)
-    rows = rows if delivered_at is None else rows.withColumn("delivered_at", moment(delivered_at))
-    table = write_parquet(rows, f"{folder}/{layout.table}.parquet")
-    write_csv(load.quarantine, f"{folder}/{layout.table}_quarantine")
-    write_csv(load.files, f"{folder}/{layout.table}_files")
-    return Outcome(table, {**load.summary(), **profile_extract(table).first().asDict()})
+    lines = layout.with_standard_dates(load.routed, layout.date_formats)
+    lines = lines if delivered_at is None else lines.withColumn("delivered_at", moment(delivered_at))
+    time = parse_time(layout.time_column) if layout.time_column in lines.columns else None
+    good, set_aside = write_routed(lines, load.is_good, f"{folder}/{layout.table}.parquet", time)
+    write_csv(replace(load, routed=set_aside).quarantine, f"{folder}/{layout.table}_quarantine")
+    files = write_csv(replace(load, routed=good.union(set_aside)).files, f"{folder}/{layout.table}_files")
+    table = good.drop("row_order", SOURCE_LINE)
+    return Outcome(table, {**file_summary(files), **profile_extract(table).first().asDict()})
 
 
 def ingest_extract(

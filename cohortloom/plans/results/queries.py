@@ -37,7 +37,7 @@ def concept_match_any(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw BMI, HbA1c and glucose rows of 2018 for the requested subjects."""
-    study = StudyData(spark, data_dir)
+    study = StudyData(spark, data_dir).during(data_request.REQUEST_START, data_request.REQUEST_END)
     outputs = {measure: scratch_path(spark, f"requested-{measure}") for measure in data_request.MEASURES}
     extracts = study["crosswalk"], study["vitals"], study["labs"]
     return data_request.deliver_request(*extracts, study.members(COHORT), study.concepts, outputs).table
@@ -45,7 +45,8 @@ def measurement_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_legacy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested rows as legacy deliveries had them: the range ended as its last day began."""
-    study, midnight = StudyData(spark, data_dir), dt.datetime.combine(data_request.REQUEST_END, dt.time.min)
+    midnight = dt.datetime.combine(data_request.REQUEST_END, dt.time.min)
+    study = StudyData(spark, data_dir).during(data_request.REQUEST_START, midnight)
     extracts = study["crosswalk"], study["vitals"], study["labs"]
     return data_request.requested_rows(*extracts, study.members(COHORT), study.concepts, end=midnight)
 

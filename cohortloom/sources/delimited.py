@@ -1,10 +1,9 @@
 """Loading pipe-delimited, unquoted extracts into all-text tables.
 
 Spark's CSV reader can only fail a whole job over one wrong header, and it overlooks short lines once
-columns are pruned. So files are read as lines: a first pass finds each file's header and counts its lines by
-width, and a second splits the lines of the files that were accepted. The text of ragged lines is fetched only when
-it is asked for and an accepted file has any. No other line is shuffled while the list of files is small enough for
-Spark to broadcast.
+columns are pruned. So files are accepted by their first lines, which are fetched on their own, and then read as lines,
+once: each line is either split into its fields or routed aside with what is wrong with it. No line is shuffled for
+this while the list of files is small enough for Spark to broadcast.
 """
 
 import logging
@@ -12,7 +11,7 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
@@ -22,37 +21,74 @@ from cohortloom.functions.text import strip
 from cohortloom.layouts import SEPARATOR, Layout
 from cohortloom.operators.frames import evaluate_once, tag
 from cohortloom.operators.joins import attach
-from cohortloom.sources.lines import first_line, scan_text, with_position
-from cohortloom.sources.manifests import listed_lines, listed_paths, read_manifests
-from cohortloom.storage import Location
+from cohortloom.sources.lines import first_lines, scan_text, source_file, with_position
+from cohortloom.sources.manifests import listed_paths, open_listed, read_first_lines, read_manifests
+from cohortloom.sources.tables import SOURCE_LINE
+from cohortloom.storage import Location, literal_path
 from cohortloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-LINE_COUNTS = ("n_blank", "n_headers", "n_rejected", "n_short", "n_long", "n_good")
+# What a line may turn out to be, and the column that counts such lines.
+LINE_COUNTS = {
+    "blank": "n_blank",
+    "header": "n_headers",
+    "rejected": "n_rejected",
+    "short": "n_short",
+    "long": "n_long",
+    "good": "n_good",
+}
 
 
 @dataclass(frozen=True)
 class Load:
-    """What came of reading an extract's files."""
+    """What came of reading an extract's files. Store ``routed`` before using several of its views."""
 
-    ordered_rows: DataFrame
-    """The well-formed lines as text columns, with ``row_order``: their place in the listed files."""
-    quarantine: DataFrame
-    """Each file's distinct lines with too few or too many fields, and ``n_lines``: how often they occur."""
-    files: DataFrame
-    """One row per file: ``status`` (loaded, rejected or missing), ``times_listed`` and line counts."""
+    routed: DataFrame
+    """Each line, as often as its file is listed: its text columns if it is good, ``row_order`` and ``SOURCE_LINE``."""
+    listed: DataFrame
+    """``file_path`` and ``status`` (loaded, rejected or missing), once for each time that a file is listed."""
+
+    @property
+    def is_good(self) -> Column:
+        return F.col(SOURCE_LINE)["kind"] == "good"
+
+    @property
+    def ordered_rows(self) -> DataFrame:
+        """The well-formed lines as text columns, with ``row_order``: their place in the listed files."""
+        return self.routed.where(self.is_good).drop(SOURCE_LINE)
 
     @property
     def rows(self) -> DataFrame:
         return self.ordered_rows.drop("row_order")
 
+    @property
+    def quarantine(self) -> DataFrame:
+        """Each file's distinct lines with too few or too many fields, and ``n_lines``: how often they occur."""
+        ragged = self._lines().where(F.col("kind").isin("short", "long"))
+        return ragged.groupBy("file_path", "n_fields", "line_text").agg(F.count("*").alias("n_lines"))
+
+    @property
+    def files(self) -> DataFrame:
+        """One row per file: its ``status``, its ``LINE_COUNTS`` and ``times_listed``."""
+        counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in LINE_COUNTS.items())
+        files = self.listed.groupBy("file_path", "status").agg(F.count("*").alias("times_listed"))
+        counted = files.join(self._lines().groupBy("file_path").agg(*counts), "file_path", "left")
+        return counted.select("file_path", "status", *LINE_COUNTS.values(), "times_listed")
+
     def summary(self) -> dict[str, int]:
-        """The number of files by status, and of quarantined lines."""
-        status = F.col("status")
-        counts = [F.count_if(status == name).alias(f"{name}_files") for name in ("loaded", "rejected", "missing")]
-        ragged = sum_where(status == "loaded", F.col("n_short") + F.col("n_long")).alias("ragged_lines")
-        return self.files.agg(*counts, ragged).first().asDict()
+        return file_summary(self.files)
+
+    def _lines(self) -> DataFrame:
+        return self.routed.select(f"{SOURCE_LINE}.*").where("first_reading")
+
+
+def file_summary(files: DataFrame) -> dict[str, int]:
+    """From ``Load.files``, the number of files by status, and of quarantined lines."""
+    status = F.col("status")
+    counts = [F.count_if(status == name).alias(f"{name}_files") for name in ("loaded", "rejected", "missing")]
+    ragged = sum_where(status == "loaded", F.col("n_short") + F.col("n_long")).alias("ragged_lines")
+    return files.agg(*counts, ragged).first().asDict()
 
 
 def fields_of(line: str = "line_text") -> Column:
@@ -81,7 +117,7 @@ def classify_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def tally_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The first pass: each file's ``n_lines`` by kind and width, with the ``position`` of its first.
+    """For an audit: each file's ``n_lines`` by kind and width, with the ``position`` of its first.
 
     Only the layouts' own headers keep their ``line_text``, so a file gives a few rows whatever it holds.
     """
@@ -116,33 +152,26 @@ def audit_files(tally: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-def load_lines(lines: DataFrame, layout: Layout, listing: DataFrame | None = None) -> Load:
-    """Load an extract from a lines table.
+def load_lines(
+    lines: DataFrame, layout: Layout, listing: DataFrame | None = None, heads: DataFrame | None = None
+) -> Load:
+    """Load an extract from a lines table. ``heads`` are its ``first_lines``, if they are known.
 
     ``listing`` has a ``file_path`` and its place ``listed_at`` for each time that a file is to be read.
     Without it every file is read once. A listed file without any line counts as missing.
     """
-    audit = audit_files(tally_lines(lines, [layout]), [layout])
-    listed = tag(audit, listed_at=0) if listing is None else attach(listing, audit, ["file_path"])
-    status = (
-        F.when(F.col("extract_name").isNotNull(), "loaded")
-        .when(F.col("n_good").isNotNull(), "rejected")
-        .otherwise("missing")
-    )
-    listed = materialize(listed.withColumn("status", status), "listed-files")
-
-    loaded = listed.where(F.col("status") == "loaded")
-    return Load(
-        _split_lines(lines, layout, loaded.select("file_path", "listed_at")),
-        _ragged_lines(lines, layout, loaded.where(F.col("n_short") + F.col("n_long") > 0)),
-        listed.groupBy("file_path", "status", *LINE_COUNTS).agg(F.count("*").alias("times_listed")),
-    )
+    heads, head = heads or first_lines(lines), F.col("line_text")
+    listed = tag(heads, listed_at=0) if listing is None else attach(listing, heads, ["file_path"])
+    status = F.when(head == layout.header, "loaded").when(head.isNotNull(), "rejected").otherwise("missing")
+    first_reading = F.row_number().over(Window.partitionBy("file_path").orderBy("listed_at")) == 1
+    listed = listed.select("file_path", "listed_at", status.alias("status"), first_reading.alias("first_reading"))
+    listed = materialize(listed, "listed-files")
+    return Load(_routed(lines, layout, listed), listed)
 
 
 def load_manifests(spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None) -> Load:
-    """Load the files that the manifests name. A file that is named twice is read twice."""
-    listing = read_manifests(spark, manifests, root)
-    return load_lines(listed_lines(listing), layout, listing)
+    """Load the files that the manifests name. A file that is named twice counts twice."""
+    return _load_listed(read_manifests(spark, manifests, root), layout)
 
 
 def read_extract(spark: SparkSession, layout: Layout, manifests: Sequence[str], root: str | None = None) -> DataFrame:
@@ -167,8 +196,8 @@ def adopt_header(
     renames: Mapping[str, str] | None = None,
 ) -> Layout:
     """``layout`` with the header of the first listed file, for sites whose extracts have other fields."""
-    for path in listed_paths(read_manifests(spark, manifests, root).orderBy("listed_at")):
-        if header := first_line(spark, path):
+    for _, header in read_first_lines(spark, listed_paths(read_manifests(spark, manifests, root).orderBy("listed_at"))):
+        if header:
             return layout.with_header(header, renames)
     raise InputError(f"the manifests of {layout.name} list no file with a header")
 
@@ -188,22 +217,25 @@ def scan_folder(spark: SparkSession, root: str, layouts: Sequence[Layout]) -> Da
 
 def load_folder(spark: SparkSession, layout: Layout, root: str) -> Load:
     """Load every file below ``root`` that is named for the extract, without a manifest."""
-    return load_lines(scan_folder(spark, root, [layout]), layout)
+    files = spark.read.load(literal_path(root), "binaryFile", recursiveFileLookup=True)
+    named = files.select(source_file().alias("file_path")).where(named_for(layout, Location(spark, root).qualified()))
+    return _load_listed(named.withColumn("listed_at", F.col("file_path")), layout)
 
 
-def _ragged_lines(lines: DataFrame, layout: Layout, files: DataFrame) -> DataFrame:
-    classified = classify_lines(lines.limit(0) if files.isEmpty() else lines, [layout])
-    ragged = classified.where((F.col("kind") == "data") & (F.col("n_fields") != len(layout.fields)))
-    kept = attach(ragged, files.select("file_path"), ["file_path"], "left_semi")
-    return kept.groupBy("file_path", "n_fields", "line_text").agg(F.count("*").alias("n_lines"))
+def _load_listed(listing: DataFrame, layout: Layout) -> Load:
+    lines, heads = open_listed(listing)
+    return load_lines(lines, layout, listing, heads)
 
 
-def _split_lines(lines: DataFrame, layout: Layout, loaded: DataFrame) -> DataFrame:
-    data = classify_lines(lines, [layout]).where(F.col("kind") == "data")
-    fields, width = F.col("fields"), len(layout.fields)
-    split = attach(data, loaded, ["file_path"], "inner")
-    split = evaluate_once(split.withColumn("fields", fields_of()), "fields")
-    return split.where(F.size(fields) == width).select(
-        *(field_at(fields, index).alias(column) for index, column in enumerate(layout.columns)),
+def _routed(lines: DataFrame, layout: Layout, listed: DataFrame) -> DataFrame:
+    kind, n_fields, width = F.col("kind"), F.col("n_fields"), len(layout.fields)
+    faults = (F.col("status") == "rejected", "rejected"), (n_fields < width, "short"), (n_fields > width, "long")
+    read = attach(classify_lines(lines, [layout]), listed, ["file_path"], "inner")
+    read = read.withColumn("kind", first_that_holds([(kind != "data", kind), *faults], "good"))
+    split = evaluate_once(read.withColumn("fields", F.when(kind == "good", fields_of())), "kind", "fields")
+    ragged_text = F.when(kind.isin("short", "long"), F.col("line_text")).alias("line_text")
+    return split.select(
+        *(field_at(F.col("fields"), index).alias(column) for index, column in enumerate(layout.columns)),
         F.struct("listed_at", "block", "position").alias("row_order"),
+        F.struct("file_path", "first_reading", kind, n_fields, ragged_text).alias(SOURCE_LINE),
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.text import WHITE_SPACE, strip
+from cohortloom.functions.text import strip
 from cohortloom.storage import literal_path
 
 # Only a line feed ends a line. A carriage return before it is white space that readers strip.
@@ -48,22 +48,19 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_position(scan_text(spark, paths))
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The stripped first line of a file, or of one file of a folder; empty if there is none."""
-    row = scan_text(spark, [path]).where(F.col("block") == 0).first()
-    return row.line_text.strip(WHITE_SPACE) if row else ""
-
-
 def first_lines(lines: DataFrame) -> DataFrame:
-    """From a lines table, each ``file_path`` with its stripped first line."""
+    """From a lines table, each ``file_path`` with its stripped first line.
+
+    For an archive this filter reaches the Parquet scan. For files, ``read_first_lines`` does without any scan.
+    """
     first = strip(F.min_by("line_text", "position")).alias("line_text")
     return lines.where(F.col("block") == 0).groupBy("file_path").agg(first)
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The lines table of an archive with ``file_path``, ``line_no`` (from 1) and ``line_text``."""
-    place = F.col("line_no") - 1
-    return archive.select("file_path", place.alias("block"), "line_text", place.alias("position"))
+    block = (F.col("line_no") > 1).cast("int").alias("block")
+    return archive.select("file_path", block, "line_text", F.col("line_no").alias("position"))
 
 
 def list_entries(df: DataFrame, column: str, name: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -3,20 +3,24 @@
 A *listing* is a table with a ``file_path`` and its place ``listed_at`` for each entry, repeats included.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import compress, islice
+from itertools import islice
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
+from cohortloom.functions.text import WHITE_SPACE
 from cohortloom.operators.frames import small_table, stack, tag
 from cohortloom.sources.lines import list_entries, read_lines
 from cohortloom.storage import Location, under
 from cohortloom.workspace import materialize
 
-_PARALLEL_LOOKUPS, _LOOKUPS_AT_ONCE = 32, 10_000
+T = TypeVar("T")
+
+_PARALLEL_LOOKUPS, _LOOKUPS_AT_ONCE = 32, 1024
 _FOLDER_AND_NAME = r"(?s)\A(.*/)?([^/]+)/*\z"
 
 
@@ -40,14 +44,31 @@ def read_manifests(spark: SparkSession, manifests: Sequence[str], root: str | No
     return resolved.select(F.concat("prefix", "name").alias("file_path"), "listed_at")
 
 
-def listed_paths(listing: DataFrame, test: Callable[[Location], bool] = Location.is_file) -> Iterator[str]:
-    """The paths of a listing that pass ``test``, in its order. Spark's readers take them only as a list."""
-    paths = (row.file_path for row in listing.select("file_path").toLocalIterator())
+def listed_paths(listing: DataFrame) -> Iterator[str]:
+    """The paths of a listing, in its order. Spark's readers take them only as a list."""
+    return (row.file_path for row in listing.select("file_path").toLocalIterator())
+
+
+def for_each_path(spark: SparkSession, paths: Iterable[str], ask: Callable[[Location], T]) -> Iterator[tuple[str, T]]:
+    """Each path with the file system's answer to ``ask``, in their order. Many are asked at a time."""
+    paths = iter(paths)
     with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
         while batch := list(islice(paths, _LOOKUPS_AT_ONCE)):
-            yield from compress(batch, pool.map(lambda path: test(Location(listing.sparkSession, path)), batch))
+            yield from zip(batch, pool.map(lambda path: ask(Location(spark, path)), batch))
+
+
+def read_first_lines(spark: SparkSession, paths: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Those of the paths that are files with any content, each with its stripped first line.
+
+    No Spark job runs for this, because a scan would read every block of a file to find its first.
+    """
+    lines = for_each_path(spark, paths, Location.first_line)
+    return ((path, line.strip(WHITE_SPACE)) for path, line in lines if line is not None)
 
 
-def listed_lines(listing: DataFrame) -> DataFrame:
-    """The lines table of the listed files that exist, each read once."""
-    return read_lines(listing.sparkSession, list(listed_paths(listing.select("file_path").distinct())))
+def open_listed(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines table of the listed files that exist, each read once, and their ``first_lines``."""
+    spark = listing.sparkSession
+    heads = list(read_first_lines(spark, listed_paths(listing.select("file_path").distinct())))
+    lines = read_lines(spark, [path for path, _ in heads])
+    return lines, small_table(spark, heads, file_path="string", line_text="string")

@@ -17,7 +17,7 @@ from cohortloom.operators.frames import evaluate_once, stack, tag
 from cohortloom.operators.joins import attach
 from cohortloom.sources.delimited import field_at, fields_of
 from cohortloom.sources.lines import first_lines
-from cohortloom.sources.manifests import listed_lines, read_manifests
+from cohortloom.sources.manifests import open_listed, read_manifests
 from cohortloom.workspace import materialize
 
 
@@ -43,16 +43,16 @@ class OwnHeaderLoad:
         return layout, evaluate_once(rows, "fields").select(*columns)
 
 
-def load_by_own_headers(lines: DataFrame, listing: DataFrame) -> OwnHeaderLoad:
+def load_by_own_headers(lines: DataFrame, listing: DataFrame, heads: DataFrame | None = None) -> OwnHeaderLoad:
     """Load from a lines table. ``listing`` has an ``extract_name`` and a ``file_path`` for each time a file is read.
 
     A file is rejected if its first line lacks the subject id or repeats a name. Blank lines are dropped, and so are
-    repeated headers, which are known by their subject id field.
+    repeated headers, which are known by their subject id field. ``heads`` are the files' ``first_lines``, if known.
     """
     names = F.col("names")
     usable = F.array_contains(names, SUBJECT_FIELD) & (F.size(F.array_distinct(names)) == F.size(names))
     status = F.when(names.isNull(), "missing").when(usable, "loaded").otherwise("rejected")
-    opened = first_lines(lines).select("file_path", fields_of().alias("names"))
+    opened = (heads or first_lines(lines)).select("file_path", fields_of().alias("names"))
     files = attach(listing.select("extract_name", "file_path"), opened, ["file_path"]).withColumn("status", status)
     files = materialize(files, "listed-files")
 
@@ -75,7 +75,8 @@ def load_any_extracts(
 ) -> OwnHeaderLoad:
     """``load_by_own_headers`` for the files that each extract's manifests name."""
     listing = stack(tag(read_manifests(spark, paths, root), extract_name=name) for name, paths in manifests.items())
-    return load_by_own_headers(listed_lines(listing), listing)
+    lines, heads = open_listed(listing)
+    return load_by_own_headers(lines, listing, heads)
 
 
 def _records(lines: DataFrame, readings: DataFrame) -> DataFrame:

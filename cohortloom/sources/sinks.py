@@ -96,9 +96,26 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
-def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Create or replace a catalog table, stored at ``path`` or else in the warehouse."""
+def write_partitioned(
+    df: DataFrame, path: str, columns: Sequence[str], rebalance: bool = True, sort_by: Sequence[str] = ()
+) -> None:
+    """Parquet with a folder for each value of ``columns``, which a filter on them then skips or opens.
+
+    ``rebalance`` first gathers each folder's rows in as few tasks as their size allows, to avoid many small files.
+    """
+    df = df.hint("rebalance", *columns) if rebalance else df
+    writer = _replacing(df.sortWithinPartitions(*columns, *sort_by), path, f"{columns[0]}=.*|{_PARQUET_PARTS}")
+    writer.partitionBy(*columns).parquet(path)
+
+
+def write_table(df: DataFrame, name: str, path: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Create or replace a catalog table, stored at ``path`` or else in the warehouse.
+
+    With ``buckets`` it has that many files, by the hash of ``empi`` and sorted by it.
+    """
+    df = df.repartition(buckets, "empi") if buckets else df
     writer = _replacing(df, path, _PARQUET_PARTS).option("path", path) if path else df.write.mode("overwrite")
+    writer = writer.bucketBy(buckets, "empi").sortBy("empi") if buckets else writer
     writer.format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
@@ -126,7 +143,7 @@ def write_headed_lines(lines: DataFrame, headers: DataFrame, folder: str, parts:
     by = headers.columns[0]
     numbers = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     first = headers.toDF(by, "line").select("*", numbers.alias("part"), F.lit(0).alias("place"))
-    rest = lines.toDF(by, "line").repartition(parts).select("*", F.spark_partition_id(), F.lit(1))
+    rest = lines.toDF(by, "line").select("*", F.pmod(F.hash("line", F.spark_partition_id()), F.lit(parts)), F.lit(1))
     ordered = first.union(rest).repartitionById(parts, "part").sortWithinPartitions(by, "place")
     writer = _replacing(ordered.select(by, "line"), folder, f"{by}=.*").option("maxRecordsPerFile", 0)
     writer.partitionBy(by).text(folder)

@@ -1,21 +1,22 @@
 """The tables of a study, from a folder of Parquet tables or handed in as DataFrames."""
 
-import re
+import copy
+import datetime as dt
 from collections.abc import Iterable, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortloom.errors import InputError
 from cohortloom.layouts import ALL_LAYOUTS, LABS, Layout, layout_of
 from cohortloom.operators.concepts import Concepts
+from cohortloom.operators.filters import within_years
 from cohortloom.operators.joins import restrict_to
+from cohortloom.operators.membership import fits_broadcast
 from cohortloom.sources.lines import list_entries
-from cohortloom.storage import Location, literal_path
+from cohortloom.sources.tables import FILED_YEAR, read_by_subject, read_table
 from cohortloom.workspace import materialize
 
 SIDE_TABLES = ("concept_terms", "cohort_lists", "variable_rows", "extract_lines")
@@ -53,6 +54,8 @@ class StudyData:
         self._folder = folder
         self._date_formats = date_formats
         self._tables = tables
+        self._given = set(tables)
+        self._bounds: tuple[dt.date | None, dt.date | None] = None, None
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._with_standard_dates(self.as_delivered(table), table)
@@ -68,6 +71,25 @@ class StudyData:
             df = df.withColumn("row_order", F.struct("_metadata.file_path", "_metadata.row_index"))
         return self._with_standard_dates(df, table)
 
+    def by_subject(self, table: str) -> DataFrame:
+        """The same rows as ``study[table]``, from its copy that is bucketed by subject if it has a current one."""
+        if self._folder and table not in self._given:
+            paths = (f"{self._folder}/{table}.{ending}" for ending in ("by_subject", "parquet"))
+            if bucketed := read_by_subject(self.spark, *paths):
+                return self._with_standard_dates(bucketed, table)
+        return self[table]
+
+    def during(self, start: dt.date | None, end: dt.date | None) -> "StudyData":
+        """The study for a job that wants only events within these bounds, and goes on to test their times itself.
+
+        Ingested tables then leave the files of other years, and of undated rows, unopened. Nothing is skipped if date
+        formats are declared now, since rows may then have other years than they were filed under.
+        """
+        bounded = copy.copy(self)
+        if not self._date_formats:
+            bounded._bounds = start, end
+        return bounded
+
     def extracts(self, layouts: Iterable[Layout]) -> dict[str, DataFrame]:
         return {layout.table: self[layout.table] for layout in layouts}
 
@@ -91,35 +113,17 @@ class StudyData:
         """
         lists = self["cohort_lists"]
         listed = list_entries(lists.where(F.col("cohort") == cohort), "listed_id", "empi")
-        return listed if _is_one_small_file(lists) else materialize(listed.distinct(), "members")
+        return listed if fits_broadcast(listed) else materialize(listed.distinct(), "members")
 
     def _open(self, table: str) -> DataFrame:
         if table not in self._tables:
             if self._folder is None:
                 raise InputError(f"table {table} is needed, but neither it nor a data folder was given")
-            self._tables[table] = _read_table(self.spark, f"{self._folder}/{table}.parquet")
-        return self._tables[table]
+            self._tables[table] = read_table(self.spark, f"{self._folder}/{table}.parquet")
+        df = self._tables[table]
+        if FILED_YEAR in df.columns:
+            return df.where(within_years(F.col(FILED_YEAR), *self._bounds)).drop(FILED_YEAR)
+        return df
 
     def _with_standard_dates(self, df: DataFrame, table: str) -> DataFrame:
         return layout_of(table, or_new=True).with_standard_dates(df, self._date_formats)
-
-
-def _is_one_small_file(df: DataFrame) -> bool:
-    """Whether ``df`` comes from a single file that is within Spark's limit for broadcasts."""
-    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
-    limit, files = int(number) * 1024 ** " kmgtp".index(unit), df.inputFiles()
-    return len(files) == 1 and Location(df.sparkSession, unquote(files[0])).size() <= limit
-
-
-def _read_table(spark: SparkSession, path: str) -> DataFrame:
-    location = Location(spark, path)
-    if not location.exists():
-        raise InputError(f"table {path} does not exist")
-    return spark.read.schema(_schema_of(spark, path, location.modified())).parquet(literal_path(path))
-
-
-@lru_cache(maxsize=256)
-def _schema_of(spark: SparkSession, path: str, modified: int) -> StructType:
-    """Finding a Parquet schema takes a Spark job, so it is remembered until the table is modified."""
-    return spark.read.parquet(literal_path(path)).schema

@@ -1,84 +1,121 @@
-"""Variable files: comma-separated analysis inputs, one variable per file, named ``<label>_<anything>``."""
+"""Variable files: comma-separated analysis inputs, one variable per file, named ``<label>_<anything>``.
+
+Each file is read by its own header, yet all share one scan, and a large file is divided among tasks.
+"""
 
 import csv
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
-from cohortloom.functions.logic import any_of
+from cohortloom.functions.logic import any_of, holds
 from cohortloom.functions.numbers import to_number
 from cohortloom.functions.text import strip
-from cohortloom.operators.frames import stack
-from cohortloom.sources.lines import first_lines, read_lines, source_file
-from cohortloom.sources.manifests import listed_paths, read_manifests
-from cohortloom.storage import Location, literal_path
+from cohortloom.operators.frames import evaluate_once, small_table
+from cohortloom.operators.joins import attach
+from cohortloom.sources.manifests import for_each_path, listed_paths, read_first_lines, read_manifests
+from cohortloom.sources.quoted import field_text, read_records, split_fields
+from cohortloom.storage import Location
 
-# The numeric columns that follow the subject id. Headers may spell them in any case, with padding.
+# The columns that are read. Headers may spell them in any case and order, with padding.
 NUMERIC_COLUMNS = {"dt_yr": "int", "dt_diff": "double", "resultval": "double"}
+COLUMNS = ("empi", *NUMERIC_COLUMNS, "remark")
+
+
+class FileStatus(NamedTuple):
+    """Whether a file was loaded, rejected for ``lacking`` columns, or missing. An empty file counts as missing."""
+
+    file_path: str
+    status: str
+    lacking: str | None = None
 
 
 @dataclass(frozen=True)
 class VariableFiles:
-    """The records of some variable files, parted into the usable and the ragged ones."""
+    """What came of reading some variable files."""
 
     records: DataFrame
+    """``file_path``, ``COLUMNS``, the ``record`` as written, and its ``problem``: ragged, unreadable or null."""
+    files: Sequence[FileStatus]
 
     @property
     def rows(self) -> DataFrame:
-        """``file_path``, ``empi`` (text) and ``NUMERIC_COLUMNS``. Absent or unreadable numbers are null."""
-        return self.records.where(F.col("ragged_record").isNull()).drop("ragged_record")
+        """``file_path``, ``empi`` (stripped text) and ``NUMERIC_COLUMNS``. Absent or unreadable numbers are null."""
+        whole = self.records.where(~F.col("problem").eqNullSafe("ragged"))
+        return whole.select("file_path", strip("empi").alias("empi"), *NUMERIC_COLUMNS)
 
     @property
     def ragged(self) -> DataFrame:
-        """The ``file_path`` and text of each record with more or fewer fields than its file's header."""
-        return self.records.where(F.col("ragged_record").isNotNull()).select("file_path", "ragged_record")
+        """The ``file_path`` and text of each record with more or fewer fields than its header, or an open quote."""
+        return self.records.where(F.col("problem") == "ragged").select("file_path", "record")
 
 
-def read_variable_files(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> VariableFiles:
-    """Read files, or folders of part files as this library exports them. Quoted fields may hold line breaks.
+def open_variable_files(
+    spark: SparkSession, paths: Iterable[str], root: str | None = None, needed: Sequence[str] = ("empi",)
+) -> VariableFiles:
+    """Read files, or folders of part files as this library exports them, that have the ``needed`` columns.
 
-    ``file_path`` is relative to ``root`` where that is given. One job finds all headers, and files with the same
-    header are read in one scan.
+    A file is read once however often it is named, and ``file_path`` is relative to ``root`` where that is given.
+    Blank lines and repeats of the header are skipped. A record is unreadable if a numeric field is neither empty nor
+    a number.
     """
-    by_header: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path, line in first_lines(read_lines(spark, list(dict.fromkeys(paths)))).toLocalIterator():
-        names = tuple(name.strip().lower() for name in next(csv.reader([line])))
-        if names and "empi" not in names:
+    found = dict(for_each_path(spark, dict.fromkeys(paths), Location.data_files))
+    headers = dict(read_first_lines(spark, {file: None for files in found.values() for file in files}))
+    statuses = [FileStatus(path, "missing") for path, files in found.items() if not headers.keys() & files]
+    readings = []
+    for path, header in headers.items():
+        names = [name.strip().lower() for name in next(csv.reader(header.splitlines(), skipinitialspace=True), [])]
+        if lacking := [name for name in needed if name not in names]:
+            statuses.append(FileStatus(path, "rejected", ", ".join(lacking)))
+        else:
+            statuses.append(FileStatus(path, "loaded"))
+            places = [names.index(name) if name in names else -1 for name in COLUMNS]
+            readings.append((path, header, len(names), places))
+
+    layouts = small_table(spark, readings, file_path="string", header="string", width="int", places="array<int>")
+    records = _parsed(read_records(spark, [path for path, *_ in readings]), layouts)
+    prefix = re.escape(Location(spark, root).qualified() + "/") if root else ""
+    file_path = F.regexp_replace("file_path", rf"^{prefix}|/part-\d[^/]*$", "")
+    return VariableFiles(records.withColumn("file_path", file_path), statuses)
+
+
+def read_variable_files(spark: SparkSession, paths: Iterable[str], root: str | None = None) -> VariableFiles:
+    """``open_variable_files`` for an analysis, which refuses to go on without one of its files."""
+    opened = open_variable_files(spark, paths, root)
+    for path, status, _ in opened.files:
+        if status == "rejected":
             raise InputError(f"variable file {path} has no EMPI column")
-        by_header[names].append(literal_path(path))
-    by_header.pop((), None)
-    if not by_header:
+        if status == "missing" and not Location(spark, path).exists():
+            raise InputError(f"variable file {path} does not exist")
+    if all(file.status == "missing" for file in opened.files):
         raise InputError("there is no variable file to read")
-
-    prefix = re.escape(Location(spark, root).qualified() + "/") if root else ""
-    file_path = F.regexp_replace(source_file(), rf"^{prefix}|/part-\d[^/]*$", "").alias("file_path")
-    return VariableFiles(stack(_scan(spark, group, names, file_path) for names, group in by_header.items()))
+    return opened
 
 
 def read_listed_variables(
     spark: SparkSession, manifests: Sequence[str], root: str | None = None, containing: Sequence[str] = ()
 ) -> VariableFiles:
     """``read_variable_files`` for the listed paths; with ``containing``, for those with one of these texts."""
-    wanted = read_manifests(spark, manifests, root).select("file_path").distinct()
+    wanted = read_manifests(spark, manifests, root)
     if containing:
         wanted = wanted.where(any_of(map(F.col("file_path").contains, containing)))
-    if missing := list(listed_paths(wanted, lambda location: not location.exists())):
-        raise InputError(f"{len(missing)} listed variable files do not exist, such as {missing[0]}")
-    return read_variable_files(spark, [row.file_path for row in wanted.toLocalIterator()], root)
+    return read_variable_files(spark, listed_paths(wanted), root)
 
 
-def _scan(spark: SparkSession, paths: list[str], header: Sequence[str], file_path: Column) -> DataFrame:
-    def text(name: str) -> Column:
-        return F.col(f"field_{header.index(name)}") if name in header else F.lit(None).cast("string")
+def _parsed(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``layouts`` has each file's ``header`` line, its ``width`` and the ``places`` of ``COLUMNS`` in it."""
+    data = attach(records, layouts, ["file_path"], "inner").where(~strip("record").isin("", F.col("header")))
+    split = evaluate_once(data.withColumn("fields", split_fields("record")), "fields")
+    texts = {name: field_text(F.get("fields", F.col("places")[index])) for index, name in enumerate(COLUMNS)}
+    numbers = {f"{name}_number": to_number(name) for name in NUMERIC_COLUMNS}
+    parsed = evaluate_once(evaluate_once(split.withColumns(texts), *COLUMNS).withColumns(numbers), *numbers)
 
-    schema = ", ".join([*(f"field_{index} string" for index in range(len(header))), "malformed string"])
-    rows = spark.read.csv(paths, schema, header=True, escape='"', multiLine=True, columnNameOfCorruptRecord="malformed")
-    numbers = (to_number(text(name)).try_cast(kind).alias(name) for name, kind in NUMERIC_COLUMNS.items())
-    # Spark refuses a scan that is pruned down to the malformed text, so that text is tied to a field.
-    ragged = F.when(F.col("malformed").isNotNull(), F.coalesce("malformed", "field_0"))
-    return rows.select(file_path, strip(text("empi")).alias("empi"), *numbers, ragged.alias("ragged_record"))
+    unreadable = any_of(F.col(name).isNotNull() & F.col(f"{name}_number").isNull() for name in NUMERIC_COLUMNS)
+    problem = F.when(~holds(F.size("fields") == F.col("width")), "ragged").when(unreadable, "unreadable")
+    typed = {name: F.col(f"{name}_number").try_cast(kind) for name, kind in NUMERIC_COLUMNS.items()}
+    return parsed.withColumns({"problem": problem, **typed}).select("file_path", *COLUMNS, "record", "problem")

@@ -3,14 +3,16 @@
 import uuid
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on a Hadoop file system. Meant for markers and folder listings, never for data."""
+    """A path on a Hadoop file system. Meant for markers, headers and folder listings, never for data."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._spark = spark
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -28,6 +30,13 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self) -> list[str]:
+        """The ``qualified`` path of a file, or those of the files at any depth in a folder, without hidden ones."""
+        if self.is_file():
+            return [self.qualified()]
+        inside = (Location(self._spark, f"{self.qualified()}/{name}") for name in self.names() if name[0] not in "._")
+        return [file for each in inside for file in each.data_files()]
+
     def modified(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
@@ -42,6 +51,28 @@ class Location:
         if not self._fs.rename(self._path, self._path.getParent().suffix(f"/{name}")):
             raise OSError(f"cannot rename {self.qualified()} to {name}")
 
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a path that is still free, on the same file system."""
+        target = Location(self._spark, path)._path
+        if not (self._fs.mkdirs(target.getParent()) and self._fs.rename(self._path, target)):
+            raise OSError(f"cannot move {self.qualified()} to {path}")
+
+    def first_line(self) -> str | None:
+        """The text before the first line feed, also of a compressed file; ``None`` for an empty file or no file.
+
+        Only the start of the file is read, however long it is.
+        """
+        if not self.is_file():
+            return None
+        codecs = self._java("org.apache.spark.sql.execution.datasources.CodecStreams")
+        line = self._java("org.apache.hadoop.io.Text")()
+        stream = codecs.createInputStream(self._spark._jsc.hadoopConfiguration(), self._path)
+        try:
+            n_bytes = self._java("org.apache.hadoop.util.LineReader")(stream, b"\n").readLine(line)
+        finally:
+            stream.close()
+        return line.toString().removeprefix("\ufeff") if n_bytes else None
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -59,6 +90,9 @@ class Location:
         finally:
             stream.close()
 
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self._spark._jvm._gateway_client)
+
 
 class OwnFolder(Location):
     """A uniquely named folder that this run fills, and may therefore remove again."""

@@ -1,5 +1,7 @@
 """Picking up laboratory files as they land, and keeping the results of one measurement."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ class LabFileIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch():
             load = load_lines(self.lines_of(batch), LABS)
+            load = replace(load, routed=materialize(load.routed, "landed-lines"))
             results = measurements_in(load.rows, LABS, self.concepts, [self.concept])
             number = F.col("value").alias("result_number")
             self.files.append(load.files, batch_id)
