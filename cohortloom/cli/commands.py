@@ -12,10 +12,13 @@ from cohortloom.catalog import all_queries
 from cohortloom.cli.inputs import Inputs, given_input_options, named_value
 from cohortloom.errors import InputError
 from cohortloom.functions.times import STUDY_PERIODS
+from cohortloom.layouts import EVENT_LAYOUTS
+from cohortloom.outcome import Outcome
 from cohortloom.plans.cohorts.clinic_study import run_clinic_study
 from cohortloom.plans.cohorts.visits import CLINIC_CONCEPT, deliver_visit_cohorts
 from cohortloom.plans.diabetes.cohort import deliver_cohort
 from cohortloom.plans.diabetes.refresh import StatusTable
+from cohortloom.plans.ingest.bucketing import ROSTER_TABLES, bucket_by_subject
 from cohortloom.plans.ingest.current import CurrentDemographics, CurrentLabResults
 from cohortloom.plans.ingest.handover import hand_over
 from cohortloom.plans.ingest.loading import ingest_extract
@@ -25,10 +28,12 @@ from cohortloom.plans.phenotypes.medication import CURRENT_SINCE
 from cohortloom.plans.phenotypes.table import deliver_phenotypes
 from cohortloom.plans.quality.dates import CANDIDATE_FORMATS, format_counts
 from cohortloom.plans.results.data_request import MEASURES, REQUEST_END, REQUEST_START, deliver_request
-from cohortloom.plans.results.selection import counted_scan
+from cohortloom.plans.results.selection import counted_scan, matched_scan
 from cohortloom.plans.results.trajectories import TRAJECTORY_PERIODS, deliver_trajectory
 from cohortloom.plans.subjects.rosters import deliver_clinic_contacts, deliver_contacts, deliver_roster
+from cohortloom.plans.subjects.timeline import read_timeline, store_timeline
 from cohortloom.plans.variables.export import deliver_variable_files
+from cohortloom.plans.variables.loading import ingest_variable_files
 from cohortloom.plans.variables.subjects import ANSWER_LABELS, deliver_subject_table
 from cohortloom.plans.variables.summaries import BASELINE_LABEL, baseline_years, period_summary
 from cohortloom.plans.vocabulary.clinics import deliver_clinic_terms, read_directory
@@ -136,6 +141,24 @@ def ingest(inputs: Inputs, args: Namespace) -> dict:
     return reports
 
 
+@command("ingest-variables")
+def ingest_variables(inputs: Inputs, args: Namespace) -> dict:
+    """Load the files of each --variable-manifest into a data folder, setting bad files and records aside."""
+    if not args.variable_manifest:
+        raise InputError("give at least one --variable-manifest")
+    return ingest_variable_files(inputs.spark, args.variable_manifest, args.output, args.root).report
+
+
+@command(
+    "bucket",
+    option("buckets", "number of buckets, each of which one task will read", type=int),
+    option("--tables", "tables to copy", nargs="+", default=ROSTER_TABLES),
+)
+def bucket(inputs: Inputs, args: Namespace) -> dict:
+    """Add copies bucketed by subject to the data folder --output, from which rosters are made without a shuffle."""
+    return bucket_by_subject(inputs.spark, args.output, args.buckets, args.tables)
+
+
 @command("terms")
 def terms(inputs: Inputs, args: Namespace) -> dict:
     """Check the match specs, and write them as the concept_terms table of a data folder."""
@@ -196,6 +219,7 @@ def clinic_terms(inputs: Inputs, args: Namespace) -> dict:
     option("--end", "latest time", type=day_or_moment),
     option("--excluding", "pattern of look-alike items to leave out"),
     option("--columns", "columns to keep", nargs="+"),
+    option("--no-counts", "do not count the matches of other dates, and so skip other years", action="store_true"),
     HEADERS,
 )
 def select(inputs: Inputs, args: Namespace) -> dict:
@@ -203,10 +227,13 @@ def select(inputs: Inputs, args: Namespace) -> dict:
     study, layout = inputs.study, inputs.layout(args.extract)
     if args.time_column:
         layout = replace(layout, time_column=layout.column_for(args.time_column))
+    elif args.no_counts:
+        study = study.during(args.start, args.end)
     options = {name: getattr(args, name) for name in ("logic", "start", "end", "excluding")}
     options["columns"] = [layout.column_for(name) for name in args.columns or ()]
     rows = layout.with_standard_dates(study.as_delivered(layout.table), args.date_format)
-    scan = counted_scan(rows, layout, study.concepts, args.concept, **options)
+    request = rows, layout, study.concepts, args.concept
+    scan = Outcome(matched_scan(*request, **options)) if args.no_counts else counted_scan(*request, **options)
     if args.table:
         write_table(with_headers(scan.table, _headers(args)), args.table, args.output)
     else:
@@ -231,7 +258,7 @@ def clinic_study(inputs: Inputs, args: Namespace) -> dict:
 @command("roster", HEADERS)
 def roster(inputs: Inputs, args: Namespace) -> dict:
     """Write study ids, insurers and demographics as CSV."""
-    extracts = (inputs.study[table] for table in ("crosswalk", "contacts", "demographics"))
+    extracts = map(inputs.study.by_subject, ("crosswalk", "contacts", "demographics"))
     return deliver_roster(*extracts, args.output, _headers(args)).report
 
 
@@ -239,12 +266,31 @@ def roster(inputs: Inputs, args: Namespace) -> dict:
 def contacts(inputs: Inputs, args: Namespace) -> dict:
     """Write addresses with the latest visit as CSV."""
     study, options = inputs.study, {"legacy": args.legacy, "headers": _headers(args)}
-    extracts = study["crosswalk"], study["contacts"], study["encounters"]
+    extracts = map(study.by_subject, ("crosswalk", "contacts", "encounters"))
     if args.clinics:
         return deliver_clinic_contacts(*extracts, study.concepts, args.output, args.clinics, **options).report
     return deliver_contacts(*extracts, args.output, **options).report
 
 
+@command("timeline")
+def timeline(inputs: Inputs, args: Namespace) -> dict:
+    """Store the five event extracts as one timeline, tagged with concepts and filed by year."""
+    return store_timeline(inputs.study.extracts(EVENT_LAYOUTS), inputs.study.concepts, args.output).report
+
+
+@command(
+    "timeline-request",
+    option("timeline", "folder that the timeline job wrote"),
+    option("--start", "earliest time", type=day_or_moment),
+    option("--end", "latest time", type=day_or_moment),
+    HEADERS,
+)
+def timeline_request(inputs: Inputs, args: Namespace) -> dict:
+    """Write the listed subjects' events within the bounds as CSV, reading only the years that those touch."""
+    events = read_timeline(inputs.spark, args.timeline, inputs.members, args.start, args.end)
+    return _rows_written(write_csv(events, args.output, headers=_headers(args)))
+
+
 @command(
     "data-request",
     option("--measures", "measurement concepts", nargs="+", default=MEASURES),
@@ -254,7 +300,8 @@ def contacts(inputs: Inputs, args: Namespace) -> dict:
 )
 def data_request(inputs: Inputs, args: Namespace) -> dict:
     """Write the listed subjects' raw results, one CSV per measure."""
-    study, outputs = inputs.study, {measure: f"{args.output}/{measure}" for measure in args.measures}
+    study = inputs.study.during(args.start, args.end)
+    outputs = {measure: f"{args.output}/{measure}" for measure in args.measures}
     sources = study["crosswalk"], study["vitals"], study["labs"], inputs.members, study.concepts
     return deliver_request(*sources, outputs, args.start, args.end, _headers(args)).report
 

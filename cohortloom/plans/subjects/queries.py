@@ -6,6 +6,7 @@ from cohortloom.layouts import EVENT_LAYOUTS
 from cohortloom.plans.subjects import rosters
 from cohortloom.plans.subjects.follow_up import follow_up
 from cohortloom.plans.subjects.linkage import link_subjects
+from cohortloom.plans.subjects.timeline import store_timeline
 from cohortloom.sources.study import StudyData
 from cohortloom.workspace import scratch_path
 
@@ -13,19 +14,19 @@ from cohortloom.workspace import scratch_path
 def demographic_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study ids, insurers and demographics of all subjects, as delivered."""
     study, output = StudyData(spark, data_dir), scratch_path(spark, "roster")
-    return rosters.deliver_roster(study["crosswalk"], study["contacts"], study["demographics"], output).table
+    return rosters.deliver_roster(*map(study.by_subject, ("crosswalk", "contacts", "demographics")), output).table
 
 
 def contact_last_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject's address and latest visit, as delivered."""
     study, output = StudyData(spark, data_dir), scratch_path(spark, "contacts")
-    return rosters.deliver_contacts(study["crosswalk"], study["contacts"], study["encounters"], output).table
+    return rosters.deliver_contacts(*map(study.by_subject, ("crosswalk", "contacts", "encounters")), output).table
 
 
 def contact_last_clinic_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject's address and latest visit to a listed clinic, as delivered."""
     study, output = StudyData(spark, data_dir), scratch_path(spark, "clinic-contacts")
-    extracts = study["crosswalk"], study["contacts"], study["encounters"]
+    extracts = map(study.by_subject, ("crosswalk", "contacts", "encounters"))
     return rosters.deliver_clinic_contacts(*extracts, study.concepts, output).table
 
 
@@ -37,3 +38,9 @@ def last_clinical_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subject ids grouped into persons by the hospital record numbers they share."""
     return link_subjects(StudyData(spark, data_dir)["crosswalk"])
+
+
+def subject_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event of every subject with its concepts and the number of its day, as stored by year."""
+    study = StudyData(spark, data_dir)
+    return store_timeline(study.extracts(EVENT_LAYOUTS), study.concepts, scratch_path(spark, "timeline")).table

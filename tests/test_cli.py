@@ -113,6 +113,21 @@ def test_variable_files_feed_the_baseline_and_the_summary(run, out, tmp_path):
     assert cells(out, "label", "median") == [("bmi", "20.0"), ("bmi", "31.0"), ("bmi", "33.0")]
 
 
+def test_ingested_variable_files_are_a_data_folder(run, out, tmp_path):
+    records = "EMPI,Dt_yr,Dt_diff,ResultVal\n007,2004,1,90\n007,2003,0,high\n"
+    write_files(tmp_path, {"clinical/Gluc_a.csv": records, "list": "clinical/Gluc_a.csv"})
+    report = run(f"ingest-variables --variable-manifest {tmp_path}/list --root {tmp_path}", tmp_path / "data")
+    assert (report["n_rows"], report["unreadable_records"]) == (1, 1)
+    assert main(f"baseline --data {tmp_path}/data --output {out}".split()) == 0
+    assert cells(out, "empi", "dt_yr") == [("007", "2004")]
+
+
+def test_requests_from_the_timeline(run, site, out, tmp_path):
+    assert run("timeline", tmp_path / "timeline")["vitals"] == {"n_rows": 3, "n_subjects": 2}
+    run(f"timeline-request {tmp_path}/timeline --ids {site}/ids --start 2018-01-01 --end 2018-06-01")
+    assert cells(out, "empi", "item", "day_no") == [("01", "BMI", "5"), ("01", "Metformin", "6")]
+
+
 def test_term_list_aids(run, site, out):
     run("items Enc --column clinic_name")
     assert lines_of(out) == ["Cardiology", "Internal Medicine"]
@@ -124,6 +139,8 @@ def test_term_list_aids(run, site, out):
 def test_select_and_query(spark, run, out, tmp_path):
     assert run("select Phy bmi --table recent_bmi --start 2018-01-01 --columns empi")["matched_rows"] == 3
     assert rows_of(spark.table("recent_bmi")) == [("01", 1), ("3", 1)]
+    assert run("select Phy bmi --start 2018-01-01 --no-counts", tmp_path / "uncounted") == {}
+    assert cells(tmp_path / "uncounted", "empi") == [("01",), ("3",)]
     assert run("query extract_profile --format csv", tmp_path / "profile") == {"n_rows": 8}
 
 
