@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.layouts import EVENT_LAYOUTS, ITEM_LAYOUTS
-from cohortloom.models import hazard, onset_risk
+from cohortloom.models import growth, hazard, onset_risk
 from cohortloom.models.bmi_courses import cluster_courses
 from cohortloom.models.bmi_imputation import impute_gaps
 from cohortloom.models.bmi_periods import bmi_periods
 from cohortloom.models.term_suggestions import suggest_terms
 from cohortloom.plans.diabetes.status import period_status
 from cohortloom.plans.subjects.follow_up import record_times
+from cohortloom.plans.variables.panel import case_groups
 from cohortloom.plans.variables.summaries import study_rows
 from cohortloom.sources.study import StudyData
 from cohortloom.workspace import scratch_path
@@ -46,6 +47,14 @@ def diabetes_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return hazard.hazard_ratios(at_risk)
 
 
+def variable_growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clinical variable's yearly change after baseline, and how much faster it is in later diabetes cases."""
+    study = StudyData(spark, data_dir)
+    rows = study_rows(study["variable_rows"])
+    groups = case_groups(rows, period_status(study.records, study.concepts))
+    return growth.growth_estimates(growth.courses_after_baseline(rows, groups))
+
+
 def term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched names that probably belong to a concept, best first."""
     study = StudyData(spark, data_dir)
