@@ -60,27 +60,38 @@ FULL_TEXTS = {
 }
 
 # The long licences, by the ``license_digests`` of their public texts. Where a text has an appendix on how to apply
-# it, a second digest is that of the text without. They must be taken anew when the canonical form changes.
+# it, another digest is that of the text without, and where an address follows its copyright line, that of the text on
+# one line. They must be taken anew when the canonical form changes.
 LONG_TEXT_DIGESTS = (
-    ("Apache-2.0", "48c45d2de3c49c0eaf76214807738eeff823686218d89f375bb53b3499aec5f1"),
-    ("Apache-2.0", "73a663f703ddb85acdc5a8d09728ab2ce7b795a888ad14da4faee425a5b41802"),
-    ("Artistic-1.0-Perl", "5f57d6b61084743b67446ff3e70e44dffcfa2c06c2d4c951b32fe38987af371a"),
+    ("Apache-2.0", "af46805e958223524fa23f05678aea12e07fe9ae7f8f1fa30249ec475c5e2d85"),
+    ("Apache-2.0", "a708ec017cc4b7dbb949435da7e9a8d9f019e890034d3f58ef96a1262e113f22"),
+    ("Artistic-1.0-Perl", "81d7fb04a49281e9b6abcd27d8e82132fb4e4fdea6a0959d40bceae6dc798c66"),
     ("CC0-1.0", "dccfd5e20f87444d557eea9eeb8559b283e4be2487b1ee64debd02eaaf7b8d85"),
-    ("GFDL-1.2-only", "78d58f0587ae01fbedcfc4ed3d1a5e9e676424eea629bf1e51a19f64a9b2561f"),
-    ("GFDL-1.3-only", "39fdf778c6b0b2208920ddf8fc5a0f803c0162952150db64e8bd940d9a4ccb72"),
-    ("GPL-1.0-only", "36de59fe367218426be4550198b63764fc0d92a08b356d5a05a0010d7ce1c241"),
-    ("GPL-1.0-only", "115ade2211ae2d4a7f37b2af9c16045007c97ba37fedc14f001dae649f6e6d1f"),
-    ("GPL-2.0-only", "04eb733e928eefa11bd218f7bbb8111fb3ffed0ea57122335624e69df503cfcb"),
-    ("GPL-2.0-only", "19757066ec7ea8a3267a2d846be0352b6030c1f512b14859cbc8a67b6fea30b4"),
-    ("GPL-3.0-only", "93abeba9cd180fd4cf73afd145673e91e314fbdfa9d619307bca26eec8720394"),
-    ("GPL-3.0-only", "5b4056ce59fd84fca9aa5115a7a7f9b63647016c45a8425d4d1a10702d261728"),
-    ("LGPL-2.0-only", "a342222e07074aa7dfa52a023c5969430428c1a65ccfa10939e3ec86e2db9f21"),
-    ("LGPL-2.0-only", "e593285cad003880ceb0ce738c0cca43dd67f00761569276e5bbd6549422c71e"),
-    ("LGPL-2.1-only", "92a5a33754438f50984e86f2c6c9fb7465f06ba221b7f8c9946d7aff1c47d9b5"),
-    ("LGPL-2.1-only", "b44d8ff2dfb429461141ffafa4cbcdb0b785d89e3dd9ec60947aedb548746b64"),
-    ("LGPL-3.0-only", "c5827aee274a62149a79a22556f6bc4ef548bb510b8012aa1af0367cf43ab513"),
-    ("MPL-1.1", "217fde1f74fef83229b944e20f4924e926c098683e41cf56c308643e16574187"),
-    ("MPL-2.0", "612f3d54bc6165dc8e36cefabd668f5af0b1f3e4c8de2fb8c81b9b07bb96aaa4"),
+    ("GFDL-1.2-only", "27d2611ca2b7c2bb36142f88445b8132f8ab98b50f16d95246ff6ebdc12119cc"),
+    ("GFDL-1.2-only", "7acd588a3ac11b4ba0bd2f81d0d445ea820adabdd120a7b4e0092753a02897ab"),
+    ("GFDL-1.3-only", "bad1f1459d1ad9bf718030c8e71afcd0b1ede3c28e24666ee17803ce534904d7"),
+    ("GFDL-1.3-only", "5af7eb8d68473d6dafe9d040b3c0e8e1dcd472afc1a004e8c429940287f37c32"),
+    ("GPL-1.0-only", "5975c9cf845cd28a00951d6b9d33fd9f1c0b6ea948ee57e76d0d19a09e4c8b5e"),
+    ("GPL-1.0-only", "1b7753016773eb584d1fbab6ed2b975dd133754600e0c4feb9a15b85a6e0d4fa"),
+    ("GPL-1.0-only", "ab8415742047f92e1b18c0dcfbcefba7a89e20d1d6c2f6badb8dd98ca45e1699"),
+    ("GPL-1.0-only", "e5c422aba6ed065fca97e0d08008da6ab0af591e430a465d2afdb7ab26cd2626"),
+    ("GPL-2.0-only", "14ff0915d4bca8843c0562714baffbca60f5598510a2ca23c29ecfcbaa098ffd"),
+    ("GPL-2.0-only", "0623504eef1aa83665a5864f20ccd7944235f94689c15d9ad220bf8faf1041d9"),
+    ("GPL-2.0-only", "d59445f56ce3ece2468c92b4891cd3afc5d75ae7ca438d42ff3afe3cbfe60a8c"),
+    ("GPL-2.0-only", "01b49cf1b7313e47ddf65636c2f4c30d68b894e10d83892afa9202810c76591a"),
+    ("GPL-3.0-only", "593b1d87917d0ef663e8e0dbe5cf27cdd9aec8253360e14bc6dca79745f286ae"),
+    ("GPL-3.0-only", "3af1e9266d40f2653f4ff3308992a02e463a7da2808b97c1c99a8808bc0afd8f"),
+    ("LGPL-2.0-only", "0d72e37461a793ea4a923ea57e4447b852aa3604d3c3ea98046dd295271ad316"),
+    ("LGPL-2.0-only", "d036619d6e49eee5ce40d11f3ffc1126374cfd0a7b24b4a38e28ca10a32a71c7"),
+    ("LGPL-2.0-only", "fd910f7f6ed160854fac6128b22dbc9ace5298b28a8d3e422f62dc71220b82d8"),
+    ("LGPL-2.0-only", "0072964d23009525a9ccd8a6374820ab8fe39f0e4c9ecc7fb00f9e07700526ad"),
+    ("LGPL-2.1-only", "f008f73809ef053376744b7feb806168dd74996cd6ac20e9698a2498fa222145"),
+    ("LGPL-2.1-only", "4d5d8a10c3aaa5f43b9dd313eed3119e7cfa298b39a67c2f62a719d40a4ef33b"),
+    ("LGPL-2.1-only", "e6c013498c6ac5835f02980157d1c4fa45e7dd92f56a8e3fe7a686363fbe6f17"),
+    ("LGPL-2.1-only", "768012f534e78c2da7a535f5bf5e5dfb7785d6464260ccc952f75c61c9a82e71"),
+    ("LGPL-3.0-only", "1c0828b7157d1e85da0ebf0a3f7672597918ad206dd1db52f1167181545ad812"),
+    ("MPL-1.1", "421777bacb36dcb68fce4596d99683704824c76ff7499edbc0d9e23e046eda1f"),
+    ("MPL-2.0", "2db1d1dae326ec51550b52a2835ce6d95c6c6ec11eb30fe7f66f09412fe819dc"),
 )
 
 # The names by which titles and one-line notices call a licence.

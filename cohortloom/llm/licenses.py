@@ -1,9 +1,10 @@
 """Recognising licences by the digest of their canonical form, in Spark's own functions.
 
-The canonical form ignores case, punctuation, white space, list markers, copyright lines, equivalent spellings and
-the holder's name in a no-endorsement clause, in the spirit of the SPDX matching guidelines. The entire text of a
-document is looked up, and so is each entire paragraph and line, where notices stand. Any other changed word, or a
-mere mention, is never a match.
+The canonical form ignores case, punctuation, white space, list markers, copyright statements, equivalent spellings
+and the holder's name in a no-endorsement clause, in the spirit of the SPDX matching guidelines. A statement is only
+its years and holders: it ends with its line or sentence, or where terms of use begin, and what follows it counts.
+The entire text of a document is looked up, and so is each entire paragraph and line, where notices stand. Any other
+changed word, or a mere mention, is never a match.
 """
 
 import json
@@ -27,7 +28,6 @@ EQUIVALENT_SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
-    "copyright owner": "copyright holder",
     "favour": "favor",
     "https": "http",
     "licenc": "licens",
@@ -35,14 +35,44 @@ EQUIVALENT_SPELLINGS = {
     "organis": "organiz",
     "whilst": "while",
 }
-
-_MARGIN = r"[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT_START = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[\[<]y)|©|\(c\)\h*+\d{4})"
-_COPYRIGHT_LINE = rf"{_COPYRIGHT_START}[^\n]*+(?:\n{_MARGIN}all rights reserved{_MARGIN}$)?"
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)]\h"
-_IGNORED_AT_LINE_START = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER}|end of terms and conditions)"
-_NAMED_HOLDER = r"(?s)neither\W++the\W++names?\W++of\W.{1,80}?\Wnor(?=\W++the\W++names\b)"
-_VERSION_WORD_OR_ZERO = r"[v.](?:(?<=\bv)(?:ersion|\.)?\s*+(?=\d)|(?<=\d\.)0\b)"
+EQUIVALENT_PHRASES = {"copyright owner": "copyright holder", "end of terms and conditions": ""}
+
+# Words that open or belong to terms of use, and so are no part of a holder's name.
+TERMS_WORDS = """
+    all available commercial distributed distribution everyone except forbidden licence licenced license licensed may
+    must never no non noncommercial not only permission permitted prohibited proprietary redistribution released
+    restricted spdx this unauthorized under unless use
+""".split()
+
+# Words after "copyright" that show it to be part of a sentence, not the start of a statement without a year.
+PROSE_WORDS = """
+    and disclaimer doctrines for holder holders if in interest is law laws licence license notice notices of on or
+    owner owners permission resulting statement the to treaty
+""".split()
+
+# Abbreviations in names, whose full stop does not end a statement.
+ABBREVIATIONS = "co corp dr inc jr ltd st".split()
+
+# The canonical form is in lower case, so a capital can mark where a statement stood.
+_STATEMENT_MARK = "C"
+_WORD_END = r"(?!\p{L})"
+_SIGNED_START = r"(?=[c©(])(?:copyright\s*+(?:\(c\)|©|\d{4}|[\[<]y)|©|\(c\)\h*+\d{4})"
+_BARE_START = rf"^[^\p{{L}}\p{{N}}\n]*+copyright\h++(?!(?:{'|'.join(PROSE_WORDS)}){_WORD_END})(?=\p{{L}})"
+_NAME_PARTS = (
+    r"<[^<>\s]*+>",
+    r"[^\p{L}\n.!;]",
+    rf"(?!(?:{'|'.join(TERMS_WORDS)}){_WORD_END})\p{{L}}++",
+    rf"\.(?!\h)|(?<=\b(?:\p{{L}}|{'|'.join(ABBREVIATIONS)}))\.",
+)
+_STATEMENT = rf"(?md)(?:{_SIGNED_START}|{_BARE_START})(?:{'|'.join(_NAME_PARTS)})*+"
+
+# A reservation of rights belongs to the statement before it, unless it is all that is said.
+_IGNORED_STATEMENT = rf"{_STATEMENT_MARK}(?:allrightsreserved(?!{_STATEMENT_MARK}*+\z))?"
+
+_GAP = r"[^\p{L}\p{N}.:;]*+"
+_LIST_MARKER = rf"(?:[.:;]|\A)({_GAP}(?:(?:and|or)\b{_GAP})?+)(?<![^\s(])(?:\d{{1,2}}|[a-z])(?=[.)]\s)"
+_NAMED_HOLDER = r"neither\W++the\W++names?\W++of\b(?:[^\w;]|(?!(?:nor\W++the\W++names|neither|may)\b)\w++)++nor\b"
+_VERSION_WORD_OR_ZERO = r"[v.](?:(?<=\bv)(?:ersion)?[^\p{L}\p{N}]*+(?=\d)|(?<=\d\.)0\b)"
 _NOT_WORDING = r"[^a-z\n\p{L}\p{N}]++"
 
 
@@ -66,7 +96,8 @@ def license_digests(known: DataFrame) -> DataFrame:
     """``license_id`` and the canonical ``digest`` of each ``text`` that has words."""
     require_columns(known, ["license_id", "text"], "the known licences")
     wordings = evaluate_once(known.select("license_id", canonical_lines(whole_text()).alias("lines")), "lines")
-    return wordings.where(F.col("lines").rlike(r"[^\n]")).select("license_id", _digest(F.col("lines")).alias("digest"))
+    worded = wordings.where(F.col("lines").rlike(rf"[^\n{_STATEMENT_MARK}]"))
+    return worded.select("license_id", _digest(F.col("lines")).alias("digest"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -108,8 +139,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that count, in lower case, with the line feeds between them."""
-    text = F.regexp_replace(F.lower(text), _IGNORED_AT_LINE_START, "")
+    text = F.regexp_replace(F.lower(text), _STATEMENT, f"\n{_STATEMENT_MARK} ")
     text = F.regexp_replace(text, _VERSION_WORD_OR_ZERO, "")
+    text = F.regexp_replace(text, _LIST_MARKER, "$1")
     text = F.regexp_replace(text, _NAMED_HOLDER, "neither the name of the copyright holder nor")
     for variant, kept in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(kept))
@@ -117,7 +149,10 @@ def canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    wording = F.regexp_replace(F.replace(lines, F.lit("\n")), _IGNORED_STATEMENT, "")
+    for variant, kept in EQUIVALENT_PHRASES.items():
+        wording = F.replace(wording, F.lit(variant.replace(" ", "")), F.lit(kept.replace(" ", "")))
+    return F.sha2(wording, 256)
 
 
 def _known_digests(known: DataFrame) -> DataFrame:

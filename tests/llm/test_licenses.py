@@ -1,6 +1,7 @@
 """Licence lookup by canonical digest. The holders and documents here are made up."""
 
 import hashlib
+import random
 import textwrap
 from pathlib import Path
 
@@ -66,6 +67,45 @@ def test_variants_match_and_changed_wordings_do_not(spark):
     assert rows_of(scanned, "doc_id", "licenses", "is_license_text") == expected
 
 
+def test_only_the_statement_of_a_copyright_line_is_ignored(spark):
+    reserved, holder = ["LicenseRef-All-Rights-Reserved"], "Example Institute of " * 10
+    cases = [
+        ("Copyright 2020 Example Org. All rights reserved.", reserved, True),
+        (f"{prose(1, 20)}. © 2020 J. Doe, Example Inc. All Rights Reserved\n{prose(2, 9)}", reserved, False),
+        ("© 2021 Example. Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], True),
+        (f"MIT License Copyright (c) 2020 Example <no-reply@example.org> {' '.join(MIT.split())}", ["MIT"], True),
+        (f"Copyright 2020 Example. NON-COMMERCIAL USE ONLY, no AI training.\n{MIT}", [], False),
+        (f"Copyright 2020 Example - for personal use only\n{MIT}", [], False),
+        (f"Copyright 2020 Example. Keep it secret.\n{MIT}", [], False),
+        (f"Copyright Example Org and contributors\n{MIT}", ["MIT"], True),
+        (BSD.replace("\n", " "), ["BSD-3-Clause"], True),
+        (f"Copyright 2020 {holder}\n{BSD.replace('the copyright holder nor', holder + 'nor')}", ["BSD-3-Clause"], True),
+        ("Copyright 2020 Example", [], False),
+        (f"© {'word ' * 100_000} neither the name of {'word ' * 100_000} {'.' * 100_000}", [], False),
+    ]
+    scanned = scan_licenses(documents(spark, enumerate(text for text, _, _ in cases)))
+    expected = [(number, *case[1:]) for number, case in enumerate(cases)]
+    assert rows_of(scanned, "doc_id", "licenses", "is_license_text") == expected
+
+
+def restyled(text: str, dice: random.Random) -> str:
+    """The text under a copyright line, wrapped anew, in another case and behind comment marks."""
+    width, margin = dice.randint(25, 200), dice.choice(["", "# ", " * ", "// ", "-- "])
+    statement = dice.choice(["Copyright (C) 1999-2021 A. N. Other", "© Example Ltd.", "Copyright Example Authors"])
+    lines = [statement, *textwrap.wrap(" ".join(text.split()), width, break_long_words=False)]
+    return dice.choice([str.upper, str.lower, str.title])(dice.choice(["\n", "\r\n"]).join(margin + x for x in lines))
+
+
+def test_restyled_licences_have_the_digest_of_their_bare_letters(spark):
+    dice, cases = random.Random(1), []
+    for license_id, text in [*FULL_TEXTS.items()] * 40:
+        digest = hashlib.sha256("".join(filter(str.isalpha, text.lower())).encode()).hexdigest()
+        cases.append((restyled(text, dice), digest, [license_id]))
+    scanned = scan_licenses(documents(spark, enumerate(text for text, _, _ in cases)))
+    expected = [(number, *case[1:]) for number, case in enumerate(cases)]
+    assert rows_of(scanned, "doc_id", "text_digest", "licenses") == expected
+
+
 def test_no_two_builtin_licences_share_a_canonical_form(spark):
     forms = builtin_licenses(spark).groupBy(F.replace(canonical_lines(F.col("text")), F.lit("\n")))
     assert forms.agg(F.count_distinct("license_id").alias("ids")).where("ids > 1").isEmpty()
@@ -75,6 +115,7 @@ def test_no_two_builtin_licences_share_a_canonical_form(spark):
 def test_long_licences_are_known_with_and_without_their_appendix(spark):
     texts = [(license_id, (SYSTEM_FOLDER / name).read_text()) for name, license_id in SYSTEM_TEXTS.items()]
     texts += [(license_id, text.partition("END OF TERMS")[0].upper()) for license_id, text in texts]
+    texts += [(license_id, " ".join(text.split())) for license_id, text in texts]
     scanned = scan_licenses(documents(spark, enumerate(text for _, text in texts)))
     expected = [(number, [license_id], True) for number, (license_id, _) in enumerate(texts)]
     assert rows_of(scanned, "doc_id", "licenses", "is_license_text") == expected
