@@ -5,6 +5,7 @@ Word Vectors with Subword Information" (2017). A word stands for itself and its
 row of one embedding table. So a misspelling that was never seen shares many rows with the word it imitates.
 """
 
+import copy
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,10 +19,6 @@ from cohortloom.llm.arrays import Words, flat_bytes, mix, offsets_of, owners, ra
 ROWS = 1 << 18
 GRAM_SIZES = (3, 4, 5)
 
-# Every bag gets this many blank words of average size, and no word counts for more than one in as many. So neither
-# a very short text nor one word said over and over turns a chance resemblance into a verdict.
-_BLANK_WORDS, _SUBWORDS_PER_BLANK = 50, 16
-
 
 class Bags:
     """The subwords of some texts, as a sparse matrix from texts to words and one from words to table rows."""
@@ -35,15 +32,22 @@ class Bags:
         uses, counts = np.unique(owners(words.counts) << 32 | words.codes, return_counts=True)
         text, self._words = uses >> 32, uses.astype(np.int32)
         self._word_offsets = np.searchsorted(text, np.arange(len(texts) + 1))
-        self.sizes = words.totals(np.diff(self._row_offsets)) + _BLANK_WORDS * _SUBWORDS_PER_BLANK
-        counted = np.minimum(counts, 1 + words.counts[text] / _BLANK_WORDS)
-        self._weights = (counted / self.sizes[text]).astype(np.float32)
+        self.sizes = np.maximum(words.totals(np.diff(self._row_offsets)), 1)
+        self._weights = (counts / self.sizes[text]).astype(np.float32)
 
     def means(self, per_row: np.ndarray) -> np.ndarray:
         """For a number given to each row of the table, its mean over each text's bag."""
         per_word = run_sums(per_row.take(self._rows), self._row_offsets)
         return run_sums(per_word.take(self._words) * self._weights, self._word_offsets)
 
+    def lone_words(self, chosen: np.ndarray) -> "Bags":
+        """Each distinct word of the ``chosen`` texts as a text of its own."""
+        lone = copy.copy(self)
+        lone._words = np.unique(self._words[np.repeat(chosen, np.diff(self._word_offsets))])
+        lone._word_offsets, lone.sizes = np.arange(len(lone._words) + 1), np.diff(self._row_offsets)[lone._words]
+        lone._weights = (1 / lone.sizes).astype(np.float32)
+        return lone
+
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of ``means``: share out each text's number over the rows of its bag."""
         shares = np.repeat(per_text, np.diff(self._word_offsets)) * self._weights
@@ -53,11 +57,16 @@ class Bags:
 
 @dataclass(frozen=True)
 class Training:
-    """``sparsity`` is how many standard errors of evidence a row needs before it leaves zero."""
+    """``sparsity`` is how many standard errors of evidence a row needs before it leaves zero.
+
+    The mean over a few words swings far more than that over a document, so a chance resemblance could decide it. Texts
+    of class 0 therefore also teach that each of their words alone is of that class, with the weight ``lone_words``.
+    """
 
     dimensions: int = 8
     steps: int = 240
     sparsity: float = 0.25
+    lone_words: float = 0.1
     embedding_rate: float = 300.0
     output_rate: float = 0.003
     bias_rate: float = 0.3
@@ -92,11 +101,13 @@ class SubwordClassifier:
     def _fit(self, batches: Sequence[tuple[Bags, np.ndarray]], class_weights: np.ndarray, training: Training) -> None:
         penalties = training.sparsity * _gradient_noise([bags for bags, _ in batches])
         row_steps, output_steps, bias_steps = _Adam(), _Adam(), _Adam()
-        sides = np.array([-1, 1], np.float32)
+        sides, lone_words = np.array([-1, 1], np.float32), [bags.lone_words(labels == 0) for bags, labels in batches]
         for step in range(training.steps):
             (bags, labels), decay = batches[step % len(batches)], 1 - step / training.steps
             errors = (self.probabilities(bags) - labels) * class_weights[labels] / len(labels)
-            per_row, contrast = bags.spread(errors), self.output @ sides
+            words = lone_words[step % len(batches)]
+            alarms = training.lone_words * self.probabilities(words) / max(len(words.sizes), 1)
+            per_row, contrast = bags.spread(errors) + words.spread(alarms), self.output @ sides
             strength = np.linalg.norm(contrast)
             pull = per_row @ self.embeddings + penalties @ _lengths(self.embeddings) * contrast / strength
 
@@ -105,7 +116,8 @@ class SubwordClassifier:
             self.embeddings -= np.outer(rates * mean, contrast / strength)
             self.embeddings *= np.maximum(1 - rates * penalties / (_lengths(self.embeddings) + 1e-12), 0)[:, None]
             self.output -= training.output_rate * decay * np.divide(*output_steps.observe(np.outer(pull, sides)))
-            self.bias -= training.bias_rate * decay * np.divide(*bias_steps.observe(errors.sum() * sides))
+            excess = errors.sum() + alarms.sum()
+            self.bias -= training.bias_rate * decay * np.divide(*bias_steps.observe(excess * sides))
 
 
 class _Adam:

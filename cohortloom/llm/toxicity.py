@@ -1,5 +1,6 @@
 """Scoring documents for toxicity with a subword classifier that is learnt from labelled ones."""
 
+import logging
 import math
 
 import numpy as np
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from cohortloom.llm.arrays import SLICE_BYTES
 from cohortloom.llm.labels import clear_labels
 from cohortloom.llm.subwords import Bags, SubwordClassifier, Training
-from cohortloom.llm.tasks import ids_and_texts, with_text_columns
+from cohortloom.llm.tasks import ids_and_texts, stored, with_text_columns
+
+log = logging.getLogger(__name__)
 
 
 def train_toxicity(
@@ -25,15 +28,19 @@ def train_toxicity(
 
     The sample is chosen by a hash of the id, and has at most ``sample_rows`` texts and ``sample_bytes`` bytes, of
     which no text takes over an eighth. It is all that reaches the submitting process. Null and contradictory labels
-    are ignored, and of several texts under one id the least is taken. Without any labelled text, all score 1/3.
+    are ignored, and of several texts under one id the least is taken. Without any labelled text, all score 1/3; a
+    warning is logged unless there are texts of both kinds.
     """
     texts, draw = ids_and_texts(docs), [F.xxhash64("doc_id"), "doc_id"]
     chosen = clear_labels(labels, column).join(texts.select("doc_id").distinct(), "doc_id").orderBy(*draw)
     size = F.octet_length("text")
     labelled = texts.join(F.broadcast(chosen.limit(sample_rows)), "doc_id").groupBy("doc_id", "label")
     labelled = labelled.agg(F.min(F.when(size <= sample_bytes // 8, F.col("text"))).alias("text")).dropna()
-    labelled = labelled.withColumn("used", F.sum(size).over(Window.orderBy(*draw)))
-    sample = labelled.where(F.col("used") <= sample_bytes).toArrow()
+    labelled = stored(labelled.withColumn("size", size), "labelled")
+    used = labelled.select("doc_id", F.sum("size").over(Window.orderBy(*draw)).alias("used"))
+    sample = labelled.join(F.broadcast(used.where(F.col("used") <= sample_bytes)), "doc_id", "left_semi").toArrow()
+    if len(sample["label"].unique()) < 2:
+        log.warning("the labelled texts are not of both kinds, so the classifier cannot tell toxic from clean")
     sample = sample.sort_by([("label", "ascending"), ("doc_id", "ascending")])
 
     # Dealing the rows like cards gives every batch its share of each label.

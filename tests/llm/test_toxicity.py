@@ -1,14 +1,18 @@
 """The subword classifier on held-out rows and on misspellings. The insults here are made-up words."""
 
 import random
+import string
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cohortloom.llm import queries, toxicity
+from cohortloom.llm.arrays import mix
 from cohortloom.llm.labels import is_held_out
 from cohortloom.llm.subwords import ROWS, Bags
 from cohortloom.llm.toxicity import train_toxicity, with_toxicity
@@ -41,6 +45,26 @@ def test_spreading_is_the_transpose_of_averaging():
     assert bags.means(per_row) @ per_text == pytest.approx(bags.spread(per_text) @ per_row, rel=1e-4)
 
 
+def plain_score(model, text: str) -> float:
+    rows = []
+    for written in text.encode().split():
+        word = written.decode().lower().strip(string.punctuation)
+        marked = f"<{word}>"
+        rows.append(xxhash.xxh3_64_intdigest(word.encode()) % ROWS)
+        for gram in (marked[at : at + size] for size in (3, 4, 5) for at in range(len(marked) - size + 1)):
+            rows.append(int(reduce(lambda sofar, char: mix(sofar + ord(char)), gram, np.zeros(1, np.uint64))[0]) % ROWS)
+    logits = model.bias + (model.embeddings[rows].astype(float).mean(axis=0) @ model.output if rows else 0)
+    return np.exp(logits[1] - np.logaddexp(*logits))
+
+
+def test_a_score_is_the_softmax_of_the_mean_of_all_subwords(spark, model):
+    texts = ["", "é ??", prose(1, 30), f"{prose(2, 300)} {'Snarfgoblin! ' * 8}", f"{'so ' * 200} grumblewick"]
+    texts += [f"{word} " * times for word in ("snarfgoblin", "grumb", "plain") for times in (1, 300)]
+    scores = [row.score for row in with_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], rel=1e-3)
+    assert scores[-6::2] == pytest.approx(scores[-5::2])
+
+
 def test_unseen_misspellings_are_caught(spark, model):
     misspelt = ["grumb1ewick", "SNARFGOBLINS!", "plonkerdooodle"]
     rows = [(number, insulting(1000 + number, misspelt)) for number in range(20)]
@@ -56,11 +80,12 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     assert_rows([(row.doc_id, row.predicted) for row in scored], [(doc_id, int(doc_id == 1)) for doc_id, _ in rows])
 
 
-def test_empty_tables(spark, model):
+def test_empty_tables(spark, model, caplog):
     assert with_toxicity(documents(spark, []), model).collect() == []
     docs = documents(spark, [(1, "snarfgoblin"), (2, None)])
     untaught = train_toxicity(docs, labels_of(spark, []))
     assert_rows(with_toxicity(docs, untaught).select("score", "predicted"), [(1 / 3, 0)] * 2)
+    assert "not of both kinds" in caplog.text
     wordless = train_toxicity(docs, labels_of(spark, [(2, 0)]))
     assert_rows(with_toxicity(docs, wordless).select("predicted"), [(0,)] * 2)
 
