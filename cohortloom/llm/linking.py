@@ -3,7 +3,8 @@
 Only the groups are wanted, so a pair that is already connected need not be verified. Texts are first compared with
 the most typical texts under their signatures, which joins a large group in linear work; this is repeated while it
 pays. Then all pairs that share a signature, pass the size and position filters and are still in different groups
-are compared. No link that would change a group is missed, and no bucket is capped.
+are compared. If those are many, they are dealt evenly over the tasks, and a bound from a few bits of each set spares
+most of them the comparison. No link that would change a group is missed, and no bucket is capped.
 """
 
 import itertools
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 from cohortloom.llm.tasks import stored
 from cohortloom.operators.components import connected_components
 from cohortloom.operators.frames import evaluate_once
-from cohortloom.operators.joins import attach
+from cohortloom.operators.joins import attach, join_evenly
+
+# A set's ``parities`` are this many 64-bit numbers, in which each shared token flips the bit that its hash names.
+PARITY_LANES = 4
 
 _PAIRS_PER_POSTING = 2
-_CELL = ("key", "size", "spent")
+_LARGE_CELL_PAIRS = 1000
+_CELL, _OTHER_CELL = ("key", "size", "spent"), ("key", "other_size", "other_spent")
 
 # The contests for leadership of a signature, besides those of the ranges of size, which are numbered from 0.
 _ALL, _STRAYS = -1, -2
@@ -46,8 +51,12 @@ def link_up(index: DataFrame, percent: int) -> DataFrame:
         cells = stored(_compatible_cells(mixed, percent), "cells")
         n_pairs = cells.agg(F.sum(F.col("count").cast("double") * F.col("other_count"))).first()[0] or 0
         if n_pairs <= affordable or n_pairs > before / 2:
-            return merged(nodes, _all_pairs(mixed, cells)) if n_pairs else nodes
+            break
         before = n_pairs
+    if n_pairs > affordable:
+        pairs = _dealt_pairs(stored(mixed.join(index.select("node", "parities"), "node"), "mixed"), cells)
+        return merged(nodes, _distinct_pairs(pairs.where(_parities_allow(percent))))
+    return merged(nodes, _distinct_pairs(attach(*_sides(mixed, cells), _OTHER_CELL, "inner"))) if n_pairs else nodes
 
 
 def _pairs_with_leaders(mixed: DataFrame, percent: int, attempt: int) -> DataFrame:
@@ -91,9 +100,13 @@ def _compatible_cells(mixed: DataFrame, percent: int) -> DataFrame:
     return strays.join(_as_other(everyone), "key").where(_may_link(percent))
 
 
-def _all_pairs(mixed: DataFrame, cells: DataFrame) -> DataFrame:
-    seeking = attach(mixed.where("stray"), cells, _CELL, "inner")
-    return _distinct_pairs(attach(_as_other(mixed), seeking, ["key", "other_size", "other_spent"], "inner"))
+def _sides(mixed: DataFrame, cells: DataFrame) -> list[DataFrame]:
+    """All texts, and the strays once for each ``_OTHER_CELL`` in which they may have a partner."""
+    return [_as_other(mixed), attach(mixed.where("stray"), cells, _CELL, "inner")]
+
+
+def _dealt_pairs(mixed: DataFrame, cells: DataFrame) -> DataFrame:
+    return join_evenly(_sides(mixed, cells), _OTHER_CELL, "inner", _LARGE_CELL_PAIRS)
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -118,6 +131,13 @@ def _may_link(percent: int) -> Column:
     return _is_enough(F.expr("least(size - spent, other_size - other_spent)"), percent)
 
 
+def _parities_allow(percent: int) -> Column:
+    """Whether two sets can be similar enough, as each parity that differs takes a token that only one of them has."""
+    lanes = (F.col("parities")[lane].bitwiseXOR(F.col("other_parities")[lane]) for lane in range(PARITY_LANES))
+    twice_overlap = F.col("n_shared").cast("long") + F.col("other_n_shared") - sum(map(F.bit_count, lanes))
+    return _is_enough(F.shiftright(twice_overlap, 1), percent)
+
+
 def _is_enough(overlap: Column, percent: int) -> Column:
     union = F.col("size").cast("long") + F.col("other_size") - overlap
     return 100 * overlap.cast("long") >= percent * union

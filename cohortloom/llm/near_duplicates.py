@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
-from cohortloom.llm.arrays import offsets_of, run_sums
-from cohortloom.llm.linking import link_up
+from cohortloom.llm.arrays import offsets_of, owners, run_sums
+from cohortloom.llm.linking import PARITY_LANES, link_up
 from cohortloom.llm.prefixes import is_unique, signatures
 from cohortloom.llm.shingle_counts import map_ranked_sets
 from cohortloom.llm.tasks import id_order, ids_and_texts, named, spare_name, stored, text_digest, whole_text
 from cohortloom.operators.joins import attach
 
-_INDEX_SCHEMA = "node long, size int, shared array<long>, signatures array<struct<key: long, spent: int>>"
+_INDEX_SCHEMA = (
+    "node long, size int, shared array<long>, signatures array<struct<key: long, spent: int>>, parities array<long>"
+)
 
 
 def with_near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -76,10 +78,13 @@ def _grouped_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _index(percent: int, nodes: pa.Array, tokens: np.ndarray, offsets: np.ndarray) -> tuple:
-    """Each text's size and signatures, and if it has any, those of its tokens that other texts have too."""
+    """Each text's size and signatures, and if it has any, its tokens that others have too and their parities."""
     rows, keys, spent = signatures(tokens, offsets, percent)
     sizes, counts, order = np.diff(offsets), np.bincount(rows, minlength=len(nodes)), np.argsort(rows, kind="stable")
     listed = pa.StructArray.from_arrays([keys[order], spent[order]], ["key", "spent"])
     shared = np.repeat(counts > 0, sizes) & ~is_unique(tokens)
-    lists = (run_sums(shared, offsets), tokens[shared].view(np.int64)), (counts, listed)
+    n_shared, tokens, n_bits = run_sums(shared, offsets), tokens[shared].view(np.int64), 64 * PARITY_LANES
+    per_bit = np.bincount(owners(n_shared) * n_bits + tokens % n_bits, minlength=len(nodes) * n_bits)
+    parities = np.packbits(per_bit % 2 == 1).view(np.int64)
+    lists = (n_shared, tokens), (counts, listed), (np.full(len(nodes), PARITY_LANES), parities)
     return nodes, sizes, *(pa.LargeListArray.from_arrays(offsets_of(lengths), values) for lengths, values in lists)

@@ -5,7 +5,7 @@ to the buckets that count them, so a frequent shingle costs one entry per block.
 of those that are not unique. The answers meet their block again by being sorted in just before its first text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import cut_bytes, flat_bytes, offsets_of, run_starts, run_sums
 from cohortloom.llm.prefixes import RANK_BITS, frequency_ranks, shingle_sets
+from cohortloom.llm.spill import Spill
+from cohortloom.llm.task_files import TaskFolder
 from cohortloom.llm.tasks import bucket_count, by_bucket, groups_of, map_batches, split_batch, task_count, text_slices
 from cohortloom.operators.frames import stack, tag
+from cohortloom.workspace import scratch_path
 
-BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 12 << 20
+BLOCK_BYTES, BUCKET_BYTES, MEMORY_BYTES = 4 << 20, 12 << 20, 32 << 20
 
 # Node numbers come from ``monotonically_increasing_id``, which keeps the partition above this many bits.
 _ROW_BITS = 33
 _KEY_BITS = 32
 _FILTER_CELLS = 1 << 22
+_QUESTIONS = pa.schema({"node": pa.int64(), "keys": pa.binary()})
 
 Describe = Callable[[pa.Array, np.ndarray, np.ndarray], tuple]
 
@@ -36,7 +40,8 @@ def map_ranked_sets(texts: DataFrame, width: int, describe: Describe, schema: st
     buckets = bucket_count(texts, F.col("n_bytes"), BUCKET_BYTES)
     texts = texts.select("node", "text")
     asked = map_batches(texts, partial(_ask, width, buckets), "bucket int, node long, keys binary, counts binary")
-    answers = map_batches(by_bucket(asked), _answer, "node long, ranks binary")
+    folder = TaskFolder.at(texts.sparkSession, scratch_path(texts.sparkSession, "questions"))
+    answers = map_batches(by_bucket(asked), partial(_answer, folder, MEMORY_BYTES), "node long, ranks binary")
     both = stack([tag(answers, is_text=False, text=""), tag(texts, is_text=True)])
     both = both.repartitionById(task_count(texts), F.shiftright("node", _ROW_BITS).cast("int"))
     ordered = both.sortWithinPartitions("node", "is_text")
@@ -59,20 +64,36 @@ def _ask(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield counters[firsts] >> _KEY_BITS, pa.repeat(block["node"][0], len(firsts)), *packed
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _answer(folder: TaskFolder, memory: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Count each bucket, then answer it. Only its distinct keys must fit in memory; the questions may wait on disk."""
     for bucket, parts in groups_of(batches, "bucket"):
-        asked = pa.concat_batches(list(parts))
-        (keys, offsets), counts = flat_bytes(asked["keys"]), flat_bytes(asked["counts"])[0].view(np.uint32)
-        keys = keys.view(np.uint32).astype(np.int64)
-
-        ordered = np.sort(keys << _KEY_BITS | np.arange(len(keys)))
-        order, firsts = ordered.astype(np.uint32), np.flatnonzero(run_starts(ordered >> _KEY_BITS))
-        totals, ranks = np.add.reduceat(counts[order], firsts, dtype=np.int64), np.empty(len(keys), np.uint8)
-        ranks[order] = np.repeat(frequency_ranks(totals), np.diff(firsts, append=len(keys)))
-
-        shared = ranks > 0
-        answers = (bucket << _KEY_BITS | keys[shared]) << RANK_BITS | ranks[shared]
-        yield asked["node"], cut_bytes(answers, answers.itemsize * offsets_of(run_sums(shared, offsets // 4)))
+        spill, waiting, tallies, untallied = Spill(folder, memory), [], [], 0
+        for asked in parts:
+            tallies.append([flat_bytes(asked[name])[0].view(np.uint32) for name in ("keys", "counts")])
+            waiting.append(spill.keep(memoryview(asked.select(_QUESTIONS.names).cast(_QUESTIONS).serialize())))
+            if (untallied := untallied + asked.nbytes) > memory:
+                tallies, untallied = [_totals(tallies)], 0
+        keys, totals = _totals(tallies)
+        known = keys[totals > 1] << RANK_BITS | frequency_ranks(totals[totals > 1])
+        ranks_of = _lookup(known, buckets=1)
+
+        for chunk in waiting:
+            asked = pa.ipc.read_record_batch(pa.py_buffer(chunk.read(0, chunk.size)), _QUESTIONS)
+            keys, offsets = flat_bytes(asked["keys"])
+            keys = keys.view(np.uint32).astype(np.int64)
+            ranks = ranks_of(keys)
+            shared = ranks > 0
+            answers = (bucket << _KEY_BITS | keys[shared]) << RANK_BITS | ranks[shared]
+            yield asked["node"], cut_bytes(answers, answers.itemsize * offsets_of(run_sums(shared, offsets // 4)))
+
+
+def _totals(tallies: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From pairs of keys and counts, the distinct keys in order and the sum for each."""
+    keys, counts = map(np.concatenate, zip(*tallies))
+    ordered = np.sort(keys.astype(np.uint64) << _KEY_BITS | np.arange(len(keys), dtype=np.uint64))
+    keys = (ordered >> _KEY_BITS).view(np.int64)
+    firsts = np.flatnonzero(run_starts(keys))
+    return keys[firsts], np.add.reduceat(counts[ordered.astype(np.uint32)], firsts, dtype=np.int64)
 
 
 def _apply_answers(width: int, buckets: int, describe: Describe, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

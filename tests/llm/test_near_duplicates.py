@@ -1,7 +1,8 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortloom.errors import InputError
-from cohortloom.llm import linking, queries
+from cohortloom.llm import linking, queries, shingle_counts
 from cohortloom.llm.arrays import offsets_of
 from cohortloom.llm.near_duplicates import drop_near_duplicates, with_near_duplicate_groups
 from cohortloom.llm.prefixes import signatures
@@ -100,6 +101,32 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(verified) < 5 * len(rows)
 
 
+def test_a_family_below_the_threshold_is_paired_by_many_tasks_and_seldom_verified(spark, monkeypatch):
+    verified, dealt, verify, deal = [], [], linking._verify, linking._dealt_pairs
+    monkeypatch.setattr(linking, "_verify", lambda *given: verified.append(given[0].count()) or verify(*given))
+    monkeypatch.setattr(linking, "_dealt_pairs", lambda *given: dealt.append(deal(*given)) or dealt[0])
+    dice, template = random.Random(3), [f"w{place}" for place in range(200)]
+    texts = [[word + dice.choice("ab") * (place % 10 == 5) for place, word in enumerate(template)] for _ in range(700)]
+    rows = list(enumerate(map(" ".join, texts)))
+    assert_rows(groups_of(documents(spark, rows), 3, 90), brute_force(rows, 3, 90))
+    assert largest_share(dealt[0]) < 0.15 and sum(verified) < 0.1 * math.comb(len(rows), 2)
+
+
+def test_shingles_get_the_same_ranks_when_their_buckets_exceed_memory(spark, configure, monkeypatch):
+    rows = [(node, f"{prose('everywhere', 30)} {prose(node % 7, 9)} {prose(node, 9)}") for node in range(0, 200, 2)]
+    texts = documents(spark, rows, "node").selectExpr("*", "length(text) AS n_bytes")
+
+    def ranks(nodes, tokens, offsets):
+        return np.repeat(nodes, np.diff(offsets)), tokens >> 60
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
+    monkeypatch.setattr(shingle_counts, "MEMORY_BYTES", 500)
+    sets = {node: set(zip(text.split(), text.split()[1:])) for node, text in rows}
+    counts = Counter(shingle for shingles in sets.values() for shingle in shingles)
+    expected = [(node, (counts[each] - 1).bit_length()) for node, shingles in sets.items() for each in shingles]
+    assert_rows(shingle_counts.map_ranked_sets(texts, 2, ranks, "node long, rank int"), expected)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (None, prose("one id", 46)), (950, prose("twice", 49)), (901, ""), (None, prose("no id", 39))]
     docs = with_clashing_columns(documents(spark, rows))
