@@ -4,11 +4,14 @@ An item that may have ``k`` errors is split into ``k + 1`` pieces, of which any
 (Wu and Manber, "Fast Text Searching Allowing Errors", 1992). Pieces are looked up exactly, and the text around each
 hit is verified by Myers' bit-parallel edit distance ("A Fast Bit-Vector Algorithm for Approximate String Matching
 Based on Dynamic Programming", 1999). The symbols are words, so an error is a word inserted, dropped or changed.
+
+With many items most hits are chance. Each distinct word of an item that the text around a hit lacks is an error, so
+bit sets of the words turn nearly all such hits away before the distance is computed, for many stretches at a time.
 """
 
 import math
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
@@ -30,8 +33,10 @@ _WORD = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+|[{_UNSPA
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _LOOKED_UP_WORDS = 8
 _FILTER_CELLS = 1 << 22
-_HITS_AT_ONCE = 1 << 18
+_HITS_AT_ONCE = 1 << 15
 _SLICE_BYTES = 4 << 20
+_SET_LANES, _WORDS_PER_SET = 16, 8
+_LANE_BITS, _VERIFIED_AT_ONCE = 64, 2048
 _MATCHES = "array<struct<item_id: long, distance: int>>"
 
 
@@ -87,6 +92,23 @@ def least_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
     return least
 
 
+def least_distances(patterns: np.ndarray, lengths: np.ndarray, columns: Iterable[np.ndarray]) -> np.ndarray:
+    """``least_distance`` for many patterns at once, each the start of a row of 64 symbols.
+
+    ``columns`` gives the next symbol of every pattern's text, and for a text that has ended one that is in no pattern.
+    """
+    distances, last = lengths.astype(np.uint64), (lengths - 1).astype(np.uint64)
+    rises, falls, least = ~np.zeros_like(last), np.zeros_like(last), distances
+    for symbols in columns:
+        equal = np.packbits(patterns == symbols[:, None], bitorder="little").view("<u8") | falls
+        level = ((equal & rises) + rises) ^ rises | equal
+        gains, losses = falls | ~(level | rises), level & rises
+        distances = distances + (gains >> last & 1) - (losses >> last & 1)
+        least, gains = np.minimum(least, distances), gains << 1
+        rises, falls = losses << 1 | ~(level | gains), level & gains
+    return least.astype(np.int64)
+
+
 class PieceIndex:
     """A block of items, cut into pieces that are sorted by the hash of their words."""
 
@@ -107,19 +129,36 @@ class PieceIndex:
         self._keys, self._items, self._starts = keys[order], item[order], starts[order]
         self._filter = np.zeros(_FILTER_CELLS, bool)
         self._filter[_filter_cells(keys)] = True
+        self._word_sets = _bit_sets(self._words, owners(self._lengths), len(self._lengths))
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """The row, the item's number and the least distance of every match."""
         words, offsets = _word_hashes(texts)
         best: dict[tuple[int, int], int] = {}
-        for row, item, start, stop in self._surroundings(words, offsets):
-            if (known := best.get((row, item), self._budgets[item] + 1)) > 0:
-                pattern = self._words[self._offsets[item] : self._offsets[item + 1]]
-                if (distance := least_distance(pattern.tolist(), words[start:stop].tolist())) < known:
-                    best[row, item] = distance
+        for rows, items, starts, stops in self._surroundings(words, offsets):
+            distances = self._distances(words, items, starts, stops)
+            within_budget = np.column_stack([rows, items, distances])[distances <= self._budgets[items]]
+            for row, item, distance in within_budget.tolist():
+                best[row, item] = min(distance, best.get((row, item), distance))
         return ((*pair, distance) for pair, distance in best.items())
 
-    def _surroundings(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def _distances(self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Items that fit a machine word are verified together, in stretches of alike length, and others one by one."""
+        distances, sizes = np.empty(len(items), np.int64), stops - starts
+        together = (self._lengths[items] <= _LANE_BITS) & (sizes <= 4 * _LANE_BITS)
+        for at in np.flatnonzero(~together).tolist():
+            pattern = self._words[self._offsets[items[at]] : self._offsets[items[at] + 1]]
+            distances[at] = least_distance(pattern.tolist(), words[starts[at] : stops[at]].tolist())
+
+        order = np.flatnonzero(together)[np.argsort(sizes[together])]
+        for part in (order[first : first + _VERIFIED_AT_ONCE] for first in range(0, len(order), _VERIFIED_AT_ONCE)):
+            patterns = self._words.take(self._offsets[items[part], None] + np.arange(_LANE_BITS), mode="clip")
+            places = starts[part] + np.arange(sizes[part[-1]])[:, None]
+            columns = words.take(places, mode="clip") * (places < stops[part])
+            distances[part] = least_distances(patterns, self._lengths[items[part]], columns)
+        return distances
+
+    def _surroundings(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Row, item, start and stop of the stretches in which a piece's hit allows its item, overlaps merged."""
         places, keys = [np.empty(0, np.int64)], [words[:0]]
         for width in self._widths:
@@ -129,17 +168,37 @@ class PieceIndex:
         places, keys = np.concatenate(places), np.concatenate(keys)
         firsts = np.searchsorted(self._keys, keys)
         counts = np.searchsorted(self._keys, keys, "right") - firsts
+        word_sets = _WordSets(words)
 
         for part in row_slices(offsets_of(counts), _HITS_AT_ONCE):
             pieces, hits = ranges(firsts[part], counts[part]), np.repeat(places[part], counts[part])
             rows, items = np.searchsorted(offsets, hits, "right") - 1, self._items[pieces]
             begins = hits - self._starts[pieces]
-            order = np.lexsort((begins, items, rows))
-            rows, items, begins = rows[order], items[order], begins[order]
             starts = np.maximum(begins - self._budgets[items], offsets[rows])
             stops = np.minimum(begins + self._lengths[items] + self._budgets[items], offsets[rows + 1])
+            lacking = np.bitwise_count(self._word_sets[items] & ~word_sets.between(starts, stops)).sum(axis=1)
+            order = np.flatnonzero(lacking <= self._budgets[items])
+            order = order[np.lexsort((begins[order], items[order], rows[order]))]
+            rows, items, starts, stops = rows[order], items[order], starts[order], stops[order]
             opens = run_starts(rows) | run_starts(items) | (starts > np.roll(stops, 1))
-            yield from np.column_stack([rows[opens], items[opens], starts[opens], stops[np.roll(opens, -1)]]).tolist()
+            yield rows[opens], items[opens], starts[opens], stops[np.roll(opens, -1)]
+
+
+class _WordSets:
+    """The words of any stretch of text as a bit set, from two overlapping runs whose lengths are a power of two."""
+
+    def __init__(self, words: np.ndarray):
+        self._runs = [_bit_sets(words, np.arange(len(words)) // _WORDS_PER_SET, len(words) // _WORDS_PER_SET + 1)]
+
+    def between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        firsts, ends = starts // _WORDS_PER_SET, -(-stops // _WORDS_PER_SET)
+        levels, found = np.frexp(ends - firsts)[1] - 1, np.empty((len(starts), _SET_LANES), np.uint64)
+        for level in range(levels.max(initial=0) + 1):
+            if level == len(self._runs):
+                self._runs.append(self._runs[-1][: -(1 << level - 1)] | self._runs[-1][1 << level - 1 :])
+            chosen, runs = levels == level, self._runs[level]
+            found[chosen] = runs[firsts[chosen]] | runs[ends[chosen] - (1 << level)]
+        return found
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -165,6 +224,13 @@ def _filter_cells(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_FILTER_CELLS - 1)
 
 
+def _bit_sets(words: np.ndarray, numbers: np.ndarray, count: int) -> np.ndarray:
+    """``count`` sets, where the hash of each word switches on one bit in the set with its number."""
+    sets, bits = np.zeros(count * _SET_LANES, np.uint64), words.view(np.int64) & (64 * _SET_LANES - 1)
+    np.bitwise_or.at(sets, numbers * _SET_LANES + (bits >> 6), np.uint64(1) << (words & np.uint64(63)))
+    return sets.reshape(count, _SET_LANES)
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the folded words of all texts, and the offsets of the texts in them."""
     runs = Words.of(texts, _SEPARATORS)

@@ -3,13 +3,15 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortloom.errors import InputError
-from cohortloom.llm import queries
-from cohortloom.llm.contamination import least_distance, with_benchmark_matches
+from cohortloom.llm import contamination, queries
+from cohortloom.llm.contamination import least_distance, least_distances, with_benchmark_matches
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
@@ -38,6 +40,8 @@ def matches_of(spark, rows, items, **options):
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=100))
 def test_bit_parallel_distance(pattern, text):
     assert least_distance(pattern, text) == table_distance(pattern, text)
+    short, columns = np.array(pattern[:64]), np.array([*text, 9, 9])[:, None]
+    assert least_distances(np.resize(short, (1, 64)), np.array([len(short)]), columns) == [table_distance(short, text)]
 
 
 def test_the_budget_is_inclusive_and_form_does_not_count(spark):
@@ -69,6 +73,22 @@ def test_random_texts_over_few_words(spark, options):
     assert_rows(matches_of(spark, rows, items, **options), expected)
 
 
+def test_chance_hits_of_many_items_are_seldom_verified(sample_texts, monkeypatch):
+    verified = []
+    monkeypatch.setattr(contamination, "least_distances", lambda *at: verified.extend(at[1]) or least_distances(*at))
+    texts = [text for _, text in sample_texts]
+    backwards = " ".join(texts).split()[::-1]
+    items = [" ".join(backwards[at : at + 35]) for at in range(0, 300_000, 15)]
+    index = contamination.PieceIndex(pa.table({"item_id": range(len(items)), "text": items}), 30)
+    searched = [*texts[:200], f"so {items[77]}"]
+    found = list(index.matches(pa.array(searched)))
+    n_verified = len(verified)
+
+    monkeypatch.setattr(contamination._WordSets, "between", lambda *_: ~np.uint64(0))
+    assert_rows(found, index.matches(pa.array(searched)))
+    assert (200, 77, 0) in found and n_verified < 0.1 * len(verified)
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, None), (2, "?!"), (3, prose("twice", 20)), (3, prose("twice", 20)), (None, prose(2499, 100))]
     found = {903: [(3, 0)], 906: [(None, 0)]}
