@@ -1,20 +1,22 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder, which also holds the
-``labels`` and ``benchmark`` tables. All stages but the last give rows with the columns they were given. Null and
-empty texts, null and repeated ids and extra columns pass through as the operators describe.
+``labels`` and ``benchmark`` tables. All stages but the last give rows with the columns they were given, whatever
+their names. Every stage reads texts of any length whole, takes a null text for an empty one, and passes an empty
+table on; what it does with ties, repeated rows and null ids is said with each.
 
 Run it as ``python corpus_pipeline.py <data folder> <output>``, or the same through ``spark-submit``.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm import contamination, near_duplicates, packing, repeats, toxicity
 from cohortloom.llm.queries import BYTE_VOCABULARY, SEQUENCE_END_ID, read_table, toxicity_model
-from cohortloom.llm.tasks import named, stored
+from cohortloom.llm.tasks import ids_and_texts, named, stored, whole_text
 from cohortloom.llm.tokenizing import tokenizer_file
 from cohortloom.session import build_session
 from cohortloom.sources.sinks import write_parquet
@@ -22,18 +24,30 @@ from cohortloom.workspace import temporary_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learnt from the data folder's labelled documents, calls toxic."""
+    """Drop the documents that a classifier, learnt from the data folder's labelled documents, calls toxic.
+
+    Each row is judged by its text alone, so repeated rows share one fate, and a score of exactly 0.5 goes. A text
+    without words has the score of no evidence. Without labels nothing is dropped, and a warning says so.
+    """
     scored = toxicity.with_toxicity(_wrapped(docs), toxicity_model(spark, sf_dir))
     return _unwrapped(scored.where("predicted = 0"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a similarity of 0.8 or more on five-word shingles."""
+    """Keep the least id of each group linked by a similarity of 0.8 or more on five-word shingles.
+
+    Of repeated rows, and of texts that tie on the id, exactly one stays; null ids come last. Texts without words
+    belong to no group and all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that occurred before, and drop the documents of which nothing is left."""
+    """Cut out passages of 100 bytes or more that occurred before, and drop the documents of which nothing is left.
+
+    Null and empty texts stay as they are, and ``n_chars`` follows a cut. A repeated row is not its own earlier copy.
+    Texts that tie on the id are ordered by a hash, and null ids come last.
+    """
     cut, changed = repeats.remove_repeats(_wrapped(docs), whole_characters=True), F.size("spans") > 0
     cut = cut.withColumn("text", F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
@@ -44,13 +58,26 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, verbatim or edited."""
-    matched = contamination.with_benchmark_matches(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unwrapped(matched.where(~F.col("contaminated")), docs)
+    """Drop the documents that contain a benchmark item, verbatim or edited, or did so before a passage was cut.
+
+    A cut can take so much of an item that the rest no longer matches. So a row also goes if it is shorter than a text
+    with an item that the data folder has under its id. Rows without an id are judged by their present text alone.
+    Repeated rows share one fate, and an empty text stays.
+    """
+    benchmark, size = read_table(spark, sf_dir, "benchmark"), F.octet_length(whole_text())
+    uncut = contamination.with_benchmark_matches(ids_and_texts(read_table(spark, sf_dir, "documents")), benchmark)
+    leaks = uncut.where("contaminated").groupBy("doc_id").agg(F.max(size))
+    leaks = stored(leaks.toDF("leak_id", "uncut_size"), "leaks")
+    matched = contamination.with_benchmark_matches(_wrapped(docs), benchmark)
+    was_cut_from = (F.col("doc_id") == F.col("leak_id")) & size.between(1, F.col("uncut_size") - 1)
+    return _unwrapped(matched.where(~F.col("contaminated")).join(leaks, was_cut_from, "left_anti"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence of 1,024 tokens.
+
+    Every row is packed, repeated or without an id, and an empty text is its end id alone. Other columns are left out.
+    """
     return packing.pack(packing.cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_END_ID))
 
 
@@ -71,11 +98,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="where to write the sequences, one a row, as Parquet")
-    args = parser.parse_args()
+    args = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
     with temporary_scratch():
         write_parquet(packing.assemble_sequences(run(spark, args.data)), args.output)
