@@ -86,7 +86,10 @@ def pack(pieces: DataFrame, capacity: int = 1024, search: Search = Search()) ->
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Null and repeated ids are listed as they are. Other columns are ignored, and an empty table stays empty.
+    """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     members = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")

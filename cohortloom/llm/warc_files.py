@@ -24,7 +24,10 @@ _HOLDS_HTTP = re.compile(rb"\r\nContent-Type:[ \t]*application/http", re.IGNOREC
 
 
 def write_warc_files(records: DataFrame, path: str, file_bytes: int = 1 << 30) -> None:
-    """Write the binary column ``record`` into the new folder ``path``, one gzip member per record."""
+    """Write the binary column ``record`` into the new folder ``path``, one gzip member per record.
+
+    A null is no record and is left out; repeated records are all written. Other columns are ignored.
+    """
 
     def write(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         members = (gzip.compress(record.as_py(), 6, mtime=0) for batch in batches for record in batch["record"])

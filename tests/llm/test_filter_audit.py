@@ -63,8 +63,8 @@ def test_any_filters_under_a_precedence(spark):
 
 def test_the_basic_filters_at_their_limits_and_on_odd_rows(spark):
     distinct = [f"w{number}" for number in range(200)]
-    texts = [distinct, distinct[1:], distinct[:100] * 2, [*distinct[:100] * 2, "w0"], ["A" + "é" * 49], ["A" + "é" * 48]]
-    texts += [["É" * 9], ["a|b"], ["<a>"], distinct, ["x", "X", "x", "X"]]
+    texts = [distinct, distinct[1:], distinct[:100] * 2, [*distinct[:100] * 2, "w0"]]
+    texts += [["A" + "é" * 49], ["A" + "é" * 48], ["É" * 9], ["a|b"], ["<a>"], distinct, ["x", "X", "x", "X"]]
     rows = [*enumerate(map(" ".join, texts)), *odd_rows()]
     labels = [(1, 1, 0), (1, 1, None), (7, 0, 1), (9, 1, 1), (903, None, 1), (None, 1, 1), (5000, 1, 1)]
     source = F.when(F.col("doc_id") % 2 == 0, "even").when(F.col("doc_id") == 1, "")

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -63,6 +64,23 @@ def test_crossover_injects_whole_bins_and_empties_those_they_break():
     assert np.bincount(island.best_fit(child), triplets(20)).max() <= 100
 
 
+def fewest_bins(lengths, capacity: int, loads=()) -> int:
+    """By trying every bin for every length."""
+    if not lengths:
+        return len(loads)
+    opened = (*loads, 0)
+    choices = {tuple(sorted((*opened[:at], load + lengths[0], *loads[at + 1 :]))) for at, load in enumerate(opened)}
+    return min(fewest_bins(lengths[1:], capacity, choice) for choice in choices if choice[-1] <= capacity)
+
+
+def test_a_wide_search_finds_the_optimum_of_small_cases_that_defeat_best_fit(spark):
+    drawn = (np.random.default_rng(seed).integers(20, 50, 9).tolist() for seed in range(1000))
+    hard = (lengths for lengths in drawn if fewest_bins(lengths, 100) < best_fit_decreasing(lengths, 100))
+    for lengths in islice(hard, 3):
+        packed = pack(small_table(spark, list(zip(lengths)), length="long"), 100, Search(islands=8, population=16))
+        assert count_sequences(packed.collect(), 100) == fewest_bins(lengths, 100)
+
+
 def test_islands_need_fewer_sequences_than_best_fit_decreasing(spark):
     lengths = triplets(40)
     pieces = small_table(spark, [(length,) for length in lengths], length="long")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cohortloom.llm.contamination import with_benchmark_matches
 from cohortloom.llm.queries import read_table
 from cohortloom.operators.frames import stack
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, ids_in, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, ids_in, odd_rows, prose, with_clashing_columns, words
 
 CLEAN, TOXIC, COPY, NEAR_COPY, QUOTING, LEAKING = range(10_000, 10_006)
 
@@ -76,3 +77,20 @@ def test_the_sequences_hold_exactly_what_was_kept(stages, byte_vocabulary):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_passes_an_empty_table_on(spark, sample_dir, stage):
     assert stage(spark, read_table(spark, sample_dir, "documents").limit(0), sample_dir).collect() == []
+
+
+def test_a_document_goes_although_the_cut_took_part_of_its_benchmark_item(spark, tmp_path):
+    item, folder = words("item", 59), str(tmp_path)
+    rows = [(1, f"{prose(1, 50)} {' '.join(item[:24])}"), (2, f"{prose(2, 50)} {' '.join(item)}"), (3, prose(3, 50))]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    documents(spark, [(1, " ".join(item))], "item_id").write.parquet(f"{folder}/benchmark.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, read_table(spark, folder, "documents"), folder)
+    assert with_benchmark_matches(cut, read_table(spark, folder, "benchmark")).where("contaminated").isEmpty()
+    assert_rows(corpus_pipeline.drop_contaminated(spark, cut, folder), [rows[0], rows[2]])
+
+
+def test_the_command_line_writes_whole_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    documents(spark, [(1, "one"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1

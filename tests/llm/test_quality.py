@@ -42,6 +42,23 @@ def test_statistics(texts):
     assert list(found) == [brute_force(text)[:5] for text in texts]
 
 
+def test_the_forest_scores_as_a_walk_down_each_tree_does():
+    dice = np.random.default_rng(5)
+    forest, points = IsolationForest(dice.normal(size=(64, 3)), trees=7), dice.normal(0, 3, (40, 3))
+
+    def depth(point, tree: int, node: int = 1) -> float:
+        at = tree, node
+        if np.isinf(forest._split[at]):
+            return forest._length[at]
+        value, width = point[forest._feature[at]], 2 * forest._radius[at]
+        outside = max(abs(value - forest._centre[at]) - width / 2, 0)
+        return 1 + width / (width + outside) * depth(point, tree, 2 * node + int(value > forest._split[at]))
+
+    usual = 2 * sum(1 / step for step in range(1, 64)) - 2 * 63 / 64
+    walked = [2 ** (-np.mean([depth(point, tree) for tree in range(7)]) / usual) for point in points]
+    assert np.allclose(forest.scores(points), walked)
+
+
 def test_base_rules_at_their_limits(spark):
     def text(distinct: int, repeated: int) -> str:
         return " ".join(f"w{number}" for number in [*range(distinct), *range(repeated)])

@@ -120,3 +120,19 @@ def test_query_matches_its_sql(spark, sample_dir, sample_db, tmp_path):
     pages_of(spark, PAGES).select("page_id", "url", "html").write.parquet(str(tmp_path / "pages.parquet"))
     odd = str(tmp_path)
     assert_matches_sql(queries.archived_pages(spark, odd), connect(odd), sql_definition("archived_pages"))
+
+
+def test_query_matches_plain_python(spark, sample_dir, sample_db):
+    firsts, expected = {}, []
+    for page_id, html in sample_db.sql("SELECT page_id, coalesce(html, '') FROM pages ORDER BY page_id").fetchall():
+        payload = html.encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        role = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *role))
+    assert_rows(queries.archived_pages(spark, sample_dir), expected)
+
+
+def test_a_null_is_no_record(spark, tmp_path):
+    record = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    write_warc_files(small_table(spark, [(record,), (None,), (record,)], record="binary"), f"{tmp_path}/files")
+    assert read_warc_files(spark, f"{tmp_path}/files").count() == 2
