@@ -77,8 +77,8 @@ def test_chance_hits_of_many_items_are_seldom_verified(sample_texts, monkeypatch
     verified = []
     monkeypatch.setattr(contamination, "least_distances", lambda *at: verified.extend(at[1]) or least_distances(*at))
     texts = [text for _, text in sample_texts]
-    backwards = " ".join(texts).split()[::-1]
-    items = [" ".join(backwards[at : at + 35]) for at in range(0, 300_000, 15)]
+    dice, used = random.Random(5), " ".join(texts).split()
+    items = [" ".join(dice.choices(used, k=35)) for _ in range(20_000)]
     index = contamination.PieceIndex(pa.table({"item_id": range(len(items)), "text": items}), 30)
     searched = [*texts[:200], f"so {items[77]}"]
     found = list(index.matches(pa.array(searched)))

@@ -79,14 +79,15 @@ def test_a_stage_passes_an_empty_table_on(spark, sample_dir, stage):
     assert stage(spark, read_table(spark, sample_dir, "documents").limit(0), sample_dir).collect() == []
 
 
-def test_a_document_goes_although_the_cut_took_part_of_its_benchmark_item(spark, tmp_path):
+def test_a_document_goes_if_the_cut_took_part_of_its_benchmark_item_and_stays_if_it_took_all(spark, tmp_path):
     item, folder = words("item", 59), str(tmp_path)
     rows = [(1, f"{prose(1, 50)} {' '.join(item[:24])}"), (2, f"{prose(2, 50)} {' '.join(item)}"), (3, prose(3, 50))]
+    rows.append((4, f"{prose(4, 50)} [{' '.join(item)}]"))
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     documents(spark, [(1, " ".join(item))], "item_id").write.parquet(f"{folder}/benchmark.parquet")
     cut = corpus_pipeline.cut_repeated_passages(spark, read_table(spark, folder, "documents"), folder)
     assert with_benchmark_matches(cut, read_table(spark, folder, "benchmark")).where("contaminated").isEmpty()
-    assert_rows(corpus_pipeline.drop_contaminated(spark, cut, folder), [rows[0], rows[2]])
+    assert_rows(corpus_pipeline.drop_contaminated(spark, cut, folder), [rows[0], rows[2], (4, f"{prose(4, 50)} []")])
 
 
 def test_the_command_line_writes_whole_sequences(spark, tmp_path, monkeypatch):
