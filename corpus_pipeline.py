@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm import contamination, near_duplicates, packing, repeats, toxicity
 from cohortloom.llm.queries import BYTE_VOCABULARY, SEQUENCE_END_ID, read_table, toxicity_model
-from cohortloom.llm.tasks import ids_and_texts, named, stored, whole_text
+from cohortloom.llm.tasks import named, stored
 from cohortloom.llm.tokenizing import tokenizer_file
 from cohortloom.session import build_session
 from cohortloom.sources.sinks import write_parquet
@@ -58,19 +58,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, verbatim or edited, or did so before a passage was cut.
+    """Drop the documents that contain a benchmark item, verbatim or edited, or what a cut has left of one.
 
-    A cut can take so much of an item that the rest no longer matches. So a row also goes if it is shorter than a text
-    with an item that the data folder has under its id. Rows without an id are judged by their present text alone.
-    Repeated rows share one fate, and an empty text stays.
+    A cut can take so much of an item that the rest no longer matches. So a row also goes if the data folder's text
+    under its id has an item, and the row keeps eight consecutive words of that. Rows without an id are judged by
+    their present text alone. Repeated rows share one fate, and a text without words stays.
     """
-    benchmark, size = read_table(spark, sf_dir, "benchmark"), F.octet_length(whole_text())
-    uncut = contamination.with_benchmark_matches(ids_and_texts(read_table(spark, sf_dir, "documents")), benchmark)
-    leaks = uncut.where("contaminated").groupBy("doc_id").agg(F.max(size))
-    leaks = stored(leaks.toDF("leak_id", "uncut_size"), "leaks")
-    matched = contamination.with_benchmark_matches(_wrapped(docs), benchmark)
-    was_cut_from = (F.col("doc_id") == F.col("leak_id")) & size.between(1, F.col("uncut_size") - 1)
-    return _unwrapped(matched.where(~F.col("contaminated")).join(leaks, was_cut_from, "left_anti"), docs)
+    uncut, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    marked = contamination.with_item_remnants(_wrapped(docs), uncut, benchmark)
+    matched = contamination.with_benchmark_matches(marked.where(~F.col("has_remnant")), benchmark)
+    return _unwrapped(matched.where(~F.col("contaminated")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
