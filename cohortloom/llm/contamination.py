@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError, require_columns
 from cohortloom.llm.arrays import Memo, Words, offsets_of, owners, ranges, row_slices, run_starts, window_hashes
-from cohortloom.llm.tasks import ids_and_texts, spare_name, stored, whole_text, with_computed, with_text_columns
+from cohortloom.llm.tasks import ids_and_texts, spare_name, stored, text_digest, whole_text, with_text_columns
 from cohortloom.workspace import Generations
 
 # Scripts that are written without spaces give a word for each character.
@@ -78,12 +78,15 @@ def with_item_remnants(docs: DataFrame, originals: DataFrame, benchmark: DataFra
     found = matched.select("doc_id", F.explode("matches.item_id").alias("found_id"))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     by_id = found.join(items, F.col("found_id").eqNullSafe(F.col("item_id"))).groupBy("doc_id")
-    doc_id, wording = names = [spare_name(docs, name) for name in ("original_id", "wording")]
-    wordings = stored(by_id.agg(F.array_join(F.sort_array(F.collect_set("text")), "\n")).toDF(*names), "matched-items")
+    wordings = stored(by_id.agg(F.array_join(F.sort_array(F.collect_set("text")), "\n").alias("items")), "wordings")
 
-    joined = docs.join(wordings, F.col("doc_id").cast("long") == F.col(doc_id), "left")
-    texts = F.when(F.col(doc_id).isNull(), "").otherwise(whole_text()), whole_text(wording)
-    return with_computed(joined, partial(_share_a_run, run_words), "has_remnant boolean", *texts).drop(*names)
+    # Storing the findings keeps their Python worker from running beside that of the caller's next step.
+    suspects = ids_and_texts(docs).join(wordings, "doc_id")
+    tested = with_text_columns(suspects, partial(_share_a_run, run_words), "shared boolean", F.col("items"))
+    doc_id, digest = names = [spare_name(docs, name) for name in ("remnant_id", "digest")]
+    remnants = stored(tested.where("shared").select("doc_id", text_digest()).toDF(*names).distinct(), "remnants")
+    joined = docs.join(remnants, (F.col("doc_id") == F.col(doc_id)) & (text_digest() == F.col(digest)), "left")
+    return joined.withColumn("has_remnant", F.col(doc_id).isNotNull()).drop(*names)
 
 
 def least_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -238,12 +241,12 @@ def _search(index: Broadcast, texts: pa.Array) -> tuple:
     return (pa.LargeListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), matches),)
 
 
-def _share_a_run(width: int, texts: pa.Array, others: pa.Array) -> Iterator[tuple]:
+def _share_a_run(width: int, texts: pa.Array, others: pa.Array) -> tuple:
     sides, shared = [_word_hashes(side) for side in (texts, others)], np.zeros(len(texts), bool)
     for row in np.flatnonzero(np.diff(sides[0][1])).tolist():
         runs = (window_hashes(words[offsets[row] : offsets[row + 1]], width) for words, offsets in sides)
         shared[row] = np.isin(*runs).any()
-    yield (shared,)
+    return (shared,)
 
 
 def _filter_cells(hashes: np.ndarray) -> np.ndarray:
