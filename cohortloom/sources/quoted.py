@@ -2,22 +2,29 @@
 
 Spark's CSV reader either cuts such records apart or gives a whole file to one task, because a block cannot tell
 whether it begins inside quotes. But every line either keeps, flips or settles that state, whatever came before. So
-each block sums up what its lines do to it, these few figures are run through the file, and each block then knows
-where its broken records start and stop. Only the lines of those are brought together.
+each task joins the records that follow a settling line by itself (``block_records``), and these are never shuffled.
+For the lines that remain loose, each block sums up what they do to the state, these few figures are run through the
+file, and each block then knows where its broken records start and stop.
 
 As in most readers, a quote opens a field only as its first character: ``5" needle`` is plain text.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortloom.functions.logic import ColumnOrName, as_column
 from cohortloom.operators.joins import attach
-from cohortloom.sources.lines import scan_text, with_position
+from cohortloom.sources import block_records
+from cohortloom.sources.lines import scan_text
 from cohortloom.workspace import materialize
 
+# Its functions travel with the tasks, so that executors need not have this library.
+cloudpickle.register_pickle_by_value(block_records)
+
 MAX_RECORD_LINES = 100_000
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -39,11 +46,21 @@ def read_records(spark: SparkSession, paths: Sequence[str], max_lines: int = MAX
     is_broken = F.col("file_path").isin([row.file_path for row in found])
     records = lines.where(~is_broken).select("file_path", F.col("line_text").alias("record"))
     if found:
-        numbered = _with_line_numbers(materialize(with_position(lines.where(is_broken)), "lines"))
-        records = records.union(_joined(numbered, max_lines))
+        pieces = materialize(join_within_blocks(lines.where(is_broken), max_lines), "records")
+        whole, loose = pieces.where("position IS NULL"), materialize(pieces.where("position IS NOT NULL"), "lines")
+        records = records.union(whole.select("file_path", "line_text"))
+        records = records.union(_joined(_with_line_numbers(loose), max_lines))
     return records.withColumn("record", F.rtrim("record", F.lit("\r")))
 
 
+def join_within_blocks(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """From ``scan_text``, without a shuffle: the lines table of the loose lines, and records with a null ``position``.
+
+    Store the result before using it twice, since another scan may cut the files into other blocks.
+    """
+    return _with_ends(lines).mapInArrow(partial(block_records.join_lines, max_lines), block_records.SCHEMA)
+
+
 def leaves_quote_open(text: ColumnOrName) -> Column:
     """True if the text, read from outside quotes, ends inside a quoted field."""
     return as_column(text).contains('"') & as_column(text).rlike(_OPEN_ENDED)
@@ -63,6 +80,13 @@ def field_text(field: Column) -> Column:
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), unquoted).otherwise(field))
 
 
+def _with_ends(lines: DataFrame) -> DataFrame:
+    """Whether each line ends inside quotes if it begins outside them (``opens``), and if inside (``stays``)."""
+    line = F.col("line_text")
+    stays = ~line.contains('"') | leaves_quote_open(F.concat(F.lit('"'), line))
+    return lines.withColumns({"opens": leaves_quote_open(line), "stays": stays})
+
+
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number each file's lines from 0. Positions are consecutive within a block."""
     blocks = lines.groupBy(*_BLOCK).agg(F.max("position").alias("last"), F.count("*").alias("n_lines"))
@@ -95,11 +119,10 @@ def _broken_spans(lines: DataFrame) -> DataFrame:
 
 def _quote_states(lines: DataFrame) -> DataFrame:
     """For each line with a quote, 1 or 0: whether it ends ``inside`` quotes, and its block is so ``at_start``."""
-    line, in_file = F.col("line_text"), Window.partitionBy("file_path").orderBy("block")
-    ends = {"opens": leaves_quote_open(line), "stays": leaves_quote_open(F.concat(F.lit('"'), line))}
-    opens, stays = (F.col(name).cast("int") for name in ends)
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    opens, stays = (F.col(name).cast("int") for name in ("opens", "stays"))
     effects = (opens > stays).cast("int").alias("flips"), F.when(opens == stays, opens).alias("settles")
-    quoting = lines.where(line.contains('"')).withColumns(ends).select(*_BLOCK, "line_no", *effects)
+    quoting = _with_ends(lines.where(F.col("line_text").contains('"'))).select(*_BLOCK, "line_no", *effects)
     quoting = materialize(_so_far(quoting, Window.partitionBy(*_BLOCK).orderBy("line_no")), "quoting-lines")
 
     blocks = quoting.groupBy(*_BLOCK).agg(*(F.max_by(name, "line_no").alias(name) for name in ("flips", "settles")))

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.plans.variables.loading import ingest_variable_files
+from cohortloom.sources.lines import scan_text
 from cohortloom.sources.manifests import read_first_lines
 from cohortloom.sources.own_headers import load_any_extracts
-from cohortloom.sources.quoted import field_text, read_records, split_fields
+from cohortloom.sources.quoted import field_text, join_within_blocks, read_records, split_fields
 from cohortloom.sources.study import StudyData
 from cohortloom.sources.variable_files import read_variable_files
 from tests.builders import write_files
@@ -25,8 +26,26 @@ def in_blocks_of(configure):
     return lambda size: configure({"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": "0"})
 
 
-def test_any_mix_of_quotes_commas_and_line_breaks_reads_alike_wherever_blocks_end(spark, tmp_path, in_blocks_of):
+@pytest.fixture
+def in_batches_of(configure):
+    return lambda size: configure({"spark.sql.execution.arrow.maxRecordsPerBatch": size})
+
+
+def plain_records(lines: list[str], max_lines: int) -> list[str]:
+    """Python's reader says where records end. One that is too long, or never ends, falls apart into its lines."""
+    reader, start, records = csv.reader([*(f"{line}\n" for line in lines), "beyond the end"]), 0, []
+    for _ in reader:
+        span, start = lines[start : reader.line_num], reader.line_num
+        records += ["\n".join(span)] if len(span) <= max_lines and start <= len(lines) else span
+    return records
+
+
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_any_mix_of_quotes_commas_and_line_breaks_reads_alike_wherever_blocks_end(
+    spark, tmp_path, in_blocks_of, in_batches_of, batch_rows
+):
     in_blocks_of("200")
+    in_batches_of(batch_rows)
     dice, well_formed = random.Random(1), io.StringIO()
     fields = ["".join(dice.choices('ab é,"\n', k=dice.randint(0, 6))) for _ in range(900)]
     csv.writer(well_formed).writerows([*zip(*[iter(fields)] * 3), ("over", "many blocks\r\n" * 100, "")])
@@ -48,6 +67,30 @@ def test_a_quote_that_stays_open_costs_only_its_own_line(spark, tmp_path):
     assert rows_of(records.where(split_fields("record").isNull()), "record") == [(lines[3],), (lines[7],)]
 
 
+@pytest.mark.parametrize("max_lines", [1, 4])
+def test_the_line_limit_holds_wherever_blocks_and_batches_end(spark, tmp_path, in_blocks_of, in_batches_of, max_lines):
+    in_blocks_of("700")
+    in_batches_of("11")
+    dice, kinds = random.Random(2), ["{}", '{},"a', '{}",b', '{},"a",b', '{}""', '"{}', '",{},"']
+    drawn = (dice.choices(kinds, [plain, 1, 1, 1, 1, 1, 1], k=600) for plain in (2, 8, 30))
+    files = {f"file{at}": [kind.format(number) for number, kind in enumerate(each)] for at, each in enumerate(drawn)}
+    write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
+
+    records = read_records(spark, [str(tmp_path / name) for name in files], max_lines)
+    expected = [(name, record) for name, lines in files.items() for record in plain_records(lines, max_lines)]
+    assert_rows(records.select(F.substring_index("file_path", "/", -1), "record"), expected)
+
+
+@pytest.mark.parametrize("broken_every", [1, 50, 200_000])
+def test_few_lines_are_left_to_a_shuffle_however_many_records_are_broken(spark, tmp_path, in_blocks_of, broken_every):
+    in_blocks_of("400k")
+    records = [f"{number},2003" if number % broken_every else f'{number},"a,\nb"' for number in range(200_000)]
+    write_files(tmp_path, {"file": "\n".join(records)})
+    pieces = join_within_blocks(scan_text(spark, [str(tmp_path / "file")]), max_lines=100)
+    n_blocks, n_loose = pieces.agg(F.count_distinct("block"), F.count("position")).first()
+    assert n_blocks >= 6 and n_loose <= 100 * n_blocks
+
+
 @pytest.mark.parametrize("remark", ['"a, b"', '"a,\nb"'])
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, in_blocks_of, plan_of, remark):
     in_blocks_of("100k")
