@@ -5,8 +5,11 @@ An item that may have ``k`` errors is split into ``k + 1`` pieces, of which any
 hit is verified by Myers' bit-parallel edit distance ("A Fast Bit-Vector Algorithm for Approximate String Matching
 Based on Dynamic Programming", 1999). The symbols are words, so an error is a word inserted, dropped or changed.
 
-With many items most hits are chance. Each distinct word of an item that the text around a hit lacks is an error, so
-bit sets of the words turn nearly all such hits away before the distance is computed, for many stretches at a time.
+With many items most hits are chance. But among the intact pieces there is always one whose next ``t`` pieces have at
+most ``t`` errors, for every ``t`` (Kärkkäinen and Na, "Faster Filters for Approximate String Matching", 2007). So a
+look at a few more words turns most such hits away, however long the item is. Each distinct word of an item that the
+text around a hit lacks is an error too, so bit sets of the words turn away nearly all the rest. The distance is then
+computed for many stretches at a time.
 """
 
 import math
@@ -16,6 +19,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark import Broadcast
@@ -35,8 +39,11 @@ _LOOKED_UP_WORDS = 8
 _FILTER_CELLS = 1 << 22
 _HITS_AT_ONCE = 1 << 15
 _SLICE_BYTES = 4 << 20
+_SCREENED_PIECES, _SCREENED_WORDS_A_PIECE = (1, 3), 4
 _SET_LANES, _WORDS_PER_SET = 16, 8
-_LANE_BITS, _VERIFIED_AT_ONCE = 64, 2048
+_LANE_BITS, _LANES_AT_ONCE = 64, 2048
+# With fewer stretches than this for each lane, Python's long integers are faster than NumPy.
+_FEWEST_TOGETHER = 16
 _MATCHES = "array<struct<item_id: long, distance: int>>"
 
 
@@ -114,19 +121,25 @@ def least_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
 
 
 def least_distances(patterns: np.ndarray, lengths: np.ndarray, columns: Iterable[np.ndarray]) -> np.ndarray:
-    """``least_distance`` for many patterns at once, each the start of a row of 64 symbols.
+    """``least_distance`` for many patterns at once. Each starts a row of lanes of 64 symbols, and ends in the last.
 
     ``columns`` gives the next symbol of every pattern's text, and for a text that has ended one that is in no pattern.
     """
-    distances, last = lengths.astype(np.uint64), (lengths - 1).astype(np.uint64)
-    rises, falls, least = ~np.zeros_like(last), np.zeros_like(last), distances
+    distances, last = lengths.astype(np.uint64), ((lengths - 1) % _LANE_BITS).astype(np.uint64)
+    falls = np.zeros((patterns.shape[1] // _LANE_BITS, len(patterns)), np.uint64)
+    rises, least = ~falls, distances
     for symbols in columns:
-        equal = np.packbits(patterns == symbols[:, None], bitorder="little").view("<u8") | falls
-        level = ((equal & rises) + rises) ^ rises | equal
-        gains, losses = falls | ~(level | rises), level & rises
+        lanes = np.packbits(patterns == symbols[:, None], bitorder="little").view("<u8").reshape(len(patterns), -1)
+        gain, loss = 0, 0
+        for lane, equal in enumerate(lanes.T):
+            equal = equal | falls[lane] | loss
+            level = ((equal & rises[lane]) + rises[lane]) ^ rises[lane] | equal
+            gains, losses = falls[lane] | ~(level | rises[lane]), level & rises[lane]
+            gained, lost = gains << 1 | gain, losses << 1 | loss
+            rises[lane], falls[lane] = lost | ~(level | gained), level & gained
+            gain, loss = gains >> _LANE_BITS - 1, losses >> _LANE_BITS - 1
         distances = distances + (gains >> last & 1) - (losses >> last & 1)
-        least, gains = np.minimum(least, distances), gains << 1
-        rises, falls = losses << 1 | ~(level | gains), level & gains
+        least = np.minimum(least, distances)
     return least.astype(np.int64)
 
 
@@ -135,74 +148,111 @@ class PieceIndex:
 
     def __init__(self, items: pa.Table, error_percent: int):
         self.item_ids = items["item_id"].combine_chunks()
-        self._words, self._offsets = _word_hashes(items["text"].combine_chunks())
+        hashes, self._offsets = _word_hashes(items["text"].combine_chunks())
+        self._vocabulary = pc.unique(hashes)
+        self._words = self._coded(hashes)
         self._lengths = np.diff(self._offsets)
         self._budgets = self._lengths * error_percent // 100
 
         counts = np.minimum(self._budgets + 1, self._lengths)
         item, number = owners(counts), ranges(0, counts)
-        starts, stops = ((number + end) * self._lengths[item] // counts[item] for end in (0, 1))
+        starts, stops = self._piece_starts(item, number), self._piece_starts(item, number + 1)
         widths, keys = np.minimum(stops - starts, _LOOKED_UP_WORDS), np.empty(len(item), np.uint64)
         self._widths = np.unique(widths).tolist()
         for width in self._widths:
-            keys[widths == width] = window_hashes(self._words, width)[(self._offsets[item] + starts)[widths == width]]
+            keys[widths == width] = window_hashes(hashes, width)[(self._offsets[item] + starts)[widths == width]]
         order = np.argsort(keys)
-        self._keys, self._items, self._starts = keys[order], item[order], starts[order]
+        self._keys, self._items, self._numbers = keys[order], item[order], number[order]
         self._filter = np.zeros(_FILTER_CELLS, bool)
         self._filter[_filter_cells(keys)] = True
-        self._word_sets = _bit_sets(self._words, owners(self._lengths), len(self._lengths))
+        self._word_sets = _bit_sets(hashes, owners(self._lengths), len(self._lengths))
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """The row, the item's number and the least distance of every match."""
-        words, offsets = _word_hashes(texts)
+        hashes, offsets = _word_hashes(texts)
+        words, word_sets = self._coded(hashes), _WordSets(hashes)
         best: dict[tuple[int, int], int] = {}
-        for rows, items, starts, stops in self._surroundings(words, offsets):
+        for hits in _pooled(self._hits(hashes, words), _HITS_AT_ONCE):
+            rows, items, starts, stops = self._surroundings(word_sets, offsets, *hits)
             distances = self._distances(words, items, starts, stops)
             within_budget = np.column_stack([rows, items, distances])[distances <= self._budgets[items]]
             for row, item, distance in within_budget.tolist():
                 best[row, item] = min(distance, best.get((row, item), distance))
         return ((*pair, distance) for pair, distance in best.items())
 
-    def _distances(self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """Items that fit a machine word are verified together, in stretches of alike length, and others one by one."""
-        distances, sizes = np.empty(len(items), np.int64), stops - starts
-        together = (self._lengths[items] <= _LANE_BITS) & (sizes <= 4 * _LANE_BITS)
-        for at in np.flatnonzero(~together).tolist():
-            pattern = self._words[self._offsets[items[at]] : self._offsets[items[at] + 1]]
-            distances[at] = least_distance(pattern.tolist(), words[starts[at] : stops[at]].tolist())
-
-        order = np.flatnonzero(together)[np.argsort(sizes[together])]
-        for part in (order[first : first + _VERIFIED_AT_ONCE] for first in range(0, len(order), _VERIFIED_AT_ONCE)):
-            patterns = self._words.take(self._offsets[items[part], None] + np.arange(_LANE_BITS), mode="clip")
-            places = starts[part] + np.arange(sizes[part[-1]])[:, None]
-            columns = words.take(places, mode="clip") * (places < stops[part])
-            distances[part] = least_distances(patterns, self._lengths[items[part]], columns)
-        return distances
+    def _coded(self, hashes: np.ndarray) -> np.ndarray:
+        """Words as numbers of as few bytes as the items' vocabulary allows, and as 0 if no item has them."""
+        places = pc.index_in(hashes, value_set=self._vocabulary).fill_null(-1).to_numpy()
+        return (places + 1).astype(np.min_scalar_type(len(self._vocabulary)))
 
-    def _surroundings(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Row, item, start and stop of the stretches in which a piece's hit allows its item, overlaps merged."""
+    def _piece_starts(self, items: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        return numbers * self._lengths[items] // (self._budgets[items] + 1)
+
+    def _hits(self, hashes: np.ndarray, words: np.ndarray) -> Iterator[np.ndarray]:
+        """The item, the piece's number and the place of each exact hit that the words after it do not rule out."""
         places, keys = [np.empty(0, np.int64)], [words[:0]]
         for width in self._widths:
-            hashes = window_hashes(words, width)
-            places.append(np.flatnonzero(self._filter.take(_filter_cells(hashes))))
-            keys.append(hashes[places[-1]])
-        places, keys = np.concatenate(places), np.concatenate(keys)
+            windows = window_hashes(hashes, width)
+            places.append(np.flatnonzero(self._filter.take(_filter_cells(windows))))
+            keys.append(windows[places[-1]])
+        order = np.argsort(np.concatenate(places), kind="stable")
+        places, keys = np.concatenate(places)[order], np.concatenate(keys)[order]
         firsts = np.searchsorted(self._keys, keys)
         counts = np.searchsorted(self._keys, keys, "right") - firsts
-        word_sets = _WordSets(words)
 
         for part in row_slices(offsets_of(counts), _HITS_AT_ONCE):
-            pieces, hits = ranges(firsts[part], counts[part]), np.repeat(places[part], counts[part])
-            rows, items = np.searchsorted(offsets, hits, "right") - 1, self._items[pieces]
-            begins = hits - self._starts[pieces]
-            starts = np.maximum(begins - self._budgets[items], offsets[rows])
-            stops = np.minimum(begins + self._lengths[items] + self._budgets[items], offsets[rows + 1])
-            lacking = np.bitwise_count(self._word_sets[items] & ~word_sets.between(starts, stops)).sum(axis=1)
-            order = np.flatnonzero(lacking <= self._budgets[items])
-            order = order[np.lexsort((begins[order], items[order], rows[order]))]
-            rows, items, starts, stops = rows[order], items[order], starts[order], stops[order]
-            opens = run_starts(rows) | run_starts(items) | (starts > np.roll(stops, 1))
-            yield rows[opens], items[opens], starts[opens], stops[np.roll(opens, -1)]
+            pieces = ranges(firsts[part], counts[part])
+            hits = np.stack([self._items[pieces], self._numbers[pieces], np.repeat(places[part], counts[part])])
+            for n_pieces in _SCREENED_PIECES:
+                hits = hits[:, self._may_go_on(words, n_pieces, *hits)]
+            yield hits
+
+    def _may_go_on(
+        self, words: np.ndarray, n_pieces: int, items: np.ndarray, numbers: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """False where the pieces after a hit, ``n_pieces`` or all that are left, surely have more errors than one each.
+
+        So few errors move no word further than that, and a word that does not stand so near is an error itself.
+        """
+        following = np.minimum(n_pieces, self._budgets[items] - numbers)
+        start, first, stop = (self._piece_starts(items, numbers + ahead) for ahead in (0, 1, 1 + following))
+        width = n_pieces * _SCREENED_WORDS_A_PIECE
+        steps = np.arange(width + 2 * n_pieces)[:, None]
+        wanted = self._words.take(self._offsets[items] + first + steps[:width], mode="clip")
+        near = words.take(places + first - start - n_pieces + steps, mode="clip")
+        absent = steps[:width] < stop - first
+        for shift in range(2 * n_pieces + 1):
+            absent &= wanted != near[shift : shift + width]
+        return absent.sum(axis=0) <= following
+
+    def _surroundings(
+        self, word_sets: "_WordSets", offsets: np.ndarray, items: np.ndarray, numbers: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Row, item, start and stop of the stretches in which a piece's hit allows its item, overlaps merged."""
+        rows, begins = np.searchsorted(offsets, places, "right") - 1, places - self._piece_starts(items, numbers)
+        starts = np.maximum(begins - self._budgets[items], offsets[rows])
+        stops = np.minimum(begins + self._lengths[items] + self._budgets[items], offsets[rows + 1])
+        lacking = np.bitwise_count(self._word_sets[items] & ~word_sets.between(starts, stops)).sum(axis=1)
+        order = np.flatnonzero(lacking <= self._budgets[items])
+        order = order[np.lexsort((begins[order], items[order], rows[order]))]
+        rows, items, starts, stops = rows[order], items[order], starts[order], stops[order]
+        opens = run_starts(rows) | run_starts(items) | (starts > np.roll(stops, 1))
+        return rows[opens], items[opens], starts[opens], stops[np.roll(opens, -1)]
+
+    def _distances(self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Stretches of alike length, whose items take equally many lanes, are verified together."""
+        distances, sizes, lengths = np.empty(len(items), np.int64), stops - starts, self._lengths[items]
+        for n_lanes, part in _alike(-(-lengths // _LANE_BITS), sizes):
+            if len(part) < _FEWEST_TOGETHER * n_lanes:
+                for at in part.tolist():
+                    pattern = self._words[self._offsets[items[at]] : self._offsets[items[at] + 1]]
+                    distances[at] = least_distance(pattern.tolist(), words[starts[at] : stops[at]].tolist())
+                continue
+            symbols = self._offsets[items[part], None] + np.arange(n_lanes * _LANE_BITS)
+            first, size = starts[part], sizes[part]
+            columns = (words.take(first + step, mode="clip") * (step < size) for step in range(size.max()))
+            distances[part] = least_distances(self._words.take(symbols, mode="clip"), lengths[part], columns)
+        return distances
 
 
 class _WordSets:
@@ -222,6 +272,28 @@ class _WordSets:
         return found
 
 
+def _pooled(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The columns of consecutive arrays, put together whenever there are ``size`` of them."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += part.shape[1]
+        if count >= size:
+            yield np.hstack(held)
+            held, count = [], 0
+    if count:
+        yield np.hstack(held)
+
+
+def _alike(lanes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Bounded groups of rows with one number of ``lanes``, in which no size is twice another."""
+    order = np.lexsort((sizes, lanes))
+    starts = np.flatnonzero(run_starts(lanes[order]) | run_starts(np.frexp(sizes[order])[1]))
+    for rows in np.split(order, starts)[1:]:
+        n_lanes = int(lanes[rows[0]])
+        yield from ((n_lanes, part) for part in np.array_split(rows, math.ceil(len(rows) * n_lanes / _LANES_AT_ONCE)))
+
+
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """All items, in at least one block. No block exceeds ``block_bytes`` by more than its longest item."""
     items = stored(benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct(), "items")

@@ -29,6 +29,14 @@ def folded(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.casefold())
 
 
+def edited(words: list[str], n_errors: int, dice: random.Random) -> list[str]:
+    """Errors of one kind or of all, which are spread over the words or crowd in a part of them."""
+    width = dice.randint(n_errors, len(words))
+    start, kinds = dice.randint(0, len(words) - width), dice.sample([[], ["x"], ["{}", "x"]], dice.randint(1, 3))
+    changes = {place: dice.choice(kinds) for place in dice.sample(range(start, start + width), n_errors)}
+    return [part.format(word) for place, word in enumerate(words) for part in changes.get(place, ["{}"])]
+
+
 def matches_of(spark, rows, items, **options):
     benchmark = with_clashing_columns(documents(spark, items, "item_id"))
     found = with_benchmark_matches(with_clashing_columns(documents(spark, rows)), benchmark, **options).collect()
@@ -40,8 +48,25 @@ def matches_of(spark, rows, items, **options):
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=100))
 def test_bit_parallel_distance(pattern, text):
     assert least_distance(pattern, text) == table_distance(pattern, text)
-    short, columns = np.array(pattern[:64]), np.array([*text, 9, 9])[:, None]
-    assert least_distances(np.resize(short, (1, 64)), np.array([len(short)]), columns) == [table_distance(short, text)]
+    lanes, columns = np.resize(pattern, (1, -(-len(pattern) // 64) * 64)), np.array([*text, 9, 9])[:, None]
+    assert least_distances(lanes, np.array([len(pattern)]), columns) == [table_distance(pattern, text)]
+
+
+@pytest.mark.parametrize("fewest_together", [0, 10**6])
+@pytest.mark.parametrize(("error_percent", "n_words"), [(5, 1000), (30, 1000), (30, 3), (60, 1000)])
+def test_items_of_any_length_edited_up_to_their_budget(monkeypatch, fewest_together, error_percent, n_words):
+    monkeypatch.setattr(contamination, "_FEWEST_TOGETHER", fewest_together)
+    monkeypatch.setattr(contamination, "_HITS_AT_ONCE", 500)
+    dice, items, texts, expected = random.Random(6), [], [], []
+    for row, length in enumerate([*range(1, 41)] * 4 + [63, 64, 65, 127, 128, 129, 200]):
+        used, budget = [f"r{row}w{number}" for number in range(n_words)], length * error_percent // 100
+        item = dice.choices(used, k=length)
+        text = [*dice.choices(used, k=row % 3), *edited(item, budget + (row % 5 == 0), dice)]
+        items.append(" ".join(item))
+        texts.append(" ".join(text))
+        expected += [(row, row, distance)] if (distance := table_distance(item, text)) <= budget else []
+    index = contamination.PieceIndex(pa.table({"item_id": range(len(items)), "text": items}), error_percent)
+    assert sorted(index.matches(pa.array(texts))) == expected and 130 < len(expected) < len(items)
 
 
 def test_the_budget_is_inclusive_and_form_does_not_count(spark):
@@ -75,6 +100,7 @@ def test_random_texts_over_few_words(spark, options):
 
 def test_chance_hits_of_many_items_are_seldom_verified(sample_texts, monkeypatch):
     verified = []
+    monkeypatch.setattr(contamination, "_FEWEST_TOGETHER", 0)
     monkeypatch.setattr(contamination, "least_distances", lambda *at: verified.extend(at[1]) or least_distances(*at))
     texts = [text for _, text in sample_texts]
     dice, used = random.Random(5), " ".join(texts).split()
@@ -84,6 +110,7 @@ def test_chance_hits_of_many_items_are_seldom_verified(sample_texts, monkeypatch
     found = list(index.matches(pa.array(searched)))
     n_verified = len(verified)
 
+    monkeypatch.setattr(contamination, "_SCREENED_PIECES", ())
     monkeypatch.setattr(contamination._WordSets, "between", lambda *_: ~np.uint64(0))
     assert_rows(found, index.matches(pa.array(searched)))
     assert (200, 77, 0) in found and n_verified < 0.1 * len(verified)
